@@ -1,0 +1,8 @@
+from shoplens.operators.segments import CUSTOMER_SEGMENTS_SQL
+from shoplens.plans import reports
+from tests.compare import assert_same
+
+
+def test_customer_segments_matches_sql(spark, sf001):
+    n = assert_same(reports.customer_segments(spark, sf001), sf001, CUSTOMER_SEGMENTS_SQL)
+    assert n > 0
