@@ -2,8 +2,8 @@
 
 import pytest
 
-from shoplens.operators import lookups, orders, segments
-from shoplens.plans import reports
+from shoplens.operators import lookups, orders, products, segments, sellers
+from shoplens.plans import analytics, reports
 from tests.compare import assert_same
 
 CASES = {
@@ -31,6 +31,19 @@ CASES = {
     "vip_customers": (reports.vip_customers, orders.VIP_CUSTOMERS_SQL),
     "tier_activity": (reports.tier_activity, orders.TIER_ACTIVITY_SQL),
     "upsell_candidates": (reports.upsell_candidates, orders.UPSELL_CANDIDATES_SQL),
+    "seller_ranking": (analytics.seller_ranking, sellers.SELLER_RANKING_SQL),
+    "top_sellers": (analytics.top_sellers, sellers.TOP_SELLERS_SQL),
+    "ranking_violations": (analytics.ranking_violations, sellers.RANKING_VIOLATIONS_SQL),
+    "seller_vs_region": (analytics.seller_vs_region, sellers.SELLER_VS_REGION_SQL),
+    "seller_quartile": (analytics.seller_quartile, sellers.SELLER_QUARTILE_SQL),
+    "daily_running_totals": (analytics.daily_running_totals, sellers.DAILY_RUNNING_TOTALS_SQL),
+    "abc_analysis": (analytics.abc_analysis, products.ABC_ANALYSIS_SQL),
+    "abc_xyz": (analytics.abc_xyz, products.ABC_XYZ_SQL),
+    "product_trends": (analytics.product_trends, products.PRODUCT_TRENDS_SQL),
+    "unsold_products": (analytics.unsold_products, products.UNSOLD_PRODUCTS_SQL),
+    "category_growth": (analytics.category_growth, products.CATEGORY_GROWTH_SQL),
+    "sales_by_dimension": (analytics.sales_by_dimension, products.SALES_BY_DIMENSION_SQL),
+    "anomalous_orders": (analytics.anomalous_orders, products.ANOMALOUS_ORDERS_SQL),
 }
 
 
