@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import products, sellers
+from shoplens.operators import activity, cohorts, hierarchy, products, sellers, timeseries
 from shoplens.sources.tables import ShopTables
 
 AS_OF = "2025-01-01"
@@ -72,3 +72,43 @@ def sales_by_dimension(spark: SparkSession, path: str) -> DataFrame:
 def anomalous_orders(spark: SparkSession, path: str) -> DataFrame:
     t = ShopTables(spark, path)
     return products.anomalous_orders(t.shop_orders, t.order_items, t.products, t.categories, AS_OF, 6, 200)
+
+
+def category_hierarchy(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return hierarchy.category_hierarchy(t.categories, t.products, t.order_items, t.shop_orders, max_depth=10)
+
+
+def org_sales_hierarchy(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return hierarchy.org_sales_hierarchy(t.org_units, t.employees, t.shop_orders, AS_OF, 12, include_inactive=False)
+
+
+def cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return cohorts.cohort_retention(ShopTables(spark, path).shop_orders)
+
+
+def cohort_ltv(spark: SparkSession, path: str) -> DataFrame:
+    return cohorts.cohort_ltv(ShopTables(spark, path).shop_orders, AS_OF, max_periods=12)
+
+
+def sales_time_series(spark: SparkSession, path: str) -> DataFrame:
+    return timeseries.sales_time_series(ShopTables(spark, path).shop_orders, "2024-01-01", "2024-12-31")
+
+
+def sales_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return timeseries.sales_forecast(ShopTables(spark, path).shop_orders, AS_OF, 12, 6)
+
+
+def sales_forecast_linear(spark: SparkSession, path: str) -> DataFrame:
+    return timeseries.sales_forecast_linear(ShopTables(spark, path).shop_orders, AS_OF, 12, 6)
+
+
+def sales_funnel(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return timeseries.sales_funnel(t.shop_users, t.shop_orders, "2024-01-01", "2024-12-31")
+
+
+def user_activity(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return activity.user_activity(t.shop_orders, t.reviews, "2024-10-01", 20, AS_OF)

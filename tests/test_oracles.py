@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.operators import lookups, orders, products, segments, sellers
+from shoplens.operators import activity, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
 from shoplens.plans import analytics, reports
 from tests.compare import assert_same
 
@@ -44,6 +44,12 @@ CASES = {
     "category_growth": (analytics.category_growth, products.CATEGORY_GROWTH_SQL),
     "sales_by_dimension": (analytics.sales_by_dimension, products.SALES_BY_DIMENSION_SQL),
     "anomalous_orders": (analytics.anomalous_orders, products.ANOMALOUS_ORDERS_SQL),
+    "category_hierarchy": (analytics.category_hierarchy, hierarchy.CATEGORY_HIERARCHY_SQL),
+    "org_sales_hierarchy": (analytics.org_sales_hierarchy, hierarchy.ORG_SALES_HIERARCHY_SQL),
+    "cohort_retention": (analytics.cohort_retention, cohorts.COHORT_RETENTION_SQL),
+    "sales_time_series": (analytics.sales_time_series, timeseries.SALES_TIME_SERIES_SQL),
+    "sales_forecast_linear": (analytics.sales_forecast_linear, timeseries.SALES_FORECAST_LINEAR_SQL),
+    "user_activity": (analytics.user_activity, activity.USER_ACTIVITY_SQL),
 }
 
 
