@@ -2,8 +2,9 @@
 
 import pytest
 
-from shoplens.operators import activity, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
+from shoplens.operators import activity, catalog, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
 from shoplens.plans import analytics, reports
+from shoplens.plans import catalog as catalog_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -50,6 +51,11 @@ CASES = {
     "sales_time_series": (analytics.sales_time_series, timeseries.SALES_TIME_SERIES_SQL),
     "sales_forecast_linear": (analytics.sales_forecast_linear, timeseries.SALES_FORECAST_LINEAR_SQL),
     "user_activity": (analytics.user_activity, activity.USER_ACTIVITY_SQL),
+    "catalog_bulk_load": (catalog_jobs.catalog_bulk_load, catalog.CATALOG_BULK_LOAD_SQL),
+    "catalog_upsert": (catalog_jobs.catalog_upsert, catalog.CATALOG_UPSERT_SQL),
+    "catalog_update": (catalog_jobs.catalog_update, catalog.CATALOG_UPDATE_SQL),
+    "catalog_delete": (catalog_jobs.catalog_delete, catalog.CATALOG_DELETE_SQL),
+    "catalog_insert_missing": (catalog_jobs.catalog_insert_missing, catalog.CATALOG_INSERT_MISSING_SQL),
 }
 
 
