@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shopl
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -27,9 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that need durable intermediate state (streaming checkpoints, lineage
     cuts) write below it. It must be a location every executor can reach.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir or call sparkContext.setCheckpointDir"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        # Local mode: executors share this machine, so a fresh local folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-ckpt-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")

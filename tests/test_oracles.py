@@ -4,7 +4,9 @@ import pytest
 
 from shoplens.operators import activity, catalog, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
 from shoplens.plans import analytics, reports
+from shoplens.operators import ledger, logs
 from shoplens.plans import catalog as catalog_jobs
+from shoplens.plans import ledger as ledger_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -56,6 +58,13 @@ CASES = {
     "catalog_update": (catalog_jobs.catalog_update, catalog.CATALOG_UPDATE_SQL),
     "catalog_delete": (catalog_jobs.catalog_delete, catalog.CATALOG_DELETE_SQL),
     "catalog_insert_missing": (catalog_jobs.catalog_insert_missing, catalog.CATALOG_INSERT_MISSING_SQL),
+    "transfer_postings": (ledger_jobs.transfer_postings, ledger.TRANSFER_POSTINGS_SQL),
+    "count_postings_at_least": (ledger_jobs.count_postings_at_least, ledger.COUNT_POSTINGS_AT_LEAST_SQL),
+    "account_balances": (ledger_jobs.account_balances, ledger.ACCOUNT_BALANCES_SQL),
+    "transaction_history": (ledger_jobs.transaction_history, ledger.TRANSACTION_HISTORY_SQL),
+    "reconcile_balances": (ledger_jobs.reconcile_balances, ledger.RECONCILE_BALANCES_SQL),
+    "incident_rate": (ledger_jobs.incident_rate, logs.INCIDENT_RATE_SQL),
+    "settle_transfers": (ledger_jobs.settle_transfers, ledger.SETTLE_TRANSFERS_SQL),
 }
 
 
