@@ -4,9 +4,10 @@ import pytest
 
 from shoplens.operators import activity, catalog, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
 from shoplens.plans import analytics, reports
-from shoplens.operators import ledger, logs
+from shoplens.operators import ledger, logs, quality
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.plans import ledger as ledger_jobs
+from shoplens.plans import quality as quality_jobs
 from tests.compare import assert_same
 
 CASES = {
@@ -65,6 +66,12 @@ CASES = {
     "reconcile_balances": (ledger_jobs.reconcile_balances, ledger.RECONCILE_BALANCES_SQL),
     "incident_rate": (ledger_jobs.incident_rate, logs.INCIDENT_RATE_SQL),
     "settle_transfers": (ledger_jobs.settle_transfers, ledger.SETTLE_TRANSFERS_SQL),
+    "backfill_order_columns": (quality_jobs.backfill_order_columns, quality.BACKFILL_ORDER_COLUMNS_SQL),
+    "constraint_audit": (quality_jobs.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
+    "read_table": (quality_jobs.read_table, quality_jobs.READ_TABLE_SQL),
+    "write_table": (quality_jobs.write_table, quality_jobs.WRITE_TABLE_SQL),
+    "export_csv": (quality_jobs.export_csv, quality_jobs.EXPORT_CSV_SQL),
+    "cluster_table": (quality_jobs.cluster_table, quality_jobs.CLUSTER_TABLE_SQL),
 }
 
 
