@@ -8,6 +8,9 @@ from shoplens.operators import ledger, logs, quality
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.plans import ledger as ledger_jobs
 from shoplens.plans import quality as quality_jobs
+from shoplens.plans import streams as stream_jobs
+from shoplens.streaming import aggregates as stream_aggregates
+from shoplens.streaming import catalog as catalog_stream
 from tests.compare import assert_same
 
 CASES = {
@@ -72,6 +75,9 @@ CASES = {
     "write_table": (quality_jobs.write_table, quality_jobs.WRITE_TABLE_SQL),
     "export_csv": (quality_jobs.export_csv, quality_jobs.EXPORT_CSV_SQL),
     "cluster_table": (quality_jobs.cluster_table, quality_jobs.CLUSTER_TABLE_SQL),
+    "order_revenue_stream": (stream_jobs.order_revenue_stream, stream_aggregates.ORDER_REVENUE_STREAM_SQL),
+    "transfer_incident_stream": (stream_jobs.transfer_incident_stream, stream_aggregates.TRANSFER_INCIDENT_STREAM_SQL),
+    "catalog_change_stream": (stream_jobs.catalog_change_stream, catalog_stream.CATALOG_CHANGE_STREAM_SQL),
 }
 
 
