@@ -1,13 +1,14 @@
-"""Log analytics: incident rates over the transfer log."""
+"""Log analytics: incident rates, slow statements and lock waits."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import to_datetime
+from shoplens.operators.ordering import running_order
 
 
 def incident_rate(
@@ -46,6 +47,108 @@ def incident_rate(
     )
 
 
+
+
+# Columns named in WHERE and JOIN ... ON clauses: an identifier (optionally
+# qualified) followed by a comparison operator.
+WHERE_COLUMN_PATTERN = r"(?i)(?:where|and|or)\s+(?:[a-z_][a-z0-9_]*\.)?([a-z_][a-z0-9_]*)\s*(?:=|<|>|<=|>=|<>|!=|\s+in\s|\s+like\s|\s+between\s)"
+JOIN_COLUMN_PATTERN = r"(?i)\bon\s+(?:[a-z_][a-z0-9_]*\.)?([a-z_][a-z0-9_]*)\s*="
+
+
+def slow_queries(log: DataFrame, min_ms: float = 100.0, limit: int | None = 20, exclude: list[str] | None = None
+                 ) -> DataFrame:
+    """Statements of a query log (``query``, ``duration_ms``) whose mean time exceeds ``min_ms``.
+
+    Per statement text: an MD5 id, calls, mean, total, min and max time, a
+    rank by mean time (slowest first), and the distinct columns it filters
+    on (WHERE) and joins on (JOIN ... ON). Statements containing any of the
+    ``exclude`` substrings are left out. The grouping combines partial
+    aggregates per statement, so one statement making up a third of the log
+    costs no more than any other.
+    """
+    if limit is not None and limit < 0:
+        raise ValueError(f"limit must not be negative: {limit}")
+    rows = log.filter(F.col("query").isNotNull())
+    for pattern in exclude or []:
+        rows = rows.filter(~F.col("query").contains(pattern))
+    stats = rows.groupBy("query").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("duration_ms").cast("double").alias("total_ms"),
+        F.min("duration_ms").cast("double").alias("min_ms"),
+        F.max("duration_ms").cast("double").alias("max_ms"),
+    ).withColumn("mean_ms", F.col("total_ms") / F.col("calls"))
+    slow = stats.filter(F.col("mean_ms") > F.lit(float(min_ms)))
+    order = [F.col("mean_ms").desc(), F.col("query").asc()]
+    if limit is not None:
+        # A distributed top-k; only `limit` rows reach the ranking window.
+        ranked = slow.orderBy(*order).limit(limit).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        ranked = running_order(slow, order, position="rank")
+    return ranked.select(
+        F.md5("query").alias("query_id"),
+        "query",
+        "calls",
+        F.round("mean_ms", 3).alias("mean_ms"),
+        F.round("total_ms", 3).alias("total_ms"),
+        F.round("min_ms", 3).alias("min_ms"),
+        F.round("max_ms", 3).alias("max_ms"),
+        "rank",
+        F.array_sort(F.array_distinct(F.regexp_extract_all("query", F.lit(WHERE_COLUMN_PATTERN), 1))).alias(
+            "where_columns"),
+        F.array_sort(F.array_distinct(F.regexp_extract_all("query", F.lit(JOIN_COLUMN_PATTERN), 1))).alias(
+            "join_columns"),
+    )
+
+
+def wait_grade(seconds: Column) -> Column:
+    """Wait over 60 s CRITICAL, over 30 HIGH, over 10 MEDIUM, else LOW."""
+    return (
+        F.when(seconds > 60, "CRITICAL").when(seconds > 30, "HIGH").when(seconds > 10, "MEDIUM").otherwise("LOW")
+    )
+
+
+def blocking_pairs(locks: DataFrame, statement_chars: int = 200) -> DataFrame:
+    """Each session waiting on a lock, paired with the session blocking it, from lock snapshots.
+
+    ``locks`` has one row per session and lock in a snapshot: ``snapshot_at,
+    pid, state, resource, mode, granted, wait_start, query_start, query``.
+    A waiter (``granted`` false) is paired with the head blocker: the
+    longest-running other non-idle session holding a lock on the same
+    resource in the same snapshot; ``blockers`` counts every other non-idle
+    session there. The wait is ``snapshot_at - wait_start`` in seconds
+    (timestamps subtracted, not text), graded by :func:`wait_grade`.
+    Statements are cut to ``statement_chars`` characters.
+
+    Per resource only a count and the head blocker are aggregated, so a
+    resource with thousands of sessions yields one row per waiter, never
+    every pair.
+    """
+    active = locks.filter(F.coalesce(F.col("state"), F.lit("")) != "idle")
+    group = ["snapshot_at", "resource"]
+    holders = active.filter(F.col("granted")).groupBy(*group).agg(
+        F.min_by(F.struct("pid", "query", "query_start"), F.struct("query_start", "pid")).alias("_head"),
+        F.count(F.lit(1)).alias("_holders"),
+    )
+    sessions = active.groupBy(*group).agg(F.count(F.lit(1)).alias("_active"))
+    waiters = locks.filter(~F.col("granted")).alias("w")
+    joined = waiters.join(holders, group, "inner").join(sessions, group, "left")
+    seconds = (F.unix_micros(F.col("snapshot_at").cast("timestamp")) -
+               F.unix_micros(F.col("wait_start").cast("timestamp"))) / 1e6
+    own = F.when(F.coalesce(F.col("state"), F.lit("")) != "idle", 1).otherwise(0)
+    return joined.filter(F.col("_head.pid") != F.col("pid")).select(
+        "snapshot_at",
+        "resource",
+        F.col("pid").alias("waiting_pid"),
+        F.col("mode").alias("waiting_mode"),
+        F.substring("query", 1, statement_chars).alias("waiting_query"),
+        F.col("_head.pid").alias("blocking_pid"),
+        F.substring(F.col("_head.query"), 1, statement_chars).alias("blocking_query"),
+        (F.col("_active") - own).alias("blockers"),
+        seconds.cast("double").alias("wait_seconds"),
+        wait_grade(seconds).alias("severity"),
+    )
+
+
 INCIDENT_RATE_SQL = """
 WITH d AS (SELECT created_at FROM transfers WHERE status = 'DEADLOCK_VICTIM'
            AND created_at >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 24 HOUR

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import catalog
 from shoplens.plans.outputs import run_folder, write_frames
+from shoplens.sources import files
 from shoplens.sources.tables import ShopTables
 
 
@@ -51,3 +52,21 @@ def catalog_insert_missing(spark: SparkSession, path: str, out: str | None = Non
     t = ShopTables(spark, path)
     return _run(spark, "catalog_insert_missing", catalog.insert_missing(t.products, _changes(t, "INSERT")), out,
                 "outcomes")
+
+
+PRODUCT_CSV_SCHEMA = "sku string, name string, description string, price decimal(18,2), category_id bigint"
+
+
+def catalog_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Products parsed from headerless CSV (sku, name, description, price, category_id).
+
+    The schema is declared, never inferred; a record that does not parse
+    fails the whole load. Quoted fields may span lines.
+    """
+    return files.read_csv(spark, csv_path, PRODUCT_CSV_SCHEMA, header=False, multiline=True, fail_fast=True)
+
+
+def catalog_patch_apply(spark: SparkSession, path: str, patches: DataFrame, out: str | None = None) -> DataFrame:
+    """Apply column patches (``seq, record_id, params``) to products; writes the table, returns the summary."""
+    t = ShopTables(spark, path)
+    return _run(spark, "catalog_patch_apply", catalog.apply_patches(t.products, patches), out, "summary")

@@ -3,7 +3,7 @@
 import pytest
 
 from shoplens.operators import activity, catalog, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
-from shoplens.plans import analytics, reports
+from shoplens.plans import adhoc, analytics, reports
 from shoplens.operators import ledger, logs, quality
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.plans import ledger as ledger_jobs
@@ -78,6 +78,7 @@ CASES = {
     "order_revenue_stream": (stream_jobs.order_revenue_stream, stream_aggregates.ORDER_REVENUE_STREAM_SQL),
     "transfer_incident_stream": (stream_jobs.transfer_incident_stream, stream_aggregates.TRANSFER_INCIDENT_STREAM_SQL),
     "catalog_change_stream": (stream_jobs.catalog_change_stream, catalog_stream.CATALOG_CHANGE_STREAM_SQL),
+    "run_sql": (adhoc.run_sql, adhoc.RUN_SQL_SQL),
 }
 
 
