@@ -38,18 +38,21 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def keyed_running_sum(
-    df: DataFrame, key: str, order: str, value: Column, out: str, partitions: int | None = None
+    df: DataFrame, key: str, order: str, value: Column, out: str, partitions: int | None = None, how: str = "sum"
 ) -> DataFrame:
-    """Add ``out``: the inclusive running sum of ``value`` per ``key`` in ``order``.
+    """Add ``out``: the inclusive running sum (or max, ``how="max"``) of ``value`` per ``key`` in ``order``.
 
     ``(key, order)`` must be unique. Rows are range-partitioned on
     ``(key, order)``, so a hot key is spread over several ranges. Each range
-    sums locally; a key that spans ranges gets the totals of its earlier
-    ranges added. Only keys cut by a range bound span ranges, at most one
-    per bound, so that offset table has fewer than ``2 * partitions`` rows
-    and is broadcast. The local sums are checkpointed (eagerly) to the
-    session's checkpoint folder.
+    aggregates locally; a key that spans ranges gets the totals of its
+    earlier ranges added. Only keys cut by a range bound span ranges, at most
+    one per bound, so that offset table has fewer than ``2 * partitions``
+    rows and is broadcast. The local results are checkpointed (eagerly) to
+    the session's checkpoint folder.
     """
+    if how not in ("sum", "max"):
+        raise ValueError(f"how must be 'sum' or 'max': {how}")
+    agg = F.sum if how == "sum" else F.max
     n = _partitions(df, partitions)
     parted = df.repartitionByRange(n, F.col(key), F.col(order)).withColumn("_range", F.spark_partition_id())
     local_w = (
@@ -58,19 +61,22 @@ def keyed_running_sum(
     # Range bounds come from a sample of shuffled rows, whose order is not
     # fixed, so a recomputed branch could cut the ranges elsewhere. Both
     # uses below read one checkpointed copy instead.
-    local = parted.withColumn("_v", value).withColumn("_local", F.sum("_v").over(local_w)).checkpoint()
-    per_range = local.groupBy(key, "_range").agg(F.sum("_v").alias("_rsum"))
+    local = parted.withColumn("_v", value).withColumn("_local", agg("_v").over(local_w)).checkpoint()
+    per_range = local.groupBy(key, "_range").agg(agg("_v").alias("_rsum"))
     spanning = per_range.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
     before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         per_range.join(spanning, key, "left_semi")
-        .select(key, "_range", F.sum("_rsum").over(before).alias("_off"))
+        .select(key, "_range", agg("_rsum").over(before).alias("_off"))
         .filter(F.col("_off").isNotNull())
     )
     joined = local.join(F.broadcast(offsets), [key, "_range"], "left")
-    return joined.withColumn(out, F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).drop(
-        "_range", "_v", "_local", "_off"
+    total = (
+        F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))
+        if how == "sum"
+        else F.greatest(F.col("_local"), F.col("_off"))
     )
+    return joined.withColumn(out, total).drop("_range", "_v", "_local", "_off")
 
 
 def _fold_schema(df: DataFrame) -> str:

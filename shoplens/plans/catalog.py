@@ -8,10 +8,12 @@ from what was written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import catalog
+from shoplens.operators import catalog, changefeed
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources import files
 from shoplens.sources.tables import ShopTables
@@ -70,3 +72,64 @@ def catalog_patch_apply(spark: SparkSession, path: str, patches: DataFrame, out:
     """Apply column patches (``seq, record_id, params``) to products; writes the table, returns the summary."""
     t = ShopTables(spark, path)
     return _run(spark, "catalog_patch_apply", catalog.apply_patches(t.products, patches), out, "summary")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, referenced: DataFrame, folder: str,
+               chunk_seqs: int | None = None, max_chunks: int | None = None) -> DataFrame:
+    """Apply the change feed in ``seq`` chunks, recording progress after each; returns the table.
+
+    Each chunk is applied to the table left by the previous one, which
+    equals serial execution of the whole feed. After a chunk its table,
+    quarantined changes and per-op counts are written, then one progress
+    row (chunk, last applied seq, id base, table location) is committed
+    atomically. A rerun with the same ``folder`` starts after the last
+    committed chunk; work of a chunk that did not commit is redone in a new
+    attempt folder. ``max_chunks`` stops after that many chunks in this run.
+    """
+    progress = f"{folder}/progress"
+    if _exists(spark, progress):
+        last = spark.read.parquet(progress).orderBy(F.col("chunk").desc()).first()
+        chunk_no, last_seq, base, table_path = last.chunk, last.last_seq, last.next_base, last.table_path
+        table = spark.read.parquet(table_path)
+    else:
+        chunk_no, last_seq, table_path = 0, None, None
+        base = int(products.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+        table = products
+    done = 0
+    while max_chunks is None or done < max_chunks:
+        rest = changes if last_seq is None else changes.filter(F.col("seq") > last_seq)
+        lo = rest.agg(F.min("seq")).first()[0]
+        if lo is None:
+            break
+        part = rest if chunk_seqs is None else rest.filter(F.col("seq") < lo + chunk_seqs)
+        hi = part.agg(F.max("seq")).first()[0]
+        result = changefeed.apply_changes(table, part, referenced, base_id=base)
+        chunk_no += 1
+        attempt = f"chunk={chunk_no:06d}-{uuid.uuid4().hex}"
+        table_path = f"{folder}/tables/{attempt}"
+        result.table.write.mode("errorifexists").parquet(table_path)
+        result.quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine/{attempt}")
+        result.counts.write.mode("errorifexists").parquet(f"{folder}/counts/{attempt}")
+        base += result.births.count()
+        row = spark.createDataFrame([(chunk_no, hi, base, table_path)],
+                                    "chunk int, last_seq bigint, next_base bigint, table_path string")
+        files.write_table(row, f"{progress}/chunk={chunk_no:06d}", partitions=1)
+        last_seq = hi
+        table = spark.read.parquet(table_path)
+        done += 1
+    return table
+
+
+def catalog_apply_changes(spark: SparkSession, path: str, out: str | None = None, chunk_seqs: int | None = None,
+                          max_chunks: int | None = None) -> DataFrame:
+    """The catalogue after the whole change feed, applied in seq order with serial semantics."""
+    t = ShopTables(spark, path)
+    refs = catalog.referenced_ids(t.order_items, t.reviews, t.sales_transactions)
+    folder = run_folder(spark, "catalog_apply_changes", out)
+    return apply_feed(spark, t.products, t.product_changes, refs, folder, chunk_seqs, max_chunks)
