@@ -38,7 +38,8 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def keyed_running_sum(
-    df: DataFrame, key: str, order: str, value: Column, out: str, partitions: int | None = None, how: str = "sum"
+    df: DataFrame, key: str, order: str, value: Column, out: str, partitions: int | None = None, how: str = "sum",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the inclusive running sum (or max, ``how="max"``) of ``value`` per ``key`` in ``order``.
 
@@ -79,6 +80,23 @@ def keyed_running_sum(
     return joined.withColumn(out, total).drop("_range", "_v", "_local", "_off")
 
 
+def _bucketed_running(df: DataFrame, key: str, order: str, value: Column, out: str, agg, how: str,
+                      bucket: Column) -> DataFrame:
+    local_w = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    local = df.withColumn("_slice", bucket).withColumn("_v", value).withColumn("_local", agg("_v").over(local_w))
+    per_slice = local.groupBy(key, "_slice").agg(agg("_v").alias("_s"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(key, "_slice", agg("_s").over(before).alias("_off")).filter(F.col("_off").isNotNull())
+    joined = local.join(offsets, [key, "_slice"], "left")
+    total = (
+        F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))
+        if how == "sum"
+        else F.greatest(F.col("_local"), F.col("_off"))
+    )
+    return joined.withColumn(out, total).drop("_slice", "_v", "_local", "_off")
+
+
 def _fold_schema(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + ", _ok boolean"
 

@@ -21,10 +21,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.admission import admit_in_order, keyed_running_sum, left_after
+from shoplens.operators.admission import admit_in_order, left_after
 from shoplens.operators.ledger import log_id, apply_deltas
 
 AMOUNT = "decimal(38,2)"
@@ -74,9 +76,53 @@ def book_stock(products: DataFrame, bookings: DataFrame, rounds: int = 6) -> Sto
     return StockResult(outcomes, _lower_stock(products, taken), {})
 
 
+def _slice_replay(request: str, key: str, amount: str):
+    """Serial admission of the baskets of each slice, from the stock the slice starts with.
+
+    Rows arrive sorted by (slice, request, key) in Arrow batches that may cut
+    a slice or a basket, so the stock left and an unfinished last basket are
+    carried into the next batch.
+    """
+
+    def decide(pdf: pd.DataFrame, state: dict) -> pd.DataFrame:
+        fits_out, commit_out = [], []
+        for (slice_no, _), basket in pdf.groupby(["_slice", request], sort=False):
+            if slice_no != state["slice"]:
+                state["slice"], state["left"] = slice_no, {}
+            left = state["left"]
+            fits = [
+                bool(alone) and a <= left.get(k, start)
+                for k, a, start, alone in zip(basket[key], basket[amount], basket["_start"], basket["_alone"])
+            ]
+            ok = all(fits) and bool(basket["_calm"].iloc[0])
+            if ok:
+                for k, a, start in zip(basket[key], basket[amount], basket["_start"]):
+                    left[k] = left.get(k, start) - a
+            fits_out.extend(fits)
+            commit_out.extend([ok] * len(fits))
+        return pdf.assign(fits=fits_out, _s=commit_out)
+
+    def replay(batches):
+        state = {"slice": None, "left": {}}
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = (pdf["_slice"] == pdf["_slice"].iloc[-1]) & (pdf[request] == pdf[request].iloc[-1])
+            carry, ready = pdf[last], pdf[~last]
+            if not ready.empty:
+                yield decide(ready, state)
+        if carry is not None and not carry.empty:
+            yield decide(carry, state)
+
+    return replay
+
+
 def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacity: str,
-                  max_rounds: int | None = None) -> DataFrame:
-    """Serial all-or-nothing admission of baskets, computed as a fixed point.
+                  max_rounds: int | None = None, slices: int | None = None) -> DataFrame:
+    """Serial all-or-nothing admission of baskets, computed in parallel rounds.
 
     ``lines`` has one row per ``(request, key)``: the ``amount`` asked of
     resource ``key`` and the resource's starting ``capacity`` (NULL for an
@@ -84,6 +130,17 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     ``0 < amount <= capacity`` minus the amounts of earlier committed
     baskets; a basket commits when all its lines fit. Returns the lines with
     ``fits`` and ``committed``.
+
+    Requests are cut into contiguous slices. In each round every slice
+    replays its baskets serially, in one task that streams its sorted rows,
+    starting from what the earlier slices leave of each resource under the
+    previous round's decisions. Slice ``k`` is exact after ``k`` rounds at
+    the latest, so there are at most ``slices + 1`` rounds; a change only
+    travels on when it changes what a slice leaves behind. ``slices``
+    (default: the shuffle partitions) trades parallelism in a round against
+    the number of rounds. A hot resource is spread over all slices.
+    Resources whose whole demand fits can never refuse a line and leave the
+    rounds at once.
     """
     base = lines.withColumn(
         "_alone", F.coalesce(F.col(capacity).isNotNull() & (F.col(amount) > 0) & (F.col(amount) <= F.col(capacity)),
@@ -93,34 +150,49 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     contended = demand.filter(F.col("_need") > F.col("_c")).select(key, F.lit(True).alias("_hot"))
     marked = base.join(contended, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False))).checkpoint()
     calm = marked.filter(~F.col("_hot")).withColumn("fits", F.col("_alone"))
-    hot = marked.filter(F.col("_hot"))
     calm_ok = calm.groupBy(request).agg(F.bool_and("fits").alias("_calm"))
+    lo, hi = marked.filter("_hot").agg(F.min(request), F.max(request)).first()
+    slices = max(slices or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    width = max(((hi or 0) - (lo or 0)) // slices + 1, 1)
+    hot = (
+        marked.filter("_hot")
+        .join(calm_ok, request, "left")
+        .withColumn("_calm", F.coalesce("_calm", F.lit(True)))
+        .withColumn("_slice", F.floor((F.col(request) - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
+        .checkpoint()
+    )
     requests = marked.select(request).distinct().join(calm_ok, request, "left")
-    status = hot.groupBy(request).agg(F.bool_and("_alone").alias("_s")).join(
-        requests, request, "right"
-    ).select(request, (F.coalesce("_s", F.lit(True)) & F.coalesce("_calm", F.lit(True))).alias("_s")).checkpoint()
-    hot_requests = hot.select(request).distinct()
+    # First guess: every basket whose lines fit alone commits.
+    status = hot.groupBy(request).agg(F.bool_and(F.col("_alone") & F.col("_calm")).alias("_s")).checkpoint()
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in hot.schema.fields)
+    schema += ", `_start` " + dict(hot.dtypes)[capacity] + ", fits boolean, _s boolean"
     rounds = 0
     while True:
         rounds += 1
-        cur = hot.join(status, request, "left")
-        took = F.when(F.col("_s"), F.col(amount)).otherwise(F.lit(0))
-        summed = keyed_running_sum(cur, key, request, took, "_inc")
-        fits = F.col("_alone") & (F.col(amount) <= F.col(capacity) - (F.col("_inc") - took))
-        judged = summed.withColumn("fits", fits).drop("_inc", "_s")
-        hot_ok = judged.groupBy(request).agg(F.bool_and("fits").alias("_h"))
-        new_status = requests.join(hot_ok, request, "left").select(
-            request, (F.coalesce("_h", F.lit(True)) & F.coalesce("_calm", F.lit(True))).alias("_s")
-        ).checkpoint()
-        changed = new_status.join(status.withColumnRenamed("_s", "_old"), request).filter(
-            F.col("_s") != F.col("_old")
-        ).join(hot_requests, request, "left_semi")
-        status = new_status
-        if changed.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        taken = hot.join(status.filter("_s"), request, "left_semi").groupBy(key, "_slice").agg(
+            F.sum(amount).alias("_used"))
+        cells = hot.select(key, "_slice").distinct().join(taken, [key, "_slice"], "left")
+        before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        starts = cells.select(key, "_slice", F.coalesce(F.sum("_used").over(before), F.lit(0)).alias("_before"))
+        fed = hot.join(starts, [key, "_slice"]).withColumn("_start", F.col(capacity) - F.col("_before")).drop(
+            "_before")
+        replayed = (
+            fed.repartition("_slice")
+            .sortWithinPartitions("_slice", request, key)
+            .mapInPandas(_slice_replay(request, key, amount), schema)
+            .checkpoint()
+        )
+        new_status = replayed.select(request, "_s").distinct()
+        moved = new_status.join(status.withColumnRenamed("_s", "_old"), request).filter(F.col("_s") != F.col("_old"))
+        status = new_status.checkpoint()
+        judged = replayed
+        if moved.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
     cols = list(lines.columns)
+    statuses = requests.join(status, request, "left").select(
+        request, F.coalesce(F.col("_s"), F.coalesce(F.col("_calm"), F.lit(True))).alias("committed"))
     out = calm.select(*cols, "fits").unionByName(judged.select(*cols, "fits"))
-    return out.join(status, request).withColumnRenamed("_s", "committed")
+    return out.join(statuses, request)
 
 
 def reserve_inventory(products: DataFrame, lines: DataFrame) -> StockResult:

@@ -98,3 +98,23 @@ def test_baskets_match_serial_replay(spark):
     for row in got:
         assert row.committed == committed[row.r], row
         assert row.fits == fits[(row.r, row.k)], row
+
+
+def test_baskets_with_tiny_arrow_batches(spark):
+    """Batches of a few rows cut slices and baskets; the replay must carry its state across them."""
+    rng = random.Random(21)
+    capacity = {k: rng.randint(0, 12) for k in range(1, 9)}
+    lines = []
+    for req in range(1, 200):
+        for k in {1 if rng.random() < 0.4 else rng.randint(1, 9) for _ in range(rng.randint(1, 4))}:
+            lines.append((req, k, rng.randint(1, 4)))
+    df = spark.createDataFrame([(r, k, a, capacity.get(k)) for r, k, a in lines], "r long, k long, a int, c int")
+    committed, fits = serial_baskets(lines, capacity)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        got = admit_baskets(df, "r", "k", "a", "c", slices=5).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    for row in got:
+        assert row.committed == committed[row.r] and row.fits == fits[(row.r, row.k)], row
