@@ -69,6 +69,34 @@ def backfill_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return filled.select(*orders.columns)
 
 
+def order_total_mismatches(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Orders whose stored total disagrees with their lines.
+
+    Lines count once per id (copies are dropped) as price times quantity.
+    Issue NO_LINES for an order without lines, NO_TOTAL for a NULL total
+    with lines, MISMATCH when both exist and differ. Lines are
+    de-duplicated and summed per order before the join, so an order with
+    very many lines adds one row to the join.
+    """
+    totals = distinct_lines(order_items).groupBy("order_id").agg(
+        F.sum(F.col("price") * F.col("quantity")).cast("decimal(38,2)").alias("lines_total"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    joined = orders.select(F.col("id").alias("order_id"), "user_id", "status", "total_amount").join(
+        totals, "order_id", "left")
+    issue = (
+        F.when(F.col("lines").isNull(), "NO_LINES")
+        .when(F.col("total_amount").isNull(), "NO_TOTAL")
+        .when(F.col("total_amount") != F.col("lines_total"), "MISMATCH")
+    )
+    return joined.select(
+        "order_id", "user_id", "status", "total_amount", "lines_total",
+        F.coalesce(F.col("lines"), F.lit(0)).alias("lines"),
+        (F.col("total_amount") - F.col("lines_total")).cast("decimal(38,2)").alias("difference"),
+        issue.alias("issue"),
+    ).filter(F.col("issue").isNotNull())
+
+
 @dataclass
 class Rule:
     """One declared constraint: a table, a short name, its SQLSTATE and the failing rows."""
@@ -172,6 +200,18 @@ SELECT o.id, o.user_id, CAST(coalesce(o.total_amount, t.total) AS DECIMAL(38,2))
 FROM shop_orders o LEFT JOIN t ON t.order_id = o.id
 """
 
+ORDER_TOTAL_MISMATCHES_SQL = """
+WITH l AS (SELECT DISTINCT id, order_id, price, quantity FROM order_items),
+t AS (SELECT order_id, CAST(sum(price * quantity) AS DECIMAL(38,2)) AS lines_total, count(*) AS lines
+      FROM l GROUP BY order_id),
+j AS (SELECT o.id AS order_id, o.user_id, o.status, o.total_amount, t.lines_total, coalesce(t.lines, 0) AS lines,
+             CAST(o.total_amount - t.lines_total AS DECIMAL(38,2)) AS difference,
+             CASE WHEN t.lines IS NULL THEN 'NO_LINES' WHEN o.total_amount IS NULL THEN 'NO_TOTAL'
+                  WHEN o.total_amount <> t.lines_total THEN 'MISMATCH' END AS issue
+      FROM shop_orders o LEFT JOIN t ON t.order_id = o.id)
+SELECT * FROM j WHERE issue IS NOT NULL
+"""
+
 CONSTRAINT_AUDIT_SQL = r"""
 WITH u AS (
   SELECT 'shop_users' AS table_name, id AS row_id, 'email_unique' AS rule, '23505' AS sqlstate FROM shop_users

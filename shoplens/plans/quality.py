@@ -32,6 +32,12 @@ def constraint_audit(spark: SparkSession, path: str, out: str | None = None) ->
     return spark.read.parquet(target)
 
 
+def order_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    """Orders whose stored total disagrees with the sum of their lines."""
+    t = ShopTables(spark, path)
+    return quality.order_total_mismatches(t.shop_orders, t.order_items)
+
+
 def profile_tables(spark: SparkSession, path: str) -> DataFrame:
     t = ShopTables(spark, path)
     return quality.profile_tables({name: t.table(name) for name in TABLE_NAMES})

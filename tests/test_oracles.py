@@ -71,6 +71,7 @@ CASES = {
     "settle_transfers": (ledger_jobs.settle_transfers, ledger.SETTLE_TRANSFERS_SQL),
     "backfill_order_columns": (quality_jobs.backfill_order_columns, quality.BACKFILL_ORDER_COLUMNS_SQL),
     "constraint_audit": (quality_jobs.constraint_audit, quality.CONSTRAINT_AUDIT_SQL),
+    "order_total_mismatches": (quality_jobs.order_total_mismatches, quality.ORDER_TOTAL_MISMATCHES_SQL),
     "read_table": (quality_jobs.read_table, quality_jobs.READ_TABLE_SQL),
     "write_table": (quality_jobs.write_table, quality_jobs.WRITE_TABLE_SQL),
     "export_csv": (quality_jobs.export_csv, quality_jobs.EXPORT_CSV_SQL),
