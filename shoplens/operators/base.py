@@ -20,6 +20,16 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
     return order_items.repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of ``df``.
+
+    The aggregate becomes one scalar subquery (its columns packed in a
+    struct), computed once and read by every task: no join at all.
+    """
+    packed = one_row.select(F.struct(*one_row.columns).alias("_scalars")).scalar()
+    return df.withColumns({c: packed[c] for c in one_row.columns})
+
+
 def status_in(col: Column, statuses, include_null: bool = False) -> Column:
     cond = col.isin(list(statuses))
     if include_null:

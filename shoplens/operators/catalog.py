@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.base import with_scalars
 from shoplens.operators.ordering import running_order
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "description", "price", "category_id", "stock_quantity", "created_at"]
@@ -71,7 +72,7 @@ def _new_rows(added: DataFrame, products: DataFrame) -> DataFrame:
     """Give added changes ids above ``max(products.id)`` in seq order, as product rows."""
     top = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
     numbered = running_order(added, [F.col("seq").asc()], position="_pos")
-    return numbered.crossJoin(F.broadcast(top)).select(
+    return numbered.transform(with_scalars, top).select(
         "seq",
         (F.col("_max") + F.col("_pos")).alias("id"),
         "sku",
@@ -177,7 +178,7 @@ def upsert(products: DataFrame, upserts: DataFrame, name_max: int = 200, sku_max
         F.count(F.when(F.col("outcome") == "UPDATED", 1)).alias("updated"),
         F.count(F.when(F.col("outcome") == "REJECTED", 1)).alias("rejected"),
         F.count(F.when(F.col("outcome") == "SUPERSEDED", 1)).alias("superseded"),
-    ).crossJoin(touched.agg(F.count(F.when(F.col("_hit"), 1)).alias("matched_rows")))
+    ).transform(with_scalars, touched.agg(F.count(F.when(F.col("_hit"), 1)).alias("matched_rows")))
     return ChangeResult(outcomes, table, _rejects(checked), summary)
 
 
@@ -213,7 +214,7 @@ def update(products: DataFrame, updates: DataFrame) -> ChangeResult:
     summary = joined.agg(
         F.count(F.when(apply, 1)).alias("matched_rows"),
         F.count(F.when(F.col("_hit") & F.col("sqlstate").isNotNull(), 1)).alias("rejected_rows"),
-    ).crossJoin(outcomes.agg(F.count(F.when(F.col("outcome") == "MISSING", 1)).alias("missing_ids")))
+    ).transform(with_scalars, outcomes.agg(F.count(F.when(F.col("outcome") == "MISSING", 1)).alias("missing_ids")))
     rejects = outcomes.filter(F.col("sqlstate").isNotNull()).select(
         "seq", "sqlstate", _message(F.col("sqlstate")).alias("message")
     )
@@ -286,8 +287,8 @@ def insert_missing(products: DataFrame, inserts: DataFrame) -> ChangeResult:
     new_rows = _new_rows(added, products)
     outcomes = new_rows.select("seq", "id", "sku")
     table = products.select(*PRODUCT_COLUMNS).unionByName(new_rows.select(*PRODUCT_COLUMNS))
-    summary = inserts.agg(F.count(F.lit(1)).alias("total_records")).crossJoin(
-        outcomes.agg(F.count(F.lit(1)).alias("added"))
+    summary = inserts.agg(F.count(F.lit(1)).alias("total_records")).transform(
+        with_scalars, outcomes.agg(F.count(F.lit(1)).alias("added"))
     )
     empty = inserts.limit(0).select("seq", F.lit(None).cast("string").alias("sqlstate"),
                                      F.lit(None).cast("string").alias("message"))
@@ -325,7 +326,7 @@ def apply_patches(table: DataFrame, patches: DataFrame, key: str = "id") -> Chan
         F.count(F.lit(1)).alias("patches"),
         F.count(F.when(F.col("outcome") == "HIT", 1)).alias("hits"),
         F.count(F.when(F.col("outcome") == "MISS", 1)).alias("misses"),
-    ).crossJoin(changed)
+    ).transform(with_scalars, changed)
     rejects = bad.select("seq", F.lit("42703").alias("sqlstate"),
                          F.format_string("unknown or key column %s", F.col("column")).alias("message"))
     return ChangeResult(outcomes, patched, rejects, summary)

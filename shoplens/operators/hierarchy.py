@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import SETTLED, distinct_lines
+from shoplens.operators.base import SETTLED, distinct_lines, with_scalars
 
 
 def walk_tree(nodes: DataFrame, separator: str, max_depth: int = 10, active_only: bool = True) -> DataFrame:
@@ -127,7 +127,7 @@ def org_sales_hierarchy(units: DataFrame, employees: DataFrame, orders: DataFram
         tree.select(F.col("id").alias("unit_id"), F.col("level").cast("int").alias("level"), "path")
         .join(own, "unit_id", "left")
         .join(contrib.withColumnRenamed("ancestor", "unit_id"), "unit_id", "left")
-        .crossJoin(F.broadcast(shown_own))
+        .transform(with_scalars, shown_own)
     )
     own_rev = F.coalesce(F.col("own_s"), zero)
     tot_rev = F.coalesce(F.col("tot_s"), zero)

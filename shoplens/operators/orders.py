@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, day_start, months_back, next_day_start
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import check_limit, distinct_lines
+from shoplens.operators.base import check_limit, distinct_lines, with_scalars
 
 
 def spend_per_user(orders: DataFrame) -> DataFrame:
@@ -221,7 +221,7 @@ def vip_customers(users: DataFrame, orders: DataFrame, multiplier: int = 3, limi
         F.sum("amount_sum").alias("all_amounts"),
         F.sum("amount_count").alias("all_count"),
     )
-    vip = per_user.crossJoin(F.broadcast(stats)).filter(
+    vip = per_user.transform(with_scalars, stats).filter(
         F.col("amount_sum") * F.col("spenders") > F.col("spend_total") * F.lit(multiplier)
     )
     return (
@@ -267,7 +267,7 @@ def upsell_candidates(users: DataFrame, orders: DataFrame, target_tier: str = "G
     gap_num = F.col("S") - F.col("spend") * F.col("N")  # gap = gap_num / N
     cands = (
         tiered.filter(F.col("customer_tier").isNotNull() & (F.col("customer_tier") != target_tier))
-        .crossJoin(F.broadcast(target))
+        .transform(with_scalars, target)
         .filter((F.col("S") * 7 < F.col("spend") * F.col("N") * 10) & (F.col("spend") * F.col("N") < F.col("S")))
     )
     return (

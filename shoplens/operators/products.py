@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, months_back, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import SETTLED, SHIPPED_OR_BETTER, distinct_lines
+from shoplens.operators.base import SETTLED, SHIPPED_OR_BETTER, distinct_lines, with_scalars
 from shoplens.operators.ordering import ntile_of, percent_rank_of, rank_by_value, running_order
 
 
@@ -56,7 +56,7 @@ def abc_analysis(products: DataFrame, order_items: DataFrame, orders: DataFrame,
     ranked = rank_by_value(rev, "revenue", descending=True, sums={"cumulative_revenue": F.col("revenue")},
                            rank="revenue_rank")
     cum = F.col("cumulative_revenue")
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.transform(with_scalars, total).select(
         "product_id",
         "revenue",
         "revenue_rank",
@@ -114,7 +114,7 @@ def abc_xyz(order_items: DataFrame, orders: DataFrame, as_of="2025-01-01", days:
     run, tot = F.col("_run"), F.col("_total")
     abc = F.when(run * 100 <= tot * 80, "A").when(run * 100 <= tot * 95, "B").otherwise("C")
     xyz = F.when(F.col("cv") < 0.5, "X").when(F.col("cv") < 1.0, "Y").otherwise("Z")
-    return stable.crossJoin(F.broadcast(total)).select(
+    return stable.transform(with_scalars, total).select(
         "product_id",
         "units",
         "revenue",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import SETTLED
+from shoplens.operators.base import SETTLED, with_scalars
 
 
 def customer_segments(
@@ -73,7 +73,7 @@ def customer_segments(
     )
     # At most 5 x 3 groups: the grand total is a one-row broadcast.
     total = groups.agg(F.sum("revenue").alias("all_revenue"))
-    return groups.crossJoin(F.broadcast(total)).select(
+    return groups.transform(with_scalars, total).select(
         "segment",
         "activity",
         "customers_count",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
+from shoplens.operators.base import with_scalars
 from shoplens.operators.ordering import ntile_of, running_order
 
 
@@ -43,7 +44,7 @@ def seller_ranking(employees: DataFrame, sales: DataFrame) -> DataFrame:
     """
     positive = _completed_sales(employees, sales).filter(F.col("total_sales") > 0)
     total = positive.agg(F.sum("total_sales").alias("all_sales"))
-    ranked = _region_ranks(positive).crossJoin(F.broadcast(total))
+    ranked = _region_ranks(positive).transform(with_scalars, total)
     return ranked.select(
         "seller_id",
         "name",
@@ -123,7 +124,7 @@ def seller_quartile(employees: DataFrame, sales: DataFrame, quartile: int = 1) -
     positive = _completed_sales(employees, sales).filter(F.col("total_sales") > 0)
     total = positive.agg(F.count(F.lit(1)).alias("_n"))
     ordered = running_order(positive, [F.col("total_sales").desc(), F.col("seller_id").asc()])
-    bucketed = ordered.crossJoin(F.broadcast(total)).withColumn("quartile", ntile_of(F.col("position"), F.col("_n"), 4))
+    bucketed = ordered.transform(with_scalars, total).withColumn("quartile", ntile_of(F.col("position"), F.col("_n"), 4))
     members = bucketed.filter(F.col("quartile") == quartile)
     # One bucket holds a quarter of the sellers, a bounded set.
     w = Window.orderBy(F.col("total_sales").desc())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import day_start, next_day_start, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY
+from shoplens.operators.base import with_scalars
 
 
 def sales_time_series(orders: DataFrame, start="2024-01-01", end="2024-12-31", status: str = "COMPLETED") -> DataFrame:
@@ -108,7 +109,7 @@ def sales_forecast(orders: DataFrame, as_of="2025-01-01", history: int = 12, hor
         F.avg("orders").alias("_orders"),
         F.avg("avg_order").alias("_aov"),
     )
-    historical = rows.crossJoin(F.broadcast(stats)).select(
+    historical = rows.transform(with_scalars, stats).select(
         F.lit("HISTORICAL").alias("row_type"),
         "month",
         "revenue",
@@ -135,8 +136,8 @@ def sales_forecast(orders: DataFrame, as_of="2025-01-01", history: int = 12, hor
     forecast = (
         future.withColumn("_moy", F.month("month"))
         .join(F.broadcast(by_month), "_moy", "left")
-        .crossJoin(F.broadcast(stats))
-        .crossJoin(F.broadcast(hist_means))
+        .transform(with_scalars, stats)
+        .transform(with_scalars, hist_means)
         .select(
             F.lit("FORECAST").alias("row_type"),
             "month",
@@ -179,7 +180,7 @@ def sales_forecast_linear(orders: DataFrame, as_of="2025-01-01", history: int =
         F.add_months(F.lit(end.date()), F.col("id").cast("int")).alias("month"),
         (F.col("id") + history + 1).cast("double").alias("x"),
     )
-    return future.crossJoin(F.broadcast(fit)).select(
+    return future.transform(with_scalars, fit).select(
         "month",
         (F.col("intercept") + F.col("slope") * F.col("x")).alias("forecast"),
         "slope",
@@ -227,7 +228,7 @@ def sales_funnel(users: DataFrame, orders: DataFrame, start="2024-01-01", end="2
         F.coalesce(F.sum("checkout_rev"), F.lit(0)).alias("rev_CHECKOUT"),
         F.coalesce(F.sum("purchase_rev"), F.lit(0)).alias("rev_PURCHASE"),
         F.sum("deals").alias("deals"),
-    ).crossJoin(visits)
+    ).transform(with_scalars, visits)
     stack = ", ".join(f"{i}, '{s}', {s}" for i, s in enumerate(FUNNEL_STAGES, start=1))
     stages = counts.selectExpr(
         f"stack({len(FUNNEL_STAGES)}, {stack}) AS (stage_order, stage, users)", "rev_CHECKOUT", "rev_PURCHASE", "deals"
