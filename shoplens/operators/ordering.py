@@ -12,6 +12,9 @@ answers in parallel:
 3. One row per range (count and sums) is turned into offsets with a
    window over at most ``partitions`` rows, broadcast back and added.
 
+The numbered ranges are checkpointed (eagerly, to the session's checkpoint
+folder) before both uses, so the offsets always match the rows.
+
 Ties that carry meaning (``rank``, RANGE frames) are resolved on the
 distinct sort values, which are again put in global order the same way.
 """
@@ -48,6 +51,11 @@ def running_order(
     local = parted.withColumn("_lpos", F.row_number().over(w))
     for name, expr in sums.items():
         local = local.withColumn(f"_l_{name}", F.sum(expr).over(frame))
+    # Range bounds come from a sample whose result depends on the order in
+    # which shuffled rows arrive; two executions could cut the ranges
+    # differently. The per-range totals and the rows read one checkpointed
+    # copy, so they always agree.
+    local = local.checkpoint()
     per_range = local.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(expr).alias(f"_s_{name}") for name, expr in sums.items()]
     )

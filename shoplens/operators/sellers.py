@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.dates import as_of_ts
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
 from shoplens.operators.base import with_scalars
-from shoplens.operators.ordering import ntile_of, running_order
+from shoplens.operators.ordering import ntile_of, rank_by_value, running_order
 
 
 def _completed_sales(employees: DataFrame, sales: DataFrame, status: str = "COMPLETED") -> DataFrame:
@@ -126,14 +126,13 @@ def seller_quartile(employees: DataFrame, sales: DataFrame, quartile: int = 1) -
     ordered = running_order(positive, [F.col("total_sales").desc(), F.col("seller_id").asc()])
     bucketed = ordered.transform(with_scalars, total).withColumn("quartile", ntile_of(F.col("position"), F.col("_n"), 4))
     members = bucketed.filter(F.col("quartile") == quartile)
-    # One bucket holds a quarter of the sellers, a bounded set.
-    w = Window.orderBy(F.col("total_sales").desc())
-    return members.select(
+    ranked = rank_by_value(members, "total_sales", descending=True, rank="quartile_rank")
+    return ranked.select(
         "seller_id",
         "region",
         F.col("total_sales").cast(WIDE_MONEY).alias("total_sales"),
         "quartile",
-        F.rank().over(w).alias("quartile_rank"),
+        "quartile_rank",
     )
 
 
