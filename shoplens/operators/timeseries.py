@@ -298,3 +298,32 @@ m AS (SELECT (DATE '2025-01-01' + to_months(k))::DATE AS month, (13 + k)::DOUBLE
 SELECT m.month, f.intercept + f.slope * m.xx AS forecast, f.slope, f.intercept, f.r_squared, 'LINEAR' AS method
 FROM m, f
 """
+
+
+SALES_FORECAST_SQL = """
+WITH h0 AS (
+  SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(sum(total_amount) AS DOUBLE) AS revenue,
+         CAST(count(*) AS DOUBLE) AS orders, CAST(avg(total_amount) AS DOUBLE) AS avg_order
+  FROM shop_orders
+  WHERE status = 'COMPLETED' AND created_at >= TIMESTAMP '2024-01-01' AND created_at < TIMESTAMP '2025-01-01'
+  GROUP BY 1),
+h AS (
+  SELECT *, avg(revenue) OVER (ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS trend,
+         coalesce(revenue / lag(revenue, 12) OVER (ORDER BY month), 1.0) AS seasonal,
+         (revenue - avg(revenue) OVER ()) / avg(revenue) OVER () * 100 AS distance_percent,
+         stddev_samp(revenue) OVER () AS std_dev
+  FROM h0),
+m AS (SELECT avg(revenue) AS mean_rev, avg(orders) AS mean_orders, avg(avg_order) AS mean_avg,
+             avg(trend) AS mean_trend, avg(seasonal) AS mean_seasonal, avg(distance_percent) AS mean_dist,
+             max(std_dev) AS sd FROM h),
+moy AS (SELECT month(month) AS moy, avg(revenue) * avg(seasonal) AS rev FROM h GROUP BY 1),
+f AS (SELECT CAST(d AS DATE) AS month FROM generate_series(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 MONTH) t(d))
+SELECT 'HISTORICAL' AS row_type, month, revenue, orders, avg_order, trend, seasonal, distance_percent, std_dev,
+       CAST(NULL AS DOUBLE) AS lower, CAST(NULL AS DOUBLE) AS upper, 'SEASONAL_MEAN' AS method,
+       CAST(NULL AS DOUBLE) AS r_squared
+FROM h
+UNION ALL
+SELECT 'FORECAST', f.month, coalesce(moy.rev, m.mean_rev), m.mean_orders, m.mean_avg, m.mean_trend, m.mean_seasonal,
+       m.mean_dist, m.sd, 0.8 * m.mean_rev, 1.2 * m.mean_rev, 'SEASONAL_MEAN', CAST(NULL AS DOUBLE)
+FROM f CROSS JOIN m LEFT JOIN moy ON moy.moy = month(f.month)
+"""

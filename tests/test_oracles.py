@@ -55,6 +55,7 @@ CASES = {
     "org_sales_hierarchy": (analytics.org_sales_hierarchy, hierarchy.ORG_SALES_HIERARCHY_SQL),
     "cohort_retention": (analytics.cohort_retention, cohorts.COHORT_RETENTION_SQL),
     "sales_time_series": (analytics.sales_time_series, timeseries.SALES_TIME_SERIES_SQL),
+    "sales_forecast": (analytics.sales_forecast, timeseries.SALES_FORECAST_SQL),
     "sales_forecast_linear": (analytics.sales_forecast_linear, timeseries.SALES_FORECAST_LINEAR_SQL),
     "user_activity": (analytics.user_activity, activity.USER_ACTIVITY_SQL),
     "catalog_bulk_load": (catalog_jobs.catalog_bulk_load, catalog.CATALOG_BULK_LOAD_SQL),
