@@ -34,15 +34,31 @@ def user_months(orders: DataFrame, statuses=SETTLED, month_of=None) -> DataFrame
     return per_month.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
 
 
-def cohort_retention(orders: DataFrame, statuses=SETTLED) -> DataFrame:
+def cohort_retention(orders: DataFrame, statuses=SETTLED, compat: bool = False) -> DataFrame:
     """Per cohort and elapsed month: size, active users, retention, mean order and revenue.
 
     ``month_number`` counts whole calendar months from the cohort month (13
     months later is 13). The mean order is the mean over active users of
     their own mean non-NULL amount that month.
+
+    ``compat=True`` gives the literal results of the original report: the
+    month number is the month field of the elapsed interval, which wraps at
+    12 (month 13 reads as 1, and such months share a row), and the cohort
+    size is counted per activity month, so it equals the active customers
+    and retention is always 100.
     """
-    um = user_months(orders, statuses).withColumn("month_number", _months_between(F.col("month"), F.col("cohort_month")))
-    sizes = um.filter(F.col("month_number") == 0).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    elapsed = _months_between(F.col("month"), F.col("cohort_month"))
+    um = user_months(orders, statuses).withColumn("month_number", elapsed % 12 if compat else elapsed)
+    if compat:
+        # One row per (user, cohort, month number), as the grouped original counts users.
+        um = um.groupBy("user_id", "cohort_month", "month_number").agg(
+            F.sum("orders").alias("orders"), F.sum("s").alias("s"), F.sum("n").alias("n"))
+        sizes = um.groupBy("cohort_month", "month_number").agg(F.count(F.lit(1)).alias("cohort_size"))
+        keys = ["cohort_month", "month_number"]
+    else:
+        sizes = um.filter(F.col("month_number") == 0).groupBy("cohort_month").agg(
+            F.count(F.lit(1)).alias("cohort_size"))
+        keys = ["cohort_month"]
     user_mean = F.when(F.col("n") > 0, (F.col("s") / F.col("n")).cast("decimal(38,12)"))
     activity = um.groupBy("cohort_month", "month_number").agg(
         F.count(F.lit(1)).alias("active_customers"),
@@ -50,7 +66,7 @@ def cohort_retention(orders: DataFrame, statuses=SETTLED) -> DataFrame:
         F.count(user_mean).alias("_mean_n"),
         F.sum("s").alias("_rev"),
     )
-    return activity.join(sizes, "cohort_month").select(
+    return activity.join(sizes, keys).select(
         "cohort_month",
         "month_number",
         "cohort_size",

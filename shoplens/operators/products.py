@@ -131,12 +131,14 @@ def abc_xyz(order_items: DataFrame, orders: DataFrame, as_of="2025-01-01", days:
 
 
 def product_trends(products: DataFrame, categories: DataFrame, order_items: DataFrame, orders: DataFrame,
-                   as_of="2025-01-01", months: int = 12, statuses=SETTLED) -> DataFrame:
+                   as_of="2025-01-01", months: int = 12, statuses=SETTLED, compat: bool = False) -> DataFrame:
     """Monthly revenue and units per categorized product, with growth on its previous month with sales.
 
     Growth is ``(this - previous) / previous x 100`` at 2 places (NULL for the
     first month or a zero previous). Trend on revenue growth: > 20
     GROWING_FAST, > 5 GROWING, NULL NEW, > -5 STABLE, else DECLINING.
+    ``compat=True`` divides units as integers first, as the original report
+    does, so 10 to 15 units is 0% growth.
     """
     end = to_datetime(as_of)
     first_month = shift_months(end.replace(day=1, hour=0, minute=0, second=0, microsecond=0), -months).date()
@@ -158,13 +160,20 @@ def product_trends(products: DataFrame, categories: DataFrame, order_items: Data
     # At most `months` rows per product.
     w = Window.partitionBy("product_id").orderBy("month")
     prev_rev, prev_units = F.lag("rev").over(w), F.lag("units").over(w)
+    if compat:
+        per_month = per_month.withColumn("_prev_units", prev_units)
+        prev_units = F.col("_prev_units")
     growth = per_month.select(
         "product_id",
         "month",
         F.col("rev").cast(WIDE_MONEY).alias("revenue"),
         "units",
         ratio_half_up(F.col("rev") - prev_rev, prev_rev, 2, factor=100).alias("revenue_growth"),
-        ratio_half_up(F.col("units") - prev_units, prev_units, 2, factor=100).alias("units_growth"),
+        (
+            (F.when(prev_units != 0, F.expr("(units - _prev_units) div _prev_units")) * 100).cast(WIDE_MONEY)
+            if compat
+            else ratio_half_up(F.col("units") - prev_units, prev_units, 2, factor=100)
+        ).alias("units_growth"),
     )
     g = F.col("revenue_growth")
     return growth.withColumn(
@@ -209,27 +218,28 @@ def unsold_products(products: DataFrame, order_items: DataFrame, orders: DataFra
 
 
 def _orders_per_category(products: DataFrame, categories: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Distinct (category, order) pairs of lines whose product has a known category."""
+    """(category, order) pairs of lines whose product has a known category, with their line count."""
     cats = categories.select(F.col("id").alias("category_id"), "name")
     prod_cat = products.select(F.col("id").alias("product_id"), "category_id").join(cats, "category_id")
     return (
         distinct_lines(order_items)
         .select("order_id", "product_id")
         .join(prod_cat, "product_id")
-        .select("category_id", "name", "order_id")
-        .distinct()
+        .groupBy("category_id", "name", "order_id")
+        .agg(F.count(F.lit(1)).alias("_lines"))
     )
 
 
 def category_growth(products: DataFrame, categories: DataFrame, order_items: DataFrame, orders: DataFrame,
-                    as_of="2025-01-01", months: int = 3, limit: int = 10) -> DataFrame:
+                    as_of="2025-01-01", months: int = 3, limit: int = 10, compat: bool = False) -> DataFrame:
     """Categories by sales of the trailing ``months`` against the ``months`` before.
 
     A category's sales sum each order once over the orders with a line in
     it. Growth percent is ``round(current / previous - 1, 2) x 100`` (0 with
     no earlier sales); trend > 20 FAST_GROWTH, > 0 GROWTH, > -10 STABLE, else
     DECLINE. Categories are a small dimension, so the final rank is a plain
-    window.
+    window. ``compat=True`` adds an order's total once per line in the
+    category, as the original report does.
     """
     now = as_of_ts(as_of)
     mid, start = months_back(as_of, months), months_back(as_of, 2 * months)
@@ -237,10 +247,11 @@ def category_growth(products: DataFrame, categories: DataFrame, order_items: Dat
         F.col("id").alias("order_id"), "total_amount", (F.col("created_at") >= mid).alias("_cur")
     )
     pairs = _orders_per_category(products, categories, order_items).join(recent, "order_id")
+    amount = F.col("total_amount") * F.col("_lines") if compat else F.col("total_amount")
     per_cat = pairs.groupBy("category_id", "name").agg(
-        F.sum(F.when(F.col("_cur"), F.col("total_amount"))).alias("cur"),
+        F.sum(F.when(F.col("_cur"), amount)).alias("cur"),
         F.count(F.when(F.col("_cur"), 1)).alias("current_orders"),
-        F.coalesce(F.sum(F.when(~F.col("_cur"), F.col("total_amount"))), F.lit(0)).alias("prev"),
+        F.coalesce(F.sum(F.when(~F.col("_cur"), amount)), F.lit(0)).alias("prev"),
     ).filter(F.col("current_orders") > 0)
     pct = F.when(F.col("prev") != 0, ratio_half_up(F.col("cur") - F.col("prev"), F.col("prev"), 2) * 100).otherwise(0)
     out = per_cat.select(
@@ -264,13 +275,14 @@ def category_growth(products: DataFrame, categories: DataFrame, order_items: Dat
 
 
 def sales_by_dimension(products: DataFrame, categories: DataFrame, order_items: DataFrame, orders: DataFrame,
-                       start="2024-01-01", end="2024-12-31", min_sales=10000) -> DataFrame:
+                       start="2024-01-01", end="2024-12-31", min_sales=10000, compat: bool = False) -> DataFrame:
     """Sales by category name and by order region, each order once per group, with a rating.
 
     Orders created in [start, end] (whole end day) with at least one line.
     Lines of unknown products or with a NULL or unknown category form the
     NULL category group. Rating: > 100,000 EXCELLENT, > 50,000 GOOD,
-    > 10,000 FAIR, else LOW.
+    > 10,000 FAIR, else LOW. ``compat=True`` adds an order's total once per
+    line in the group, as the original report does.
     """
     from shoplens.functions.dates import day_start, next_day_start
 
@@ -286,7 +298,7 @@ def sales_by_dimension(products: DataFrame, categories: DataFrame, order_items:
         .agg(F.count(F.lit(1)).alias("lines"), F.first("total_amount").alias("total_amount"))
         .groupBy(F.col("category_name").alias("group_name"))
         .agg(
-            F.sum("total_amount").alias("sales"),
+            F.sum(F.col("total_amount") * F.col("lines") if compat else F.col("total_amount")).alias("sales"),
             F.count(F.lit(1)).alias("order_count"),
             F.sum("lines").alias("line_count"),
         )
@@ -297,7 +309,7 @@ def sales_by_dimension(products: DataFrame, categories: DataFrame, order_items:
         .agg(F.count(F.lit(1)).alias("lines"), F.first("total_amount").alias("total_amount"))
         .groupBy(F.col("region").alias("group_name"))
         .agg(
-            F.sum("total_amount").alias("sales"),
+            F.sum(F.col("total_amount") * F.col("lines") if compat else F.col("total_amount")).alias("sales"),
             F.count(F.lit(1)).alias("order_count"),
             F.sum("lines").alias("line_count"),
         )
