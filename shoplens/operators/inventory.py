@@ -242,8 +242,10 @@ def place_orders(products: DataFrame, accounts: DataFrame, requests: DataFrame,
     exists (UNKNOWN_PRODUCT); the account is active (ACCOUNT_INACTIVE); then,
     in request order, every line fits the stock left (OUT_OF_STOCK) and the
     funds left cover the catalogue price times quantity (INSUFFICIENT_FUNDS).
-    Stock and funds are one basket: a request takes both or neither. A
-    confirmed order gets the request id as order id.
+    Stock and funds are one basket: a request takes both or neither; a line
+    fits when ``0 < quantity <=`` the stock left, and the funds when
+    ``0 < total <=`` the balance left. A confirmed order gets the request id
+    as order id.
     """
     basket = lines.groupBy("request_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     priced = basket.join(

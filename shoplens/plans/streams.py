@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans.outputs import run_folder
 from shoplens.sources.tables import SCHEMAS, ShopTables
 from shoplens.streaming import aggregates, catalog
-from shoplens.streaming.runner import current_rows, run_updates, stream_table
+from shoplens.streaming.runner import current_rows, run_updates, stream_table, watermark_of, write_final_days
 
 
 def order_revenue_stream(spark: SparkSession, path: str, out: str | None = None, source: str | None = None,
@@ -22,8 +22,11 @@ def order_revenue_stream(spark: SparkSession, path: str, out: str | None = None,
     folder = run_folder(spark, "order_revenue_stream", out)
     src = source or ShopTables(spark, path).location("shop_orders")
     agg = aggregates.daily_region_revenue(stream_table(spark, src, SCHEMAS["shop_orders"], max_files))
-    run_updates(agg, folder, "order_revenue").awaitTermination()
-    return current_rows(spark, folder, ["region", "day"]).select("region", "day", "orders", "revenue")
+    query = run_updates(agg, folder, "order_revenue")
+    query.awaitTermination()
+    current = current_rows(spark, folder, ["region", "day"]).select("region", "day", "orders", "revenue")
+    write_final_days(current, watermark_of(query), f"{folder}/final")
+    return current
 
 
 def transfer_incident_stream(spark: SparkSession, path: str, out: str | None = None, source: str | None = None,

@@ -11,6 +11,7 @@ batch, so no row is lost or counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,3 +87,25 @@ def current_rows(spark: SparkSession, folder: str, keys: list[str], part: str =
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
+def watermark_of(query: StreamingQuery) -> dt.datetime | None:
+    """The event-time watermark after the query's last batch (wall clock, UTC), if any."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return None
+    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def write_final_days(current: DataFrame, watermark: dt.datetime | None, target: str, day: str = "day") -> None:
+    """Write the days wholly before the watermark: no later row can change them any more.
+
+    The table is rewritten whole each run from the current rows, so it always
+    holds every finalized day once.
+    """
+    if watermark is None:
+        final = current.limit(0)
+    else:
+        final = current.filter(F.col(day) < F.lit(watermark.date()))
+    final.write.mode("overwrite").parquet(target)

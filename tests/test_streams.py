@@ -62,3 +62,13 @@ def test_catalog_stream_ignores_older_changes_arriving_later(spark, sf001, scrat
     assert_same(got, sf001, catalog_stream.CATALOG_CHANGE_STREAM_SQL)
     quarantine = spark.read.parquet(os.path.join(scratch, "out", "quarantine"))
     assert quarantine.filter(F.col("sqlstate").isNull()).count() == 0
+
+
+def test_finalized_days_lie_behind_the_watermark(spark, sf001, scratch):
+    out = os.path.join(scratch, "rev")
+    current = streams.order_revenue_stream(spark, sf001, out=out)
+    final = spark.read.parquet(os.path.join(out, "final"))
+    last_day = current.agg(F.max("day")).first()[0]
+    assert 0 < final.count() < current.count()
+    assert final.agg(F.max("day")).first()[0] < last_day
+    assert final.exceptAll(current).count() == 0
