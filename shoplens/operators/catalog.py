@@ -127,6 +127,28 @@ def bulk_load(products: DataFrame, inserts: DataFrame, name_max: int = 200, sku_
     return ChangeResult(outcomes, table, _rejects(judged), summary)
 
 
+class BatchRejected(ValueError):
+    """A batch that must apply whole had a bad row; nothing was applied."""
+
+    def __init__(self, seq: int, sqlstate: str):
+        super().__init__(f"change {seq} violates a constraint (SQLSTATE {sqlstate}); the batch was not applied")
+        self.seq = seq
+        self.sqlstate = sqlstate
+
+
+def insert_rows(products: DataFrame, inserts: DataFrame, name_max: int = 200, sku_max: int = 50) -> DataFrame:
+    """Insert every change or none: the new table, or :class:`BatchRejected` for the first bad row.
+
+    The rules are those of :func:`bulk_load`. Only the first violation (in
+    ``seq`` order) is brought to the driver, as one row.
+    """
+    result = bulk_load(products, inserts, name_max, sku_max)
+    first = result.rejects.orderBy("seq").select("seq", "sqlstate").limit(1).collect()
+    if first:
+        raise BatchRejected(first[0]["seq"], first[0]["sqlstate"])
+    return result.table
+
+
 def _latest_per_key(changes: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """The change with the largest seq for each non-NULL key."""
     return (

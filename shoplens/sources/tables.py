@@ -43,7 +43,7 @@ TABLE_NAMES = tuple(_DDL)
 
 def read_table(
     spark: SparkSession,
-    location: str,
+    location: str | None,
     schema: StructType | str | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
@@ -51,16 +51,20 @@ def read_table(
     """Scan one table at ``location`` with a declared schema.
 
     ``schema`` may be a StructType, a DDL string, or None for a format that
-    carries its own (parquet); CSV and JSON always need one.
+    carries its own (parquet, orc, jdbc); CSV and JSON always need one.
+    Sources addressed by options alone take ``location=None``; a JDBC table,
+    for example, is read in parallel slices with the options ``url``,
+    ``dbtable``, ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions``.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    elif fmt not in ("parquet", "orc"):
+    elif fmt not in ("parquet", "orc", "jdbc"):
         raise ValueError(f"format {fmt!r} needs a declared schema")
     if options:
         reader = reader.options(**options)
-    return reader.load(location)
+    return reader.load(location) if location is not None else reader.load()
 
 
 def table_location(base: str, name: str) -> str:

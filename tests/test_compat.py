@@ -56,3 +56,4 @@ def test_order_totals_count_per_line_in_compat(spark):
     dims = {r.dimension: r.sales for r in products.sales_by_dimension(prods, cats, items, orders, min_sales=0,
                                                                       compat=True).collect()}
     assert dims == {"CATEGORY": Decimal("300.00"), "ORDER_SOURCE": Decimal("300.00")}
+
