@@ -37,14 +37,20 @@ def running_order(
     sums: dict[str, Column] | None = None,
     partitions: int | None = None,
     position: str = "position",
+    materialized: bool = False,
 ) -> DataFrame:
     """Add the 1-based global row number in ``order`` and inclusive running sums.
 
     ``order`` must be a total order (end it with a unique key). ``sums`` maps
-    an output column name to the expression to accumulate.
+    an output column name to the expression to accumulate. Sampling the
+    range bounds runs the input's plan once more, so the input is
+    checkpointed first unless the caller says it already is
+    (``materialized``).
     """
     sums = sums or {}
     n = _partitions(df, partitions)
+    if not materialized:
+        df = df.checkpoint()
     parted = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     w = Window.partitionBy("_range").orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

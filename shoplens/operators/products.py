@@ -51,7 +51,8 @@ def abc_analysis(products: DataFrame, order_items: DataFrame, orders: DataFrame,
     revenue at least its own (a RANGE frame). Classes use the unrounded
     percent: cumulative x 100 <= 80 x total is A, and so on.
     """
-    rev = product_revenue(products, order_items, orders)
+    # Read three times below (total, distinct values, rows); computed once.
+    rev = product_revenue(products, order_items, orders).checkpoint()
     total = rev.agg(F.sum("revenue").alias("_total"))
     ranked = rank_by_value(rev, "revenue", descending=True, sums={"cumulative_revenue": F.col("revenue")},
                            rank="revenue_rank")
@@ -106,9 +107,10 @@ def abc_xyz(order_items: DataFrame, orders: DataFrame, as_of="2025-01-01", days:
         F.when(F.col("units") != 0, ratio_half_up(F.col("_rev"), F.col("units"))).alias("avg_unit_price"),
         # Rounded to 10 places so equal demand patterns tie exactly in the stability rank.
         F.round(F.coalesce(F.when(mean != 0, sd / mean), F.lit(0.0)), 10).alias("cv"),
-    )
+    ).checkpoint()
     total = stats.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
-    ordered = running_order(stats, [F.col("revenue").desc(), F.col("product_id").asc()], {"_run": F.col("revenue")})
+    ordered = running_order(stats, [F.col("revenue").desc(), F.col("product_id").asc()], {"_run": F.col("revenue")},
+                            materialized=True)
     ranked = rank_by_value(ordered, "revenue", descending=True, rank="revenue_rank")
     stable = rank_by_value(ranked, "cv", descending=False, rank="stability_rank")
     run, tot = F.col("_run"), F.col("_total")
