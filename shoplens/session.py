@@ -24,6 +24,30 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "shopl
     )
 
 
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep tasks near ``target_partition_bytes`` for an input of ``input_bytes``.
+
+    Scans split files into partitions of the target size; shuffles start
+    with enough partitions for the input at that size (at least three waves
+    of the cluster's cores), and adaptive execution coalesces small ones and
+    splits skewed ones. Pass the result to ``SparkSession.builder.config``.
+    """
+    if input_bytes < 0 or total_cores <= 0:
+        raise ValueError("input_bytes must be >= 0 and total_cores > 0")
+    shuffle = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    target = str(target_partition_bytes)
+    return {
+        "spark.sql.files.maxPartitionBytes": target,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 

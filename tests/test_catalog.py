@@ -20,3 +20,4 @@ def test_insert_rows_is_all_or_nothing(spark):
     with pytest.raises(BatchRejected) as err:
         insert_rows(prods, spark.createDataFrame(bad, SCHEMAS["product_changes"]))
     assert (err.value.seq, err.value.sqlstate) == (3, "23505")
+
