@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans.outputs import run_folder
 from shoplens.sources.tables import SCHEMAS, ShopTables
 from shoplens.streaming import aggregates, catalog
-from shoplens.streaming.runner import current_rows, run_updates, stream_table, watermark_of, write_final_days
+from shoplens.streaming.runner import (
+    compact,
+    current_rows,
+    run_updates,
+    stream_table,
+    watermark_of,
+    write_final_days,
+)
 
 
 def order_revenue_stream(spark: SparkSession, path: str, out: str | None = None, source: str | None = None,
@@ -24,6 +31,7 @@ def order_revenue_stream(spark: SparkSession, path: str, out: str | None = None,
     agg = aggregates.daily_region_revenue(stream_table(spark, src, SCHEMAS["shop_orders"], max_files))
     query = run_updates(agg, folder, "order_revenue")
     query.awaitTermination()
+    compact(spark, folder, ["region", "day"])
     current = current_rows(spark, folder, ["region", "day"]).select("region", "day", "orders", "revenue")
     write_final_days(current, watermark_of(query), f"{folder}/final")
     return current
@@ -36,6 +44,7 @@ def transfer_incident_stream(spark: SparkSession, path: str, out: str | None = N
     src = source or ShopTables(spark, path).location("transfers")
     agg = aggregates.hourly_transfer_attempts(stream_table(spark, src, SCHEMAS["transfers"], max_files))
     run_updates(agg, folder, "transfer_attempts").awaitTermination()
+    compact(spark, folder, ["window_start", "status"])
     return current_rows(spark, folder, ["window_start", "status"]).select(
         "window_start", "status", "attempts", "amount_total"
     )
@@ -49,6 +58,7 @@ def catalog_change_stream(spark: SparkSession, path: str, out: str | None = None
     src = source or t.location("product_changes")
     winners = catalog.upsert_winners(stream_table(spark, src, SCHEMAS["product_changes"], max_files))
     run_updates(winners, folder, "catalog_upserts", split=catalog.split_batch).awaitTermination()
+    compact(spark, folder, ["_k"], part="winners")
     table = catalog.current_products(t.products, current_rows(spark, folder, ["_k"], part="winners"))
     target = f"{folder}/products"
     table.write.mode("overwrite").parquet(target)

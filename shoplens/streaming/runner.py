@@ -6,12 +6,14 @@ folder ``updates/batch_id=N``, overwritten if the batch runs again after a
 failure, so a rerun writes the same rows. The current table is the row of
 the latest batch for each key. Offsets and aggregation state live in the
 checkpoint folder: a restarted query continues after the last committed
-batch, so no row is lost or counted twice.
+batch, so no row is lost or counted twice. :func:`compact` folds the batches
+into a snapshot so reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,14 +83,70 @@ def run_updates(
     return writer.start()
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _latest_snapshot(spark: SparkSession, folder: str, part: str) -> tuple[str, int] | None:
+    fs, root = _fs(spark, f"{folder}/{part}_compacted")
+    if not fs.exists(root):
+        return None
+    marks = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    upto = [int(m.split("=", 1)[1]) for m in marks if m.startswith("upto=")]
+    if not upto:
+        return None
+    last = max(upto)
+    return f"{folder}/{part}_compacted/upto={last}", last
+
+
 def current_rows(spark: SparkSession, folder: str, keys: list[str], part: str = "updates") -> DataFrame:
-    """The latest row per key over all written batches (NULL key values are a group)."""
+    """The latest row per key over all written batches (NULL key values are a group).
+
+    Reads the newest compacted snapshot (see :func:`compact`) and only the
+    batch folders written after it, which partition pruning on ``batch_id``
+    skips without listing their files.
+    """
     updates = spark.read.parquet(f"{folder}/{part}")
+    snapshot = _latest_snapshot(spark, folder, part)
+    if snapshot is not None:
+        path, upto = snapshot
+        updates = spark.read.parquet(path).unionByName(updates.filter(F.col("batch_id") > upto))
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, folder: str, keys: list[str], part: str = "updates") -> None:
+    """Write the current rows, with the batch each came from, as a snapshot up to the last batch.
+
+    The snapshot is written to a staging folder and renamed into place, so a
+    failed compaction leaves the previous snapshot in use. Batch folders stay
+    where they are; reads simply stop looking at those before the snapshot.
+    """
+    updates = spark.read.parquet(f"{folder}/{part}")
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return
+    snapshot = _latest_snapshot(spark, folder, part)
+    if snapshot is not None and snapshot[1] >= upto:
+        return
+    source = updates
+    if snapshot is not None:
+        source = spark.read.parquet(snapshot[0]).unionByName(updates.filter(F.col("batch_id") > snapshot[1]))
+    values = [c for c in source.columns if c not in keys and c != "batch_id"]
+    rows = source.groupBy(*keys).agg(F.max_by(F.struct("batch_id", *values), F.col("batch_id")).alias("_r")).select(
+        *keys, *[F.col(f"_r.{c}").alias(c) for c in ["batch_id", *values]])
+    target = f"{folder}/{part}_compacted/upto={upto}"
+    staging = f"{folder}/{part}_compacted/.staging-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(staging)
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, target)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {staging} to {target}")
+
+
 def watermark_of(query: StreamingQuery) -> dt.datetime | None:
     """The event-time watermark after the query's last batch (wall clock, UTC), if any."""
     progress = query.lastProgress or {}

@@ -49,6 +49,9 @@ def test_order_revenue_resumes_without_loss_or_double_count(spark, sf001, scratc
     # Files arrive in event-time order, as a log would; rows far behind the watermark may be dropped.
     got = _resume(spark, streams.order_revenue_stream, sf001, "shop_orders", scratch, order=F.col("created_at"))
     assert_same(got, sf001, aggregates.ORDER_REVENUE_STREAM_SQL)
+    snapshots = sorted(os.listdir(os.path.join(scratch, "out", "updates_compacted")))
+    marks = sorted(int(s.split("=")[1]) for s in snapshots if s.startswith("upto="))
+    assert len(marks) == 2 and marks[0] == 2 and marks[1] > 2
 
 
 def test_transfer_attempts_resume(spark, sf001, scratch):
