@@ -10,7 +10,7 @@ from shoplens.functions.numeric import WIDE_MONEY
 
 
 def user_activity(orders: DataFrame, reviews: DataFrame, from_date="2024-10-01", limit: int = 20,
-                  as_of="2025-01-01", user_ids: DataFrame | None = None) -> DataFrame:
+                  as_of="2025-01-01", user_ids: DataFrame | None = None, compat: bool = False) -> DataFrame:
     """The latest ``limit`` ORDER, REVIEW and PROMOTION events per user in [from_date, as_of).
 
     ORDER rows carry the order amount and status, REVIEW rows the rating,
@@ -18,6 +18,11 @@ def user_activity(orders: DataFrame, reviews: DataFrame, from_date="2024-10-01",
     activity type, then source id. The per-user row-number filter lets Spark
     keep only the top rows per user before the shuffle, so a very active
     user is trimmed map-side. ``user_ids`` optionally restricts the users.
+
+    ``compat=True`` gives the literal results of the original report: instead
+    of reading reviews and promotion uses, every user with an order in the
+    window gets one REVIEW and one PROMOTION placeholder row stamped
+    ``as_of``, with no source, value or status.
     """
     if limit < 0:
         raise ValueError(f"limit must not be negative: {limit}")
@@ -50,6 +55,20 @@ def user_activity(orders: DataFrame, reviews: DataFrame, from_date="2024-10-01",
         F.lit(None).cast("string").alias("status"),
         F.format_string("Review of product %d", F.col("product_id")).alias("description"),
     )
+    if compat:
+        buyers = o.select("user_id").distinct()
+        review_rows, promo_rows = (
+            buyers.select(
+                "user_id",
+                F.lit(kind).alias("activity_type"),
+                F.lit(None).cast("bigint").alias("source_id"),
+                hi.alias("activity_time"),
+                F.lit(None).cast(WIDE_MONEY).alias("value"),
+                F.lit(None).cast("string").alias("status"),
+                F.lit(kind.title()).alias("description"),
+            )
+            for kind in ("REVIEW", "PROMOTION")
+        )
     events = order_rows.unionByName(review_rows).unionByName(promo_rows)
     if user_ids is not None:
         events = events.join(user_ids.select("user_id"), "user_id", "left_semi")

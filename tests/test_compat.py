@@ -57,3 +57,18 @@ def test_order_totals_count_per_line_in_compat(spark):
                                                                       compat=True).collect()}
     assert dims == {"CATEGORY": Decimal("300.00"), "ORDER_SOURCE": Decimal("300.00")}
 
+
+
+def test_activity_placeholders_in_compat(spark):
+    from shoplens.operators import activity
+
+    d = dt.date(2024, 11, 2)
+    orders = _orders(spark, [(1, "10.00", d), (1, "20.00", d), (2, "5.00", d)])
+    reviews = spark.createDataFrame([(1, 1, 7, 5, "fine", dt.datetime(2024, 11, 3))], SCHEMAS["reviews"])
+    rows = activity.user_activity(orders, reviews, compat=True).collect()
+    kinds = sorted((r.user_id, r.activity_type) for r in rows if r.activity_type != "ORDER")
+    assert kinds == [(1, "PROMOTION"), (1, "REVIEW"), (2, "PROMOTION"), (2, "REVIEW")]
+    assert all(r.activity_time == dt.datetime(2025, 1, 1) and r.source_id is None
+               for r in rows if r.activity_type != "ORDER")
+    normal = activity.user_activity(orders, reviews).collect()
+    assert [r.source_id for r in normal if r.activity_type == "REVIEW"] == [1]
