@@ -22,27 +22,46 @@ def _to_datetime(value) -> dt.datetime:
     raise ValueError(f"not a date or time: {value!r}")
 
 
+def ntz(value) -> Column:
+    """A wall-clock instant as a timestamp_ntz literal.
+
+    Built from its text: a Python ``datetime`` literal would pass through
+    the driver's and the session's time zones on its way to timestamp_ntz
+    and could shift by hours; text cast to timestamp_ntz never does.
+    """
+    return F.lit(_to_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def wall_micros(col: str | Column) -> Column:
+    """Microseconds since 1970 of a timestamp_ntz column's wall-clock value, whatever the session zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.unix_micros(
+        F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                         F.date_part(F.lit("SECOND"), c), F.lit("UTC"))
+    )
+
+
 def as_of_ts(value) -> Column:
     """``as_of`` as a timestamp_ntz literal."""
-    return F.lit(_to_datetime(value)).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def day_start(value) -> Column:
     """Midnight of the given day as timestamp_ntz."""
     d = _to_datetime(value)
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    return ntz(dt.datetime(d.year, d.month, d.day))
 
 
 def next_day_start(value) -> Column:
     """Midnight after the given day: the exclusive bound that includes the whole day."""
     d = _to_datetime(value)
-    return F.lit(dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return ntz(dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1))
 
 
 def months_back(value, months: int) -> Column:
     """``value`` minus whole calendar months, as timestamp_ntz (month-end clamped)."""
     d = _to_datetime(value)
-    return F.lit(_shift_months(d, -months)).cast("timestamp_ntz")
+    return ntz(_shift_months(d, -months))
 
 
 def _shift_months(d: dt.datetime, months: int) -> dt.datetime:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import shift_months, to_datetime
+from shoplens.functions.dates import ntz, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
 from shoplens.operators.base import SETTLED
 
@@ -91,7 +91,7 @@ def cohort_ltv(orders: DataFrame, as_of="2025-01-01", start_month=None, max_peri
     """
     end = to_datetime(as_of)
     first = to_datetime(start_month) if start_month is not None else shift_months(end.replace(day=1), -12)
-    recent = orders.filter(F.col("created_at") < F.lit(end))
+    recent = orders.filter(F.col("created_at") < ntz(end))
     um = user_months(recent, statuses, F.to_date("created_at")).withColumn(
         "period", _months_between(F.col("month"), F.col("cohort_month"))
     )

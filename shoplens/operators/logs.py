@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import to_datetime
+from shoplens.functions.dates import ntz, to_datetime, wall_micros
 from shoplens.operators.ordering import running_order
 
 
@@ -25,15 +25,15 @@ def incident_rate(
     if hours <= 0:
         raise ValueError(f"hours must be positive: {hours}")
     end_at = to_datetime(as_of)
-    end = F.lit(end_at).cast("timestamp_ntz")
-    start = F.lit(end_at - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    end = ntz(end_at)
+    start = ntz(end_at - dt.timedelta(hours=hours))
     hits = transfers.filter((F.col("status") == status) & (F.col("created_at") >= start) & (F.col("created_at") < end))
     agg = hits.agg(
         F.count(F.lit(1)).alias("incidents"),
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
     )
-    span = F.unix_micros(F.col("last_at").cast("timestamp")) - F.unix_micros(F.col("first_at").cast("timestamp"))
+    span = wall_micros("last_at") - wall_micros("first_at")
     rate = F.col("incidents") / F.lit(float(hours))
     return agg.select(
         "incidents",
@@ -132,8 +132,7 @@ def blocking_pairs(locks: DataFrame, statement_chars: int = 200) -> DataFrame:
     sessions = active.groupBy(*group).agg(F.count(F.lit(1)).alias("_active"))
     waiters = locks.filter(~F.col("granted")).alias("w")
     joined = waiters.join(holders, group, "inner").join(sessions, group, "left")
-    seconds = (F.unix_micros(F.col("snapshot_at").cast("timestamp")) -
-               F.unix_micros(F.col("wait_start").cast("timestamp"))) / 1e6
+    seconds = (wall_micros("snapshot_at") - wall_micros("wait_start")) / 1e6
     own = F.when(F.coalesce(F.col("state"), F.lit("")) != "idle", 1).otherwise(0)
     return joined.filter(F.col("_head.pid") != F.col("pid")).select(
         "snapshot_at",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import as_of_ts, months_back, shift_months, to_datetime
+from shoplens.functions.dates import as_of_ts, months_back, ntz, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
 from shoplens.operators.base import SETTLED, SHIPPED_OR_BETTER, distinct_lines, with_scalars
 from shoplens.operators.ordering import ntile_of, percent_rank_of, rank_by_value, running_order
@@ -83,7 +83,7 @@ def abc_xyz(order_items: DataFrame, orders: DataFrame, as_of="2025-01-01", days:
     year = year if year is not None else end.year - 1
     start = end - __import__("datetime").timedelta(days=days)
     window_orders = orders.filter(
-        (F.col("status") == status) & (F.col("created_at") >= F.lit(start)) & (F.col("created_at") < as_of_ts(as_of))
+        (F.col("status") == status) & (F.col("created_at") >= ntz(start)) & (F.col("created_at") < as_of_ts(as_of))
     ).select(F.col("id").alias("order_id"), "created_at")
     lines = distinct_lines(order_items).join(window_orders, "order_id")
     per_product = lines.groupBy("product_id").agg(

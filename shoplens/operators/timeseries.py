@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.dates import day_start, next_day_start, shift_months, to_datetime
+from shoplens.functions.dates import day_start, next_day_start, ntz, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY
 from shoplens.operators.base import with_scalars
 
@@ -68,7 +68,7 @@ def _monthly_history(orders: DataFrame, as_of, history: int, status: str) -> Dat
     first = shift_months(end.replace(day=1, hour=0, minute=0, second=0, microsecond=0), -history)
     return (
         orders.filter(
-            (F.col("status") == status) & (F.col("created_at") >= F.lit(first)) & (F.col("created_at") < F.lit(end))
+            (F.col("status") == status) & (F.col("created_at") >= ntz(first)) & (F.col("created_at") < ntz(end))
         )
         .groupBy(F.trunc(F.to_date("created_at"), "month").alias("month"))
         .agg(

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import ntz
 from shoplens.sources.tables import SCHEMAS
 
 # Rows per unit of scale.
@@ -71,7 +72,7 @@ class _Rows:
 
     def time_before(self, field: str, as_of: dt.datetime, days: int) -> Column:
         secs = self.int_in(field, 1, days * 86400)
-        start = F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+        start = ntz(as_of - dt.timedelta(days=days))
         return start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs.cast("decimal(18,6)"))
 
 
