@@ -8,12 +8,13 @@ orders is combined on the map side and never skews one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, day_start, months_back, next_day_start
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
 from shoplens.operators.base import check_limit, distinct_lines, with_scalars
+from shoplens.operators.ordering import running_order
 
 
 def spend_per_user(orders: DataFrame) -> DataFrame:
@@ -26,15 +27,26 @@ def spend_per_user(orders: DataFrame) -> DataFrame:
     )
 
 
+def _positions_as_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """Replace ``key`` by the row's 1-based position in ``order`` (global order, no single-task window)."""
+    numbered = running_order(df, order, position="_pos")
+    return numbered.select(*[F.col("_pos").cast("bigint").alias(key) if c == key else F.col(c) for c in df.columns])
+
+
 def _customer_type(spent: Column, vip_above=50000, regular_from=10000) -> Column:
     whole = F.floor(spent)
     return F.when(whole > vip_above, "VIP").when(whole >= regular_from, "REGULAR").otherwise("NEW")
 
 
-def user_order_analytics(orders: DataFrame, vip_above=50000, regular_from=10000) -> DataFrame:
-    """Per user with orders: count, spend, mean order and a class on the whole part of spend."""
+def user_order_analytics(orders: DataFrame, vip_above=50000, regular_from=10000, compat: bool = False) -> DataFrame:
+    """Per user with orders: count, spend, mean order and a class on the whole part of spend.
+
+    ``compat=True`` puts the row's position in the report in place of the
+    user id, as the original report does.
+    """
     spent = F.coalesce(F.col("amount_sum"), F.lit(0)).cast(WIDE_MONEY)
-    return (
+    order = [F.col("total_spent").desc(), F.col("user_id").asc()]
+    out = (
         spend_per_user(orders)
         .select(
             "user_id",
@@ -43,8 +55,10 @@ def user_order_analytics(orders: DataFrame, vip_above=50000, regular_from=10000)
             mean_half_up(F.col("amount_sum"), F.col("amount_count")).alias("avg_order_value"),
         )
         .withColumn("customer_type", _customer_type(F.col("total_spent"), vip_above, regular_from))
-        .orderBy(F.col("total_spent").desc(), F.col("user_id").asc())
     )
+    if compat:
+        return _positions_as_key(out, "user_id", order).orderBy("user_id")
+    return out.orderBy(*order)
 
 
 def top_customers(orders: DataFrame, limit: int = 100) -> DataFrame:
@@ -73,38 +87,49 @@ def monthly_order_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def users_with_total_above(orders: DataFrame, users: DataFrame, min_total=20000) -> DataFrame:
-    """Known users whose total spend is strictly above ``min_total``."""
+def users_with_total_above(orders: DataFrame, users: DataFrame, min_total=20000, compat: bool = False) -> DataFrame:
+    """Known users whose total spend is strictly above ``min_total``.
+
+    ``compat=True`` puts the row's position in place of the user id.
+    """
     big = spend_per_user(orders).filter(F.col("amount_sum") > min_total)
-    return (
-        big.join(users.select(F.col("id").alias("user_id"), "name", "email"), "user_id")
-        .select(
-            "user_id",
-            "name",
-            "email",
-            F.col("orders_count").alias("order_count"),
-            F.col("amount_sum").cast(WIDE_MONEY).alias("total_spent"),
-        )
-        .orderBy(F.col("total_spent").desc(), F.col("user_id").asc())
+    order = [F.col("total_spent").desc(), F.col("user_id").asc()]
+    out = big.join(users.select(F.col("id").alias("user_id"), "name", "email"), "user_id").select(
+        "user_id",
+        "name",
+        "email",
+        F.col("orders_count").alias("order_count"),
+        F.col("amount_sum").cast(WIDE_MONEY).alias("total_spent"),
     )
+    if compat:
+        return _positions_as_key(out, "user_id", order).orderBy("user_id")
+    return out.orderBy(*order)
+
 
+def users_with_order_count(orders: DataFrame, users: DataFrame, compat: bool = False) -> DataFrame:
+    """Every user with order count and spend, zero when there are none.
 
-def users_with_order_count(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Every user with order count and spend, zero when there are none."""
-    return users.select(F.col("id").alias("user_id"), "name").join(spend_per_user(orders), "user_id", "left").select(
+    ``compat=True`` numbers the users 1, 2, ... in user id order in place of
+    their ids.
+    """
+    out = users.select(F.col("id").alias("user_id"), "name").join(spend_per_user(orders), "user_id", "left").select(
         "user_id",
         "name",
         F.coalesce(F.col("orders_count"), F.lit(0)).alias("order_count"),
         F.coalesce(F.col("amount_sum"), F.lit(0)).cast(WIDE_MONEY).alias("total_spent"),
     )
+    return _positions_as_key(out, "user_id", [F.col("user_id").asc()]) if compat else out
 
 
-def top_selling_products(products: DataFrame, order_items: DataFrame, limit: int = 100) -> DataFrame:
+def top_selling_products(products: DataFrame, order_items: DataFrame, limit: int = 100,
+                         compat: bool = False) -> DataFrame:
     """Products by units sold with their distinct order count; unsold products count as zero.
 
     Lines are first reduced to one row per (order, product) inside the
     order_id partitions made by the de-duplication, then summed per product
     with map-side combining, so a product on a tenth of all lines is cheap.
+    ``compat=True`` puts the row's position (1 to ``limit``) in place of the
+    product id.
     """
     check_limit(limit)
     per_order = (
@@ -115,7 +140,8 @@ def top_selling_products(products: DataFrame, order_items: DataFrame, limit: int
     per_product = per_order.groupBy("product_id").agg(
         F.sum("q").alias("units_sold"), F.count(F.lit(1)).alias("order_count")
     )
-    return (
+    order = [F.col("units_sold").desc(), F.col("product_id").asc()]
+    top = (
         products.select(F.col("id").alias("product_id"), "name")
         .join(per_product, "product_id", "left")
         .select(
@@ -124,9 +150,14 @@ def top_selling_products(products: DataFrame, order_items: DataFrame, limit: int
             F.coalesce(F.col("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
             F.coalesce(F.col("order_count"), F.lit(0)).alias("order_count"),
         )
-        .orderBy(F.col("units_sold").desc(), F.col("product_id").asc())
+        .orderBy(*order)
         .limit(limit)
     )
+    if compat:
+        # At most `limit` rows: numbering them is a small sort.
+        numbered = top.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+        return numbered.select(F.col("_pos").cast("bigint").alias("product_id"), "name", "units_sold", "order_count")
+    return top
 
 
 def city_top_buyers(

@@ -72,3 +72,20 @@ def test_activity_placeholders_in_compat(spark):
                for r in rows if r.activity_type != "ORDER")
     normal = activity.user_activity(orders, reviews).collect()
     assert [r.source_id for r in normal if r.activity_type == "REVIEW"] == [1]
+
+
+def test_positions_in_place_of_keys_in_compat(spark):
+    from shoplens.operators import orders as order_reports
+
+    d = dt.date(2024, 3, 1)
+    orders = _orders(spark, [(7, "10.00", d), (9, "30.00", d), (9, "5.00", d), (4, "20.00", d)])
+    users = spark.createDataFrame([(u, f"u{u}", f"u{u}@x", None, None, None, None, None, True,
+                                    dt.datetime(2023, 1, 1), None) for u in (4, 7, 9, 12)], SCHEMAS["shop_users"])
+    real = [(r.user_id, r.total_spent) for r in order_reports.user_order_analytics(orders).collect()]
+    literal = [(r.user_id, r.total_spent) for r in order_reports.user_order_analytics(orders, compat=True).collect()]
+    assert real == [(9, Decimal("35.00")), (4, Decimal("20.00")), (7, Decimal("10.00"))]
+    assert literal == [(1, Decimal("35.00")), (2, Decimal("20.00")), (3, Decimal("10.00"))]
+    counts = sorted((r.user_id, r.name) for r in order_reports.users_with_order_count(orders, users, compat=True).collect())
+    assert counts == [(1, "u4"), (2, "u7"), (3, "u9"), (4, "u12")]
+    above = [(r.user_id, r.name) for r in order_reports.users_with_total_above(orders, users, 15, compat=True).collect()]
+    assert above == [(1, "u9"), (2, "u4")]
