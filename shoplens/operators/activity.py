@@ -19,7 +19,7 @@ def user_activity(orders: DataFrame, reviews: DataFrame, from_date="2024-10-01",
     keep only the top rows per user before the shuffle, so a very active
     user is trimmed map-side. ``user_ids`` optionally restricts the users.
 
-    ``compat=True`` gives the literal results of the original report: instead
+    ``compat=True`` gives the legacy results of this report: instead
     of reading reviews and promotion uses, every user with an order in the
     window gets one REVIEW and one PROMOTION placeholder row stamped
     ``as_of``, with no source, value or status.

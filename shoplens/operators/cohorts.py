@@ -41,7 +41,7 @@ def cohort_retention(orders: DataFrame, statuses=SETTLED, compat: bool = False)
     months later is 13). The mean order is the mean over active users of
     their own mean non-NULL amount that month.
 
-    ``compat=True`` gives the literal results of the original report: the
+    ``compat=True`` gives the legacy results of this report: the
     month number is the month field of the elapsed interval, which wraps at
     12 (month 13 reads as 1, and such months share a row), and the cohort
     size is counted per activity month, so it equals the active customers
@@ -50,7 +50,7 @@ def cohort_retention(orders: DataFrame, statuses=SETTLED, compat: bool = False)
     elapsed = _months_between(F.col("month"), F.col("cohort_month"))
     um = user_months(orders, statuses).withColumn("month_number", elapsed % 12 if compat else elapsed)
     if compat:
-        # One row per (user, cohort, month number), as the grouped original counts users.
+        # One row per (user, cohort, month number): the legacy grouping counts each user once there.
         um = um.groupBy("user_id", "cohort_month", "month_number").agg(
             F.sum("orders").alias("orders"), F.sum("s").alias("s"), F.sum("n").alias("n"))
         sizes = um.groupBy("cohort_month", "month_number").agg(F.count(F.lit(1)).alias("cohort_size"))

@@ -42,7 +42,7 @@ def user_order_analytics(orders: DataFrame, vip_above=50000, regular_from=10000,
     """Per user with orders: count, spend, mean order and a class on the whole part of spend.
 
     ``compat=True`` puts the row's position in the report in place of the
-    user id, as the original report does.
+    user id, as the legacy report did.
     """
     spent = F.coalesce(F.col("amount_sum"), F.lit(0)).cast(WIDE_MONEY)
     order = [F.col("total_spent").desc(), F.col("user_id").asc()]

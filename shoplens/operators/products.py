@@ -139,8 +139,8 @@ def product_trends(products: DataFrame, categories: DataFrame, order_items: Data
     Growth is ``(this - previous) / previous x 100`` at 2 places (NULL for the
     first month or a zero previous). Trend on revenue growth: > 20
     GROWING_FAST, > 5 GROWING, NULL NEW, > -5 STABLE, else DECLINING.
-    ``compat=True`` divides units as integers first, as the original report
-    does, so 10 to 15 units is 0% growth.
+    ``compat=True`` divides units as integers first, as the legacy report
+    did, so 10 to 15 units is 0% growth.
     """
     end = to_datetime(as_of)
     first_month = shift_months(end.replace(day=1, hour=0, minute=0, second=0, microsecond=0), -months).date()
@@ -241,7 +241,7 @@ def category_growth(products: DataFrame, categories: DataFrame, order_items: Dat
     no earlier sales); trend > 20 FAST_GROWTH, > 0 GROWTH, > -10 STABLE, else
     DECLINE. Categories are a small dimension, so the final rank is a plain
     window. ``compat=True`` adds an order's total once per line in the
-    category, as the original report does.
+    category, as the legacy report did.
     """
     now = as_of_ts(as_of)
     mid, start = months_back(as_of, months), months_back(as_of, 2 * months)
@@ -284,7 +284,7 @@ def sales_by_dimension(products: DataFrame, categories: DataFrame, order_items:
     Lines of unknown products or with a NULL or unknown category form the
     NULL category group. Rating: > 100,000 EXCELLENT, > 50,000 GOOD,
     > 10,000 FAIR, else LOW. ``compat=True`` adds an order's total once per
-    line in the group, as the original report does.
+    line in the group, as the legacy report did.
     """
     from shoplens.functions.dates import day_start, next_day_start
 
