@@ -110,7 +110,8 @@ def apply_changes(
     rounds = 0
     while True:
         rounds += 1
-        _, life = _lives(existing, state.filter("born"), base_id, deletes, refs)
+        new, life = _lives(existing, state.filter("born"), base_id, deletes, refs)
+        life = life.checkpoint()
         keyed = state.filter(F.col("sku").isNotNull())
         timeline = keyed.select("sku", "seq", F.when(F.col("born"), 1).otherwise(0).alias("_d"),
                                 F.lit(True).alias("_probe")).unionByName(
@@ -125,15 +126,13 @@ def apply_changes(
         ).checkpoint()
         moved = new_state.join(state.select("seq", F.col("born").alias("_was")), "seq").filter(
             F.col("born") != F.col("_was"))
-        state = new_state
         if moved.isEmpty():
+            # The births did not change, so the lives computed from them stand.
             break
+        state = new_state
         if rounds >= max_rounds:
             raise RuntimeError(f"change feed did not settle after {rounds} rounds")
 
-    new, life = _lives(existing, state.filter("born"), base_id, deletes, refs)
-    life = life.checkpoint()
-
     # Outcomes of every change.
     lived = life.select(F.col("id").alias("product_id"), "birth", "death")
     alive_at = (F.col("birth") < F.col("seq")) & (F.col("death").isNull() | (F.col("seq") < F.col("death")))
