@@ -121,7 +121,8 @@ def _slice_replay(request: str, key: str, amount: str):
 
 
 def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacity: str,
-                  max_rounds: int | None = None, slices: int | None = None) -> DataFrame:
+                  max_rounds: int | None = None, slices: int | None = None,
+                  min_slice_rows: int = 50_000) -> DataFrame:
     """Serial all-or-nothing admission of baskets, computed in parallel rounds.
 
     ``lines`` has one row per ``(request, key)``: the ``amount`` asked of
@@ -136,9 +137,12 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     starting from what the earlier slices leave of each resource under the
     previous round's decisions. Slice ``k`` is exact after ``k`` rounds at
     the latest, so there are at most ``slices + 1`` rounds; a change only
-    travels on when it changes what a slice leaves behind. ``slices``
-    (default: the shuffle partitions) trades parallelism in a round against
-    the number of rounds. A hot resource is spread over all slices.
+    travels on when it changes what a slice leaves behind. ``slices`` trades
+    parallelism in a round against the number of rounds; by default it is
+    the shuffle partitions, but no more than one slice per
+    ``min_slice_rows`` contended lines, so a small batch settles in one or
+    two rounds and no slice exceeds a fixed size until every partition has
+    one. A hot resource is spread over all slices.
     Resources whose whole demand fits can never refuse a line and leave the
     rounds at once.
     """
@@ -151,8 +155,11 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     marked = base.join(contended, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False))).checkpoint()
     calm = marked.filter(~F.col("_hot")).withColumn("fits", F.col("_alone"))
     calm_ok = calm.groupBy(request).agg(F.bool_and("fits").alias("_calm"))
-    lo, hi = marked.filter("_hot").agg(F.min(request), F.max(request)).first()
-    slices = max(slices or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    lo, hi, n = marked.filter("_hot").agg(F.min(request), F.max(request), F.count(F.lit(1))).first()
+    if slices is None:
+        parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(parts, -(-(n or 0) // min_slice_rows))
+    slices = max(slices, 1)
     width = max(((hi or 0) - (lo or 0)) // slices + 1, 1)
     hot = (
         marked.filter("_hot")
