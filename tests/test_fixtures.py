@@ -139,3 +139,54 @@ def test_bulk_load_with_repeated_skus(spark):
     first_half = catalog.bulk_load(empty, _numbered_changes(spark, 100).filter(F.col("seq") <= 50)).table
     again = catalog.bulk_load(first_half, _numbered_changes(spark, 100)).summary.first()
     assert (again.successful_records, again.failed_records) == (48, 52)
+
+
+def test_organization_tree_rolls_up_whole_subtrees(spark):
+    from shoplens.operators import hierarchy
+
+    units = spark.createDataFrame([
+        (1, "Company", "COMPANY", None, True), (2, "Sales", "DIVISION", 1, True), (3, "Marketing", "DIVISION", 1, True),
+        (4, "North", "DEPARTMENT", 2, True), (5, "South", "DEPARTMENT", 2, True),
+        (6, "North A", "OFFICE", 4, True), (7, "North B", "OFFICE", 4, True), (8, "South A", "OFFICE", 5, True),
+    ], SCHEMAS["org_units"])
+    employees = spark.createDataFrame([(10 + u, f"rep {u}", f"r{u}@x", None, u, "R", "ACTIVE") for u in (6, 7, 8)],
+                                      SCHEMAS["employees"])
+    day = dt.date(2024, 11, 1)
+    order_rows = [(i, 1, D("100"), "COMPLETED", "R", day, dt.datetime.combine(day, dt.time(9)), rep, None, None)
+                  for i, rep in enumerate((16, 17, 18), start=1)]
+    order_df = spark.createDataFrame(order_rows, SCHEMAS["shop_orders"])
+    got = {r.unit_id: (r.total_revenue, r.percent_of_total)
+           for r in hierarchy.org_sales_hierarchy(units, employees, order_df, as_of="2025-01-01").collect()}
+    assert got[4] == (D("200.00"), D("66.67")) and got[5] == (D("100.00"), D("33.33"))
+    assert got[2] == (D("300.00"), D("100.00")) and got[1] == (D("300.00"), D("100.00"))
+
+
+def test_user_statistics_and_limits(spark):
+    import pytest
+
+    order_df, _ = _shop(spark, [(1, 1, "1000", 3), (1, 1, "2000", 3), (2, 1, "500", 3), (2, 1, "750", 3),
+                                (2, 1, "1000", 3)])
+    ids = spark.createDataFrame([(1,), (2,), (3,)], "user_id bigint")
+    got = {r.user_id: (r.total_orders, r.total_spent, r.avg_order_value)
+           for r in orders.user_statistics(order_df, ids).collect()}
+    assert got == {1: (2, D("3000.00"), D("1500.00")), 2: (3, D("2250.00"), D("750.00")), 3: (0, D("0.00"), D("0.00"))}
+    assert orders.top_customers(order_df, 0).count() == 0
+    with pytest.raises(ValueError):
+        orders.top_customers(order_df, -1)
+
+
+def test_pending_only_users_drop_out_and_idle_users_are_inactive(spark):
+    day = (AS_OF - dt.timedelta(days=5)).date()
+    order_df = spark.createDataFrame([(1, 1, D("10"), "PENDING", "R", day, dt.datetime.combine(day, dt.time(8)),
+                                       None, None, None)], SCHEMAS["shop_orders"])
+    users = spark.createDataFrame([(u, f"u{u}", f"u{u}@x", None, None, None, None, None, True, AS_OF, AS_OF)
+                                   for u in (1, 2)], SCHEMAS["shop_users"])
+    got = [(r.segment, r.activity, r.customers_count) for r in segments.customer_segments(users, order_df).collect()]
+    assert got == [("INACTIVE", "CHURNED", 1)]
+
+
+def test_reconciliation_flags_a_posting_beyond_the_balance(spark):
+    accounts = _accounts(spark, {1: "1000"})
+    transfers = spark.createDataFrame([(1, 1, 1, 2, D("2000"), "COMPLETED", None, AS_OF)], SCHEMAS["transfers"])
+    got = {r.account_id: (r.expected, r.actual, r.issues) for r in ledger.reconcile_balances(accounts, transfers).collect()}
+    assert got == {1: (D("-1000.00"), D("1000.00"), "MISMATCH"), 2: (None, None, "UNKNOWN_ACCOUNT")}
