@@ -29,6 +29,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from shoplens.operators.base import durable
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -62,7 +63,7 @@ def keyed_running_sum(
     # Range bounds come from a sample of shuffled rows, whose order is not
     # fixed, so a recomputed branch could cut the ranges elsewhere. Both
     # uses below read one checkpointed copy instead.
-    local = parted.withColumn("_v", value).withColumn("_local", agg("_v").over(local_w)).checkpoint()
+    local = parted.withColumn("_v", value).withColumn("_local", agg("_v").over(local_w)).transform(durable)
     per_range = local.groupBy(key, "_range").agg(agg("_v").alias("_rsum"))
     spanning = per_range.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
     before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -155,7 +156,7 @@ def admit_in_order(
             .when(F.col(amount) > F.col("_room") - F.col("_b.used"), F.lit("REFUSE"))
             .otherwise(F.lit("OPEN")),
         ).withColumn("_room", F.when(F.col("_state") == "OPEN", F.col("_room") - F.col("_b.used")).otherwise(F.col("_room")))
-        marked = marked.drop("_rs", "_b").checkpoint()
+        marked = marked.drop("_rs", "_b").transform(durable)
         decided = decided.unionByName(
             marked.filter(F.col("_state") != "OPEN")
             .withColumn("admitted", F.col("_state") == "ADMIT")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import checkpoint_root
+
 # Order statuses that count as a sale in the different report families.
 SETTLED = ("COMPLETED", "DELIVERED")
 SHIPPED_OR_BETTER = ("DELIVERED", "SHIPPED", "COMPLETED")
@@ -20,6 +22,17 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
     return order_items.repartition("order_id").dropDuplicates(["order_id", "id"])
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (eagerly) to the session's shared checkpoint folder, cutting its lineage.
+
+    The folder is resolved as for every job that writes (see
+    :func:`shoplens.session.checkpoint_root`), so operators work on a session
+    that names it only in ``spark.checkpoint.dir``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of ``df``.
 

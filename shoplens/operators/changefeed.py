@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.admission import keyed_running_sum
+from shoplens.operators.base import durable
 from shoplens.operators.catalog import CONTENT_COLUMNS, FOREIGN_KEY, NOT_NULL, PRODUCT_COLUMNS, UNIQUE, row_rule
 from shoplens.operators.ordering import running_order
 
@@ -106,12 +107,12 @@ def apply_changes(
     deletes = ch.filter((F.col("op") == "DELETE") & F.col("product_id").isNotNull()).select("seq", "product_id")
     updates = ch.filter((F.col("op") == "UPDATE") & F.col("product_id").isNotNull())
 
-    state = _initial_births(cand, n0).checkpoint()
+    state = _initial_births(cand, n0).transform(durable)
     rounds = 0
     while True:
         rounds += 1
         new, life = _lives(existing, state.filter("born"), base_id, deletes, refs)
-        life = life.checkpoint()
+        life = life.transform(durable)
         keyed = state.filter(F.col("sku").isNotNull())
         timeline = keyed.select("sku", "seq", F.when(F.col("born"), 1).otherwise(0).alias("_d"),
                                 F.lit(True).alias("_probe")).unionByName(
@@ -123,7 +124,7 @@ def apply_changes(
             "seq", (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_rs") - F.col("_d")).alias("_alive"))
         new_state = state.join(alive_before, "seq", "left").select(
             "seq", "op", "sku", (F.col("sku").isNull() | (F.col("_alive") == 0)).alias("born")
-        ).checkpoint()
+        ).transform(durable)
         moved = new_state.join(state.select("seq", F.col("born").alias("_was")), "seq").filter(
             F.col("born") != F.col("_was"))
         if moved.isEmpty():

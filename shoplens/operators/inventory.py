@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.admission import admit_in_order, left_after
+from shoplens.operators.base import durable
 from shoplens.operators.ledger import log_id, apply_deltas
 
 AMOUNT = "decimal(38,2)"
@@ -152,7 +153,7 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     )
     demand = base.filter("_alone").groupBy(key).agg(F.sum(amount).alias("_need"), F.first(capacity).alias("_c"))
     contended = demand.filter(F.col("_need") > F.col("_c")).select(key, F.lit(True).alias("_hot"))
-    marked = base.join(contended, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False))).checkpoint()
+    marked = base.join(contended, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False))).transform(durable)
     calm = marked.filter(~F.col("_hot")).withColumn("fits", F.col("_alone"))
     calm_ok = calm.groupBy(request).agg(F.bool_and("fits").alias("_calm"))
     lo, hi, n = marked.filter("_hot").agg(F.min(request), F.max(request), F.count(F.lit(1))).first()
@@ -166,11 +167,11 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
         .join(calm_ok, request, "left")
         .withColumn("_calm", F.coalesce("_calm", F.lit(True)))
         .withColumn("_slice", F.floor((F.col(request) - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
-        .checkpoint()
+        .transform(durable)
     )
     requests = marked.select(request).distinct().join(calm_ok, request, "left")
     # First guess: every basket whose lines fit alone commits.
-    status = hot.groupBy(request).agg(F.bool_and(F.col("_alone") & F.col("_calm")).alias("_s")).checkpoint()
+    status = hot.groupBy(request).agg(F.bool_and(F.col("_alone") & F.col("_calm")).alias("_s")).transform(durable)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in hot.schema.fields)
     schema += ", `_start` " + dict(hot.dtypes)[capacity] + ", fits boolean, _s boolean"
     rounds = 0
@@ -187,11 +188,11 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
             fed.repartition("_slice")
             .sortWithinPartitions("_slice", request, key)
             .mapInPandas(_slice_replay(request, key, amount), schema)
-            .checkpoint()
+            .transform(durable)
         )
         new_status = replayed.select(request, "_s").distinct()
         moved = new_status.join(status.withColumnRenamed("_s", "_old"), request).filter(F.col("_s") != F.col("_old"))
-        status = new_status.checkpoint()
+        status = new_status.transform(durable)
         judged = replayed
         if moved.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break

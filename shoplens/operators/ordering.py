@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from shoplens.operators.base import durable
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -50,7 +51,7 @@ def running_order(
     sums = sums or {}
     n = _partitions(df, partitions)
     if not materialized:
-        df = df.checkpoint()
+        df = df.transform(durable)
     parted = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     w = Window.partitionBy("_range").orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -61,7 +62,7 @@ def running_order(
     # which shuffled rows arrive; two executions could cut the ranges
     # differently. The per-range totals and the rows read one checkpointed
     # copy, so they always agree.
-    local = local.checkpoint()
+    local = local.transform(durable)
     per_range = local.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(expr).alias(f"_s_{name}") for name, expr in sums.items()]
     )

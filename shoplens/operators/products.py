@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, months_back, ntz, shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import SETTLED, SHIPPED_OR_BETTER, distinct_lines, with_scalars
+from shoplens.operators.base import SETTLED, SHIPPED_OR_BETTER, distinct_lines, durable, with_scalars
 from shoplens.operators.ordering import ntile_of, percent_rank_of, rank_by_value, running_order
 
 
@@ -52,7 +52,7 @@ def abc_analysis(products: DataFrame, order_items: DataFrame, orders: DataFrame,
     percent: cumulative x 100 <= 80 x total is A, and so on.
     """
     # Read three times below (total, distinct values, rows); computed once.
-    rev = product_revenue(products, order_items, orders).checkpoint()
+    rev = product_revenue(products, order_items, orders).transform(durable)
     total = rev.agg(F.sum("revenue").alias("_total"))
     ranked = rank_by_value(rev, "revenue", descending=True, sums={"cumulative_revenue": F.col("revenue")},
                            rank="revenue_rank")
@@ -107,7 +107,7 @@ def abc_xyz(order_items: DataFrame, orders: DataFrame, as_of="2025-01-01", days:
         F.when(F.col("units") != 0, ratio_half_up(F.col("_rev"), F.col("units"))).alias("avg_unit_price"),
         # Rounded to 10 places so equal demand patterns tie exactly in the stability rank.
         F.round(F.coalesce(F.when(mean != 0, sd / mean), F.lit(0.0)), 10).alias("cv"),
-    ).checkpoint()
+    ).transform(durable)
     total = stats.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
     ordered = running_order(stats, [F.col("revenue").desc(), F.col("product_id").asc()], {"_run": F.col("revenue")},
                             materialized=True)
