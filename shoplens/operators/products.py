@@ -111,7 +111,10 @@ def abc_xyz(order_items: DataFrame, orders: DataFrame, as_of="2025-01-01", days:
     total = stats.agg(F.sum("revenue").alias("_total"), F.count(F.lit(1)).alias("_n"))
     ordered = running_order(stats, [F.col("revenue").desc(), F.col("product_id").asc()], {"_run": F.col("revenue")},
                             materialized=True)
-    ranked = rank_by_value(ordered, "revenue", descending=True, rank="revenue_rank")
+    # Rows are numbered in (revenue desc, id) order, so a revenue's rank is the
+    # first position holding it: a grouped minimum, no second global sort.
+    first_pos = ordered.groupBy(F.col("revenue").alias("_rv")).agg(F.min("position").cast("int").alias("revenue_rank"))
+    ranked = ordered.join(first_pos, F.col("revenue").eqNullSafe(F.col("_rv"))).drop("_rv")
     stable = rank_by_value(ranked, "cv", descending=False, rank="stability_rank")
     run, tot = F.col("_run"), F.col("_total")
     abc = F.when(run * 100 <= tot * 80, "A").when(run * 100 <= tot * 95, "B").otherwise("C")
