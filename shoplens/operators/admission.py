@@ -122,6 +122,13 @@ def _serial_fold(key: str, seq: str, amount: str, capacity: str):
     return fold
 
 
+def _fold(pending: DataFrame, key: str, seq: str, amount: str) -> DataFrame:
+    """Serial admission of the undecided requests: sorted per key, streamed once."""
+    ordered = pending.repartition(key).sortWithinPartitions(key, seq)
+    folded = ordered.mapInPandas(_serial_fold(key, seq, amount, "_room"), _fold_schema(ordered))
+    return folded.withColumnRenamed("_ok", "admitted")
+
+
 def admit_in_order(
     requests: DataFrame,
     key: str,
@@ -130,6 +137,7 @@ def admit_in_order(
     capacity: str,
     rounds: int = 6,
     partitions: int | None = None,
+    fold_rows: int = 50_000,
 ) -> DataFrame:
     """Add ``admitted`` to each request, as serial execution per key decides it.
 
@@ -137,7 +145,9 @@ def admit_in_order(
     requested ``amount`` and the key's starting ``capacity`` (the same on
     every row of a key). A request is admitted when ``0 < amount <= left``,
     where ``left`` is the capacity minus the amounts admitted before it. A
-    NULL capacity or amount is never admitted.
+    NULL capacity or amount is never admitted. Once at most ``fold_rows``
+    requests are undecided (possibly from the start), the sorted per-key fold
+    settles them in one pass instead of further rounds.
     """
     cols = requests.columns
     base = requests.withColumn("_room", F.col(capacity))
@@ -145,6 +155,12 @@ def admit_in_order(
     decided = base.filter(refused_now).withColumn("admitted", F.lit(False))
     pending = base.filter(~refused_now)
     for _ in range(rounds):
+        left = pending.count()
+        if left == 0:
+            break
+        if left <= fold_rows:
+            decided = decided.unionByName(_fold(pending, key, seq, amount))
+            break
         summed = keyed_running_sum(pending, key, seq, F.col(amount), "_rs", partitions)
         brk = summed.filter(F.col("_rs") > F.col("_room")).groupBy(key).agg(
             F.min(F.struct(F.col(seq).alias("s"), (F.col("_rs") - F.col(amount)).alias("used"))).alias("_b")
@@ -163,12 +179,9 @@ def admit_in_order(
             .drop("_state")
         )
         pending = marked.filter(F.col("_state") == "OPEN").drop("_state")
-        if pending.isEmpty():
-            break
     else:
-        ordered = pending.repartition(key).sortWithinPartitions(key, seq)
-        folded = ordered.mapInPandas(_serial_fold(key, seq, amount, "_room"), _fold_schema(ordered))
-        decided = decided.unionByName(folded.withColumnRenamed("_ok", "admitted"))
+        if not pending.isEmpty():
+            decided = decided.unionByName(_fold(pending, key, seq, amount))
     return decided.select(*cols, "admitted")
 
 

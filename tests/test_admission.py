@@ -44,7 +44,7 @@ def serial_baskets(lines, capacity):
 
 def test_stock_five_with_four_three_one(spark):
     df = spark.createDataFrame([(1, 1, 4, 5), (1, 2, 3, 5), (1, 3, 1, 5)], "k long, s long, a int, c int")
-    got = admit_in_order(df, "k", "s", "a", "c")
+    got = admit_in_order(df, "k", "s", "a", "c", fold_rows=0)
     got = left_after(got, "k", "s", "a", "c").orderBy("s").collect()
     assert [r.admitted for r in got] == [True, False, True]
     assert [r.left_after for r in got] == [1, 1, 0]
@@ -74,10 +74,11 @@ def test_admission_matches_serial_replay_with_hot_key(spark):
         [(k, s, a, capacity.get(k)) for k, s, a in rows], "k long, s long, a int, c int"
     )
     want = serial_admission(rows, capacity)
-    for rounds in (0, 1, 6):
-        got = left_after(admit_in_order(df, "k", "s", "a", "c", rounds=rounds, partitions=5), "k", "s", "a", "c")
-        for r in got.collect():
-            assert (r.admitted, r.left_after) == want[r.s], (rounds, r)
+    # Rounds only, rounds then the fold, and the fold alone for a small batch.
+    for rounds, fold_rows in ((6, 0), (1, 0), (0, 0), (6, 50_000)):
+        decided = admit_in_order(df, "k", "s", "a", "c", rounds=rounds, partitions=5, fold_rows=fold_rows)
+        for r in left_after(decided, "k", "s", "a", "c").collect():
+            assert (r.admitted, r.left_after) == want[r.s], (rounds, fold_rows, r)
 
 
 def test_baskets_match_serial_replay(spark):
