@@ -98,26 +98,28 @@ def _bucketed_running(df: DataFrame, key: str, order: str, value: Column, out: s
     return joined.withColumn(out, total).drop("_slice", "_v", "_local", "_off")
 
 
-def _fold_schema(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields) + ", _ok boolean"
+def _fold_schema(df: DataFrame, room: str = "_room") -> str:
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    return fields + f", _ok boolean, _left {dict(df.dtypes)[room]}"
 
 
 def _serial_fold(key: str, seq: str, amount: str, capacity: str):
-    """Per-partition serial admission over rows sorted by (key, seq)."""
+    """Per-partition serial admission over rows sorted by (key, seq), with the capacity left after each."""
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, left = None, None
         for pdf in batches:
-            ok = []
+            ok, after = [], []
             for k, a, c in zip(pdf[key], pdf[amount], pdf[capacity]):
                 if k != current:
-                    current, left = k, c
-                if a is not None and left is not None and 0 < a <= left:
+                    current, left = k, (None if pd.isna(c) else c)
+                if a is not None and not pd.isna(a) and left is not None and 0 < a <= left:
                     left = left - a
                     ok.append(True)
                 else:
                     ok.append(False)
-            yield pdf.assign(_ok=ok)
+                after.append(left)
+            yield pdf.assign(_ok=ok, _left=pd.Series(after, index=pdf.index, dtype="object"))
 
     return fold
 
@@ -138,6 +140,7 @@ def admit_in_order(
     rounds: int = 6,
     partitions: int | None = None,
     fold_rows: int = 50_000,
+    left_column: str | None = None,
 ) -> DataFrame:
     """Add ``admitted`` to each request, as serial execution per key decides it.
 
@@ -147,10 +150,15 @@ def admit_in_order(
     where ``left`` is the capacity minus the amounts admitted before it. A
     NULL capacity or amount is never admitted. Once at most ``fold_rows``
     requests are undecided (possibly from the start), the sorted per-key fold
-    settles them in one pass instead of further rounds.
+    settles them in one pass instead of further rounds. ``left_column``
+    adds the capacity left after each request (see :func:`left_after`); a
+    batch of at most ``fold_rows`` requests gets it from the same fold.
     """
     cols = requests.columns
     base = requests.withColumn("_room", F.col(capacity))
+    if left_column is not None and base.count() <= fold_rows:
+        whole = _fold(base, key, seq, amount)
+        return whole.select(*cols, "admitted", F.col("_left").alias(left_column))
     refused_now = F.col("_room").isNull() | F.col(amount).isNull() | (F.col(amount) <= 0) | (F.col(amount) > F.col("_room"))
     decided = base.filter(refused_now).withColumn("admitted", F.lit(False))
     pending = base.filter(~refused_now)
@@ -159,7 +167,7 @@ def admit_in_order(
         if left == 0:
             break
         if left <= fold_rows:
-            decided = decided.unionByName(_fold(pending, key, seq, amount))
+            decided = decided.unionByName(_fold(pending, key, seq, amount).drop("_left"))
             break
         summed = keyed_running_sum(pending, key, seq, F.col(amount), "_rs", partitions)
         brk = summed.filter(F.col("_rs") > F.col("_room")).groupBy(key).agg(
@@ -181,7 +189,10 @@ def admit_in_order(
         pending = marked.filter(F.col("_state") == "OPEN").drop("_state")
     else:
         if not pending.isEmpty():
-            decided = decided.unionByName(_fold(pending, key, seq, amount))
+            decided = decided.unionByName(_fold(pending, key, seq, amount).drop("_left"))
+    if left_column is not None:
+        return left_after(decided.select(*cols, "admitted"), key, seq, amount, capacity, out=left_column,
+                          partitions=partitions)
     return decided.select(*cols, "admitted")
 
 

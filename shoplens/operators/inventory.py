@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.admission import admit_in_order, left_after
+from shoplens.operators.admission import admit_in_order
 from shoplens.operators.base import durable
 from shoplens.operators.ledger import log_id, apply_deltas
 
@@ -66,8 +66,9 @@ def book_stock(products: DataFrame, bookings: DataFrame, rounds: int = 6) -> Sto
     booking reports the stock left after it (NULL for unknown products).
     """
     req = _with_stock(bookings.select("item_id", "product_id", "quantity"), products)
-    decided = admit_in_order(req, "product_id", "item_id", "quantity", "_cap", rounds=rounds)
-    after = left_after(decided, "product_id", "item_id", "quantity", "_cap", out="stock_after")
+    after = admit_in_order(req, "product_id", "item_id", "quantity", "_cap", rounds=rounds,
+                           left_column="stock_after").transform(durable)
+    decided = after
     outcomes = after.select(
         "item_id", "product_id", F.col("admitted").alias("accepted"), F.col("stock_after").cast("int").alias("stock_after")
     )

@@ -79,6 +79,11 @@ def test_admission_matches_serial_replay_with_hot_key(spark):
         decided = admit_in_order(df, "k", "s", "a", "c", rounds=rounds, partitions=5, fold_rows=fold_rows)
         for r in left_after(decided, "k", "s", "a", "c").collect():
             assert (r.admitted, r.left_after) == want[r.s], (rounds, fold_rows, r)
+    # One fold decides and tracks the capacity left for a small batch; rounds do it for a large one.
+    for fold_rows in (50_000, 0):
+        tracked = admit_in_order(df, "k", "s", "a", "c", partitions=5, fold_rows=fold_rows, left_column="left")
+        for r in tracked.collect():
+            assert (r.admitted, r.left) == want[r.s], (fold_rows, r)
 
 
 def test_baskets_match_serial_replay(spark):
