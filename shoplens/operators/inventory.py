@@ -192,9 +192,13 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
             .transform(durable)
         )
         new_status = replayed.select(request, "_s").distinct()
+        judged = replayed
+        if rounds >= slices:
+            # Slice k is exact after round k + 1, so every slice is exact now.
+            status = new_status.transform(durable)
+            break
         moved = new_status.join(status.withColumnRenamed("_s", "_old"), request).filter(F.col("_s") != F.col("_old"))
         status = new_status.transform(durable)
-        judged = replayed
         if moved.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
     cols = list(lines.columns)
