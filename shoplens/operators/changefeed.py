@@ -67,7 +67,8 @@ def _initial_births(cand: DataFrame, n0: DataFrame) -> DataFrame:
 
 def _lives(existing: DataFrame, births: DataFrame, base_id: int, deletes: DataFrame, refs: DataFrame):
     """Ids of born products, and every product's sku, birth and death."""
-    numbered = running_order(births.select("seq", "sku"), [F.col("seq").asc()], position="_pos")
+    # Births are a filter over the checkpointed state: cheap to read again.
+    numbered = running_order(births.select("seq", "sku"), [F.col("seq").asc()], position="_pos", materialized=True)
     new = numbered.select((F.lit(base_id) + F.col("_pos")).cast("bigint").alias("id"), "sku",
                           F.col("seq").alias("birth"))
     universe = existing.select("id", "sku", F.lit(BEFORE_FEED).cast("bigint").alias("birth")).unionByName(new)
