@@ -86,6 +86,7 @@ def rank_by_value(
     sums: dict[str, Column] | None = None,
     partitions: int | None = None,
     rank: str = "rank",
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``rank`` (ties share, gaps after) by ``value`` and RANGE running sums.
 
@@ -93,6 +94,8 @@ def rank_by_value(
     one, so tied rows share it. Both are computed on the distinct values
     (grouped with map-side combining, so a hot value costs nothing extra),
     put in global order with :func:`running_order`, and joined back.
+    ``materialized`` says ``df`` is already checkpointed, so the distinct
+    values are cheap to compute again and need no checkpoint of their own.
     """
     sums = sums or {}
     vals = df.groupBy(value).agg(
@@ -105,6 +108,7 @@ def rank_by_value(
         {"_upto": F.col("_ties"), **{name: F.col(f"_t_{name}") for name in sums}},
         partitions,
         position="_vpos",
+        materialized=materialized,
     )
     ranks = ordered.select(
         F.col(value).alias("_v"),

@@ -55,7 +55,7 @@ def abc_analysis(products: DataFrame, order_items: DataFrame, orders: DataFrame,
     rev = product_revenue(products, order_items, orders).transform(durable)
     total = rev.agg(F.sum("revenue").alias("_total"))
     ranked = rank_by_value(rev, "revenue", descending=True, sums={"cumulative_revenue": F.col("revenue")},
-                           rank="revenue_rank")
+                           rank="revenue_rank", materialized=True)
     cum = F.col("cumulative_revenue")
     return ranked.transform(with_scalars, total).select(
         "product_id",
