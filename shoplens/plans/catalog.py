@@ -104,11 +104,14 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, ref
     done = 0
     while max_chunks is None or done < max_chunks:
         rest = changes if last_seq is None else changes.filter(F.col("seq") > last_seq)
-        lo = rest.agg(F.min("seq")).first()[0]
+        lo, top = rest.agg(F.min("seq"), F.max("seq")).first()
         if lo is None:
             break
-        part = rest if chunk_seqs is None else rest.filter(F.col("seq") < lo + chunk_seqs)
-        hi = part.agg(F.max("seq")).first()[0]
+        if chunk_seqs is None:
+            part, hi = rest, top
+        else:
+            part = rest.filter(F.col("seq") < lo + chunk_seqs)
+            hi = part.agg(F.max("seq")).first()[0]
         result = changefeed.apply_changes(table, part, referenced, base_id=base)
         chunk_no += 1
         attempt = f"chunk={chunk_no:06d}-{uuid.uuid4().hex}"
