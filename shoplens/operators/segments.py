@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import as_of_ts, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import SETTLED, with_scalars
+from shoplens.operators.base import SETTLED
 
 
 def customer_segments(
@@ -71,9 +71,10 @@ def customer_segments(
         F.sum("spend").alias("revenue"),
         F.sum("mean_order").alias("mean_order_sum"),
     )
-    # At most 5 x 3 groups: the grand total is a one-row broadcast.
-    total = groups.agg(F.sum("revenue").alias("all_revenue"))
-    return groups.transform(with_scalars, total).select(
+    # At most 5 x 3 groups: the grand total is a window over those few rows,
+    # so the orders are read and aggregated once.
+    groups = groups.withColumn("all_revenue", F.sum("revenue").over(Window.partitionBy()))
+    return groups.select(
         "segment",
         "activity",
         "customers_count",
