@@ -106,3 +106,17 @@ def test_approx_quantiles_rank_within_one_percent(spark, sf001):
             hi = sum(1 for v in vals if v <= est)
             target = q * len(vals)
             assert est in vals and lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_profile_of_every_shop_table_counts_rows_and_columns(spark, sf001):
+    from shoplens.sources.tables import TABLE_NAMES
+
+    t = ShopTables(spark, sf001)
+    got = {r.table_name: (r.row_count, r.column_count) for r in
+           quality.profile_tables({name: t.table(name) for name in TABLE_NAMES}).collect()}
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        path = os.path.join(sf001, f"{name}.parquet")
+        rows = con.execute(f"SELECT count(*) FROM read_parquet('{path}')").fetchone()[0]
+        cols = len(con.execute(f"SELECT * FROM read_parquet('{path}') LIMIT 0").description)
+        assert got[name] == (rows, cols), name
