@@ -30,7 +30,8 @@ from shoplens.llm.text import alnum_words, id_and_text, slices
 from shoplens.operators.base import durable
 
 SIDE = 2  # neighbours on each side
-BATCH = 4096  # words per training step and scoring block
+BATCH = 1024  # words scored at once; their softmax stays in the processor's cache
+STEP = 512  # words per training step
 
 
 @dataclass
@@ -116,6 +117,20 @@ class WindowNetwork:
         logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
         return x, h, logits
 
+    def log_probabilities(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
+        """Of the words in the middle alone: the same numbers as ``forward`` in fewer passes over the softmax."""
+        h = np.tanh(self.embed[around].reshape(len(around), -1) @ self.inner)
+        logits = h @ self.outer
+        logits += self.bias
+        own = logits[np.arange(len(middle)), middle]
+        # No hidden value exceeds one, so this bounds all logits and rarely is anything to shift.
+        most = float(np.abs(self.outer).sum(axis=0).max() + np.abs(self.bias).max())
+        top = logits.max(axis=1) if most > 80 else np.float32(0)
+        if most > 80:
+            logits -= top[:, None]
+        np.exp(logits, out=logits)
+        return own - top - np.log(logits @ np.ones(logits.shape[1], np.float32))
+
     def step(self, around: np.ndarray, middle: np.ndarray, seen: list[np.ndarray], rate: float) -> None:
         """One step of AdaGrad on a block of words."""
         x, h, logp = self.forward(around)
@@ -161,8 +176,8 @@ def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, every
                     continue
                 around = np.concatenate([windows(t)[turn % every :: every] for t in texts])
                 middle = np.concatenate([t[turn % every :: every] for t in texts])
-                for at in range(0, len(middle), BATCH // 8):
-                    own.step(around[at : at + BATCH // 8], middle[at : at + BATCH // 8], seen, rate)
+                for at in range(0, len(middle), STEP):
+                    own.step(around[at : at + STEP], middle[at : at + STEP], seen, rate)
                 n += len(middle)
             if n:
                 flat = np.concatenate([a.ravel() for a in own.arrays()]).astype(np.float64) * n
@@ -205,7 +220,7 @@ def score_documents(docs: DataFrame, frequent: int = 400, classes: int = 111, ro
             texts = [vocabulary.value.numbers(t) for t in batch["body"].to_pylist()]
             logs = [np.empty(0)]
             for around, middle in _blocks(texts):
-                logp = network.value.forward(around)[2][np.arange(len(middle)), middle]
+                logp = network.value.log_probabilities(around, middle)
                 logs.append(logp - vocabulary.value.log_sizes[middle])
             lengths = np.array([len(t) for t in texts], np.int64)
             sums = np.concatenate([[0.0], np.cumsum(np.concatenate(logs))])

@@ -83,6 +83,15 @@ def test_scores_prefer_text_like_the_corpus(spark, no_docs):
     assert masked_lm.score_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1, 60])
+def test_scoring_equals_the_full_softmax(scale):
+    draw, network = np.random.default_rng(2), masked_lm.WindowNetwork.start(40)
+    network.outer *= scale
+    around, middle = draw.integers(0, 40, (500, 4)), draw.integers(0, 40, 500)
+    full = network.forward(around)[2][np.arange(500), middle]
+    assert np.allclose(network.log_probabilities(around, middle), full, rtol=1e-4, atol=1e-3)
+
+
 def test_network_learns_from_both_sides():
     """The middle word of a b c / d b e depends on both neighbours."""
     draw = np.random.default_rng(0)
