@@ -15,20 +15,17 @@ The serial rule is computed in parallel rounds:
    is refused too, since capacity never grows.
 3. The rest stay undecided for the next round.
 
-Capacity strictly falls in every round, so few rounds decide nearly every
-request. Whatever is left after ``rounds`` rounds is finished by a sorted
-per-key fold that streams through its rows. The running sums split a hot key
-across range partitions (see :func:`keyed_running_sum`), so a key holding a
-third of all requests is not computed in one task.
+Every round decides at least one request of each key that has any left, and
+rounds go on until none is. The running sums split a hot key across range
+partitions (see :func:`keyed_running_sums`), so a key holding a third of all
+requests is not computed in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from shoplens.operators.base import durable
 
 
@@ -38,11 +35,10 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keyed_running_sum(
-    df: DataFrame, key: str, order: str, value: Column, out: str, partitions: int | None = None, how: str = "sum",
-    bucket: Column | None = None,
+def keyed_running_sums(
+    df: DataFrame, key: str, order: str, values: dict[str, Column], partitions: int | None = None, how: str = "sum"
 ) -> DataFrame:
-    """Add ``out``: the inclusive running sum (or max, ``how="max"``) of ``value`` per ``key`` in ``order``.
+    """Add the inclusive running sum (or max, ``how="max"``) of each of ``values`` per ``key`` in ``order``.
 
     ``(key, order)`` must be unique. Rows are range-partitioned on
     ``(key, order)``, so a hot key is spread over several ranges. Each range
@@ -63,72 +59,27 @@ def keyed_running_sum(
     # Range bounds come from a sample of shuffled rows, whose order is not
     # fixed, so a recomputed branch could cut the ranges elsewhere. Both
     # uses below read one checkpointed copy instead.
-    local = parted.withColumn("_v", value).withColumn("_local", agg("_v").over(local_w)).transform(durable)
-    per_range = local.groupBy(key, "_range").agg(agg("_v").alias("_rsum"))
+    local = parted.withColumns({f"_v_{c}": v for c, v in values.items()})
+    local = local.withColumns({f"_l_{c}": agg(f"_v_{c}").over(local_w) for c in values}).transform(durable)
+    per_range = local.groupBy(key, "_range").agg(*[agg(f"_v_{c}").alias(f"_r_{c}") for c in values])
     spanning = per_range.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
     before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        per_range.join(spanning, key, "left_semi")
-        .select(key, "_range", agg("_rsum").over(before).alias("_off"))
-        .filter(F.col("_off").isNotNull())
+    offsets = per_range.join(spanning, key, "left_semi").select(
+        key, "_range", *[agg(f"_r_{c}").over(before).alias(f"_o_{c}") for c in values]
     )
     joined = local.join(F.broadcast(offsets), [key, "_range"], "left")
-    total = (
-        F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))
-        if how == "sum"
-        else F.greatest(F.col("_local"), F.col("_off"))
-    )
-    return joined.withColumn(out, total).drop("_range", "_v", "_local", "_off")
-
-
-def _bucketed_running(df: DataFrame, key: str, order: str, value: Column, out: str, agg, how: str,
-                      bucket: Column) -> DataFrame:
-    local_w = Window.partitionBy(key, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    local = df.withColumn("_slice", bucket).withColumn("_v", value).withColumn("_local", agg("_v").over(local_w))
-    per_slice = local.groupBy(key, "_slice").agg(agg("_v").alias("_s"))
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(key, "_slice", agg("_s").over(before).alias("_off")).filter(F.col("_off").isNotNull())
-    joined = local.join(offsets, [key, "_slice"], "left")
-    total = (
-        F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))
-        if how == "sum"
-        else F.greatest(F.col("_local"), F.col("_off"))
-    )
-    return joined.withColumn(out, total).drop("_slice", "_v", "_local", "_off")
-
-
-def _fold_schema(df: DataFrame, room: str = "_room") -> str:
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return fields + f", _ok boolean, _left {dict(df.dtypes)[room]}"
+    totals = {
+        c: F.col(f"_l_{c}") + F.coalesce(F.col(f"_o_{c}"), F.lit(0)) if how == "sum" else F.greatest(f"_l_{c}", f"_o_{c}")
+        for c in values
+    }
+    return joined.withColumns(totals).drop("_range", *[f"{p}{c}" for c in values for p in ("_v_", "_l_", "_o_")])
 
 
-def _serial_fold(key: str, seq: str, amount: str, capacity: str):
-    """Per-partition serial admission over rows sorted by (key, seq), with the capacity left after each."""
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, left = None, None
-        for pdf in batches:
-            ok, after = [], []
-            for k, a, c in zip(pdf[key], pdf[amount], pdf[capacity]):
-                if k != current:
-                    current, left = k, (None if pd.isna(c) else c)
-                if a is not None and not pd.isna(a) and left is not None and 0 < a <= left:
-                    left = left - a
-                    ok.append(True)
-                else:
-                    ok.append(False)
-                after.append(left)
-            yield pdf.assign(_ok=ok, _left=pd.Series(after, index=pdf.index, dtype="object"))
-
-    return fold
-
-
-def _fold(pending: DataFrame, key: str, seq: str, amount: str) -> DataFrame:
-    """Serial admission of the undecided requests: sorted per key, streamed once."""
-    ordered = pending.repartition(key).sortWithinPartitions(key, seq)
-    folded = ordered.mapInPandas(_serial_fold(key, seq, amount, "_room"), _fold_schema(ordered))
-    return folded.withColumnRenamed("_ok", "admitted")
+def keyed_running_sum(
+    df: DataFrame, key: str, order: str, value: Column, out: str, partitions: int | None = None, how: str = "sum"
+) -> DataFrame:
+    """Add ``out``: the running sum of one value (see :func:`keyed_running_sums`)."""
+    return keyed_running_sums(df, key, order, {out: value}, partitions, how)
 
 
 def admit_in_order(
@@ -137,9 +88,7 @@ def admit_in_order(
     seq: str,
     amount: str,
     capacity: str,
-    rounds: int = 6,
     partitions: int | None = None,
-    fold_rows: int = 50_000,
     left_column: str | None = None,
 ) -> DataFrame:
     """Add ``admitted`` to each request, as serial execution per key decides it.
@@ -148,52 +97,34 @@ def admit_in_order(
     requested ``amount`` and the key's starting ``capacity`` (the same on
     every row of a key). A request is admitted when ``0 < amount <= left``,
     where ``left`` is the capacity minus the amounts admitted before it. A
-    NULL capacity or amount is never admitted. Once at most ``fold_rows``
-    requests are undecided (possibly from the start), the sorted per-key fold
-    settles them in one pass instead of further rounds. ``left_column``
-    adds the capacity left after each request (see :func:`left_after`); a
-    batch of at most ``fold_rows`` requests gets it from the same fold.
+    NULL capacity or amount is never admitted. ``left_column`` adds the
+    capacity left after each request (see :func:`left_after`).
     """
     cols = requests.columns
-    base = requests.withColumn("_room", F.col(capacity))
-    if left_column is not None and base.count() <= fold_rows:
-        whole = _fold(base, key, seq, amount)
-        return whole.select(*cols, "admitted", F.col("_left").alias(left_column))
-    refused_now = F.col("_room").isNull() | F.col(amount).isNull() | (F.col(amount) <= 0) | (F.col(amount) > F.col("_room"))
-    decided = base.filter(refused_now).withColumn("admitted", F.lit(False))
-    pending = base.filter(~refused_now)
-    for _ in range(rounds):
-        left = pending.count()
-        if left == 0:
-            break
-        if left <= fold_rows:
-            decided = decided.unionByName(_fold(pending, key, seq, amount).drop("_left"))
-            break
+    base = durable(requests.withColumn("_room", F.col(capacity)))
+    possible = F.coalesce((F.col(amount) > 0) & (F.col(amount) <= F.col("_room")), F.lit(False))
+    decided = base.filter(~possible).withColumn("admitted", F.lit(False))
+    pending = base.filter(possible)
+    while not pending.isEmpty():
         summed = keyed_running_sum(pending, key, seq, F.col(amount), "_rs", partitions)
         brk = summed.filter(F.col("_rs") > F.col("_room")).groupBy(key).agg(
             F.min(F.struct(F.col(seq).alias("s"), (F.col("_rs") - F.col(amount)).alias("used"))).alias("_b")
         )
+        left = F.col("_room") - F.col("_b.used")
         marked = summed.join(brk, key, "left").withColumn(
             "_state",
             F.when(F.col("_b").isNull() | (F.col(seq) < F.col("_b.s")), F.lit("ADMIT"))
-            .when(F.col(seq) == F.col("_b.s"), F.lit("REFUSE"))
-            .when(F.col(amount) > F.col("_room") - F.col("_b.used"), F.lit("REFUSE"))
+            .when((F.col(seq) == F.col("_b.s")) | (F.col(amount) > left), F.lit("REFUSE"))
             .otherwise(F.lit("OPEN")),
-        ).withColumn("_room", F.when(F.col("_state") == "OPEN", F.col("_room") - F.col("_b.used")).otherwise(F.col("_room")))
+        ).withColumn("_room", F.when(F.col("_state") == "OPEN", left).otherwise(F.col("_room")))
         marked = marked.drop("_rs", "_b").transform(durable)
-        decided = decided.unionByName(
-            marked.filter(F.col("_state") != "OPEN")
-            .withColumn("admitted", F.col("_state") == "ADMIT")
-            .drop("_state")
-        )
+        done = marked.filter(F.col("_state") != "OPEN").withColumn("admitted", F.col("_state") == "ADMIT")
+        decided = decided.unionByName(done.drop("_state"))
         pending = marked.filter(F.col("_state") == "OPEN").drop("_state")
-    else:
-        if not pending.isEmpty():
-            decided = decided.unionByName(_fold(pending, key, seq, amount).drop("_left"))
-    if left_column is not None:
-        return left_after(decided.select(*cols, "admitted"), key, seq, amount, capacity, out=left_column,
-                          partitions=partitions)
-    return decided.select(*cols, "admitted")
+    decided = decided.select(*cols, "admitted")
+    if left_column is None:
+        return decided
+    return left_after(decided, key, seq, amount, capacity, out=left_column, partitions=partitions)
 
 
 def left_after(

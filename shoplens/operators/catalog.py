@@ -298,7 +298,7 @@ def insert_missing(products: DataFrame, inserts: DataFrame) -> ChangeResult:
     same = ["name", "description", "price", "category_id", "stock_quantity"]
     present = products.filter(F.col("sku").isNull()).select(
         *same, F.col("created_at").alias("changed_at")
-    ).withColumn("stock_quantity", F.coalesce(F.col("stock_quantity"), F.lit(0))).distinct()
+    ).distinct()
     nulls = cand.filter(F.col("sku").isNull()).withColumn(
         "_stock", F.coalesce(F.col("stock_quantity"), F.lit(0))
     )

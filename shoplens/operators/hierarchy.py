@@ -1,6 +1,6 @@
 """Tree reports over parent-id adjacency lists (categories, organization units).
 
-Trees are walked with a recursive CTE from the roots down; every path
+Trees are walked level by level from the roots down; every path
 carries its root id and the ids on it, so no per-node lookup is needed and
 cycles cannot loop. Facts are aggregated per node first, then spread to
 ancestors by exploding the path ids and grouping by ancestor.
@@ -8,39 +8,42 @@ ancestors by exploding the path ids and grouping by ancestor.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import shift_months, to_datetime
 from shoplens.functions.numeric import WIDE_MONEY, mean_half_up, ratio_half_up
-from shoplens.operators.base import SETTLED, distinct_lines, with_scalars
+from shoplens.operators.base import SETTLED, distinct_lines, durable, with_scalars
 
 
-def walk_tree(nodes: DataFrame, separator: str, max_depth: int = 10, active_only: bool = True) -> DataFrame:
+def walk_tree(nodes: DataFrame, separator: str, max_depth: int | None = None, active_only: bool = True) -> DataFrame:
     """Nodes reachable from the roots (``parent_id`` NULL) through active nodes.
 
     Returns ``id, name, level (root 1), path (names joined by separator),
     root_id, path_ids``. An inactive node (``is_active`` not true) hides its
-    subtree when ``active_only``. At most ``max_depth`` levels.
+    subtree when ``active_only``. The tree is walked level by level until no
+    children are left, or ``max_depth`` levels where that is given.
     """
-    spark = nodes.sparkSession
-    sep_sql = "'" + separator.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    active = "AND n.is_active = true" if active_only else ""
-    root_active = "AND is_active = true" if active_only else ""
-    return spark.sql(
-        f"""
-        WITH RECURSIVE tree(id, name, level, path, root_id, path_ids) AS (
-          SELECT id, name, 1, CAST(name AS STRING), id, array(id)
-          FROM {{nodes}} WHERE parent_id IS NULL {root_active}
-          UNION ALL
-          SELECT n.id, n.name, t.level + 1, concat(t.path, {sep_sql}, n.name), t.root_id, concat(t.path_ids, array(n.id))
-          FROM {{nodes}} n JOIN tree t ON n.parent_id = t.id
-          WHERE t.level < {int(max_depth)} AND NOT array_contains(t.path_ids, n.id) {active}
-        )
-        SELECT * FROM tree
-        """,
-        nodes=nodes.select("id", "name", "parent_id", "is_active"),
+    nodes = nodes.select("id", "name", "parent_id", "is_active")
+    nodes = durable(nodes.filter("is_active") if active_only else nodes)
+    level = nodes.filter("parent_id is null").select(
+        "id", "name", F.lit(1).alias("level"), F.col("name").alias("path"), F.col("id").alias("root_id"),
+        F.array("id").alias("path_ids"),
     )
+    levels = []
+    while max_depth is None or len(levels) < max_depth:
+        level = durable(level)
+        if level.isEmpty():
+            break
+        levels.append(level)
+        above = level.select(F.col("id").alias("parent_id"), "level", "path", "root_id", "path_ids")
+        level = nodes.join(above, "parent_id").filter(~F.array_contains("path_ids", F.col("id"))).select(
+            "id", "name", (F.col("level") + 1).alias("level"), F.concat_ws(separator, "path", "name").alias("path"),
+            "root_id", F.array_append("path_ids", F.col("id")).alias("path_ids"),
+        )
+    return reduce(DataFrame.union, levels) if levels else level
 
 
 def category_hierarchy(categories: DataFrame, products: DataFrame, order_items: DataFrame, orders: DataFrame,
@@ -89,8 +92,7 @@ def category_hierarchy(categories: DataFrame, products: DataFrame, order_items:
 
 
 def org_sales_hierarchy(units: DataFrame, employees: DataFrame, orders: DataFrame, as_of="2025-01-01",
-                        months: int = 12, include_inactive: bool = False, status: str = "COMPLETED",
-                        max_depth: int = 100) -> DataFrame:
+                        months: int = 12, include_inactive: bool = False, status: str = "COMPLETED") -> DataFrame:
     """Organization tree with own, subtree and total order revenue per unit.
 
     Orders of ``status`` dated in the trailing ``months`` reach the unit of
@@ -113,7 +115,7 @@ def org_sales_hierarchy(units: DataFrame, employees: DataFrame, orders: DataFram
             F.count("total_amount").alias("own_na"),
         )
     )
-    tree = walk_tree(units, " / ", max_depth, active_only=not include_inactive)
+    tree = walk_tree(units, " / ", active_only=not include_inactive)
     # Each shown unit contributes to itself and every ancestor on its path.
     contrib = (
         tree.select(F.col("id").alias("unit_id"), F.explode("path_ids").alias("ancestor"))
@@ -144,6 +146,74 @@ def org_sales_hierarchy(units: DataFrame, employees: DataFrame, orders: DataFram
     )
 
 
+def ancestors(nodes: DataFrame) -> DataFrame:
+    """``id`` and ``ancestor`` for every node, itself and all above it, each once even where parents form a loop."""
+    parents = durable(nodes.select(F.col("id").alias("_child"), "parent_id").filter("parent_id is not null").distinct())
+    known = new = durable(nodes.select("id", F.col("id").alias("ancestor")).distinct())
+    known_ids = nodes.select(F.col("id").alias("parent_id")).distinct()
+    parents = durable(parents.join(known_ids, "parent_id", "left_semi"))
+    while not new.isEmpty():
+        above = new.join(parents, F.col("ancestor") == F.col("_child")).select("id", F.col("parent_id").alias("ancestor"))
+        new = durable(above.distinct().join(known, ["id", "ancestor"], "left_anti"))
+        known = known.union(new)
+    return known
+
+
+def stock_valuation(categories: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock value (``price * stock_quantity``) per category, alone and with everything below it.
+
+    NULL stock counts as 0 and negative stock lowers the sum. Products whose
+    category is NULL or unknown are summed in one row without a category, so
+    the rows add up to the whole table.
+    """
+    ids = categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_known"))
+    stock = F.coalesce("stock_quantity", F.lit(0))
+    own = (
+        products.join(ids, "category_id", "left")
+        .groupBy(F.when(F.col("_known"), F.col("category_id")).alias("category_id"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum((F.col("price") * stock).cast(WIDE_MONEY)).alias("v"),
+            F.count(F.when(stock < 0, 1)).alias("neg"),
+        )
+    )
+    own = durable(own)
+    below = ancestors(categories).join(own.withColumnRenamed("category_id", "id"), "id").groupBy("ancestor").agg(
+        F.sum("n").alias("sn"), F.sum("v").alias("sv"), F.sum("neg").alias("sneg")
+    )
+    named = categories.select(F.col("id").alias("category_id"), "name").join(own, "category_id", "left").join(
+        below.withColumnRenamed("ancestor", "category_id"), "category_id", "left"
+    )
+    rest = own.filter("category_id is null").select(
+        "category_id", F.lit(None).cast("string").alias("name"), "n", "v", "neg",
+        F.col("n").alias("sn"), F.col("v").alias("sv"), F.col("neg").alias("sneg"),
+    )
+    zero = lambda c, kind: F.coalesce(F.col(c), F.lit(0)).cast(kind)
+    return named.unionByName(rest).select(
+        "category_id", "name",
+        zero("n", "bigint").alias("products_count"), zero("v", WIDE_MONEY).alias("stock_value"),
+        zero("neg", "bigint").alias("negative_products"), zero("sn", "bigint").alias("subtree_products"),
+        zero("sv", WIDE_MONEY).alias("subtree_value"), zero("sneg", "bigint").alias("subtree_negative"),
+    )
+
+
+STOCK_VALUATION_SQL = """
+WITH RECURSIVE up(id, ancestor) AS (
+  SELECT id, id FROM categories
+  UNION
+  SELECT up.id, c.parent_id FROM up JOIN categories c ON c.id = up.ancestor JOIN categories p ON p.id = c.parent_id),
+o AS (SELECT c.id AS category_id, count(*) AS n, sum(p.price * coalesce(p.stock_quantity, 0)) AS v,
+             count(*) FILTER (WHERE p.stock_quantity < 0) AS neg
+      FROM products p LEFT JOIN (SELECT DISTINCT id FROM categories) c ON c.id = p.category_id GROUP BY 1),
+s AS (SELECT ancestor, sum(n) AS n, sum(v) AS v, sum(neg) AS neg FROM up JOIN o ON o.category_id = up.id GROUP BY 1)
+SELECT c.id AS category_id, c.name, coalesce(o.n, 0)::BIGINT AS products_count,
+       coalesce(o.v, 0)::DECIMAL(38,2) AS stock_value, coalesce(o.neg, 0)::BIGINT AS negative_products,
+       coalesce(s.n, 0)::BIGINT AS subtree_products, coalesce(s.v, 0)::DECIMAL(38,2) AS subtree_value,
+       coalesce(s.neg, 0)::BIGINT AS subtree_negative
+FROM categories c LEFT JOIN o ON o.category_id = c.id LEFT JOIN s ON s.ancestor = c.id
+UNION ALL SELECT NULL, NULL, n, v, neg, n, v, neg FROM o WHERE category_id IS NULL
+"""
+
 CATEGORY_HIERARCHY_SQL = """
 WITH RECURSIVE tree(id, name, level, path, root_id, path_ids) AS (
   SELECT id, name, 1, name, id, [id] FROM categories WHERE parent_id IS NULL AND is_active
@@ -171,7 +241,7 @@ WITH RECURSIVE tree(id, level, path, path_ids) AS (
   UNION ALL
   SELECT u.id, t.level + 1, t.path || ' / ' || u.name, list_append(t.path_ids, u.id)
   FROM org_units u JOIN tree t ON u.parent_id = t.id
-  WHERE u.is_active AND t.level < 100 AND NOT list_contains(t.path_ids, u.id)),
+  WHERE u.is_active AND NOT list_contains(t.path_ids, u.id)),
 own AS (SELECT e.organization_id AS unit_id, sum(o.total_amount) AS s, count(*) AS n, count(o.total_amount) AS na
         FROM shop_orders o JOIN employees e ON e.id = o.sales_rep_id
         WHERE o.status = 'COMPLETED' AND coalesce(o.order_date, CAST(o.created_at AS DATE)) >= DATE '2024-01-01'

@@ -3,18 +3,11 @@
 Single-product bookings are independent per product and use ordered
 admission directly. A basket couples products: it commits only if every
 line fits, and only a committed basket takes stock. Serial execution is
-reproduced exactly with a fixed point computed in parallel:
-
-* given which baskets commit, each line's remaining stock is its capacity
-  minus the committed quantities of earlier baskets on that product (a
-  keyed running sum, hot products split across ranges);
-* a basket commits when all its lines fit.
-
-A basket's status depends only on earlier baskets, so iterating the two
-steps settles the first ``k`` baskets after ``k`` rounds at the latest and
-stops at the serial answer; in practice a handful of rounds. Products whose
-whole demand fits their stock can never refuse a line and are left out of
-the rounds altogether.
+reproduced exactly in rounds: the baskets are cut into slices of equal size
+in request order, and every slice replays its own baskets from the stock that
+earlier slices leave, as known from the round before. A slice is exact once
+those before it are, and the rounds end when no decision changes. Products
+whose whole demand fits their stock can never refuse a line and are left out.
 """
 
 from __future__ import annotations
@@ -22,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +50,7 @@ def _lower_stock(products: DataFrame, taken: DataFrame) -> DataFrame:
     )
 
 
-def book_stock(products: DataFrame, bookings: DataFrame, rounds: int = 6) -> StockResult:
+def book_stock(products: DataFrame, bookings: DataFrame) -> StockResult:
     """Independent one-product bookings (``item_id, product_id, quantity``) in item order.
 
     A booking is accepted when its product exists and ``0 < quantity <=``
@@ -66,13 +58,12 @@ def book_stock(products: DataFrame, bookings: DataFrame, rounds: int = 6) -> Sto
     booking reports the stock left after it (NULL for unknown products).
     """
     req = _with_stock(bookings.select("item_id", "product_id", "quantity"), products)
-    after = admit_in_order(req, "product_id", "item_id", "quantity", "_cap", rounds=rounds,
+    after = admit_in_order(req, "product_id", "item_id", "quantity", "_cap",
                            left_column="stock_after").transform(durable)
-    decided = after
     outcomes = after.select(
         "item_id", "product_id", F.col("admitted").alias("accepted"), F.col("stock_after").cast("int").alias("stock_after")
     )
-    taken = decided.filter(F.col("admitted")).groupBy(F.col("product_id").alias("id")).agg(
+    taken = after.filter(F.col("admitted")).groupBy(F.col("product_id").alias("id")).agg(
         F.sum("quantity").alias("_take")
     )
     return StockResult(outcomes, _lower_stock(products, taken), {})
@@ -123,8 +114,7 @@ def _slice_replay(request: str, key: str, amount: str):
 
 
 def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacity: str,
-                  max_rounds: int | None = None, slices: int | None = None,
-                  min_slice_rows: int = 50_000) -> DataFrame:
+                  slices: int | None = None) -> DataFrame:
     """Serial all-or-nothing admission of baskets, computed in parallel rounds.
 
     ``lines`` has one row per ``(request, key)``: the ``amount`` asked of
@@ -139,12 +129,10 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     starting from what the earlier slices leave of each resource under the
     previous round's decisions. Slice ``k`` is exact after ``k`` rounds at
     the latest, so there are at most ``slices + 1`` rounds; a change only
-    travels on when it changes what a slice leaves behind. ``slices`` trades
-    parallelism in a round against the number of rounds; by default it is
-    the shuffle partitions, but no more than one slice per
-    ``min_slice_rows`` contended lines, so a small batch settles in one or
-    two rounds and no slice exceeds a fixed size until every partition has
-    one. A hot resource is spread over all slices.
+    travels on when it changes what a slice leaves behind. ``slices`` is the
+    number of shuffle partitions unless given; slices hold about equally many
+    contended lines, however the request ids are spread, and a hot resource is
+    spread over all of them.
     Resources whose whole demand fits can never refuse a line and leave the
     rounds at once.
     """
@@ -157,17 +145,14 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     marked = base.join(contended, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False))).transform(durable)
     calm = marked.filter(~F.col("_hot")).withColumn("fits", F.col("_alone"))
     calm_ok = calm.groupBy(request).agg(F.bool_and("fits").alias("_calm"))
-    lo, hi, n = marked.filter("_hot").agg(F.min(request), F.max(request), F.count(F.lit(1))).first()
-    if slices is None:
-        parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(parts, -(-(n or 0) // min_slice_rows))
-    slices = max(slices, 1)
-    width = max(((hi or 0) - (lo or 0)) // slices + 1, 1)
+    slices = slices or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = marked.filter("_hot").agg(F.percentile_approx(request, [i / slices for i in range(1, slices)] or [0.5])).first()[0]
+    bounds = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<bigint>")
     hot = (
         marked.filter("_hot")
         .join(calm_ok, request, "left")
         .withColumn("_calm", F.coalesce("_calm", F.lit(True)))
-        .withColumn("_slice", F.floor((F.col(request) - F.lit(lo or 0)) / F.lit(width)).cast("bigint"))
+        .withColumn("_slice", F.size(F.filter(bounds, lambda b: b < F.col(request))).cast("bigint"))
         .transform(durable)
     )
     requests = marked.select(request).distinct().join(calm_ok, request, "left")
@@ -199,7 +184,7 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
             break
         moved = new_status.join(status.withColumnRenamed("_s", "_old"), request).filter(F.col("_s") != F.col("_old"))
         status = new_status.transform(durable)
-        if moved.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if moved.isEmpty():
             break
     cols = list(lines.columns)
     statuses = requests.join(status, request, "left").select(

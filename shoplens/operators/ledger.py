@@ -138,7 +138,7 @@ def log_id(kind: str, request: Column) -> Column:
     return F.abs(F.xxhash64(F.lit(kind), request))
 
 
-def settle_transfers(accounts: DataFrame, requests: DataFrame, rounds: int = 6) -> SettlementResult:
+def settle_transfers(accounts: DataFrame, requests: DataFrame) -> SettlementResult:
     """Settle transfer requests (``seq, id, from_account_id, to_account_id, amount, created_at``).
 
     Every failed check is collected: SENDER_INVALID or RECEIVER_INVALID (no
@@ -162,7 +162,7 @@ def settle_transfers(accounts: DataFrame, requests: DataFrame, rounds: int = 6)
         ),
     )
     valid = checked.filter(F.col("_reasons").isNull())
-    admitted = admit_in_order(valid, "from_account_id", "seq", "amount", "_s_bal", rounds=rounds)
+    admitted = admit_in_order(valid, "from_account_id", "seq", "amount", "_s_bal")
     judged = checked.filter(F.col("_reasons").isNotNull()).withColumn("admitted", F.lit(False)).unionByName(
         admitted
     )
@@ -227,8 +227,8 @@ def cancel_orders(
     when an earlier request cancelled the same order, or when the order's
     user has no active account. Otherwise the order total (NULL as 0.00) is
     refunded to the user's active account with the lowest id, the stock of
-    every product on its lines (each line id once) rises by the quantity, and
-    the order becomes CANCELLED.
+    every product on its lines (each line id once) rises by the quantity (NULL
+    stock from 0), and the order becomes CANCELLED.
     """
     first = requests.groupBy("order_id").agg(F.min("seq").alias("_first"))
     ords = orders.select(F.col("id").alias("order_id"), "user_id", "status", "total_amount")
@@ -265,7 +265,8 @@ def cancel_orders(
     lines = order_items.join(cancelled.select("order_id"), "order_id", "left_semi").dropDuplicates(["order_id", "id"])
     restock = lines.groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("_back"))
     new_products = products.join(restock, "id", "left").select(
-        *[(F.col("stock_quantity") + F.coalesce(F.col("_back"), F.lit(0))).cast("int").alias("stock_quantity")
+        *[F.when(F.col("_back").isNull(), F.col("stock_quantity"))
+          .otherwise(F.coalesce(F.col("stock_quantity"), F.lit(0)) + F.col("_back")).cast("int").alias("stock_quantity")
           if c == "stock_quantity" else F.col(c) for c in products.columns]
     )
     refunds = cancelled.groupBy(F.col("refund_account_id").alias("id")).agg(F.sum("refund_amount").alias("_delta"))

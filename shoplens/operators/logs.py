@@ -55,11 +55,20 @@ WHERE_COLUMN_PATTERN = r"(?i)(?:where|and|or)\s+(?:[a-z_][a-z0-9_]*\.)?([a-z_][a
 JOIN_COLUMN_PATTERN = r"(?i)\bon\s+(?:[a-z_][a-z0-9_]*\.)?([a-z_][a-z0-9_]*)\s*="
 
 
+def statement_form(query: str) -> Column:
+    """The statement in lower case with single spaces, comments dropped and values as ``?``."""
+    text = F.regexp_replace(F.lower(query), r"--[^\n]*|/\*[\s\S]*?\*/", " ")
+    text = F.regexp_replace(text, r"'(?:[^']|'')*'|\$\d+|\b\d+(?:\.\d+)?\b", "?")
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def slow_queries(log: DataFrame, min_ms: float = 100.0, limit: int | None = 20, exclude: list[str] | None = None
                  ) -> DataFrame:
     """Statements of a query log (``query``, ``duration_ms``) whose mean time exceeds ``min_ms``.
 
-    Per statement text: an MD5 id, calls, mean, total, min and max time, a
+    Runs of one statement count together whatever their case, spaces and
+    values (see :func:`statement_form`); empty ones are left out. Per
+    statement: an MD5 id, calls, mean, total, min and max time, a
     rank by mean time (slowest first), and the distinct columns it filters
     on (WHERE) and joins on (JOIN ... ON). Statements containing any of the
     ``exclude`` substrings are left out. The grouping combines partial
@@ -68,7 +77,7 @@ def slow_queries(log: DataFrame, min_ms: float = 100.0, limit: int | None = 20,
     """
     if limit is not None and limit < 0:
         raise ValueError(f"limit must not be negative: {limit}")
-    rows = log.filter(F.col("query").isNotNull())
+    rows = log.select(statement_form("query").alias("query"), "duration_ms").filter("query <> '' and duration_ms is not null")
     for pattern in exclude or []:
         rows = rows.filter(~F.col("query").contains(pattern))
     stats = rows.groupBy("query").agg(
@@ -100,54 +109,62 @@ def slow_queries(log: DataFrame, min_ms: float = 100.0, limit: int | None = 20,
     )
 
 
-def wait_grade(seconds: Column) -> Column:
-    """Wait over 60 s CRITICAL, over 30 HIGH, over 10 MEDIUM, else LOW."""
-    return (
-        F.when(seconds > 60, "CRITICAL").when(seconds > 30, "HIGH").when(seconds > 10, "MEDIUM").otherwise("LOW")
-    )
-
-
 def blocking_pairs(locks: DataFrame, statement_chars: int = 200) -> DataFrame:
-    """Each session waiting on a lock, paired with the session blocking it, from lock snapshots.
-
-    ``locks`` has one row per session and lock in a snapshot: ``snapshot_at,
-    pid, state, resource, mode, granted, wait_start, query_start, query``.
-    A waiter (``granted`` false) is paired with the head blocker: the
-    longest-running other non-idle session holding a lock on the same
-    resource in the same snapshot; ``blockers`` counts every other non-idle
-    session there. The wait is ``snapshot_at - wait_start`` in seconds
-    (timestamps subtracted, not text), graded by :func:`wait_grade`.
-    Statements are cut to ``statement_chars`` characters.
-
-    Per resource only a count and the head blocker are aggregated, so a
-    resource with thousands of sessions yields one row per waiter, never
-    every pair.
+    """Each session waiting on a lock, paired with every other active session on the same resource.
+
+    ``locks`` has one row per session and lock in a snapshot. A resource is
+    ``lock_type, relation_name, row_key`` (NULL equal to NULL); sessions that
+    are idle or in an unknown state take no part. ``wait_ms`` runs from the
+    waiter's ``query_start`` to the snapshot, and ``severity`` grades it: over
+    60 s CRITICAL, over 30 s HIGH, over 10 s MEDIUM, else or if unknown LOW.
+    ``blockers`` counts the waiter's distinct sessions, and ``is_head`` marks the
+    one to look at first: a holder, then the one that has run longest.
     """
-    active = locks.filter(F.coalesce(F.col("state"), F.lit("")) != "idle")
-    group = ["snapshot_at", "resource"]
-    holders = active.filter(F.col("granted")).groupBy(*group).agg(
-        F.min_by(F.struct("pid", "query", "query_start"), F.struct("query_start", "pid")).alias("_head"),
-        F.count(F.lit(1)).alias("_holders"),
+    resource = ["snapshot_id", "lock_type", "relation_name", "row_key"]
+    active = locks.filter("state <> 'idle'")
+    cut = lambda c: F.when(F.length(c) > statement_chars, F.concat(F.substring(c, 1, statement_chars), F.lit("..."))).otherwise(F.col(c))
+    waiting = active.filter(~F.col("granted")).select(
+        *resource, F.col("id").alias("waiting_id"), F.col("session_id").alias("waiting_session"),
+        ((wall_micros("snapshot_at") - wall_micros("query_start")).cast("decimal(20,0)") / 1000).cast("decimal(20,3)").alias("wait_ms"),
+        cut("query").alias("waiting_query"),
+    )
+    others = active.select(
+        *[F.col(c).alias(f"_{c}") for c in resource], F.col("id").alias("blocking_id"),
+        F.col("session_id").alias("blocking_session"), cut("query").alias("blocking_query"), "granted", "query_start",
     )
-    sessions = active.groupBy(*group).agg(F.count(F.lit(1)).alias("_active"))
-    waiters = locks.filter(~F.col("granted")).alias("w")
-    joined = waiters.join(holders, group, "inner").join(sessions, group, "left")
-    seconds = (wall_micros("snapshot_at") - wall_micros("wait_start")) / 1e6
-    own = F.when(F.coalesce(F.col("state"), F.lit("")) != "idle", 1).otherwise(0)
-    return joined.filter(F.col("_head.pid") != F.col("pid")).select(
-        "snapshot_at",
-        "resource",
-        F.col("pid").alias("waiting_pid"),
-        F.col("mode").alias("waiting_mode"),
-        F.substring("query", 1, statement_chars).alias("waiting_query"),
-        F.col("_head.pid").alias("blocking_pid"),
-        F.substring(F.col("_head.query"), 1, statement_chars).alias("blocking_query"),
-        (F.col("_active") - own).alias("blockers"),
-        seconds.cast("double").alias("wait_seconds"),
-        wait_grade(seconds).alias("severity"),
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in resource]
+    pairs = waiting.join(others, [*same, F.col("waiting_session") != F.col("blocking_session")])
+    head = Window.partitionBy("waiting_id").orderBy(F.desc("granted"), F.asc_nulls_last("query_start"), "blocking_id")
+    wait = F.col("wait_ms")
+    return pairs.select(
+        "waiting_id", "blocking_id", "waiting_session", "blocking_session", "wait_ms",
+        F.when(wait > 60_000, "CRITICAL").when(wait > 30_000, "HIGH").when(wait > 10_000, "MEDIUM").otherwise("LOW").alias("severity"),
+        "waiting_query", "blocking_query",
+        F.size(F.collect_set("blocking_session").over(Window.partitionBy("waiting_id"))).cast("long").alias("blockers"),
+        (F.row_number().over(head) == 1).alias("is_head"),
     )
 
 
+BLOCKING_PAIRS_SQL = """
+WITH a AS (SELECT * FROM lock_snapshots WHERE state <> 'idle'),
+p AS (SELECT w.id AS waiting_id, b.id AS blocking_id, w.session_id AS waiting_session, b.session_id AS blocking_session,
+             CAST(date_diff('microsecond', w.query_start, w.snapshot_at) / 1000.0 AS DECIMAL(20,3)) AS wait_ms,
+             CASE WHEN length(w.query) > 200 THEN w.query[1:200] || '...' ELSE w.query END AS waiting_query,
+             CASE WHEN length(b.query) > 200 THEN b.query[1:200] || '...' ELSE b.query END AS blocking_query,
+             b.granted AS holds, b.query_start AS since
+      FROM a w JOIN a b ON w.snapshot_id = b.snapshot_id AND w.session_id <> b.session_id
+       AND w.lock_type IS NOT DISTINCT FROM b.lock_type AND w.relation_name IS NOT DISTINCT FROM b.relation_name
+       AND w.row_key IS NOT DISTINCT FROM b.row_key
+      WHERE NOT w.granted)
+SELECT waiting_id, blocking_id, waiting_session, blocking_session, wait_ms,
+       CASE WHEN wait_ms > 60000 THEN 'CRITICAL' WHEN wait_ms > 30000 THEN 'HIGH' WHEN wait_ms > 10000 THEN 'MEDIUM'
+            ELSE 'LOW' END AS severity,
+       waiting_query, blocking_query,
+       (SELECT count(DISTINCT q.blocking_session) FROM p q WHERE q.waiting_id = p.waiting_id) AS blockers,
+       row_number() OVER (PARTITION BY waiting_id ORDER BY holds DESC, since ASC NULLS LAST, blocking_id) = 1 AS is_head
+FROM p
+"""
+
 INCIDENT_RATE_SQL = """
 WITH d AS (SELECT created_at FROM transfers WHERE status = 'DEADLOCK_VICTIM'
            AND created_at >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 24 HOUR

@@ -383,6 +383,46 @@ def anomalous_orders(orders: DataFrame, order_items: DataFrame, products: DataFr
     )
 
 
+def review_quality(reviews: DataFrame) -> DataFrame:
+    """Per reviewed product: reviews by rating, the share outside 1 to 5, and reviewers who came back.
+
+    Reviews are first summed per product and user, so the reviewers of a
+    product with very many reviews are counted without gathering them.
+    """
+    count = lambda cond: F.count(F.when(cond, 1))
+    stars = {f"rating_{n}": count(F.col("rating") == n) for n in range(1, 6)}
+    per_user = reviews.groupBy("product_id", "user_id").agg(
+        F.count(F.lit(1)).alias("reviews_count"), *[c.alias(n) for n, c in stars.items()]
+    )
+    total = per_user.groupBy("product_id").agg(
+        *[F.sum(c).alias(c) for c in ("reviews_count", *stars)],
+        F.count("user_id").alias("reviewers"), count(F.col("user_id").isNotNull() & (F.col("reviews_count") > 1)).alias("repeat_reviewers"),
+    )
+    valid = sum((F.col(c) for c in stars), F.lit(0))
+    points = sum((F.col(f"rating_{n}") * n for n in range(1, 6)), F.lit(0))
+    invalid = F.col("reviews_count") - valid
+    return total.select(
+        "product_id", "reviews_count", *stars, invalid.cast("bigint").alias("invalid_ratings"),
+        ratio_half_up(invalid, F.col("reviews_count"), 2, factor=100).cast("decimal(5,2)").alias("invalid_percent"),
+        mean_half_up(points, valid).cast("decimal(3,2)").alias("mean_rating"), "reviewers", "repeat_reviewers",
+    )
+
+
+REVIEW_QUALITY_SQL = """
+WITH u AS (SELECT product_id, user_id, count(*) AS n FROM reviews GROUP BY ALL),
+d AS (SELECT product_id, count(user_id) AS reviewers, count(user_id) FILTER (WHERE n > 1) AS repeat_reviewers FROM u GROUP BY 1),
+r AS (SELECT product_id, count(*) AS n, count(*) FILTER (WHERE rating = 1) AS r1, count(*) FILTER (WHERE rating = 2) AS r2,
+             count(*) FILTER (WHERE rating = 3) AS r3, count(*) FILTER (WHERE rating = 4) AS r4,
+             count(*) FILTER (WHERE rating = 5) AS r5, sum(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS points
+      FROM reviews GROUP BY 1)
+SELECT r.product_id, n AS reviews_count, r1 AS rating_1, r2 AS rating_2, r3 AS rating_3, r4 AS rating_4, r5 AS rating_5,
+       n - r1 - r2 - r3 - r4 - r5 AS invalid_ratings,
+       round(((n - r1 - r2 - r3 - r4 - r5) * 100)::DECIMAL(18,8) / n, 2)::DECIMAL(5,2) AS invalid_percent,
+       CASE WHEN r1 + r2 + r3 + r4 + r5 > 0 THEN round(points::DECIMAL(18,8) / (r1 + r2 + r3 + r4 + r5), 2)::DECIMAL(3,2) END
+       AS mean_rating, d.reviewers, d.repeat_reviewers
+FROM r JOIN d USING (product_id)
+"""
+
 ABC_ANALYSIS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_items),
 j AS (SELECT l.product_id, l.price * l.quantity AS v, o.status, o.id AS oid

@@ -8,6 +8,8 @@ sellers uses the global-order helper so it never depends on one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,6 +171,101 @@ def _r4x100(expr: str) -> str:
     return f"(round(({expr})::DECIMAL(38,10), 4) * 100)::DECIMAL(38,2)"
 
 
+def refund_rate_by_region(orders: DataFrame, sales: DataFrame, employees: DataFrame) -> DataFrame:
+    """Cancelled orders and refunded seller sales per region and month, with their shares in percent.
+
+    Orders count in the month of ``created_at``, sales in that of
+    ``sale_date`` and in their seller's region (NULL if unknown). A share is
+    NULL where nothing was counted.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "month").alias("month")
+    own = employees.select(F.col("id").alias("salesperson_id"), "region")
+    none = F.lit(0).cast("bigint")
+    by_order = orders.groupBy("region", month("created_at")).agg(
+        F.count(F.lit(1)).alias("o"), F.count(F.when(F.col("status") == "CANCELLED", 1)).alias("oc")
+    )
+    # Summed per seller first, so few rows meet the employees.
+    by_seller = sales.groupBy("salesperson_id", month("sale_date")).agg(
+        F.count(F.lit(1)).alias("s"), F.count(F.when(F.col("status") == "REFUNDED", 1)).alias("sr")
+    )
+    by_sale = by_seller.join(own, "salesperson_id", "left").select("region", "month", none.alias("o"), none.alias("oc"), "s", "sr")
+    both = by_order.select("region", "month", "o", "oc", none.alias("s"), none.alias("sr")).unionByName(by_sale)
+    total = both.groupBy("region", "month").agg(*[F.sum(c).alias(c) for c in ("o", "oc", "s", "sr")])
+    share = lambda part, whole: ratio_half_up(F.col(part), F.col(whole), 2, factor=100).cast("decimal(5,2)")
+    return total.select(
+        "region", "month", F.col("o").alias("orders_count"), F.col("oc").alias("cancelled_orders"),
+        share("oc", "o").alias("cancelled_percent"), F.col("s").alias("sales_count"),
+        F.col("sr").alias("refunded_sales"), share("sr", "s").alias("refunded_percent"),
+    )
+
+
+# Commission in percent by the month it came into force; each rate belongs to the tier that begins at the same place.
+COMMISSION_TIERS = (0, 1_000, 10_000, 100_000, 1_000_000)
+COMMISSION_RATES = {
+    "2023-01-01": ("1", "2", "3", "4.5", "6"),
+    "2023-10-01": ("1.5", "2.2", "3.5", "4.5", "5.5"),
+    "2024-07-01": ("1.2", "2.5", "3.5", "5", "6"),
+}
+
+
+def seller_commission(sales: DataFrame, employees: DataFrame, rates=COMMISSION_RATES, tiers=COMMISSION_TIERS) -> DataFrame:
+    """Commission per seller and month on completed sales.
+
+    The highest tier that the month's sales reach gives the rate for the whole
+    sum. Negative sales, and months before the first rates, earn nothing.
+    """
+    month = F.trunc("sale_date", "month")
+    sold = sales.filter("status = 'COMPLETED'").groupBy(F.col("salesperson_id").alias("seller_id"), month.alias("month")).agg(
+        F.sum("amount").cast("decimal(38,2)").alias("sales")
+    )
+    rate = F.lit(0)
+    for since, percents in sorted(rates.items()):
+        tier = F.lit(0)
+        for least, percent in zip(tiers, percents):
+            tier = F.when(F.col("sales") >= least, F.lit(Decimal(percent) / 100)).otherwise(tier)
+        rate = F.when(F.col("month") >= F.lit(since).cast("date"), tier).otherwise(rate)
+    named = employees.select(F.col("id").alias("seller_id"), "name", "region")
+    rated = sold.withColumn("rate", rate.cast("decimal(5,4)")).join(named, "seller_id", "left")
+    earned = F.round(F.col("sales").cast("decimal(30,2)") * F.col("rate"), 2).cast("decimal(38,2)")
+    return rated.select("seller_id", "month", "name", "region", "sales", "rate", earned.alias("commission"))
+
+
+REFUND_RATE_BY_REGION_SQL = """
+WITH r AS (
+  SELECT region, CAST(date_trunc('month', created_at) AS DATE) AS month, 1 AS o, (status = 'CANCELLED')::INT AS oc, 0 AS s, 0 AS sr
+  FROM shop_orders
+  UNION ALL
+  SELECT e.region, CAST(date_trunc('month', t.sale_date) AS DATE), 0, 0, 1, (t.status = 'REFUNDED')::INT
+  FROM sales_transactions t LEFT JOIN employees e ON e.id = t.salesperson_id),
+g AS (SELECT region, month, sum(o)::BIGINT AS o, coalesce(sum(oc), 0)::BIGINT AS oc, sum(s)::BIGINT AS s,
+             coalesce(sum(sr), 0)::BIGINT AS sr FROM r GROUP BY ALL)
+SELECT region, month, o AS orders_count, oc AS cancelled_orders,
+       CASE WHEN o > 0 THEN round((oc * 100)::DECIMAL(18,8) / o, 2)::DECIMAL(5,2) END AS cancelled_percent,
+       s AS sales_count, sr AS refunded_sales,
+       CASE WHEN s > 0 THEN round((sr * 100)::DECIMAL(18,8) / s, 2)::DECIMAL(5,2) END AS refunded_percent
+FROM g
+"""
+
+SELLER_COMMISSION_SQL = """
+WITH t(since, upto, least, rate) AS (VALUES
+  (DATE '2023-01-01', DATE '2023-10-01', 0, 0.0100), (DATE '2023-01-01', DATE '2023-10-01', 1000, 0.0200),
+  (DATE '2023-01-01', DATE '2023-10-01', 10000, 0.0300), (DATE '2023-01-01', DATE '2023-10-01', 100000, 0.0450),
+  (DATE '2023-01-01', DATE '2023-10-01', 1000000, 0.0600),
+  (DATE '2023-10-01', DATE '2024-07-01', 0, 0.0150), (DATE '2023-10-01', DATE '2024-07-01', 1000, 0.0220),
+  (DATE '2023-10-01', DATE '2024-07-01', 10000, 0.0350), (DATE '2023-10-01', DATE '2024-07-01', 100000, 0.0450),
+  (DATE '2023-10-01', DATE '2024-07-01', 1000000, 0.0550),
+  (DATE '2024-07-01', DATE '9999-01-01', 0, 0.0120), (DATE '2024-07-01', DATE '9999-01-01', 1000, 0.0250),
+  (DATE '2024-07-01', DATE '9999-01-01', 10000, 0.0350), (DATE '2024-07-01', DATE '9999-01-01', 100000, 0.0500),
+  (DATE '2024-07-01', DATE '9999-01-01', 1000000, 0.0600)),
+s AS (SELECT salesperson_id AS seller_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(amount) AS sales
+      FROM sales_transactions WHERE status = 'COMPLETED' GROUP BY ALL),
+r AS (SELECT s.*, coalesce((SELECT arg_max(t.rate, t.least) FROM t WHERE s.month >= t.since AND s.month < t.upto
+                            AND s.sales >= t.least), 0)::DECIMAL(5,4) AS rate FROM s)
+SELECT r.seller_id, r.month, e.name, e.region, r.sales::DECIMAL(38,2) AS sales, r.rate,
+       round(r.sales::DECIMAL(20,2) * r.rate, 2)::DECIMAL(38,2) AS commission
+FROM r LEFT JOIN employees e ON e.id = r.seller_id
+"""
+
 SELLER_RANKING_SQL = f"""
 WITH s AS (
   SELECT t.salesperson_id AS seller_id, e.name, e.region, sum(t.amount) AS total_sales, count(*) AS transaction_count

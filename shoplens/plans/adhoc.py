@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.sql import run_sql as run_statement
@@ -14,7 +12,7 @@ from shoplens.sources.tables import ShopTables
 TIER_STATUS_SINCE = """
 SELECT u.customer_tier, o.status, count(*) AS orders, sum(o.total_amount) AS revenue
 FROM shop_orders o JOIN shop_users u ON u.id = o.user_id
-WHERE o.created_at >= :since
+WHERE o.created_at >= CAST(:since AS TIMESTAMP_NTZ)
 GROUP BY u.customer_tier, o.status
 """
 
@@ -22,7 +20,7 @@ GROUP BY u.customer_tier, o.status
 def run_sql(spark: SparkSession, path: str, sql: str = TIER_STATUS_SINCE, args=None) -> DataFrame:
     """Run a SELECT statement with bound arguments over the shop tables under ``path``."""
     if args is None and sql is TIER_STATUS_SINCE:
-        args = {"since": dt.datetime(2024, 1, 1)}
+        args = {"since": "2024-01-01 00:00:00"}
     return run_statement(spark, ShopTables(spark, path), sql, args)
 
 

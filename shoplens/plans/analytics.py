@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import activity, cohorts, hierarchy, products, sellers, timeseries
+from shoplens.operators import activity, cohorts, hierarchy, logs, products, sellers, timeseries
 from shoplens.sources.tables import ShopTables
 
 AS_OF = "2025-01-01"
@@ -112,3 +112,30 @@ def sales_funnel(spark: SparkSession, path: str) -> DataFrame:
 def user_activity(spark: SparkSession, path: str) -> DataFrame:
     t = ShopTables(spark, path)
     return activity.user_activity(t.shop_orders, t.reviews, "2024-10-01", 20, AS_OF)
+
+
+def stock_valuation(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return hierarchy.stock_valuation(t.categories, t.products)
+
+
+def refund_rate_by_region(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return sellers.refund_rate_by_region(t.shop_orders, t.sales_transactions, t.employees)
+
+
+def seller_commission(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return sellers.seller_commission(t.sales_transactions, t.employees)
+
+
+def review_quality(spark: SparkSession, path: str) -> DataFrame:
+    return products.review_quality(ShopTables(spark, path).reviews)
+
+
+def slow_queries(spark: SparkSession, path: str) -> DataFrame:
+    return logs.slow_queries(ShopTables(spark, path).query_log, min_ms=100, limit=20)
+
+
+def blocking_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return logs.blocking_pairs(ShopTables(spark, path).lock_snapshots)

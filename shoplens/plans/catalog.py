@@ -59,13 +59,17 @@ def catalog_insert_missing(spark: SparkSession, path: str, out: str | None = Non
 PRODUCT_CSV_SCHEMA = "sku string, name string, description string, price decimal(18,2), category_id bigint"
 
 
-def catalog_csv_load(spark: SparkSession, csv_path: str) -> DataFrame:
+def catalog_csv_load(spark: SparkSession, csv_path: str, out: str | None = None) -> DataFrame:
     """Products parsed from headerless CSV (sku, name, description, price, category_id).
 
     The schema is declared, never inferred; a record that does not parse
-    fails the whole load. Quoted fields may span lines.
+    fails the whole load. Quoted fields may span lines. The records are written
+    as a table, which parses every column, and read back.
     """
-    return files.read_csv(spark, csv_path, PRODUCT_CSV_SCHEMA, header=False, multiline=True, fail_fast=True)
+    records = files.read_csv(spark, csv_path, PRODUCT_CSV_SCHEMA, header=False, multiline=True, fail_fast=True)
+    table = f"{run_folder(spark, 'catalog_csv_load', out)}/products"
+    files.write_table(records, table)
+    return spark.read.parquet(table)
 
 
 def catalog_patch_apply(spark: SparkSession, path: str, patches: DataFrame, out: str | None = None) -> DataFrame:

@@ -18,7 +18,6 @@ from shoplens.streaming.runner import (
     current_rows,
     run_updates,
     stream_table,
-    watermark_of,
     write_final_days,
 )
 
@@ -29,12 +28,12 @@ def order_revenue_stream(spark: SparkSession, path: str, out: str | None = None,
     folder = run_folder(spark, "order_revenue_stream", out)
     src = source or ShopTables(spark, path).location("shop_orders")
     agg = aggregates.daily_region_revenue(stream_table(spark, src, SCHEMAS["shop_orders"], max_files))
-    query = run_updates(agg, folder, "order_revenue")
-    query.awaitTermination()
+    run_updates(agg, folder, "order_revenue").awaitTermination()
     compact(spark, folder, ["region", "day"])
-    current = current_rows(spark, folder, ["region", "day"]).select("region", "day", "orders", "revenue")
-    write_final_days(current, watermark_of(query), f"{folder}/final")
-    return current
+    current = current_rows(spark, folder, ["region", "day"])
+    rows = current.select("region", "day", "orders", "revenue")
+    write_final_days(rows, aggregates.final_before(current), f"{folder}/final")
+    return rows
 
 
 def transfer_incident_stream(spark: SparkSession, path: str, out: str | None = None, source: str | None = None,

@@ -3,8 +3,8 @@
 The statement runs in Spark's SQL dialect with named (``:name``) or
 positional (``?``) parameters bound by Spark, never pasted into the text.
 The result schema is whatever Spark derives at run time. Only queries are
-accepted: ``spark.sql`` runs commands (DDL, DML) eagerly, so a statement
-that does not start with a query keyword is refused before it reaches Spark.
+accepted: ``spark.sql`` runs commands (DDL, DML) eagerly, so the statement is
+parsed first, and one that holds a command anywhere is refused.
 """
 
 from __future__ import annotations
@@ -15,12 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.tables import TABLE_NAMES, ShopTables
 
-_QUERY_START = re.compile(r"^\s*(?:--[^\n]*\n\s*|/\*.*?\*/\s*)*\(*\s*(select|with|values|from|table)\b", re.I | re.S)
+def _is_query(spark: SparkSession, sql: str) -> bool:
+    """Whether Spark's parser sees a query: no command, insert or other statement in its plan."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql)
+    nodes = [plan]
+    while nodes:
+        node = nodes.pop()
+        if re.search(r"Command|Insert|Statement|MergeInto|Create|Replace|Drop|Alter|Delete|Update|Truncate", node.getClass().getSimpleName()):
+            return False
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return True
 
 
 def run_sql(spark: SparkSession, tables: ShopTables, sql: str, args=None, names=TABLE_NAMES) -> DataFrame:
     """Register the shop tables as temporary views and run ``sql`` with bound ``args``."""
-    if not _QUERY_START.match(sql):
+    if not _is_query(spark, sql):
         raise ValueError("only SELECT statements are accepted")
     tables.register_views(names)
     return spark.sql(sql, args=args)

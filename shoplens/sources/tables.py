@@ -35,8 +35,16 @@ _DDL = {
     "price decimal(18,2), category_id bigint, stock_quantity int, changed_at timestamp_ntz",
 }
 
+# What the shop's database logs about itself.
+_LOGS = {
+    "query_log": "id bigint, logged_at timestamp_ntz, query string, duration_ms decimal(18,2)",
+    "lock_snapshots": "id bigint, snapshot_id bigint, snapshot_at timestamp_ntz, session_id bigint, user_name string, "
+    "state string, query string, query_start timestamp_ntz, lock_type string, relation_name string, row_key bigint, "
+    "mode string, granted boolean",
+}
+
 # Declared schemas as DDL strings; readers accept them directly.
-SCHEMAS: dict[str, str] = dict(_DDL)
+SCHEMAS: dict[str, str] = _DDL | _LOGS
 
 TABLE_NAMES = tuple(_DDL)
 
@@ -51,13 +59,16 @@ def read_table(
     """Scan one table at ``location`` with a declared schema.
 
     ``schema`` may be a StructType, a DDL string, or None for a format that
-    carries its own (parquet, orc, jdbc); CSV and JSON always need one.
+    carries its own (parquet, orc, jdbc); CSV and JSON always need one. A
+    file that lacks a declared column or stores another type is an error.
     Sources addressed by options alone take ``location=None``; a JDBC table,
     for example, is read in parallel slices with the options ``url``,
     ``dbtable``, ``partitionColumn``, ``lowerBound``, ``upperBound`` and
     ``numPartitions``.
     """
     reader = spark.read.format(fmt)
+    if schema is not None and fmt in ("parquet", "orc") and location is not None:
+        _check_types(reader.load(location).schema, schema, location)
     if schema is not None:
         reader = reader.schema(schema)
     elif fmt not in ("parquet", "orc", "jdbc"):
@@ -67,6 +78,18 @@ def read_table(
     return reader.load(location) if location is not None else reader.load()
 
 
+def _check_types(stored: StructType, declared: StructType | str, location: str) -> None:
+    """Refuse a file that lacks a declared column or stores it in another type."""
+    declared = StructType.fromDDL(declared) if isinstance(declared, str) else declared
+    types = {f.name: f.dataType.simpleString() for f in stored}
+    wrong = [
+        f"{f.name}: {types.get(f.name, 'missing')}, not {f.dataType.simpleString()}"
+        for f in declared if types.get(f.name) != f.dataType.simpleString()
+    ]
+    if wrong:
+        raise ValueError(f"{location} does not fit its schema ({'; '.join(wrong)})")
+
+
 def table_location(base: str, name: str) -> str:
     """Where table ``name`` lives under a folder of one-file-per-table Parquet data."""
     return f"{base.rstrip('/')}/{name}.parquet"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,26 @@ from shoplens.streaming.runner import event_instant
 SETTLED = ("COMPLETED", "DELIVERED")
 
 
-def daily_region_revenue(orders: DataFrame, late: str = "10 days", statuses=SETTLED) -> DataFrame:
+def daily_region_revenue(orders: DataFrame, statuses=SETTLED) -> DataFrame:
     """Per region (NULL a group) and day of ``created_at``: all orders and settled revenue.
 
-    Rows older than the latest event time seen minus ``late`` may be
-    dropped; state for a day is kept until the watermark passes its end.
+    Rows may come in any order and count however late they are: there is no
+    watermark, and the state is one row per region and day. ``last_seen`` is
+    the latest ``created_at`` of the group, from which :func:`final_before`
+    tells which days are final.
     """
-    timed = orders.withColumn("_t", event_instant("created_at")).withWatermark("_t", late)
     revenue = F.when(F.col("status").isin(list(statuses)), F.col("total_amount"))
-    return timed.groupBy(F.window("_t", "1 day").alias("_w"), "region", F.to_date("created_at").alias("day")).agg(
+    return orders.groupBy("region", F.to_date("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-    ).drop("_w")
+        F.max("created_at").alias("last_seen"),
+    )
+
+
+def final_before(current: DataFrame, late_days: int = 10) -> dt.datetime | None:
+    """Days that ended by this time are final: a row ``late_days`` after their end has been seen."""
+    seen = current.agg(F.max("last_seen")).first()[0]
+    return seen and seen - dt.timedelta(days=late_days)
 
 
 def hourly_transfer_attempts(transfers: DataFrame, late: str = "1 day") -> DataFrame:

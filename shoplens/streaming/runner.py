@@ -147,23 +147,29 @@ def compact(spark: SparkSession, folder: str, keys: list[str], part: str = "upda
         raise OSError(f"could not move {staging} to {target}")
 
 
-def watermark_of(query: StreamingQuery) -> dt.datetime | None:
-    """The event-time watermark after the query's last batch (wall clock, UTC), if any."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+def write_final_days(current: DataFrame, horizon: dt.datetime | None, target: str, day: str = "day") -> None:
+    """Write the days wholly before ``horizon``; a later run corrects a day that changed after all.
+
+    Each run writes a new version of the whole table below ``target`` and
+    renames it into place, so a failed write leaves the version before. Without
+    a horizon the table stays as it is. Read it
+    with :func:`read_final_days`.
+    """
+    if horizon is None:
+        return
+    staging, version = f"{target}/.staging-{uuid.uuid4().hex}", f"{target}/version={_last_version(current.sparkSession, target) + 1}"
+    current.filter(F.col(day) < F.lit(horizon.date())).write.mode("errorifexists").parquet(staging)
+    fs, src = _fs(current.sparkSession, staging)
+    if not fs.rename(src, _fs(current.sparkSession, version)[1]):
+        raise OSError(f"could not move {staging} to {version}")
 
 
-def write_final_days(current: DataFrame, watermark: dt.datetime | None, target: str, day: str = "day") -> None:
-    """Write the days wholly before the watermark: no later row can change them any more.
+def _last_version(spark: SparkSession, target: str) -> int:
+    fs, root = _fs(spark, target)
+    names = [st.getPath().getName() for st in fs.listStatus(root)] if fs.exists(root) else []
+    return max((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), default=0)
 
-    The table is rewritten whole each run from the current rows, so it always
-    holds every finalized day once.
-    """
-    if watermark is None:
-        final = current.limit(0)
-    else:
-        final = current.filter(F.col(day) < F.lit(watermark.date()))
-    final.write.mode("overwrite").parquet(target)
+
+def read_final_days(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of the finalized days."""
+    return spark.read.parquet(f"{target}/version={_last_version(spark, target)}").drop("version")

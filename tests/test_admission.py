@@ -44,7 +44,7 @@ def serial_baskets(lines, capacity):
 
 def test_stock_five_with_four_three_one(spark):
     df = spark.createDataFrame([(1, 1, 4, 5), (1, 2, 3, 5), (1, 3, 1, 5)], "k long, s long, a int, c int")
-    got = admit_in_order(df, "k", "s", "a", "c", fold_rows=0)
+    got = admit_in_order(df, "k", "s", "a", "c")
     got = left_after(got, "k", "s", "a", "c").orderBy("s").collect()
     assert [r.admitted for r in got] == [True, False, True]
     assert [r.left_after for r in got] == [1, 1, 0]
@@ -74,16 +74,10 @@ def test_admission_matches_serial_replay_with_hot_key(spark):
         [(k, s, a, capacity.get(k)) for k, s, a in rows], "k long, s long, a int, c int"
     )
     want = serial_admission(rows, capacity)
-    # Rounds only, rounds then the fold, and the fold alone for a small batch.
-    for rounds, fold_rows in ((6, 0), (1, 0), (0, 0), (6, 50_000)):
-        decided = admit_in_order(df, "k", "s", "a", "c", rounds=rounds, partitions=5, fold_rows=fold_rows)
-        for r in left_after(decided, "k", "s", "a", "c").collect():
-            assert (r.admitted, r.left_after) == want[r.s], (rounds, fold_rows, r)
-    # One fold decides and tracks the capacity left for a small batch; rounds do it for a large one.
-    for fold_rows in (50_000, 0):
-        tracked = admit_in_order(df, "k", "s", "a", "c", partitions=5, fold_rows=fold_rows, left_column="left")
-        for r in tracked.collect():
-            assert (r.admitted, r.left) == want[r.s], (fold_rows, r)
+    tracked = admit_in_order(df, "k", "s", "a", "c", partitions=5, left_column="left").collect()
+    assert len(tracked) == len(rows)
+    for r in tracked:
+        assert (r.admitted, r.left) == want[r.s], r
 
 
 def test_baskets_match_serial_replay(spark):
@@ -106,6 +100,22 @@ def test_baskets_match_serial_replay(spark):
         assert row.fits == fits[(row.r, row.k)], row
 
 
+def test_baskets_with_uneven_ids_and_one_hot_product(spark):
+    """Ids far apart and a product in every basket: a long chain of decisions."""
+    rng = random.Random(21)
+    capacity = {k: rng.randint(0, 12) for k in range(1, 9)} | {1: 60}
+    lines = []
+    for req in (r**3 for r in range(1, 120)):
+        for k in {1, *(rng.randint(2, 9) for _ in range(rng.randint(0, 3)))}:
+            lines.append((req, k, rng.randint(1, 4)))
+    df = spark.createDataFrame([(r, k, a, capacity.get(k)) for r, k, a in lines], "r long, k long, a int, c int")
+    committed, fits = serial_baskets(lines, capacity)
+    got = admit_baskets(df, "r", "k", "a", "c").collect()
+    assert len(got) == len(lines)
+    for row in got:
+        assert row.committed == committed[row.r] and row.fits == fits[(row.r, row.k)], row
+
+
 def test_baskets_with_tiny_arrow_batches(spark):
     """Batches of a few rows cut slices and baskets; the replay must carry its state across them."""
     rng = random.Random(21)

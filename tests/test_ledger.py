@@ -39,7 +39,7 @@ def test_cancellation_restores_stock_refunds_and_logs(spark):
     assert got == {1: ("CANCELLED", 100, Decimal("30.00")), 2: ("REJECTED", None, None),
                    3: ("REJECTED", None, None), 4: ("REJECTED", None, None), 5: ("REJECTED", None, None)}
     assert {r.id: r.status for r in res.orders.collect()} == {10: "CANCELLED", 11: "PENDING", 12: "CANCELLED"}
-    assert {r.id: r.stock_quantity for r in res.products.collect()} == {7: 3, 8: None}
+    assert {r.id: r.stock_quantity for r in res.products.collect()} == {7: 3, 8: 1}
     assert {r.id: r.balance for r in res.accounts.collect()}[100] == Decimal("80.00")
     assert [(r.order_id, r.operation_type, r.amount) for r in res.log.collect()] == [(10, "ORDER_REFUND", Decimal("30.00"))]
 

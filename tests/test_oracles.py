@@ -80,6 +80,11 @@ CASES = {
     "order_revenue_stream": (stream_jobs.order_revenue_stream, stream_aggregates.ORDER_REVENUE_STREAM_SQL),
     "transfer_incident_stream": (stream_jobs.transfer_incident_stream, stream_aggregates.TRANSFER_INCIDENT_STREAM_SQL),
     "catalog_change_stream": (stream_jobs.catalog_change_stream, catalog_stream.CATALOG_CHANGE_STREAM_SQL),
+    "stock_valuation": (analytics.stock_valuation, hierarchy.STOCK_VALUATION_SQL),
+    "refund_rate_by_region": (analytics.refund_rate_by_region, sellers.REFUND_RATE_BY_REGION_SQL),
+    "seller_commission": (analytics.seller_commission, sellers.SELLER_COMMISSION_SQL),
+    "review_quality": (analytics.review_quality, products.REVIEW_QUALITY_SQL),
+    "blocking_pairs": (analytics.blocking_pairs, logs.BLOCKING_PAIRS_SQL),
     "run_sql": (adhoc.run_sql, adhoc.RUN_SQL_SQL),
 }
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import streams
 from shoplens.streaming import aggregates
 from shoplens.streaming import catalog as catalog_stream
+from shoplens.streaming.runner import read_final_days
 from tests.compare import assert_same
 
 
@@ -46,8 +47,8 @@ def _resume(spark, job, folder, table, scratch, parts=6, order=None):
 
 
 def test_order_revenue_resumes_without_loss_or_double_count(spark, sf001, scratch):
-    # Files arrive in event-time order, as a log would; rows far behind the watermark may be dropped.
-    got = _resume(spark, streams.order_revenue_stream, sf001, "shop_orders", scratch, order=F.col("created_at"))
+    # Files arrive newest rows first, so most rows come months late; each still counts once.
+    got = _resume(spark, streams.order_revenue_stream, sf001, "shop_orders", scratch, order=F.col("created_at").desc())
     assert_same(got, sf001, aggregates.ORDER_REVENUE_STREAM_SQL)
     snapshots = sorted(os.listdir(os.path.join(scratch, "out", "updates_compacted")))
     marks = sorted(int(s.split("=")[1]) for s in snapshots if s.startswith("upto="))
@@ -67,11 +68,13 @@ def test_catalog_stream_ignores_older_changes_arriving_later(spark, sf001, scrat
     assert quarantine.filter(F.col("sqlstate").isNull()).count() == 0
 
 
-def test_finalized_days_lie_behind_the_watermark(spark, sf001, scratch):
+def test_finalized_days_survive_a_restart_without_new_rows(spark, sf001, scratch):
     out = os.path.join(scratch, "rev")
     current = streams.order_revenue_stream(spark, sf001, out=out)
-    final = spark.read.parquet(os.path.join(out, "final"))
+    final = read_final_days(spark, os.path.join(out, "final")).collect()
     last_day = current.agg(F.max("day")).first()[0]
-    assert 0 < final.count() < current.count()
-    assert final.agg(F.max("day")).first()[0] < last_day
-    assert final.exceptAll(current).count() == 0
+    assert 0 < len(final) < current.count()
+    assert max(r.day for r in final) < last_day
+    assert set(final) <= set(current.collect())
+    streams.order_revenue_stream(spark, sf001, out=out)
+    assert set(read_final_days(spark, os.path.join(out, "final")).collect()) == set(final)
