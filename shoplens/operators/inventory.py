@@ -13,6 +13,8 @@ whose whole demand fits their stock can never refuse a line and are left out.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -78,21 +80,20 @@ def _slice_replay(request: str, key: str, amount: str):
     """
 
     def decide(pdf: pd.DataFrame, state: dict) -> pd.DataFrame:
+        columns = ["_slice", request, key, amount, "_start", "_alone", "_calm"]
+        rows = zip(*(pdf[c].tolist() for c in columns))
         fits_out, commit_out = [], []
-        for (slice_no, _), basket in pdf.groupby(["_slice", request], sort=False):
+        for (slice_no, _), basket in groupby(rows, key=itemgetter(0, 1)):
             if slice_no != state["slice"]:
                 state["slice"], state["left"] = slice_no, {}
-            left = state["left"]
-            fits = [
-                bool(alone) and a <= left.get(k, start)
-                for k, a, start, alone in zip(basket[key], basket[amount], basket["_start"], basket["_alone"])
-            ]
-            ok = all(fits) and bool(basket["_calm"].iloc[0])
+            left, basket = state["left"], list(basket)
+            fits = [bool(alone) and a <= left.get(k, start) for _, _, k, a, start, alone, _ in basket]
+            ok = all(fits) and bool(basket[0][6])
             if ok:
-                for k, a, start in zip(basket[key], basket[amount], basket["_start"]):
+                for _, _, k, a, start, _, _ in basket:
                     left[k] = left.get(k, start) - a
-            fits_out.extend(fits)
-            commit_out.extend([ok] * len(fits))
+            fits_out += fits
+            commit_out += [ok] * len(fits)
         return pdf.assign(fits=fits_out, _s=commit_out)
 
     def replay(batches):

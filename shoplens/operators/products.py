@@ -251,7 +251,9 @@ def category_growth(products: DataFrame, categories: DataFrame, order_items: Dat
     recent = orders.filter((F.col("created_at") >= start) & (F.col("created_at") < now)).select(
         F.col("id").alias("order_id"), "total_amount", (F.col("created_at") >= mid).alias("_cur")
     )
-    pairs = _orders_per_category(products, categories, order_items).join(recent, "order_id")
+    # Only the lines of recent orders are grouped.
+    lines = order_items.join(recent.select("order_id"), "order_id", "left_semi")
+    pairs = _orders_per_category(products, categories, lines).join(recent, "order_id")
     amount = F.col("total_amount") * F.col("_lines") if compat else F.col("total_amount")
     per_cat = pairs.groupBy("category_id", "name").agg(
         F.sum(F.when(F.col("_cur"), amount)).alias("cur"),
