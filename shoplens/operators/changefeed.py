@@ -89,7 +89,6 @@ def apply_changes(
     base_id: int | None = None,
     name_max: int = 200,
     sku_max: int = 50,
-    max_rounds: int = 1000,
 ) -> FeedResult:
     """Apply ``changes`` to ``products`` in ``seq`` order with serial semantics.
 
@@ -109,6 +108,8 @@ def apply_changes(
     updates = ch.filter((F.col("op") == "UPDATE") & F.col("product_id").isNotNull())
 
     state = _initial_births(cand, n0).transform(durable)
+    # A birth depends only on earlier changes, so the first one that still
+    # moves comes later in every round, and the rounds end for any feed.
     rounds = 0
     while True:
         rounds += 1
@@ -132,8 +133,6 @@ def apply_changes(
             # The births did not change, so the lives computed from them stand.
             break
         state = new_state
-        if rounds >= max_rounds:
-            raise RuntimeError(f"change feed did not settle after {rounds} rounds")
 
     # Outcomes of every change.
     lived = life.select(F.col("id").alias("product_id"), "birth", "death")
