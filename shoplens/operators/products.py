@@ -561,3 +561,42 @@ SELECT f.id AS order_id, f.user_id, f.total_amount, round((f.s / f.n)::DECIMAL(3
        f.coefficient > 2 AS requires_review, coalesce(lc.line_count, 0) AS line_count, lc.categories
 FROM f LEFT JOIN lc ON lc.order_id = f.id
 """
+
+
+def recommended_products(products: DataFrame, order_items: DataFrame, limit: int = 5) -> DataFrame:
+    """For every product, the ``limit`` other products found in most orders together with it.
+
+    An order contains a product once, however many lines name it. Ties go to
+    the lower product id; ``share_percent`` is the share of the product's own
+    orders. Orders with one product never enter the pairing, each pair is
+    counted once for both directions, and counts are combined before they are
+    moved, so a product on a tenth of all lines costs rows per companion only.
+    """
+    known = products.select(F.col("id").alias("product_id"))
+    bought = order_items.select("order_id", "product_id").join(known, "product_id", "left_semi").distinct()
+    a, b = bought.select("order_id", F.col("product_id").alias("low")), bought.select("order_id", F.col("product_id").alias("high"))
+    pairs = a.join(b, "order_id").filter("low < high").groupBy("low", "high").agg(F.count(F.lit(1)).alias("orders_together"))
+    both = F.array(
+        F.struct(F.col("low").alias("product_id"), F.col("high").alias("recommended_id")),
+        F.struct(F.col("high").alias("product_id"), F.col("low").alias("recommended_id")),
+    )
+    best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "recommended_id")
+    ranked = pairs.select("orders_together", F.inline(both)).withColumn("position", F.row_number().over(best))
+    orders = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    share = ratio_half_up(F.col("orders_together"), F.col("_orders"), 2, 100).cast("decimal(5,2)")
+    return ranked.filter(F.col("position") <= limit).join(orders, "product_id").select(
+        "product_id", "recommended_id", "position", "orders_together", share.alias("share_percent")
+    )
+
+
+RECOMMENDED_PRODUCTS_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IN (SELECT id FROM products)),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1),
+p AS (SELECT x.product_id, y.product_id AS recommended_id, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2)
+SELECT product_id, recommended_id,
+       row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, recommended_id) AS position,
+       orders_together, round(orders_together * 100::DECIMAL(18,6) / n, 2) AS share_percent
+FROM p JOIN n USING (product_id)
+QUALIFY position <= 5
+"""

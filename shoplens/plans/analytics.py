@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import activity, cohorts, hierarchy, logs, products, sellers, timeseries
+from shoplens.operators import activity, cohorts, customers, facts, hierarchy, logs, products, sellers, timeseries
+from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources.tables import ShopTables
 
 AS_OF = "2025-01-01"
@@ -139,3 +141,25 @@ def slow_queries(spark: SparkSession, path: str) -> DataFrame:
 
 def blocking_pairs(spark: SparkSession, path: str) -> DataFrame:
     return logs.blocking_pairs(ShopTables(spark, path).lock_snapshots)
+
+
+def recommended_products(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return products.recommended_products(t.products, t.order_items, limit=5)
+
+
+def merge_customers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Customers merged by email; writes them, the map of ids and the tables with the ids that stay."""
+    t = ShopTables(spark, path)
+    merged = customers.merge_customers(t.shop_users, t.shop_orders, t.reviews, t.accounts)
+    paths = write_frames(merged.frames(), run_folder(spark, "merge_customers", out))
+    return spark.read.parquet(paths["customers"])
+
+
+def sales_facts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The sound order lines, wide; all lines are written in one pass, in a folder per ``state``."""
+    t = ShopTables(spark, path)
+    lines = facts.sales_lines(t.order_items, t.shop_orders, t.shop_users, t.products, t.categories, t.employees)
+    target = f"{run_folder(spark, 'sales_facts', out)}/lines"
+    lines.write.partitionBy("state").parquet(target)
+    return spark.read.parquet(target).filter(F.col("state") == facts.SOUND).drop("state")

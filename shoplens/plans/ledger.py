@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import inventory, ledger, logs
+from shoplens.operators import inventory, ledger, logs, statements
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources.tables import ShopTables
 
@@ -46,6 +46,11 @@ def reconcile_balances(spark: SparkSession, path: str) -> DataFrame:
     return ledger.reconcile_balances(t.accounts, t.transfers)
 
 
+def account_statements(spark: SparkSession, path: str) -> DataFrame:
+    t = ShopTables(spark, path)
+    return statements.account_statements(t.accounts, t.transfers)
+
+
 def incident_rate(spark: SparkSession, path: str) -> DataFrame:
     return logs.incident_rate(ShopTables(spark, path).transfers, as_of=AS_OF, hours=24)
 

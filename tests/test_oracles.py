@@ -2,9 +2,9 @@
 
 import pytest
 
-from shoplens.operators import activity, catalog, cohorts, hierarchy, lookups, orders, products, segments, sellers, timeseries
+from shoplens.operators import activity, catalog, cohorts, customers, facts, hierarchy, lookups, orders, products, segments, sellers
 from shoplens.plans import adhoc, analytics, reports
-from shoplens.operators import ledger, logs, quality
+from shoplens.operators import ledger, logs, quality, statements, timeseries
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.plans import ledger as ledger_jobs
 from shoplens.plans import quality as quality_jobs
@@ -85,6 +85,10 @@ CASES = {
     "seller_commission": (analytics.seller_commission, sellers.SELLER_COMMISSION_SQL),
     "review_quality": (analytics.review_quality, products.REVIEW_QUALITY_SQL),
     "blocking_pairs": (analytics.blocking_pairs, logs.BLOCKING_PAIRS_SQL),
+    "account_statements": (ledger_jobs.account_statements, statements.ACCOUNT_STATEMENTS_SQL),
+    "merge_customers": (analytics.merge_customers, customers.MERGE_CUSTOMERS_SQL),
+    "recommended_products": (analytics.recommended_products, products.RECOMMENDED_PRODUCTS_SQL),
+    "sales_facts": (analytics.sales_facts, facts.SALES_FACTS_SQL),
     "run_sql": (adhoc.run_sql, adhoc.RUN_SQL_SQL),
 }
 
