@@ -8,7 +8,8 @@ to a new location.
 
 Keys are resolved with grouped aggregates (``max_by`` / ``min`` per key),
 which combine on the map side, so a key repeated across a third of the feed
-costs no more than any other. New ids follow ``max(id)`` in ``seq`` order
+costs no more than any other. The changes are judged once and checkpointed,
+and every output is derived from that. New ids follow ``max(id)`` in ``seq`` order
 and are numbered with the global-order helper.
 """
 
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.base import with_scalars
+from shoplens.operators.base import durable, with_scalars
 from shoplens.operators.ordering import running_order
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "description", "price", "category_id", "stock_quantity", "created_at"]
@@ -68,10 +69,10 @@ def _rejects(changes: DataFrame, state: str = "sqlstate") -> DataFrame:
     )
 
 
-def _new_rows(added: DataFrame, products: DataFrame) -> DataFrame:
-    """Give added changes ids above ``max(products.id)`` in seq order, as product rows."""
+def as_new_products(added: DataFrame, products: DataFrame, order: tuple[str, ...] | list[str] = ("seq",)) -> DataFrame:
+    """Give added changes ids above ``max(products.id)`` in ``order``, as product rows."""
     top = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
-    numbered = running_order(added, [F.col("seq").asc()], position="_pos")
+    numbered = running_order(added, [F.col(c).asc() for c in order], position="_pos")
     return numbered.transform(with_scalars, top).select(
         "seq",
         (F.col("_max") + F.col("_pos")).alias("id"),
@@ -100,7 +101,7 @@ def bulk_load(products: DataFrame, inserts: DataFrame, name_max: int = 200, sku_
         .groupBy("sku")
         .agg(F.min("seq").alias("_first"))
     )
-    judged = (
+    judged = durable(
         checked.join(existing, "sku", "left")
         .join(first_valid, "sku", "left")
         .withColumn(
@@ -111,7 +112,7 @@ def bulk_load(products: DataFrame, inserts: DataFrame, name_max: int = 200, sku_
         )
     )
     kept = judged.filter(F.col("sqlstate").isNull())
-    new_rows = _new_rows(kept, products)
+    new_rows = durable(as_new_products(kept, products))
     outcomes = judged.join(new_rows.select("seq", F.col("id").alias("product_id")), "seq", "left").select(
         "seq",
         F.when(F.col("sqlstate").isNull(), "LOADED").otherwise("REJECTED").alias("outcome"),
@@ -172,11 +173,13 @@ def upsert(products: DataFrame, upserts: DataFrame, name_max: int = 200, sku_max
     valid = checked.filter(F.col("sqlstate").isNull())
     latest = _latest_per_key(valid, "sku", ["name", "description", "price", "category_id", "stock_quantity", "changed_at"])
     existing = products.select("sku").filter(F.col("sku").isNotNull()).distinct()
-    updates = latest.join(existing, "sku", "left_semi")
-    inserts = latest.join(existing, "sku", "left_anti").unionByName(
+    latest = durable(latest.join(existing.withColumn("_exists", F.lit(True)), "sku", "left"))
+    updates = latest.filter("_exists").drop("_exists")
+    latest = latest.filter("_exists is null").drop("_exists")
+    inserts = latest.unionByName(
         valid.filter(F.col("sku").isNull()).select(*latest.columns)
     )
-    new_rows = _new_rows(inserts, products)
+    new_rows = durable(as_new_products(inserts, products))
     upd = updates.select("sku", F.lit(True).alias("_hit"), *[F.col(c).alias(f"_u_{c}") for c in CONTENT_COLUMNS])
     touched = products.join(upd, "sku", "left")
     table = touched.select(
@@ -263,11 +266,11 @@ def delete(products: DataFrame, deletes: DataFrame, referenced_by: list[DataFram
     refs = referenced_ids(*referenced_by).withColumn("_ref", F.lit(True))
     known = products.select("id").withColumn("_known", F.lit(True))
     judged = requested.join(known, "id", "left").join(refs, "id", "left")
-    outcomes = judged.select(
+    outcomes = durable(judged.select(
         F.col("id").alias("product_id"),
         F.when(F.col("_known").isNull(), "MISSING").when(F.col("_ref"), "BLOCKED").otherwise("DELETED").alias("outcome"),
         "seq",
-    )
+    ))
     gone = outcomes.filter(F.col("outcome") == "DELETED").select(F.col("product_id").alias("id"))
     table = products.join(gone, "id", "left_anti")
     rejects = outcomes.filter(F.col("outcome") == "BLOCKED").select(
@@ -306,7 +309,7 @@ def insert_missing(products: DataFrame, inserts: DataFrame) -> ChangeResult:
     cond.append(nulls["_stock"] == present["stock_quantity"])
     null_added = nulls.join(present, cond, "left_anti").drop("_stock")
     added = keyed_added.unionByName(null_added)
-    new_rows = _new_rows(added, products)
+    new_rows = durable(as_new_products(added, products))
     outcomes = new_rows.select("seq", "id", "sku")
     table = products.select(*PRODUCT_COLUMNS).unionByName(new_rows.select(*PRODUCT_COLUMNS))
     summary = inserts.agg(F.count(F.lit(1)).alias("total_records")).transform(

@@ -49,8 +49,10 @@ class FeedResult:
     table: DataFrame
     outcomes: DataFrame  # seq, op, product_id, outcome (HIT, MISS, REJECTED), sqlstate
     quarantine: DataFrame  # seq, op, sqlstate
-    counts: DataFrame  # op, hits, misses, rejects
+    counts: DataFrame  # op, outcome, sqlstate, changes, first_seq, last_seq
     births: DataFrame  # seq, id of every inserted product
+    lives: DataFrame  # id, sku, birth, death (seqs) of every product, deleted ones too
+    writes: DataFrame  # id, seq, content of every applied change and of the rows before the feed
     rounds: int
 
     def frames(self) -> dict[str, DataFrame]:
@@ -165,10 +167,8 @@ def apply_changes(
         .unionByName(no_key)
     )
     quarantine = outcomes.filter(F.col("outcome") == "REJECTED").select("seq", "op", "sqlstate")
-    counts = outcomes.groupBy("op").agg(
-        F.count(F.when(F.col("outcome") == "HIT", 1)).alias("hits"),
-        F.count(F.when(F.col("outcome") == "MISS", 1)).alias("misses"),
-        F.count(F.when(F.col("outcome") == "REJECTED", 1)).alias("rejects"),
+    counts = outcomes.groupBy("op", "outcome", "sqlstate").agg(
+        F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
     )
 
     # Content of the products alive at the end: the latest write wins.
@@ -199,4 +199,38 @@ def apply_changes(
         "id", "sku", *[F.col(f"_c.{c}").alias(c) for c in CONTENT_COLUMNS], "created_at"
     ).select(*PRODUCT_COLUMNS)
     births = new.select(F.col("birth").alias("seq"), "id")
-    return FeedResult(table, outcomes, quarantine, counts, births, rounds)
+    # The table needs only the last upsert of a sku; the history needs each, for every product that had the sku then.
+    upserts = state.filter(~F.col("born") & (F.col("op") == "UPSERT")).select("seq", "sku")
+    every_upsert = life.join(upserts, "sku").filter(alive_at).join(cand.select("seq", content.alias("_c")), "seq").select(
+        "id", F.col("seq").alias("_w"), "_c")
+    applied = base_rows.select("id", "_w", "_c").unionByName(born_rows.select("id", "_w", "_c")).unionByName(
+        every_upsert).unionByName(update_rows).select("id", F.col("_w").alias("seq"), F.col("_c").alias("content"))
+    return FeedResult(table, outcomes, quarantine, counts, births, life, applied, rounds)
+
+
+def product_versions(feed: FeedResult) -> DataFrame:
+    """Every version of each product: the changes that began and ended it, and its content.
+
+    A version ends with the next applied change that alters the content, or
+    with the product's deletion; ``to_seq`` is NULL while it is current, and
+    ``from_seq`` for rows from before the feed. Neighbouring writes are found
+    by their place in one global order, so a product that a third of the feed
+    changes is spread over tasks like any other.
+    """
+    order = [F.col("id").asc(), F.col("seq").asc()]
+    placed = durable(running_order(feed.writes, order))
+    last = placed.select("id", (F.col("position") + 1).alias("position"), F.col("content").alias("_last"))
+    begun = placed.join(last, ["id", "position"], "left").filter(
+        F.col("_last").isNull() | ~F.col("_last").eqNullSafe(F.col("content"))
+    )
+    versions = durable(running_order(begun.select("id", "seq", "content"), order))
+    following = versions.select("id", (F.col("position") - 1).alias("position"), F.col("seq").alias("_next"))
+    first = versions.groupBy("id").agg(F.min("position").alias("_first"))
+    return versions.join(following, ["id", "position"], "left").join(first, "id").join(feed.lives, "id").select(
+        F.col("id").alias("product_id"),
+        (F.col("position") - F.col("_first") + 1).cast("bigint").alias("version"),
+        F.when(F.col("seq") != BEFORE_FEED, F.col("seq")).alias("from_seq"),
+        F.coalesce("_next", "death").alias("to_seq"),
+        "sku",
+        "content.*",
+    )

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import catalog, changefeed
+from shoplens.operators import batches, catalog, changefeed
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources import files
 from shoplens.sources.tables import ShopTables
@@ -84,6 +84,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _referenced(t: ShopTables) -> DataFrame:
+    return catalog.referenced_ids(t.order_items, t.reviews, t.sales_transactions)
+
+
 def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, referenced: DataFrame, folder: str,
                chunk_seqs: int | None = None, max_chunks: int | None = None) -> DataFrame:
     """Apply the change feed in ``seq`` chunks, recording progress after each; returns the table.
@@ -137,6 +141,34 @@ def catalog_apply_changes(spark: SparkSession, path: str, out: str | None = None
                           max_chunks: int | None = None) -> DataFrame:
     """The catalogue after the whole change feed, applied in seq order with serial semantics."""
     t = ShopTables(spark, path)
-    refs = catalog.referenced_ids(t.order_items, t.reviews, t.sales_transactions)
     folder = run_folder(spark, "catalog_apply_changes", out)
-    return apply_feed(spark, t.products, t.product_changes, refs, folder, chunk_seqs, max_chunks)
+    return apply_feed(spark, t.products, t.product_changes, _referenced(t), folder, chunk_seqs, max_chunks)
+
+
+def catalog_apply_changes_counts(spark: SparkSession, path: str, out: str | None = None,
+                                 chunk_seqs: int | None = None) -> DataFrame:
+    """Hits, misses and rejects per operation over the whole change feed, from all committed chunks."""
+    folder = run_folder(spark, "catalog_apply_changes", out)
+    catalog_apply_changes(spark, path, folder, chunk_seqs)
+    chunks = [r.table_path.replace("/tables/", "/counts/") for r in spark.read.parquet(f"{folder}/progress").collect()]
+    outcome = F.when(F.col("outcome") == "REJECTED", "REJECT").otherwise(F.col("outcome"))
+    return spark.read.parquet(*chunks).groupBy("op", outcome.alias("outcome"), "sqlstate").agg(
+        F.sum("changes").alias("changes"), F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")
+    )
+
+
+def product_history(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every version of every product over the change feed; writes the history."""
+    t = ShopTables(spark, path)
+    feed = changefeed.apply_changes(t.products, t.product_changes, _referenced(t))
+    paths = write_frames({"history": changefeed.product_versions(feed)}, run_folder(spark, "product_history", out))
+    return spark.read.parquet(paths["history"])
+
+
+def insert_rows(spark: SparkSession, path: str, out: str | None = None, batch_seqs: int = 20) -> DataFrame:
+    """INSERT changes in batches of ``batch_seqs`` numbers, each all or nothing; writes the new table."""
+    t = ShopTables(spark, path)
+    inserts = _changes(t, "INSERT").withColumn("batch", F.floor(F.col("seq") / batch_seqs).cast("bigint"))
+    result = batches.insert_batches(t.products, inserts)
+    paths = write_frames(result.frames(), run_folder(spark, "insert_rows", out))
+    return spark.read.parquet(paths["outcomes"])

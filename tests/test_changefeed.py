@@ -9,15 +9,26 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators.changefeed import apply_changes
+from shoplens.operators.changefeed import apply_changes, product_versions
 from shoplens.sources.tables import SCHEMAS
 
 CONTENT = ["name", "description", "price", "category_id", "stock_quantity"]
 
 
 def serial_replay(products, changes, refs, base):
-    """products: id -> row dict; changes: list of dicts. Returns (table, outcomes)."""
+    """products: id -> row dict; changes: list of dicts. Returns (table, outcomes, versions)."""
     table = {p["id"]: dict(p) for p in products}
+    history = {}  # id -> [from_seq, to_seq, sku, content] of each version
+
+    def record(row, seq):
+        own, content = history.setdefault(row["id"], []), tuple(row[k] for k in CONTENT)
+        if not own or own[-1][3] != content:
+            if own:
+                own[-1][1] = seq
+            own.append([seq, None, row["sku"], content])
+
+    for p in products:
+        record(p, None)
     next_id = base
     out = {}
     for c in sorted(changes, key=lambda c: c["seq"]):
@@ -35,6 +46,7 @@ def serial_replay(products, changes, refs, base):
             elif matches:
                 for p in matches:
                     p.update({k: c[k] for k in CONTENT})
+                    record(p, seq)
                 out[seq] = ("HIT", None)
             else:
                 next_id += 1
@@ -42,6 +54,7 @@ def serial_replay(products, changes, refs, base):
                 row.update(id=next_id, sku=sku, created_at=c["changed_at"])
                 row["stock_quantity"] = 0 if row["stock_quantity"] is None else row["stock_quantity"]
                 table[next_id] = row
+                record(row, seq)
                 out[seq] = ("HIT", None)
         elif pid is None or pid not in table:
             out[seq] = ("MISS", None)
@@ -50,14 +63,17 @@ def serial_replay(products, changes, refs, base):
                 out[seq] = ("REJECTED", "23502")
             else:
                 table[pid].update({k: c[k] for k in CONTENT})
+                record(table[pid], seq)
                 out[seq] = ("HIT", None)
         else:
             if pid in refs:
                 out[seq] = ("REJECTED", "23503")
             else:
                 del table[pid]
+                history[pid][-1][1] = seq
                 out[seq] = ("HIT", None)
-    return table, out
+    versions = {(i, n): (a, b, sku, *c) for i, own in history.items() for n, (a, b, sku, c) in enumerate(own, 1)}
+    return table, out, versions
 
 
 def _rows(table):
@@ -67,7 +83,7 @@ def _rows(table):
 
 def _check(spark, products, changes, refs):
     base = max((p["id"] for p in products), default=0)
-    want_table, want_out = serial_replay(products, changes, refs, base)
+    want_table, want_out, want_versions = serial_replay(products, changes, refs, base)
     pdf = spark.createDataFrame([tuple(p[c] for c in ["id", "sku", *CONTENT, "created_at"]) for p in products],
                                 SCHEMAS["products"])
     cols = ["seq", "op", "product_id", "sku", *CONTENT, "changed_at"]
@@ -78,6 +94,7 @@ def _check(spark, products, changes, refs):
     assert got_table == _rows(want_table)
     got_out = {r.seq: (r.outcome, r.sqlstate) for r in result.outcomes.collect()}
     assert got_out == want_out
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in product_versions(result).collect()} == want_versions
     return result
 
 
@@ -121,7 +138,7 @@ def test_hot_sku_with_deletes_of_new_products(spark):
     refs = {2, 3, 25, 31}
     result = _check(spark, products, changes, refs)
     assert result.births.count() > 0
-    assert result.counts.agg(F.sum("hits")).first()[0] > 0
+    assert result.counts.filter("outcome = 'HIT'").agg(F.sum("changes")).first()[0] > 0
 
 
 def test_stopped_feed_resumes_to_the_same_table(spark, sf001, scratch):
@@ -135,3 +152,13 @@ def test_stopped_feed_resumes_to_the_same_table(spark, sf001, scratch):
     resumed = jobs.catalog_apply_changes(spark, sf001, out=out, chunk_seqs=300)
     assert spark.read.parquet(os.path.join(out, "progress")).count() > 2
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_counts_cover_the_feed_and_do_not_depend_on_chunks(spark, sf001, scratch):
+    from shoplens.plans import catalog as jobs
+
+    whole = jobs.catalog_apply_changes_counts(spark, sf001).collect()
+    chunked = jobs.catalog_apply_changes_counts(spark, sf001, os.path.join(scratch, "chunked"), chunk_seqs=500).collect()
+    assert sorted(map(str, whole)) == sorted(map(str, chunked))
+    assert sum(r.changes for r in whole) == spark.read.parquet(f"{sf001}/product_changes.parquet").count()
+    assert {r.outcome for r in whole} == {"HIT", "MISS", "REJECT"}
