@@ -27,12 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.base import durable
-
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from shoplens.operators.ordering import range_count
 
 
 def keyed_running_sums(
@@ -44,15 +39,14 @@ def keyed_running_sums(
     ``(key, order)``, so a hot key is spread over several ranges. Each range
     aggregates locally; a key that spans ranges gets the totals of its
     earlier ranges added. Only keys cut by a range bound span ranges, at most
-    one per bound, so that offset table has fewer than ``2 * partitions``
-    rows and is broadcast. The local results are checkpointed (eagerly) to
+    one per bound, so that offset table has fewer than two rows per range
+    and is broadcast. The local results are checkpointed (eagerly) to
     the session's checkpoint folder.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"how must be 'sum' or 'max': {how}")
     agg = F.sum if how == "sum" else F.max
-    n = _partitions(df, partitions)
-    parted = df.repartitionByRange(n, F.col(key), F.col(order)).withColumn("_range", F.spark_partition_id())
+    parted = df.repartitionByRange(range_count(df, partitions), F.col(key), F.col(order)).withColumn("_range", F.spark_partition_id())
     local_w = (
         Window.partitionBy("_range", key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -7,10 +7,11 @@ answers in parallel:
 1. ``repartitionByRange`` on the full sort key splits the rows into
    contiguous key ranges (Spark samples the key to pick the bounds; a value
    shared by a third of the rows is still split because the sort key is
-   unique).
-2. Each range numbers its rows and accumulates its sums locally.
+   unique). Their number follows the rows being ordered.
+2. Each range sorts and numbers its rows where they are; only running sums
+   need a window over the range, and with it a second shuffle.
 3. One row per range (count and sums) is turned into offsets with a
-   window over at most ``partitions`` rows, broadcast back and added.
+   window over those few rows, broadcast back and added.
 
 The numbered ranges are checkpointed (eagerly, to the session's checkpoint
 folder) before both uses, so the offsets always match the rows.
@@ -23,13 +24,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
 from shoplens.operators.base import durable
 
+ROWS_PER_RANGE = 100_000
+_ROW_BITS = 33  # monotonically_increasing_id: the partition's number above, the row's below
+
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def range_count(df: DataFrame, partitions: int | None = None) -> int:
+    """How many ranges to order ``df`` in, unless given: one per ``ROWS_PER_RANGE`` rows."""
+    return partitions or max(1, -(-df.count() // ROWS_PER_RANGE))
 
 
 def running_order(
@@ -49,15 +53,15 @@ def running_order(
     (``materialized``).
     """
     sums = sums or {}
-    n = _partitions(df, partitions)
     if not materialized:
         df = df.transform(durable)
-    parted = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
-    w = Window.partitionBy("_range").orderBy(*order)
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = parted.withColumn("_lpos", F.row_number().over(w))
-    for name, expr in sums.items():
-        local = local.withColumn(f"_l_{name}", F.sum(expr).over(frame))
+    local = df.repartitionByRange(range_count(df, partitions), *order).sortWithinPartitions(*order)
+    local = local.withColumn("_row", F.monotonically_increasing_id()).withColumns({
+        "_range": F.shiftright("_row", _ROW_BITS).cast("int"),
+        "_lpos": F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1,
+    }).drop("_row")
+    frame = Window.partitionBy("_range").orderBy("_lpos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = local.withColumns({f"_l_{name}": F.sum(expr).over(frame) for name, expr in sums.items()})
     # Range bounds come from a sample whose result depends on the order in
     # which shuffled rows arrive; two executions could cut the ranges
     # differently. The per-range totals and the rows read one checkpointed
@@ -66,7 +70,7 @@ def running_order(
     per_range = local.groupBy("_range").agg(
         F.count(F.lit(1)).alias("_cnt"), *[F.sum(expr).alias(f"_s_{name}") for name, expr in sums.items()]
     )
-    # At most `n` rows: a plain window is fine here.
+    # One row per range: a plain window is fine here.
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
         "_range",

@@ -48,3 +48,15 @@ def test_ntile_and_percent_rank_from_positions(spark):
     want_pr = df.select("k", F.percent_rank().over(Window.orderBy(F.col("value").desc())).alias("pr"))
     joined = ranked.join(want_pr.withColumnRenamed("pr", "pr2"), "k")
     assert joined.filter(F.abs(F.col("pr") - F.col("pr2")) > 1e-12).count() == 0
+
+
+def test_few_rows_take_few_tasks(spark):
+    """The number of ranges follows the rows, whatever the session's shuffle partitions are."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        placed = running_order(spark.range(100), [F.col("id").desc()])
+        assert placed.rdd.getNumPartitions() <= 8
+        assert all(r.position == 100 - r.id for r in placed.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
