@@ -237,8 +237,9 @@ def place_orders(products: DataFrame, accounts: DataFrame, requests: DataFrame,
 
     ``requests`` has ``request_id, user_id, account_id, created_at``;
     ``lines`` has ``request_id, product_id, quantity``. Checks in turn: the
-    order has lines (NO_ITEMS) and an account (NO_ACCOUNT); every product
-    exists (UNKNOWN_PRODUCT); the account is active (ACCOUNT_INACTIVE); then,
+    order has lines (NO_ITEMS) and an account (NO_ACCOUNT), which is the
+    user's own (FOREIGN_ACCOUNT); every product exists (UNKNOWN_PRODUCT); the
+    account is active (ACCOUNT_INACTIVE); then,
     in request order, every line fits the stock left (OUT_OF_STOCK) and the
     funds left cover the catalogue price times quantity (INSUFFICIENT_FUNDS).
     Stock and funds are one basket: a request takes both or neither; a line
@@ -258,11 +259,12 @@ def place_orders(products: DataFrame, accounts: DataFrame, requests: DataFrame,
         F.sum(F.col("price") * F.col("quantity")).cast(AMOUNT).alias("_total"),
     )
     acc = accounts.select(F.col("id").alias("account_id"), F.col("is_active").alias("_active"),
-                          F.col("balance").alias("_bal"))
+                          F.col("balance").alias("_bal"), F.col("user_id").alias("_owner"))
     req = requests.join(per_req, "request_id", "left").join(acc, "account_id", "left")
     pre = (
         F.when(F.coalesce(F.col("_lines"), F.lit(0)) == 0, "NO_ITEMS")
         .when(F.col("account_id").isNull() | F.col("_bal").isNull(), "NO_ACCOUNT")
+        .when(~F.col("_owner").eqNullSafe(F.col("user_id")), "FOREIGN_ACCOUNT")
         .when(F.col("_unknown") > 0, "UNKNOWN_PRODUCT")
         .when(~F.coalesce(F.col("_active"), F.lit(False)), "ACCOUNT_INACTIVE")
     )

@@ -88,10 +88,12 @@ def reserve_inventory(spark: SparkSession, path: str, lines: DataFrame, out: str
     return spark.read.parquet(paths["outcomes"])
 
 
-def place_orders(spark: SparkSession, path: str, requests: DataFrame, lines: DataFrame,
-                 out: str | None = None) -> DataFrame:
-    """Admit order requests all or nothing against stock and funds; writes orders, lines, stock, accounts."""
+def place_orders(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Place the requested orders, all or nothing against stock and funds; writes orders, lines, stock, accounts."""
     t = ShopTables(spark, path)
+    requests = t.order_requests.select(
+        F.col("id").alias("request_id"), "user_id", "account_id", F.col("requested_at").alias("created_at"))
+    lines = t.order_request_lines.dropDuplicates(["id"]).select("request_id", "product_id", "quantity")
     result = inventory.place_orders(t.products, t.accounts, requests, lines)
     paths = write_frames(result.frames(), run_folder(spark, "place_orders", out))
     return spark.read.parquet(paths["outcomes"])

@@ -43,8 +43,14 @@ _LOGS = {
     "mode string, granted boolean",
 }
 
+# Orders still to place.
+_REQUESTS = {
+    "order_requests": "id bigint, user_id bigint, account_id bigint, requested_at timestamp_ntz",
+    "order_request_lines": "id bigint, request_id bigint, product_id bigint, quantity int",
+}
+
 # Declared schemas as DDL strings; readers accept them directly.
-SCHEMAS: dict[str, str] = _DDL | _LOGS
+SCHEMAS: dict[str, str] = _DDL | _LOGS | _REQUESTS
 
 TABLE_NAMES = tuple(_DDL)
 

@@ -42,6 +42,8 @@ def _key(row):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, decimal.Decimal) and isinstance(b, (decimal.Decimal, int)):
+        return a == b
     na, nb = _norm(a), _norm(b)
     if na[0] == "n" and nb[0] == "n":
         x, y = na[1], nb[1]
