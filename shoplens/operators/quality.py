@@ -99,28 +99,35 @@ def order_total_mismatches(orders: DataFrame, order_items: DataFrame) -> DataFra
 
 @dataclass
 class Rule:
-    """One declared constraint: a table, a short name, its SQLSTATE and the failing rows."""
+    """One or more declared constraints of a table and the rows that break them."""
 
     table: str
-    name: str
-    sqlstate: str
-    failing: DataFrame  # has the table's key as ``row_id``
+    failing: DataFrame  # row_id (the table's key), rule, sqlstate
 
 
-def _row_rule(table: str, df: DataFrame, key: str, name: str, state: str, bad: Column) -> Rule:
-    return Rule(table, name, state, df.filter(bad).select(F.col(key).alias("row_id")))
+def _broken(table: str, rows: DataFrame, name: str, state: str) -> Rule:
+    return Rule(table, rows.select("row_id", F.lit(name).alias("rule"), F.lit(state).alias("sqlstate")))
+
+
+def _row_rules(table: str, df: DataFrame, key: str, rules: dict[str, tuple[str, Column]]) -> Rule:
+    """Rules that look at one row, all checked in one scan: name to SQLSTATE and what a bad row is."""
+    broken = F.array_compact(F.array(*[
+        F.when(bad, F.struct(F.lit(name).alias("rule"), F.lit(state).alias("sqlstate")))
+        for name, (state, bad) in rules.items()
+    ]))
+    return Rule(table, df.select(F.col(key).alias("row_id"), F.inline(broken)))
 
 
 def _unique_rule(table: str, df: DataFrame, key: str, name: str, value: Column) -> Rule:
     vals = df.select(F.col(key).alias("row_id"), value.alias("_v")).filter(F.col("_v").isNotNull())
     shared = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_v")
-    return Rule(table, name, UNIQUE, vals.join(shared, "_v", "left_semi").select("row_id"))
+    return _broken(table, vals.join(shared, "_v", "left_semi"), name, UNIQUE)
 
 
 def _fk_rule(table: str, df: DataFrame, key: str, name: str, column: str, parent: DataFrame) -> Rule:
     keys = parent.select(F.col("id").alias(column))
     child = df.select(F.col(key).alias("row_id"), column).filter(F.col(column).isNotNull())
-    return Rule(table, name, FOREIGN_KEY, child.join(keys, column, "left_anti").select("row_id"))
+    return _broken(table, child.join(keys, column, "left_anti"), name, FOREIGN_KEY)
 
 
 def shop_rules(users: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame,
@@ -129,30 +136,28 @@ def shop_rules(users: DataFrame, products: DataFrame, orders: DataFrame, order_i
     return [
         _unique_rule("shop_users", users, "id", "email_unique", F.col("email")),
         _unique_rule("shop_users", users, "id", "email_lower_unique", F.lower("email")),
-        _row_rule("shop_users", users, "id", "phone_format", CHECK, ~F.col("phone").rlike(PHONE_PATTERN)),
-        _row_rule("products", products, "id", "name_not_null", NOT_NULL, F.col("name").isNull()),
-        _row_rule("products", products, "id", "price_not_null", NOT_NULL, F.col("price").isNull()),
+        _row_rules("shop_users", users, "id", {"phone_format": (CHECK, ~F.col("phone").rlike(PHONE_PATTERN))}),
+        _row_rules("products", products, "id", {
+            "name_not_null": (NOT_NULL, F.col("name").isNull()),
+            "price_not_null": (NOT_NULL, F.col("price").isNull()),
+            "name_length": (TOO_LONG, F.length("name") > 200),
+            "sku_length": (TOO_LONG, F.length("sku") > 50),
+        }),
         _unique_rule("products", products, "id", "sku_unique", F.col("sku")),
-        _row_rule("products", products, "id", "name_length", TOO_LONG, F.length("name") > 200),
-        _row_rule("products", products, "id", "sku_length", TOO_LONG, F.length("sku") > 50),
         _fk_rule("shop_orders", orders, "id", "user_exists", "user_id", users),
         _fk_rule("order_items", order_items, "id", "order_exists", "order_id", orders),
         _fk_rule("order_items", order_items, "id", "product_exists", "product_id", products),
-        _row_rule("order_items", order_items, "id", "quantity_positive", CHECK, F.col("quantity") <= 0),
-        _row_rule("reviews", reviews, "id", "rating_range", CHECK, ~F.col("rating").between(1, 5)),
+        _row_rules("order_items", order_items, "id", {"quantity_positive": (CHECK, F.col("quantity") <= 0)}),
+        _row_rules("reviews", reviews, "id", {"rating_range": (CHECK, ~F.col("rating").between(1, 5))}),
         _fk_rule("reviews", reviews, "id", "user_exists", "user_id", users),
         _fk_rule("reviews", reviews, "id", "product_exists", "product_id", products),
-        _row_rule("accounts", accounts, "id", "balance_non_negative", CHECK, F.col("balance") < 0),
+        _row_rules("accounts", accounts, "id", {"balance_non_negative": (CHECK, F.col("balance") < 0)}),
     ]
 
 
 def check_constraints(rules: list[Rule]) -> DataFrame:
     """One row per violation: ``table_name, row_id, rule, sqlstate``; repeated rows once."""
-    parts = [
-        r.failing.select(F.lit(r.table).alias("table_name"), "row_id", F.lit(r.name).alias("rule"),
-                         F.lit(r.sqlstate).alias("sqlstate"))
-        for r in rules
-    ]
+    parts = [r.failing.select(F.lit(r.table).alias("table_name"), "row_id", "rule", "sqlstate") for r in rules]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
