@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.admission import admit_in_order
+from shoplens.operators.base import durable
 
 SETTLED = "COMPLETED"
 MONEY = "decimal(18,2)"
@@ -249,13 +250,14 @@ def cancel_orders(
             & F.col("_acct").isNotNull(),
         )
     )
-    outcomes = judged.select(
+    # Judged once: every table below is derived from these rows.
+    outcomes = durable(judged.select(
         "seq",
         "order_id",
         F.when(F.col("_ok"), F.lit("CANCELLED")).otherwise(F.lit("REJECTED")).alias("outcome"),
         F.when(F.col("_ok"), F.col("_acct")).alias("refund_account_id"),
         F.when(F.col("_ok"), F.coalesce(F.col("total_amount"), F.lit(0).cast(MONEY))).cast(MONEY).alias("refund_amount"),
-    )
+    ))
     cancelled = outcomes.filter(F.col("outcome") == "CANCELLED")
     new_orders = orders.join(cancelled.select(F.col("order_id").alias("id"), F.lit(True).alias("_c")), "id", "left")
     new_orders = new_orders.select(

@@ -56,6 +56,7 @@ def catalog_insert_missing(spark: SparkSession, path: str, out: str | None = Non
                 "outcomes")
 
 
+CHUNK_SEQS = 10_000_000  # of the change feed, applied and recorded at once
 PRODUCT_CSV_SCHEMA = "sku string, name string, description string, price decimal(18,2), category_id bigint"
 
 
@@ -137,16 +138,19 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, ref
     return table
 
 
-def catalog_apply_changes(spark: SparkSession, path: str, out: str | None = None, chunk_seqs: int | None = None,
+def catalog_apply_changes(spark: SparkSession, path: str, out: str | None = None, chunk_seqs: int | None = CHUNK_SEQS,
                           max_chunks: int | None = None) -> DataFrame:
-    """The catalogue after the whole change feed, applied in seq order with serial semantics."""
+    """The catalogue after the whole change feed, applied in seq order with serial semantics.
+
+    Progress is recorded after every ``chunk_seqs`` sequence numbers.
+    """
     t = ShopTables(spark, path)
     folder = run_folder(spark, "catalog_apply_changes", out)
     return apply_feed(spark, t.products, t.product_changes, _referenced(t), folder, chunk_seqs, max_chunks)
 
 
 def catalog_apply_changes_counts(spark: SparkSession, path: str, out: str | None = None,
-                                 chunk_seqs: int | None = None) -> DataFrame:
+                                 chunk_seqs: int | None = CHUNK_SEQS) -> DataFrame:
     """Hits, misses and rejects per operation over the whole change feed, from all committed chunks."""
     folder = run_folder(spark, "catalog_apply_changes", out)
     catalog_apply_changes(spark, path, folder, chunk_seqs)
