@@ -162,8 +162,11 @@ def _blocks(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield around[at : at + BATCH], middle[at : at + BATCH]
 
 
-def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, every: int = 16, rate: float = 0.05) -> WindowNetwork:
-    """Train in every task on each ``every``-th word of its documents and average the weights, ``rounds`` times."""
+def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
+    """Train in every task on its documents and average the weights, ``rounds`` times.
+
+    The words of a text are dealt to the rounds in turn, so each is predicted once.
+    """
     network = WindowNetwork.start(vocabulary.value.size)
     for turn in range(rounds):
 
@@ -174,8 +177,8 @@ def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, every
                 texts = [t for t in map(vocabulary.value.numbers, batch["body"].to_pylist()) if len(t)]
                 if not texts:
                     continue
-                around = np.concatenate([windows(t)[turn % every :: every] for t in texts])
-                middle = np.concatenate([t[turn % every :: every] for t in texts])
+                around = np.concatenate([windows(t)[turn::rounds] for t in texts])
+                middle = np.concatenate([t[turn::rounds] for t in texts])
                 for at in range(0, len(middle), STEP):
                     own.step(around[at : at + STEP], middle[at : at + STEP], seen, rate)
                 n += len(middle)
@@ -202,7 +205,7 @@ def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, every
     return network
 
 
-def score_documents(docs: DataFrame, frequent: int = 400, classes: int = 111, rounds: int = 2, every: int = 16) -> DataFrame:
+def score_documents(docs: DataFrame, frequent: int = 400, classes: int = 111, rounds: int = 2) -> DataFrame:
     """Score every document by masked pseudo-likelihood.
 
     Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``,
@@ -213,7 +216,7 @@ def score_documents(docs: DataFrame, frequent: int = 400, classes: int = 111, ro
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(learn_vocabulary(docs, frequent, classes))
-    network = context.broadcast(train_network(docs, vocabulary, rounds, every))
+    network = context.broadcast(train_network(docs, vocabulary, rounds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):

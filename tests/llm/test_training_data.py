@@ -76,13 +76,20 @@ def test_token_counts_are_exact(docs, ids):
 def test_scores_prefer_text_like_the_corpus(spark, no_docs):
     rows = [(i, prose(i, 200)) for i in range(60)]
     rows += [(100, " ".join(reversed(prose(1000, 200, "de").split()))), (101, None), (102, ""), (103, "word")]
-    found = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), frequent=50, classes=10, every=1).collect()}
+    found = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), frequent=50, classes=10).collect()}
     assert len(found) == len(rows) and found[101][1:] == (0, 0.0, None) == found[102][1:]
     assert all(found[i].mean_log_probability > found[100].mean_log_probability for i in range(60))
     assert found[103].n_words == 1 and found[103].log_likelihood < 0
     assert masked_lm.score_documents(no_docs).count() == 0
 
 
+def test_every_position_of_short_texts_is_learned(spark):
+    """After the first two words, each word follows from its neighbours."""
+    rows = [(i, f"one two {' '.join(f'{side}{n}' for n in range(10))}") for i in range(3000) for side in ("left" if i % 2 else "right",)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    assert masked_lm.score_documents(docs).agg(F.min("mean_log_probability")).first()[0] > -0.5
+
+
 @pytest.mark.parametrize("scale", [1, 60])
 def test_scoring_equals_the_full_softmax(scale):
     draw, network = np.random.default_rng(2), masked_lm.WindowNetwork.start(40)
