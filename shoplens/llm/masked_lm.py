@@ -1,16 +1,19 @@
 """Document scores by masked pseudo-likelihood.
 
 A small window network predicts each word from the words on both sides of
-it: the embeddings of its neighbours pass a hidden layer and a softmax over
-the vocabulary. The sum of the log-probabilities of all words given their
-neighbours is the document's pseudo-log-likelihood.
-
-The vocabulary holds the most frequent words of all documents; any other
-word counts as one of the classes of rare words (by its ending), and its
-probability is that of the class shared evenly over the words seen in it.
-Every task trains on its own documents and the tasks' weights are averaged,
-weighted by the words they saw, in a few rounds. So what is gathered grows
-with the corpus, and only one averaged model reaches the driver.
+it: the embeddings of its neighbours pass a hidden layer and a hierarchical
+softmax over the vocabulary. The sum of the log-probabilities of all words
+given their neighbours is the document's pseudo-log-likelihood.
+
+The vocabulary holds every word that stands often enough in the documents, so
+it grows with them. Rarer words are put in classes by how often they stand
+there and by their ending; the words of a class are equally frequent, so they
+share its probability evenly. The softmax is a Huffman tree: a word costs as
+many two-way decisions as its code has bits, however large the vocabulary.
+
+Every task trains on its own documents, and the tasks' weights are averaged in
+a few rounds, each row of weights by how often the task used it. Tasks send
+only the rows they used, as changes rounded to 16 bits.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,31 +34,41 @@ from shoplens.llm.text import alnum_words, id_and_text, slices
 from shoplens.operators.base import durable
 
 SIDE = 2  # neighbours on each side
-BATCH = 1024  # words scored at once; their softmax stays in the processor's cache
+BATCH = 4096  # words scored at once
 STEP = 512  # words per training step
+TOP = 7  # levels of the code tree whose nodes are computed for all words at once
+BLOCK = 128  # rows of weights that are sent and averaged together
+SEED = 42  # of Spark's xxhash64
 
 
 @dataclass
 class Vocabulary:
-    """Word numbers: 0 for the text's edge, then rare-word classes, then frequent words."""
+    """Word numbers: 0 for the text's edge, then frequent words and classes of rare words by falling count."""
 
     words: dict[bytes, int]
-    classes: int
+    classes: np.ndarray  # (count - 1, ending): the number of that class of rare words
+    hashes: np.ndarray  # of rare words that stand more than once, sorted
+    times: np.ndarray  # how often each of those stands
+    counts: np.ndarray  # per number from 1 on
     log_sizes: np.ndarray  # per number: log of the distinct words that share it
 
-    @property
-    def size(self) -> int:
-        return 1 + self.classes + len(self.words)
-
     def numbers(self, text: bytes | None) -> np.ndarray:
         """The text's words as numbers."""
-        known, classes = self.words, self.classes
-        return np.array([known.get(w) or rare_class(w, classes) for w in alnum_words(text)], np.int32)
-
-
-def rare_class(word: bytes, classes: int) -> int:
-    """The class of a word outside the vocabulary, by its last bytes."""
-    return 1 + zlib.crc32(word[-2:]) % classes
+        words, find = alnum_words(text), self.words.get
+        out = np.array([find(w, 0) for w in words], np.int32)
+        rare = np.flatnonzero(out == 0)
+        if len(rare):
+            own = [words[i] for i in rare]
+            endings = np.array([zlib.crc32(w[-2:]) for w in own]) % self.classes.shape[1]
+            out[rare] = self.classes[self._times([xxhash.xxh64_intdigest(w, SEED) for w in own]) - 1, endings]
+        return out
+
+    def _times(self, hashes: list[int]) -> np.ndarray:
+        if not len(self.hashes):
+            return np.ones(len(hashes), np.int64)
+        wanted = np.array(hashes, np.uint64)
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == wanted, self.times[at], 1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -78,72 +92,173 @@ def count_words(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame, frequent: int, classes: int) -> Vocabulary:
-    """The ``frequent`` most frequent words (ties by bytes) and the sizes of the rare-word classes."""
+def learn_vocabulary(docs: DataFrame, minimum: int, endings: int) -> Vocabulary:
+    """Every word that stands ``minimum`` times or more, and classes of the others by count and ending."""
     counts = durable(count_words(docs))
-    top = [bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()]
-    words = {w: 1 + classes + i for i, w in enumerate(top)}
-    ending = F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")
-    sizes = np.ones(1 + classes + len(top))
-    for r in counts.groupBy((F.crc32(ending) % classes + 1).alias("number")).count().collect():
-        sizes[r["number"]] = max(1, r["count"])
-    return Vocabulary(words, classes, np.log(sizes))
+    top = counts.where(F.col("n") >= minimum).orderBy(F.desc("n"), "word").toArrow()
+    rare = counts.where(F.col("n") < minimum)
+    last = F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")
+    groups = rare.groupBy("n", (F.crc32(last) % endings).alias("ending")).agg(F.count("*").alias("size")).orderBy("n", "ending").toArrow()
+    n, ending, size = (groups[c].to_numpy() for c in ("n", "ending", "size"))
+    totals = np.concatenate([n * size, top["n"].to_numpy()]).astype(np.int64)
+    order = np.argsort(-totals, kind="stable")
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = np.arange(1, len(order) + 1)
+    classes = np.zeros((max(1, minimum - 1), endings), np.int32)
+    classes[n - 1, ending] = numbers[: len(n)]
+    sizes = np.ones(1 + len(order))
+    sizes[numbers[: len(n)]] = size
+    seen = rare.where("n > 1").select(F.xxhash64("word").alias("hash"), F.col("n")).toArrow()
+    hashes = seen["hash"].to_numpy().view(np.uint64)
+    by_hash = np.argsort(hashes)
+    words = dict(zip(top["word"].to_pylist(), numbers[len(n) :].tolist()))
+    return Vocabulary(words, classes, hashes[by_hash], seen["n"].to_numpy()[by_hash], totals[order], np.log(sizes))
+
+
+def code_lengths(counts: np.ndarray) -> np.ndarray:
+    """The lengths of a Huffman code for falling ``counts``, rising."""
+    n = len(counts)
+    weights, up = counts[::-1].tolist(), [0] * max(0, 2 * n - 1)
+    leaf, inner = 0, n
+    for new in range(n, 2 * n - 1):
+        total = 0
+        for _ in range(2):
+            if leaf < n and (inner >= new or weights[leaf] <= weights[inner]):
+                least, leaf = leaf, leaf + 1
+            else:
+                least, inner = inner, inner + 1
+            total += weights[least]
+            up[least] = new
+        weights.append(total)
+    depths = [0] * len(up)
+    for node in range(2 * n - 3, -1, -1):
+        depths[node] = depths[up[node]] + 1
+    return np.sort(np.array(depths[:n], np.int64))
+
+
+class CodeTree:
+    """The inner nodes on the way to every word, for words in order of falling count.
+
+    Codes are canonical: in that order they rise, and so do the nodes of each
+    level, which are numbered from the root down. Of sorted words, those that
+    go below a level are the last ones.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        lengths = code_lengths(counts)
+        self.depth = int(lengths.max(initial=0))
+        shares = np.int64(1) << (self.depth - lengths)
+        self.codes = np.cumsum(shares) - shares  # padded to the tree's depth
+        self.first = np.searchsorted(lengths, np.arange(self.depth), side="right")  # per level: the first word below it
+        self.shift, self.size, self.top = [], 0, 0  # per level: from a code's leading bits to the node
+        for level, first in enumerate(self.first):
+            start = int(self.codes[first]) >> (self.depth - level)
+            self.shift.append(self.size - start)
+            self.size += (1 << level) - start
+            self.top = self.size if level < TOP else self.top  # nodes of the top levels
+        self.odds = np.zeros(self.size, np.float32)  # log odds of the right side by the counts alone
+        for start, nodes, right in self.levels(np.arange(len(counts))):
+            low = nodes[0] if len(nodes) else 0
+            sides = [np.bincount(nodes - low, np.where(right == side, counts[start:], 0)) for side in (0, 1)]
+            self.odds[low : low + len(sides[0])] = np.log(sides[1] / sides[0])
+
+    def levels(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per level: the first of the sorted ``words`` that goes below it, and from there on each one's node and side."""
+        codes = self.codes[words]
+        for level, start in enumerate(np.searchsorted(words, self.first)):
+            if start == len(words):
+                break
+            ahead = codes[start:] >> (self.depth - level - 1)
+            yield start, (ahead >> 1) + self.shift[level], ahead & 1
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1])
 
 
 @dataclass
 class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer, softmax over the vocabulary."""
+    """Embeddings of the neighbours, one hidden layer, and a decision at every inner node of the code tree."""
 
-    embed: np.ndarray  # (size, dim)
+    tree: CodeTree
+    embed: np.ndarray  # (numbers, dim)
     inner: np.ndarray  # (2 * SIDE * dim, hidden)
-    outer: np.ndarray  # (hidden, size)
-    bias: np.ndarray  # (size,)
+    outer: np.ndarray  # (nodes, hidden + 1); the last column is the node's own tendency
 
     @classmethod
-    def start(cls, size: int, dim: int = 16, hidden: int = 32, seed: int = 7) -> WindowNetwork:
-        draw = np.random.default_rng(seed)
-        make = lambda *shape: draw.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
-        return cls(draw.normal(0, 0.3, (size, dim)).astype(np.float32), make(2 * SIDE * dim, hidden), make(hidden, size), np.zeros(size, np.float32))
+    def start(cls, counts: np.ndarray, dim: int = 16, hidden: int = 32, seed: int = 7) -> WindowNetwork:
+        """A network that predicts every word by its count alone."""
+        draw, tree = np.random.default_rng(seed), CodeTree(counts)
+        embed = draw.normal(0, 0.3, (1 + len(counts), dim)).astype(np.float32)
+        inner = draw.normal(0, (2 * SIDE * dim) ** -0.5, (2 * SIDE * dim, hidden)).astype(np.float32)
+        return cls(tree, embed, inner, np.concatenate([np.zeros((tree.size, hidden), np.float32), tree.odds[:, None]], axis=1))
 
     def arrays(self) -> list[np.ndarray]:
-        return [self.embed, self.inner, self.outer, self.bias]
+        return [self.embed, self.inner, self.outer]
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden values and log-probabilities of the words in the middle."""
+    def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs and hidden values, the last of which is always one."""
         x = self.embed[around].reshape(len(around), -1)
-        h = np.tanh(x @ self.inner)
-        logits = h @ self.outer + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return x, h, logits
+        h = np.ones((len(x), self.outer.shape[1]), np.float32)
+        np.tanh(x @ self.inner, out=h[:, :-1])
+        return x, h
 
     def log_probabilities(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        """Of the words in the middle alone: the same numbers as ``forward`` in fewer passes over the softmax."""
-        h = np.tanh(self.embed[around].reshape(len(around), -1) @ self.inner)
-        logits = h @ self.outer
-        logits += self.bias
-        own = logits[np.arange(len(middle)), middle]
-        # No hidden value exceeds one, so this bounds all logits and rarely is anything to shift.
-        most = float(np.abs(self.outer).sum(axis=0).max() + np.abs(self.bias).max())
-        top = logits.max(axis=1) if most > 80 else np.float32(0)
-        if most > 80:
-            logits -= top[:, None]
-        np.exp(logits, out=logits)
-        return own - top - np.log(logits @ np.ones(logits.shape[1], np.float32))
-
-    def step(self, around: np.ndarray, middle: np.ndarray, seen: list[np.ndarray], rate: float) -> None:
-        """One step of AdaGrad on a block of words."""
-        x, h, logp = self.forward(around)
-        d = np.exp(logp)
-        d[np.arange(len(middle)), middle] -= 1
-        d /= len(middle)
-        dh = (d @ self.outer.T) * (1 - h * h)
+        """Of the words in the middle, given their neighbours."""
+        order = np.argsort(middle)
+        _, h = self.hidden(around[order])
+        logs, top = np.zeros(len(middle)), h @ self.outer[: self.tree.top].T
+        for start, nodes, right in self.tree.levels(middle[order] - 1):
+            if nodes[-1] < self.tree.top:
+                z = top[np.arange(start, len(h)), nodes]
+            else:
+                z = np.einsum("ij,ij->i", h[start:], self.outer.take(nodes, axis=0))
+            against = z * (1 - 2 * right).astype(np.float32)
+            logs[start:] -= np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        out = np.empty_like(logs)
+        out[order] = logs
+        return out
+
+    def step(self, around: np.ndarray, middle: np.ndarray, seen: list[np.ndarray], uses: list[np.ndarray], rate: float) -> None:
+        """One step of AdaGrad, with one rate per row of weights, on a block of words."""
+
+        def move(i: int, rows, slope: np.ndarray, n) -> None:
+            past = seen[i][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            seen[i][rows] = past
+            self.arrays()[i][rows] -= slope * (rate / np.sqrt(past))[:, None]
+            uses[i][rows] += n
+
+        order = np.argsort(middle)
+        around = around[order]
+        x, h = self.hidden(around)
+        n_top = self.tree.top
+        above = self.outer[:n_top].copy()
+        top, misses, passed = h @ above.T, np.zeros((len(h), n_top), np.float32), np.zeros(n_top, np.int64)
+        dh = np.zeros_like(h)
+        for start, nodes, right in self.tree.levels(middle[order] - 1):
+            if nodes[-1] < n_top:
+                at = np.arange(start, len(h))
+                misses[at, nodes] = (1 + np.tanh(top[at, nodes] / 2)) / 2 - right
+                passed += np.bincount(nodes, minlength=n_top)
+                continue
+            own, weights = h[start:], self.outer.take(nodes, axis=0)
+            z = np.einsum("ij,ij->i", own, weights)
+            miss = ((1 + np.tanh(z / 2)) / 2 - right).astype(np.float32)[:, None]
+            weights *= miss
+            dh[start:] += weights
+            runs = _runs(nodes)
+            move(2, nodes[runs], np.add.reduceat(miss * own, runs, axis=0), np.diff(runs, append=len(nodes)))
+        dh += misses @ above
+        move(2, slice(n_top), misses.T @ h, passed)
+        dh = dh[:, :-1] * (1 - np.square(h[:, :-1]))
         dx = (dh @ self.inner.T).reshape(-1, self.embed.shape[1])
-        de = np.zeros_like(self.embed)
-        np.add.at(de, around.ravel(), dx)
-        for value, slope, past in zip(self.arrays(), (de, x.T @ dh, h.T @ d, d.sum(axis=0)), seen):
-            past += slope * slope
-            value -= rate * slope / np.sqrt(past)
+        move(1, slice(None), x.T @ dh, len(middle))
+        near = around.ravel()
+        order = np.argsort(near)
+        near = near[order]
+        runs = _runs(near)
+        move(0, near[runs], np.add.reduceat(dx[order], runs, axis=0), np.diff(runs, append=len(near)))
 
 
 def windows(numbers: np.ndarray) -> np.ndarray:
@@ -162,17 +277,49 @@ def _blocks(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield around[at : at + BATCH], middle[at : at + BATCH]
 
 
+def _changes(old: WindowNetwork, new: WindowNetwork, uses: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The used rows of all weights, in blocks: their places, uses and changes."""
+    for i, (before, after, n) in enumerate(zip(old.arrays(), new.arrays(), uses)):
+        rows = np.flatnonzero(n)
+        cuts = np.append(_runs(rows // BLOCK), len(rows)) if len(rows) else []
+        found = []
+        for a, b in zip(cuts, cuts[1:]):
+            own = rows[a:b]
+            change = (after[own] - before[own]).astype(np.float16)
+            found.append((i, int(own[0]) // BLOCK, (own % BLOCK).astype(np.uint8).tobytes(), n[own].tobytes(), change.tobytes()))
+        for at in range(0, len(found), 1000):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found[at : at + 1000])], ["part", "block", "places", "uses", "changes"])
+
+
+def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of every row of weights, weighted by its uses. The sums are exact, so their order is free."""
+    sums: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for part, block, places, uses, changes in zip(*(c.to_pylist() for c in batch.columns)):
+            places, uses = np.frombuffer(places, np.uint8), np.frombuffer(uses, np.int64)
+            changes = np.frombuffer(changes, np.float16).reshape(len(places), -1)
+            if (part, block) not in sums:
+                sums[part, block] = np.zeros((BLOCK, changes.shape[1])), np.zeros((BLOCK, 1))
+            total, n = sums[part, block]
+            total[places] += changes * uses[:, None].astype(np.float64)
+            n[places, 0] += uses
+    for (part, block), (total, n) in sums.items():
+        mean = (total / np.maximum(n, 1)).astype(np.float16).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([block]), pa.array([mean])], ["part", "block", "changes"])
+
+
 def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
     """Train in every task on its documents and average the weights, ``rounds`` times.
 
     The words of a text are dealt to the rounds in turn, so each is predicted once.
     """
-    network = WindowNetwork.start(vocabulary.value.size)
+    network = WindowNetwork.start(vocabulary.value.counts)
     for turn in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(network)
 
-        def fit(batches: Iterator[pa.RecordBatch], network=network, turn=turn) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(*(a.copy() for a in network.arrays()))
-            seen, n = [np.full_like(a, 1e-6) for a in own.arrays()], 0
+        def fit(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            own = WindowNetwork(shared.value.tree, *(a.copy() for a in shared.value.arrays()))
+            seen, uses = [np.full(len(a), 1e-6, np.float32) for a in own.arrays()], [np.zeros(len(a), np.int64) for a in own.arrays()]
             for batch in slices(batches):
                 texts = [t for t in map(vocabulary.value.numbers, batch["body"].to_pylist()) if len(t)]
                 if not texts:
@@ -180,42 +327,31 @@ def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, rate:
                 around = np.concatenate([windows(t)[turn::rounds] for t in texts])
                 middle = np.concatenate([t[turn::rounds] for t in texts])
                 for at in range(0, len(middle), STEP):
-                    own.step(around[at : at + STEP], middle[at : at + STEP], seen, rate)
-                n += len(middle)
-            if n:
-                flat = np.concatenate([a.ravel() for a in own.arrays()]).astype(np.float64) * n
-                blocks = [flat[at : at + 1024] for at in range(0, len(flat), 1024)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(blocks)), pa.int32()), pa.array([n] * len(blocks), pa.int64()), pa.array(blocks, pa.list_(pa.float64()))],
-                    ["block", "n", "sums"],
-                )
-
-        parts = id_and_text(docs).mapInArrow(fit, "block int, n long, sums array<double>")
-        # Element by element, so partial sums are combined before and after the shuffle.
-        sums = parts.select("block", "n", F.posexplode("sums").alias("at", "v")).groupBy("block", "at").agg(F.sum("v").alias("v"), F.sum("n").alias("n"))
-        rows = sums.select((F.col("block") * 1024 + F.col("at")).alias("at"), (F.col("v") / F.col("n")).alias("v")).toPandas()
-        if not len(rows):
-            break
-        flat, at, arrays = np.empty(len(rows), np.float32), 0, []
-        flat[rows["at"].to_numpy()] = rows["v"].to_numpy()
-        for a in network.arrays():
-            arrays.append(flat[at : at + a.size].reshape(a.shape).copy())
-            at += a.size
-        network = WindowNetwork(*arrays)
+                    own.step(around[at : at + STEP], middle[at : at + STEP], seen, uses, rate)
+            yield from _changes(shared.value, own, uses)
+
+        changes = id_and_text(docs).mapInArrow(fit, "part long, block long, places binary, uses binary, changes binary")
+        means = changes.repartition("part", "block").mapInArrow(_averages, "part long, block long, changes binary").toArrow()
+        network = WindowNetwork(network.tree, *(a.copy() for a in network.arrays()))
+        for part, block, change in zip(*(means[c].to_pylist() for c in means.column_names)):
+            rows = network.arrays()[part][block * BLOCK : (block + 1) * BLOCK]
+            rows += np.frombuffer(change, np.float16).reshape(BLOCK, -1)[: len(rows)]
+        shared.unpersist()
     return network
 
 
-def score_documents(docs: DataFrame, frequent: int = 400, classes: int = 111, rounds: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, minimum: int = 10, endings: int = 111, rounds: int = 2) -> DataFrame:
     """Score every document by masked pseudo-likelihood.
 
     Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``,
     ``n_words``, ``log_likelihood`` (the sum over all its words) and
     ``mean_log_probability`` (null without words). Null and empty texts have
     no words and sum 0; repeated rows score alike; an empty table gives an
-    empty result.
+    empty result. Words that stand fewer than ``minimum`` times in all documents
+    are predicted as classes.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(learn_vocabulary(docs, frequent, classes))
+    vocabulary = context.broadcast(learn_vocabulary(docs, minimum, endings))
     network = context.broadcast(train_network(docs, vocabulary, rounds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

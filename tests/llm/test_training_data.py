@@ -76,7 +76,7 @@ def test_token_counts_are_exact(docs, ids):
 def test_scores_prefer_text_like_the_corpus(spark, no_docs):
     rows = [(i, prose(i, 200)) for i in range(60)]
     rows += [(100, " ".join(reversed(prose(1000, 200, "de").split()))), (101, None), (102, ""), (103, "word")]
-    found = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), frequent=50, classes=10).collect()}
+    found = {r.doc_id: r for r in masked_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len(found) == len(rows) and found[101][1:] == (0, 0.0, None) == found[102][1:]
     assert all(found[i].mean_log_probability > found[100].mean_log_probability for i in range(60))
     assert found[103].n_words == 1 and found[103].log_likelihood < 0
@@ -90,13 +90,36 @@ def test_every_position_of_short_texts_is_learned(spark):
     assert masked_lm.score_documents(docs).agg(F.min("mean_log_probability")).first()[0] > -0.5
 
 
+def test_vocabulary_grows_and_rare_words_count_by_themselves(spark):
+    common = [f"common{i}" for i in range(1000)]
+    rare = {f"rare{i}ed": 1 + i % 9 for i in range(90)}
+    rows = [(i, " ".join(common)) for i in range(10)] + [(10, " ".join(w for w, n in rare.items() for _ in range(n)))]
+    found = masked_lm.learn_vocabulary(spark.createDataFrame(rows, "doc_id long, text string"), minimum=10, endings=111)
+    assert set(found.words) == {w.encode() for w in common}
+    assert len(set(found.numbers(" ".join(common).encode()))) == 1000
+    for word, n in rare.items():
+        number = found.numbers(word.encode())[0]
+        share = found.counts[number - 1] / np.exp(found.log_sizes[number])
+        assert share == pytest.approx(n)
+
+
 @pytest.mark.parametrize("scale", [1, 60])
-def test_scoring_equals_the_full_softmax(scale):
-    draw, network = np.random.default_rng(2), masked_lm.WindowNetwork.start(40)
-    network.outer *= scale
-    around, middle = draw.integers(0, 40, (500, 4)), draw.integers(0, 40, 500)
-    full = network.forward(around)[2][np.arange(500), middle]
-    assert np.allclose(network.log_probabilities(around, middle), full, rtol=1e-4, atol=1e-3)
+def test_scoring_equals_a_walk_down_the_tree(scale):
+    draw = np.random.default_rng(2)
+    counts = np.sort(draw.integers(1, 10_000, 400))[::-1]
+    network = masked_lm.WindowNetwork.start(counts)
+    around, middle = draw.integers(0, 401, (500, 4)), draw.integers(1, 401, 500)
+    assert np.allclose(network.log_probabilities(around, middle), np.log(counts / counts.sum())[middle - 1], atol=1e-3)
+    network.outer += scale * draw.normal(0, 1, network.outer.shape).astype(np.float32)
+    every = np.stack([network.log_probabilities(around, np.full(500, w)) for w in range(1, 401)], axis=1)
+    assert np.allclose(np.exp(every).sum(axis=1), 1, atol=1e-3)
+    assert np.allclose(network.log_probabilities(around, middle), every[np.arange(500), middle - 1], rtol=1e-4, atol=1e-3)
+    z = network.hidden(around)[1].astype(float) @ network.outer.T
+    plain = np.zeros(500)
+    for i, word in enumerate(middle):
+        for _, (node,), (right,) in network.tree.levels(np.array([word - 1])):
+            plain[i] -= np.logaddexp(0, -z[i, node] if right else z[i, node])
+    assert np.allclose(network.log_probabilities(around, middle), plain, rtol=1e-4, atol=1e-3)
 
 
 def test_network_learns_from_both_sides():
@@ -105,11 +128,11 @@ def test_network_learns_from_both_sides():
     left, right = draw.integers(1, 3, 4000), draw.integers(1, 3, 4000)
     around = np.stack([np.zeros(4000, int), left, right, np.zeros(4000, int)], axis=1)
     middle = 3 + (left == right)
-    network = masked_lm.WindowNetwork.start(5)
-    seen = [np.full_like(a, 1e-6) for a in network.arrays()]
+    network = masked_lm.WindowNetwork.start(np.ones(4, int))
+    seen, uses = [np.full(len(a), 1e-6) for a in network.arrays()], [np.zeros(len(a), int) for a in network.arrays()]
     for _ in range(200):
-        network.step(around, middle, seen, 0.05)
-    assert np.exp(network.forward(around)[2][np.arange(4000), middle]).mean() > 0.95
+        network.step(around, middle, seen, uses, 0.05)
+    assert np.exp(network.log_probabilities(around, middle)).mean() > 0.95
 
 
 def test_languages_of_held_out_texts(spark, docs, texts, no_docs):
