@@ -104,6 +104,21 @@ def test_learned_spans_generalize_and_leave_clean_text_alone():
     assert [",".join(f"{s['kind']}:{s['start']}:{s['end']}" for s in row) for row in found] == [want for _, want in held_out]
 
 
+def test_short_and_digit_free_credentials_are_masked():
+    # Credentials made up for the test; None: nothing to mask.
+    cases = {
+        "set password=hunter2 here": "set password=[SECRET] here",
+        "login with pwd: Summer2024! today": "login with pwd: [SECRET] today",
+        "use password=correcthorsebattery here": "use password=[SECRET] here",
+        "Password: Tigerlily, then": "Password: [SECRET], then",
+        'token = "9233A8ECF7C5B09FE594"!! and': 'token = "[SECRET]"!! and',
+        "the password is required": None, "my secret garden was green": None, "a token of love": None,
+        "the secret police came in 1944": None, "we forgot the password again and again": None,
+    }
+    found = pii.find_spans(list(cases), pii.train_model())
+    assert [pii.redact(text, spans) for text, spans in zip(cases, found)] == [clean or text for text, clean in cases.items()]
+
+
 def test_personal_data_is_redacted_and_other_rows_stay(spark, docs, texts):
     rows = spark.createDataFrame([(1, "write to a@b.co or +1 555 013 4567!", 5), (2, None, 0), (None, "plain", 1)], "doc_id long, text string, spans int")
     assert {(r.doc_id, r.text, r.spans) for r in pii.redact_personal_data(rows).collect()} == {
