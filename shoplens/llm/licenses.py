@@ -26,6 +26,30 @@ from shoplens.llm.text import alnum_words, id_and_text, slices
 # Plain phrases that mark a rights statement; reported apart from the templates.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided"
+    " that the following conditions are met [1] redistributions of source code must retain the above copyright"
+    " notice this list of conditions and the following disclaimer [2] redistributions in binary form must reproduce"
+    " the above copyright notice this list of conditions and the following disclaimer in the documentation and or"
+    " other materials provided with the distribution"
+)
+_BSD_NOTICE = (
+    "all advertising materials mentioning features or use of this software must display the following"
+    " {acknowledgement|acknowledgment} this product includes software developed by {*20}"
+)
+_BSD_NAMES = (
+    "{neither the {name|names} of {*15} nor the names of {its|their|*6} contributors may|the {name|names} of {*15} may not}"
+    " be used to endorse or promote products derived from this software without specific prior written permission"
+)
+_BSD_END = (
+    "this software is provided by {*15} as is and any express or implied warranties including but not limited to"
+    " the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall"
+    " {*15} be liable for any direct indirect incidental special exemplary or consequential damages including but not"
+    " limited to procurement of substitute goods or services loss of use data or profits or business interruption"
+    " however caused and on any theory of liability whether in contract strict liability or tort including negligence"
+    " or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage"
+)
+
 # (label, wording). Punctuation and case do not count; "2.0" reads as the words 2 and 0.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license [version] 2.0 [the license]"),
@@ -40,18 +64,28 @@ TEMPLATES = (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and"
         " associated documentation files the software to deal in the software without restriction including"
         " without limitation the rights to use copy modify merge publish distribute sublicense and or sell"
-        " copies of the software",
+        " copies of the software and to permit persons to whom the software is furnished to do so subject to"
+        " the following conditions the above copyright notice and this permission notice [including the next"
+        " paragraph] shall be included in all copies or substantial portions of the software the software is"
+        " provided as is without warranty of any kind express or implied including but not limited to the"
+        " warranties of merchantability fitness for a particular purpose and {noninfringement|non infringement}"
+        " in no event shall {*12} be liable for any claim damages or other liability whether in an action of"
+        " contract tort or otherwise arising from out of or in connection with the software or the use or other"
+        " dealings in the software",
     ),
     (
         "isc",
         "permission to use copy modify and [or] distribute this software for any purpose with or without fee"
-        " is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
-    ),
-    (
-        "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted provided"
-        " that the following conditions are met",
+        " is hereby granted provided that the above copyright notice and this permission notice appear in all copies"
+        " the software is provided as is and {*12} {disclaims|disclaim} all warranties with regard to this software"
+        " including all implied warranties of merchantability and fitness in no event shall {*12} be liable for any"
+        " special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data"
+        " or profits whether in an action of contract negligence or other tortious action arising out of or in"
+        " connection with the use or performance of this software",
     ),
+    ("bsd-2-clause", f"{_BSD_START} {_BSD_END}"),
+    ("bsd-3-clause", f"{_BSD_START} [3] {_BSD_NAMES} {_BSD_END}"),
+    ("bsd-4-clause", f"{_BSD_START} [3] {_BSD_NOTICE} [4] {_BSD_NAMES} {_BSD_END}"),
     ("copyright", "copyright [c] {*8} all rights reserved"),
 )
 

@@ -53,6 +53,28 @@ def test_templates_accept_only_their_mandatory_wording(text, labels):
     assert {rules[n][0] for i in range(len(words)) for n in automaton.run(words, i)} == labels
 
 
+def test_license_texts_are_accepted_to_their_end_only():
+    automaton = licenses.Automaton(list(licenses.TEMPLATES))
+
+    def labels(text):
+        words = [w.encode() for w in words_of(text)]
+        return {licenses.TEMPLATES[n][0] for i in range(len(words)) for n in automaton.run(words, i)}
+
+    wording = {label: text for label, text in licenses.TEMPLATES if len(text) > 500}
+    plain = lambda text: re.sub(r"\{\*\d+\}", "Jane Public", re.sub(r"\[[^]]*\] ", "", text))
+    mit = plain(wording["mit"]).replace("{noninfringement|non infringement}", "noninfringement")
+    assert labels(mit) == {"mit"}
+    assert labels(mit.replace("the software is provided", "the software shall be used for good not evil the software is provided")) == set()
+    assert labels(mit.replace("subject to the following conditions", "")) == set()
+    start, end = plain(licenses._BSD_START), plain(licenses._BSD_END)
+    names = "Neither the name of Jane nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    notice = "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by Jane."
+    assert labels(f"{start} {end}") == {"bsd-2-clause"}
+    assert labels(f"{start} 3. {names} {end}") == {"bsd-3-clause"}
+    assert labels(f"{start} 3. {notice} 4. {names} {end}") == {"bsd-4-clause"}
+    assert labels(f"{start} 3. The end-user documentation must include an acknowledgment. {end}") == set()
+
+
 @pytest.mark.parametrize("wording", ["[a", "a]", "{a|b", "[only optional]", "{*3} free start"])
 def test_broken_templates_are_refused(wording):
     with pytest.raises(ValueError):
