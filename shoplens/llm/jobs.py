@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontamination, langid, licenses, masked_lm, packing, pii, simhash, vector_search
+from shoplens.llm import (
+    decontamination,
+    langid,
+    licenses,
+    masked_lm,
+    mixing,
+    packing,
+    pii,
+    resampling,
+    simhash,
+    vector_search,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +85,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all vectors for every hundredth one."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", vector_search.quantized("embedding").alias("vector"))
     return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words to take of every document so that sources stand 5 to 2 to 1, in turn by name, none more than three times.
+
+    Documents labelled good are twice as likely to be drawn as others, those labelled bad half as likely.
+    """
+    docs = _table(spark, folder, "documents")
+    quality = _table(spark, folder, "labels").select("doc_id", F.when(F.col("quality") > 0, 2.0).otherwise(0.5).alias("quality"))
+    return mixing.mix_sources(docs, mixing.cycled_weights(docs, (5, 2, 1)), quality, epochs=3)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents drawn to resemble the benchmark's wording, and every document's weight."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first sixteen whitened components of every embedding."""
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=16)
