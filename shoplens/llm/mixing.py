@@ -22,6 +22,9 @@ from shoplens.operators.base import durable, with_scalars
 from shoplens.operators.ordering import running_order
 
 
+BROADCAST_SOURCES = 100_000  # tables of one row per source are broadcast up to this many rows
+
+
 def word_count(text: str = "text") -> Column:
     """Runs of anything but ASCII white space; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -92,20 +95,26 @@ def mix_sources(docs: DataFrame, weights: DataFrame, quality: DataFrame, epochs:
     targets = share_budget(sources, epochs).withColumn("_epochs", F.coalesce(whole, F.lit(0)))
     targets = durable(targets.withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size")))
 
+    few = targets.count() <= BROADCAST_SOURCES
+
+    def per_source(table: DataFrame) -> DataFrame:
+        # A source may hold most rows; a join that shuffles them by source is left to adaptive execution to split.
+        return F.broadcast(table) if few else table
+
     same = F.col("source").eqNullSafe(F.col("_source"))
-    keyed = sized.join(targets.withColumnRenamed("source", "_source"), same).withColumn("_order", F.struct("_key", "_hash", "_row"))
+    keyed = sized.join(per_source(targets.withColumnRenamed("source", "_source")), same).withColumn("_order", F.struct("_key", "_hash", "_row"))
     keyed = keyed.drop("source", "_source", "_key", "_hash", "_row")
     drawn = keyed_running_sum(keyed, "place", "_order", F.col("size"), "_upto")
     drawn = drawn.withColumn("_drawn", F.col("_upto") <= F.col("_rest"))
     # The gap after the last document that fits whole, and the one document beyond it that comes nearest.
     filled = F.coalesce(F.max(F.when(F.col("_drawn"), F.col("_upto"))), F.lit(0))
     gaps = drawn.groupBy("place").agg((F.first("_rest") - filled).alias("_gap"))
-    drawn = drawn.join(gaps, "place")
+    drawn = drawn.join(per_source(gaps), "place")
     miss = F.abs(F.col("size") - F.col("_gap"))
     closing = drawn.where(~F.col("_drawn") & (miss < F.col("_gap"))).groupBy("place").agg(
         F.min(F.struct(miss.alias("miss"), F.col("_upto").alias("upto"))).alias("_closing")
     )
     extra = F.col("_drawn") | F.coalesce(F.col("_upto") == F.col("_closing.upto"), F.lit(False))
-    return drawn.join(closing, "place", "left").select(
+    return drawn.join(per_source(closing), "place", "left").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * (F.col("_epochs") + extra.cast("long"))).alias("taken")
     )

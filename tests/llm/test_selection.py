@@ -47,7 +47,7 @@ def sourced(spark, docs):
     return sourced.union(sourced.where("doc_id % 7 = 3")).union(sourced.withColumn("doc_id", F.lit(None).cast("long")))
 
 
-def test_mix_meets_every_target(spark, sourced):
+def test_mix_meets_every_target(spark, sourced, monkeypatch):
     quality = spark.createDataFrame([(1, 1.0), (20, 2.0), (20, 4.0), (21, None), (None, 3.0), (22, -1.0)], NO_QUALITY)
     weights = mixing.cycled_weights(sourced, (5, 2, 1))
     rows = mixing.mix_sources(sourced, weights, quality).collect()
@@ -66,6 +66,7 @@ def test_mix_meets_every_target(spark, sourced):
     largest = max(n for _, _, n in texts)
     for (_, target), words in taken.items():
         assert abs(words - target) <= largest / 2
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
     again = mixing.mix_sources(sourced.repartition(3), weights, quality).collect()
     assert Counter(map(tuple, rows)) == Counter(map(tuple, again))
 
