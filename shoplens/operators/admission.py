@@ -5,20 +5,23 @@ taken in ``seq`` order and each is accepted when it fits what is left. A
 running sum is not enough: with stock 5 and requests 4, 3, 1 the third one
 still fits after the second was refused.
 
-The serial rule is computed in parallel rounds:
-
-1. Over the undecided requests of each key, a running sum of amounts in seq
-   order. Every request whose running sum fits the capacity is accepted: all
-   requests before it fit too, so serial execution accepts it as well.
-2. The first request past the capacity is refused. The capacity falls by
-   what was accepted, and every later request larger than the new capacity
-   is refused too, since capacity never grows.
-3. The rest stay undecided for the next round.
-
-Every round decides at least one request of each key that has any left, and
-rounds go on until none is. The running sums split a hot key across range
-partitions (see :func:`keyed_running_sums`), so a key holding a third of all
-requests is not computed in one task.
+The serial rule is computed in phases, each from running sums over the
+undecided requests of each key. A phase starts with some room left and ends
+at the later of two places, both of which follow from those sums:
+
+* The first request at which the sum of all requests exceeds the room. All
+  before it fit, and it is refused.
+* The first place where less than half the room is left. Until then every
+  request of at most half the room fits, so these need only a running sum of
+  their own; a larger one is accepted if it fits beside them, which ends the
+  phase, and refused if not.
+
+The room of every key thus at least halves in each phase, however its requests
+alternate, so there are no more phases than the largest capacity has bits. What
+exceeds the new room is refused at once; the rest waits for the next phase.
+The running sums split a hot key across range partitions (see
+:func:`keyed_running_sums`), so a key holding a third of all requests is not
+computed in one task.
 """
 
 from __future__ import annotations
@@ -99,19 +102,29 @@ def admit_in_order(
     possible = F.coalesce((F.col(amount) > 0) & (F.col(amount) <= F.col("_room")), F.lit(False))
     decided = base.filter(~possible).withColumn("admitted", F.lit(False))
     pending = base.filter(possible)
+    large = F.col(amount) > F.col("_room") - F.col(amount)  # over half the room
     while not pending.isEmpty():
-        summed = keyed_running_sum(pending, key, seq, F.col(amount), "_rs", partitions)
-        brk = summed.filter(F.col("_rs") > F.col("_room")).groupBy(key).agg(
-            F.min(F.struct(F.col(seq).alias("s"), (F.col("_rs") - F.col(amount)).alias("used"))).alias("_b")
+        sums = {"_all": F.col(amount), "_small": F.when(large, 0).otherwise(F.col(amount))}
+        summed = keyed_running_sums(pending, key, seq, sums, partitions)
+        with_it = F.col("_small") + F.when(large, F.col(amount)).otherwise(F.lit(0))
+        halved = F.when(large, with_it <= F.col("_room")).otherwise(F.col("_small") > F.col("_room") - F.col("_small"))
+        place = F.col(seq).alias("at")
+        ends = summed.groupBy(key).agg(
+            F.min(F.when(F.col("_all") > F.col("_room"), F.struct(place, (F.col("_all") - F.col(amount)).alias("used")))).alias("_over"),
+            F.min(F.when(halved, F.struct(place, with_it.alias("used")))).alias("_half"),
         )
-        left = F.col("_room") - F.col("_b.used")
-        marked = summed.join(brk, key, "left").withColumn(
+        # Without an excess everything fits; without a halving the second rule decides every request.
+        prefix = F.col("_over").isNull() | F.coalesce(F.col("_over.at") > F.col("_half.at"), F.lit(False))
+        end = F.when(prefix, F.col("_over")).otherwise(F.col("_half"))
+        left = F.col("_room") - F.col("_end.used")
+        marked = summed.join(ends.select(key, prefix.alias("_prefix"), end.alias("_end")), key).withColumn(
             "_state",
-            F.when(F.col("_b").isNull() | (F.col(seq) < F.col("_b.s")), F.lit("ADMIT"))
-            .when((F.col(seq) == F.col("_b.s")) | (F.col(amount) > left), F.lit("REFUSE"))
-            .otherwise(F.lit("OPEN")),
+            F.when(F.col("_end").isNull() | (F.col(seq) < F.col("_end.at")), F.when(F.col("_prefix") | ~large, "ADMIT").otherwise("REFUSE"))
+            .when(F.col(seq) == F.col("_end.at"), F.when(F.col("_prefix"), "REFUSE").otherwise("ADMIT"))
+            .when(F.col(amount) > left, "REFUSE")
+            .otherwise("OPEN"),
         ).withColumn("_room", F.when(F.col("_state") == "OPEN", left).otherwise(F.col("_room")))
-        marked = marked.drop("_rs", "_b").transform(durable)
+        marked = marked.drop("_all", "_small", "_prefix", "_end").transform(durable)
         done = marked.filter(F.col("_state") != "OPEN").withColumn("admitted", F.col("_state") == "ADMIT")
         decided = decided.unionByName(done.drop("_state"))
         pending = marked.filter(F.col("_state") == "OPEN").drop("_state")

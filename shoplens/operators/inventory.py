@@ -4,10 +4,11 @@ Single-product bookings are independent per product and use ordered
 admission directly. A basket couples products: it commits only if every
 line fits, and only a committed basket takes stock. Serial execution is
 reproduced exactly in rounds: the baskets are cut into slices of equal size
-in request order, and every slice replays its own baskets from the stock that
-earlier slices leave, as known from the round before. A slice is exact once
-those before it are, and the rounds end when no decision changes. Products
-whose whole demand fits their stock can never refuse a line and are left out.
+in request order, and slices replay their own baskets from the stock that
+earlier slices leave, as known so far. Only a slice whose starting stock has
+changed since its last replay runs again, and when none has, every slice is
+exact. Products whose whole demand fits their stock can never refuse a line
+and are left out.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.admission import admit_in_order
 from shoplens.operators.base import durable
 from shoplens.operators.ledger import log_id, apply_deltas
+from shoplens.operators.ordering import range_count
 
 AMOUNT = "decimal(38,2)"
 
@@ -114,6 +116,21 @@ def _slice_replay(request: str, key: str, amount: str):
     return replay
 
 
+def _starting_stock(cells: DataFrame, key: str) -> DataFrame:
+    """Add ``_start``: what earlier slices leave of a resource, given what each has taken (``_used``)."""
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_cap") - F.coalesce(F.sum("_used").over(before), F.lit(0))
+    return cells.withColumn("_start", F.greatest(left, F.lit(0)).cast(dict(cells.dtypes)["_cap"]))
+
+
+def replay_slices(lines: DataFrame, cells: DataFrame, request: str, key: str, amount: str) -> DataFrame:
+    """Judge the baskets of each slice of ``lines`` serially from its ``_start`` in ``cells``; adds ``fits`` and ``_s``."""
+    fed = lines.join(cells.select(key, "_slice", "_start"), [key, "_slice"])
+    schema = ", ".join(f"`{c}` {kind}" for c, kind in fed.dtypes) + ", fits boolean, _s boolean"
+    ordered = fed.repartition("_slice").sortWithinPartitions("_slice", request, key)
+    return ordered.mapInPandas(_slice_replay(request, key, amount), schema)
+
+
 def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacity: str,
                   slices: int | None = None) -> DataFrame:
     """Serial all-or-nothing admission of baskets, computed in parallel rounds.
@@ -125,17 +142,15 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     baskets; a basket commits when all its lines fit. Returns the lines with
     ``fits`` and ``committed``.
 
-    Requests are cut into contiguous slices. In each round every slice
-    replays its baskets serially, in one task that streams its sorted rows,
-    starting from what the earlier slices leave of each resource under the
-    previous round's decisions. Slice ``k`` is exact after ``k`` rounds at
-    the latest, so there are at most ``slices + 1`` rounds; a change only
-    travels on when it changes what a slice leaves behind. ``slices`` is the
-    number of shuffle partitions unless given; slices hold about equally many
-    contended lines, however the request ids are spread, and a hot resource is
-    spread over all of them.
-    Resources whose whole demand fits can never refuse a line and leave the
-    rounds at once.
+    Requests are cut into contiguous ranges, the slices, of about equally many
+    contended lines: one per 100,000 unless ``slices`` is given. A slice
+    replays its baskets serially, in one task that streams its sorted rows. A
+    round replays those slices whose starting stock differs from that of their
+    last replay, and keeps only what they take of each resource. The first
+    slice never runs twice, and slice ``k`` is exact after ``k`` rounds at the
+    latest. One last replay of every slice gives the decisions. A hot resource
+    is spread over all slices. Resources whose whole demand fits can never
+    refuse a line and take no part.
     """
     base = lines.withColumn(
         "_alone", F.coalesce(F.col(capacity).isNotNull() & (F.col(amount) > 0) & (F.col(amount) <= F.col(capacity)),
@@ -146,50 +161,35 @@ def admit_baskets(lines: DataFrame, request: str, key: str, amount: str, capacit
     marked = base.join(contended, key, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False))).transform(durable)
     calm = marked.filter(~F.col("_hot")).withColumn("fits", F.col("_alone"))
     calm_ok = calm.groupBy(request).agg(F.bool_and("fits").alias("_calm"))
-    slices = slices or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = marked.filter("_hot").agg(F.percentile_approx(request, [i / slices for i in range(1, slices)] or [0.5])).first()[0]
-    bounds = F.array(*[F.lit(c) for c in sorted(set(cuts or []))]).cast("array<bigint>")
-    hot = (
-        marked.filter("_hot")
-        .join(calm_ok, request, "left")
-        .withColumn("_calm", F.coalesce("_calm", F.lit(True)))
-        .withColumn("_slice", F.size(F.filter(bounds, lambda b: b < F.col(request))).cast("bigint"))
-        .transform(durable)
+    hot = marked.filter("_hot").join(calm_ok, request, "left").withColumn("_calm", F.coalesce("_calm", F.lit(True)))
+    slices = range_count(marked.filter("_hot"), slices)
+    # Read back from the checkpoint, so that every round sees the same slices.
+    hot = hot.repartitionByRange(slices, request).withColumn("_slice", F.spark_partition_id()).transform(durable)
+    # First guess: every line that fits alone is taken, as far as the stock goes.
+    possible = F.when(F.col("_alone") & F.col("_calm"), F.col(amount)).otherwise(F.lit(0))
+    cells = hot.groupBy(key, "_slice").agg(
+        F.first(capacity).alias("_cap"), F.sum(possible).alias("_used"), F.first(F.lit(None).cast(dict(hot.dtypes)[capacity])).alias("_seen")
     )
-    requests = marked.select(request).distinct().join(calm_ok, request, "left")
-    # First guess: every basket whose lines fit alone commits.
-    status = hot.groupBy(request).agg(F.bool_and(F.col("_alone") & F.col("_calm")).alias("_s")).transform(durable)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in hot.schema.fields)
-    schema += ", `_start` " + dict(hot.dtypes)[capacity] + ", fits boolean, _s boolean"
-    rounds = 0
     while True:
-        rounds += 1
-        taken = hot.join(status.filter("_s"), request, "left_semi").groupBy(key, "_slice").agg(
-            F.sum(amount).alias("_used"))
-        cells = hot.select(key, "_slice").distinct().join(taken, [key, "_slice"], "left")
-        before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        starts = cells.select(key, "_slice", F.coalesce(F.sum("_used").over(before), F.lit(0)).alias("_before"))
-        fed = hot.join(starts, [key, "_slice"]).withColumn("_start", F.col(capacity) - F.col("_before")).drop(
-            "_before")
-        replayed = (
-            fed.repartition("_slice")
-            .sortWithinPartitions("_slice", request, key)
-            .mapInPandas(_slice_replay(request, key, amount), schema)
-            .transform(durable)
-        )
-        new_status = replayed.select(request, "_s").distinct()
-        judged = replayed
-        if rounds >= slices:
-            # Slice k is exact after round k + 1, so every slice is exact now.
-            status = new_status.transform(durable)
-            break
-        moved = new_status.join(status.withColumnRenamed("_s", "_old"), request).filter(F.col("_s") != F.col("_old"))
-        status = new_status.transform(durable)
-        if moved.isEmpty():
+        cells = _starting_stock(cells, key).transform(durable)
+        # What the last slice takes concerns no other.
+        stale = cells.filter(~F.col("_start").eqNullSafe(F.col("_seen")) & (F.col("_slice") < slices - 1))
+        stale = stale.select("_slice", F.lit(True).alias("_again")).distinct()
+        if stale.isEmpty():
             break
+        # One row per slice at most.
+        replayed = replay_slices(hot.join(F.broadcast(stale), "_slice"), cells, request, key, amount)
+        taken = replayed.filter("_s").groupBy(key, "_slice").agg(F.sum(amount).alias("_taken"))
+        cells = cells.join(F.broadcast(stale), "_slice", "left").join(taken, [key, "_slice"], "left").select(
+            key, "_slice", "_cap",
+            F.when(F.col("_again"), F.coalesce("_taken", F.lit(0))).otherwise(F.col("_used")).alias("_used"),
+            F.when(F.col("_again"), F.col("_start")).otherwise(F.col("_seen")).alias("_seen"),
+        )
+    judged = replay_slices(hot, cells, request, key, amount).transform(durable)
     cols = list(lines.columns)
-    statuses = requests.join(status, request, "left").select(
-        request, F.coalesce(F.col("_s"), F.coalesce(F.col("_calm"), F.lit(True))).alias("committed"))
+    statuses = marked.select(request).distinct().join(calm_ok, request, "left").join(
+        judged.select(request, "_s").distinct(), request, "left"
+    ).select(request, F.coalesce("_s", "_calm", F.lit(True)).alias("committed"))
     out = calm.select(*cols, "fits").unionByName(judged.select(*cols, "fits"))
     return out.join(statuses, request)
 

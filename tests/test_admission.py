@@ -1,11 +1,13 @@
 """Ordered admission and basket admission against a serial replay in Python."""
 
 import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.operators.admission import admit_in_order, keyed_running_sum, left_after
-from shoplens.operators.inventory import admit_baskets
+from shoplens.operators import admission, inventory
+from shoplens.operators.admission import admit_in_order, keyed_running_sum, keyed_running_sums, left_after
+from shoplens.operators.inventory import admit_baskets, replay_slices
 
 
 def serial_admission(rows, capacity):
@@ -80,6 +82,41 @@ def test_admission_matches_serial_replay_with_hot_key(spark):
         assert (r.admitted, r.left) == want[r.s], r
 
 
+def test_phases_follow_the_bits_of_the_capacity(spark, monkeypatch):
+    """Requests of alternating size, the worst case for prefix sums: too large, then small enough."""
+    phases = []
+
+    def counted(*args, **kwargs):
+        phases.append(1)
+        return keyed_running_sums(*args, **kwargs)
+
+    monkeypatch.setattr(admission, "keyed_running_sums", counted)
+    capacity = {1: 1_000_000, 2: 37}
+    rows, left = [], capacity[1]
+    for seq in range(6000):
+        # Each large request just exceeds what is left, each small one is admitted.
+        amount = left + 1 if seq % 2 else max(1, left // 3000)
+        rows.append((1, seq, amount))
+        left -= 0 if seq % 2 else amount
+    rows += [(2, 10_000 + seq, 38 - seq) for seq in range(40)]
+    df = spark.createDataFrame([(k, s, a, capacity[k]) for k, s, a in rows], "k long, s long, a long, c long")
+    want = serial_admission(rows, capacity)
+    got = admit_in_order(df, "k", "s", "a", "c", partitions=3).collect()
+    assert {r.s: r.admitted for r in got} == {s: ok for s, (ok, _) in want.items()}
+    assert len(phases) <= capacity[1].bit_length()
+
+
+def test_phases_of_money(spark):
+    """Exact decimals, where half a room is no whole cent."""
+    rng = random.Random(5)
+    capacity = {k: Decimal(rng.randint(1, 30_000)) / 100 for k in range(40)}
+    rows = [(rng.randrange(40), seq, Decimal(int(rng.paretovariate(0.6)) % 40_000) / 100) for seq in range(3000)]
+    df = spark.createDataFrame([(k, s, a, capacity[k]) for k, s, a in rows], "k long, s long, a decimal(18,2), c decimal(18,2)")
+    want = serial_admission(rows, capacity)
+    got = admit_in_order(df, "k", "s", "a", "c", left_column="left").collect()
+    assert {r.s: (r.admitted, r.left) for r in got} == want
+
+
 def test_baskets_match_serial_replay(spark):
     rng = random.Random(11)
     capacity = {k: rng.randint(0, 25) for k in range(1, 20)}
@@ -134,3 +171,28 @@ def test_baskets_with_tiny_arrow_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     for row in got:
         assert row.committed == committed[row.r] and row.fits == fits[(row.r, row.k)], row
+
+
+def test_only_slices_with_other_starting_stock_are_replayed(spark, monkeypatch):
+    """Products sell out in turn, each within a few requests, so most slices settle at once."""
+    replayed = []
+
+    def counted(lines, *args):
+        replayed.append(sorted(r[0] for r in lines.select("_slice").distinct().collect()))
+        return replay_slices(lines, *args)
+
+    monkeypatch.setattr(inventory, "replay_slices", counted)
+    rng = random.Random(2)
+    capacity = {k: 40 for k in range(1, 41)}
+    lines = [(r, k, rng.randint(1, 5)) for r in range(1, 1201) for k in {1 + r // 30 % 40, 1 + (r + 7) // 30 % 40}]
+    df = spark.createDataFrame([(r, k, a, capacity[k]) for r, k, a in lines], "r long, k long, a int, c int")
+    committed, fits = serial_baskets(lines, capacity)
+    for row in admit_baskets(df, "r", "k", "a", "c", slices=12).collect():
+        assert row.committed == committed[row.r] and row.fits == fits[(row.r, row.k)], row
+    *rounds, last = replayed
+    assert last == list(range(12)) and rounds[0] == list(range(11))
+    assert all(0 not in again for again in rounds[1:]) and sum(map(len, rounds)) <= 2 * 11, replayed
+    # One slice needs no rounds at all.
+    replayed.clear()
+    assert admit_baskets(df, "r", "k", "a", "c").filter("committed").count() == sum(committed[r] for r, _, _ in lines)
+    assert replayed == [[0]]
