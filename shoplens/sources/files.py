@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoplens.operators.base import durable
+
 # CSV dialect: header line, '"' quotes, quotes doubled inside quoted fields,
 # NULL and empty strings as empty fields, spaces kept as they are, times in
 # ISO form.
@@ -53,15 +55,61 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
              multiline: bool = True, fail_fast: bool = True) -> DataFrame:
     """Read CSV with a declared schema, no inference; an unparsable record fails the read.
 
-    ``multiline`` lets a quoted field hold line breaks; such files are read
-    whole per file instead of split, so large loads should come as many
-    files.
+    ``multiline`` lets a quoted field hold line breaks; :func:`csv_records`
+    then finds the records first. Without it every line is a record.
     """
     opts = dict(CSV_OPTIONS, header="true" if header else "false")
-    opts["multiLine"] = "true" if multiline else "false"
     opts["mode"] = "FAILFAST" if fail_fast else "PERMISSIVE"
-    opts["enforceSchema"] = "true"
-    return spark.read.schema(schema).options(**opts).csv(path)
+    if not multiline:
+        return spark.read.schema(schema).options(**opts, enforceSchema="true").csv(path)
+    ddl = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    records = csv_records(spark, path, header)
+    return records.select(F.from_csv("record", ddl, dict(opts, multiLine="true")).alias("_row")).select("_row.*")
+
+
+def csv_records(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """The records of CSV files as text (``record``), found by many tasks together even in one large file.
+
+    Quotes come in pairs, doubled ones included, so a line break belongs to a
+    field if the quotes before it are odd in number. Spark reads files in byte
+    ranges (``spark.sql.files.maxPartitionBytes``). Each range counts its lines
+    with an odd number of quotes; added up over the ranges before it, these
+    counts tell which lines open a record of several lines (the first, third
+    and so on of a file) and which close it. All other lines outside such pairs
+    are records by themselves.
+
+    A quote that is never closed is an error, as are quotes in an unquoted
+    field unless they are even in number. Blank lines between records are
+    skipped; with ``header`` the first line of every file is, too.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+        "value",
+        (quotes % 2).alias("_odd"),
+    )
+    own = Window.partitionBy("_file", "_block").orderBy("_line")
+    lines = lines.withColumns({
+        "_own": F.sum("_odd").over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow)), "_number": F.row_number().over(own),
+    }).transform(durable)
+    ranges = lines.groupBy("_file", "_block").agg(F.sum("_odd").alias("_all"))
+    upto = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = ranges.withColumn("_upto", F.sum("_all").over(upto)).transform(durable)  # one row per range
+    unclosed = ranges.groupBy("_file").agg(F.sum("_all").alias("_all")).filter("_all % 2 = 1").first()
+    if unclosed:
+        raise ValueError(f"a quoted field is never closed in {unclosed._file}")
+    if header:
+        lines = lines.filter("_block > 0 or _number > 1")
+    lines = lines.join(ranges, ["_file", "_block"]).withColumn("_seen", F.col("_own") + F.col("_upto") - F.col("_all"))
+    alone = (F.col("_seen") % 2 == 0) & (F.col("_odd") == 0)
+    in_order = F.array_sort(F.collect_list(F.struct("_block", "_line", "value")))
+    joined = lines.filter(~alone).groupBy("_file", F.floor((F.col("_seen") + 1) / 2).alias("_pair")).agg(
+        F.array_join(F.transform(in_order, lambda x: x["value"]), "\n").alias("value")
+    )
+    records = lines.filter(alone).select("value").unionByName(joined.select("value"))
+    return records.select(F.regexp_replace("value", "\\r$", "").alias("record")).filter("record != ''")
 
 
 def _jvm_path(spark: SparkSession, path: str):

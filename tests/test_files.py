@@ -1,6 +1,8 @@
 """CSV round trips, atomic writes, clustered layout, profiles and approximate aggregates."""
 
+import csv
 import os
+import random
 
 import duckdb
 import pytest
@@ -35,6 +37,42 @@ def test_csv_load_fails_on_a_bad_record(spark, scratch):
         df.collect()
 
 
+def test_one_file_with_line_breaks_is_parsed_by_many_tasks(spark, scratch):
+    """Fields over several lines, some across the cuts between tasks, as Python's csv module reads them."""
+    rng = random.Random(4)
+    path = os.path.join(scratch, "large.csv")
+    pieces = ["word", '"', ",", "\n", "\n\n", "\r\n", '""', " ", "\u00fc", "x" * 300]
+    rows = [(i, *("".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(2))) for i in range(3000)]
+    rows[1000] = (1000, "line\n" * 2000, 'a "long" field')
+    with open(path, "w", newline="") as f:
+        csv.writer(f).writerows([("id", "a", "b"), *rows])
+    # Many byte ranges, and no merging of small tasks.
+    confs = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in confs}
+    for k, v in confs.items():
+        spark.conf.set(k, v)
+    try:
+        records = files.csv_records(spark, path, header=True)
+        parts = records.groupBy(F.spark_partition_id()).count().collect()
+        assert len(parts) >= 4 and max(r["count"] for r in parts) < 1500
+        got = files.read_csv(spark, path, "id int, a string, b string", header=True)
+        assert sorted(map(tuple, got.collect())) == [(i, a or None, b or None) for i, a, b in rows]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def test_csv_with_an_open_quote_or_nothing(spark, scratch):
+    path = os.path.join(scratch, "open.csv")
+    with open(path, "w") as f:
+        f.write('1,"closed"\n2,"never closed\n3,x\n')
+    with pytest.raises(ValueError, match="never closed"):
+        files.read_csv(spark, path, "id int, a string")
+    empty = os.path.join(scratch, "empty.csv")
+    open(empty, "w").close()
+    assert files.read_csv(spark, empty, "id int, a string").collect() == []
+
+
 def test_export_of_users_reads_back_equal(spark, sf0001, scratch):
     users = ShopTables(spark, sf0001).shop_users
     path = os.path.join(scratch, "users.csv")
