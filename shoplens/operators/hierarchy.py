@@ -1,15 +1,14 @@
 """Tree reports over parent-id adjacency lists (categories, organization units).
 
-Trees are walked level by level from the roots down; every path
-carries its root id and the ids on it, so no per-node lookup is needed and
-cycles cannot loop. Facts are aggregated per node first, then spread to
+Trees are walked by doubling: every node knows the way to an ancestor,
+each round appends that ancestor's own way, and so the distance doubles. A tree
+of a thousand levels takes ten rounds. Every path carries the ids on it, so no
+per-node lookup is needed and cycles cannot loop. Facts are aggregated per node first, then spread to
 ancestors by exploding the path ids and grouping by ancestor.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +22,21 @@ def walk_tree(nodes: DataFrame, separator: str, max_depth: int | None = None, ac
 
     Returns ``id, name, level (root 1), path (names joined by separator),
     root_id, path_ids``. An inactive node (``is_active`` not true) hides its
-    subtree when ``active_only``. The tree is walked level by level until no
-    children are left, or ``max_depth`` levels where that is given.
+    subtree when ``active_only``, and so does a parent that does not exist or
+    a loop of parents. ``max_depth`` leaves out deeper levels.
     """
-    nodes = nodes.select("id", "name", "parent_id", "is_active")
-    nodes = durable(nodes.filter("is_active") if active_only else nodes)
-    level = nodes.filter("parent_id is null").select(
-        "id", "name", F.lit(1).alias("level"), F.col("name").alias("path"), F.col("id").alias("root_id"),
-        F.array("id").alias("path_ids"),
-    )
-    levels = []
-    while max_depth is None or len(levels) < max_depth:
-        level = durable(level)
-        if level.isEmpty():
-            break
-        levels.append(level)
-        above = level.select(F.col("id").alias("parent_id"), "level", "path", "root_id", "path_ids")
-        level = nodes.join(above, "parent_id").filter(~F.array_contains("path_ids", F.col("id"))).select(
-            "id", "name", (F.col("level") + 1).alias("level"), F.concat_ws(separator, "path", "name").alias("path"),
-            "root_id", F.array_append("path_ids", F.col("id")).alias("path_ids"),
+    nodes = nodes.filter("is_active") if active_only else nodes
+    # Each node with its way up to, but without, the ancestor _up; NULL when the way starts at a root.
+    walked = durable(nodes.select("id", "name", F.col("parent_id").alias("_up"), F.col("name").alias("path"), F.array("id").alias("path_ids")))
+    while not walked.filter("_up is not null").isEmpty():
+        above = walked.select(F.col("id").alias("_up"), F.col("_up").alias("_next"), F.col("path").alias("_path"), F.col("path_ids").alias("_ids"))
+        further = walked.join(above, "_up").filter(~F.array_contains("_ids", F.col("id"))).select(
+            "id", "name", F.col("_next").alias("_up"), F.concat_ws(separator, "_path", "path").alias("path"),
+            F.concat("_ids", "path_ids").alias("path_ids"),
         )
-    return reduce(DataFrame.union, levels) if levels else level
+        further = further if max_depth is None else further.filter(F.size("path_ids") <= max_depth)
+        walked = durable(walked.filter("_up is null").union(further))
+    return walked.select("id", "name", F.size("path_ids").alias("level"), "path", F.col("path_ids")[0].alias("root_id"), "path_ids")
 
 
 def category_hierarchy(categories: DataFrame, products: DataFrame, order_items: DataFrame, orders: DataFrame,
@@ -148,14 +141,12 @@ def org_sales_hierarchy(units: DataFrame, employees: DataFrame, orders: DataFram
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """``id`` and ``ancestor`` for every node, itself and all above it, each once even where parents form a loop."""
-    parents = durable(nodes.select(F.col("id").alias("_child"), "parent_id").filter("parent_id is not null").distinct())
-    known = new = durable(nodes.select("id", F.col("id").alias("ancestor")).distinct())
-    known_ids = nodes.select(F.col("id").alias("parent_id")).distinct()
-    parents = durable(parents.join(known_ids, "parent_id", "left_semi"))
-    while not new.isEmpty():
-        above = new.join(parents, F.col("ancestor") == F.col("_child")).select("id", F.col("parent_id").alias("ancestor"))
-        new = durable(above.distinct().join(known, ["id", "ancestor"], "left_anti"))
-        known = known.union(new)
+    ids = nodes.select("id").distinct()
+    parents = nodes.select("id", F.col("parent_id").alias("ancestor")).join(ids.withColumnRenamed("id", "ancestor"), "ancestor", "left_semi")
+    known, pairs = durable(ids.select("id", F.col("id").alias("ancestor")).union(parents.select("id", "ancestor")).distinct()), 0
+    while pairs != (pairs := known.count()):
+        further = known.withColumnsRenamed({"id": "_id", "ancestor": "_further"})
+        known = durable(known.join(further, F.col("ancestor") == F.col("_id")).select("id", F.col("_further").alias("ancestor")).distinct())
     return known
 
 

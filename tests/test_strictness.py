@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from shoplens.operators import hierarchy, logs, sellers
+from shoplens.operators.base import durable
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.session import checkpoint_root
 from shoplens.sources.sql import run_sql
@@ -62,6 +63,24 @@ def test_deep_organizations_keep_their_revenue(spark):
     assert rows[1].total_revenue == rows[120].own_revenue == Decimal("50.00")
 
 
+def test_a_chain_of_a_thousand_levels_takes_ten_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(hierarchy, "durable", lambda df: rounds.append(1) or durable(df))
+    # A chain, two loops, what hangs below a loop, and a node whose parent does not exist.
+    links = [(i, i - 1 or None) for i in range(1, 1001)] + [(2001, 2003), (2002, 2001), (2003, 2002), (2004, 2001), (2005, 2005), (2006, 9999)]
+    nodes = spark.createDataFrame([(i, f"n{i}", up, True) for i, up in links], "id long, name string, parent_id long, is_active boolean")
+    tree = {r.id: r for r in hierarchy.walk_tree(nodes, "/").collect()}
+    assert sorted(tree) == list(range(1, 1001)) and len(rounds) <= 11
+    assert all(r.level == i and r.root_id == 1 and r.path_ids == list(range(1, i + 1)) for i, r in tree.items())
+    assert tree[3].path == "n1/n2/n3"
+    assert {r.id for r in hierarchy.walk_tree(nodes, "/", max_depth=9).collect()} == set(range(1, 10))
+    above = {}
+    for i, up in hierarchy.ancestors(nodes.filter("id <= 40 or id > 2000")).collect():
+        above.setdefault(i, set()).add(up)
+    assert above[40] == set(range(1, 41)) and above[2002] == {2001, 2002, 2003} and above[2004] == {2001, 2002, 2003, 2004}
+    assert above[2005] == {2005} and above[2006] == {2006}
+
+
 def test_final_days_survive_a_run_without_new_rows(spark, fresh):
     days = spark.createDataFrame([("N", dt.date(2024, 5, 1), 3), ("N", dt.date(2024, 6, 1), 1)], "region string, day date, orders long")
     runner.write_final_days(days, dt.datetime(2024, 5, 20), fresh)
