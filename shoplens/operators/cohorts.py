@@ -78,7 +78,7 @@ def cohort_retention(orders: DataFrame, statuses=SETTLED, compat: bool = False)
 
 
 def cohort_ltv(orders: DataFrame, as_of="2025-01-01", start_month=None, max_periods: int = 12,
-               statuses=("COMPLETED",)) -> DataFrame:
+               statuses=("COMPLETED",), compat: bool = False) -> DataFrame:
     """Per cohort and period since first order: retention, revenue and lifetime-value figures.
 
     Cohorts start at ``start_month`` (default: 12 months before ``as_of``);
@@ -88,22 +88,29 @@ def cohort_ltv(orders: DataFrame, as_of="2025-01-01", start_month=None, max_peri
     lifetime = 100 / r months. LTV is per cohort, not per customer. Months
     come from the order's creation time; orders at or after ``as_of`` are
     ignored.
+
+    ``compat=True`` gives the legacy results of this report: months come from
+    the order date, orders without one being left out, and the period is the
+    month field of the elapsed interval, which wraps at 12. A cohort then has
+    one row per month with sales, several of which may carry the same period,
+    and its revenue is added up in order of period and month.
     """
     end = to_datetime(as_of)
     first = to_datetime(start_month) if start_month is not None else shift_months(end.replace(day=1), -12)
     recent = orders.filter(F.col("created_at") < ntz(end))
-    um = user_months(recent, statuses, F.to_date("created_at")).withColumn(
-        "period", _months_between(F.col("month"), F.col("cohort_month"))
-    )
+    recent = recent.filter("order_date is not null") if compat else recent
+    elapsed = _months_between(F.col("month"), F.col("cohort_month"))
+    um = user_months(recent, statuses, F.col("order_date") if compat else F.to_date("created_at"))
+    um = um.withColumns({"_elapsed": elapsed, "period": elapsed % 12 if compat else elapsed})
     um = um.filter((F.col("cohort_month") >= F.lit(first.date())) & (F.col("period") <= max_periods))
-    sizes = um.filter(F.col("period") == 0).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    per = um.groupBy("cohort_month", "period").agg(
+    sizes = um.filter(F.col("_elapsed") == 0).groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    per = um.groupBy("cohort_month", "period", "_elapsed").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("orders").alias("orders"),
         F.coalesce(F.sum("s"), F.lit(0)).alias("_rev"),
     )
-    # A cohort has at most max_periods + 1 rows.
-    w = Window.partitionBy("cohort_month").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    # A cohort has a row per month at most.
+    w = Window.partitionBy("cohort_month").orderBy("period", "_elapsed").rowsBetween(Window.unboundedPreceding, 0)
     j = per.join(sizes, "cohort_month").withColumn("_cum", F.sum("_rev").over(w))
     r = F.col("active_customers") * 100.0 / F.col("cohort_size")
     return j.select(

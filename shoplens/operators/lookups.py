@@ -2,6 +2,11 @@
 
 Lookups take their keys as a DataFrame and use semi joins, so one job
 answers any number of keys and Spark picks the join strategy by size.
+
+The customer lookups take ``compat=True`` for callers that still expect
+positions: in place of its id, each user gets its place by id, counted over
+all users by :func:`list_users` and :func:`users_by_id` and over the users
+found by the others.
 """
 
 from __future__ import annotations
@@ -11,17 +16,25 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.dates import day_start, next_day_start
 from shoplens.operators.base import check_limit, distinct_lines
+from shoplens.operators.ordering import running_order
 
 USER_SUMMARY = ["id", "name", "email", "created_at"]
 
 
-def list_users(users: DataFrame) -> DataFrame:
+def _places(users: DataFrame) -> DataFrame:
+    """Users with their place in id order, from 1, as ``id``."""
+    return running_order(users.select(*USER_SUMMARY), [F.col("id").asc()], position="_place").withColumn("id", F.col("_place")).drop("_place")
+
+
+def list_users(users: DataFrame, compat: bool = False) -> DataFrame:
     """Every user with id, name, email and creation time, newest first (NULL times first)."""
+    users = _places(users) if compat else users
     return users.select(*USER_SUMMARY).orderBy(F.col("created_at").desc_nulls_first(), F.col("id").asc())
 
 
-def users_by_id(users: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+def users_by_id(users: DataFrame, ids: DataFrame, key: str = "id", compat: bool = False) -> DataFrame:
     """Users whose id is in ``ids[key]``; repeated keys count once, unknown keys give nothing."""
+    users = _places(users) if compat else users
     # A NULL key fails the job when it is met, without a separate pass over the keys.
     keys = ids.select(
         F.when(F.col(key).isNull(), F.raise_error(F.lit("a user id to look up is NULL")))
@@ -31,26 +44,29 @@ def users_by_id(users: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
     return users.join(keys, "id", "left_semi")
 
 
-def users_by_email(users: DataFrame, emails: DataFrame, key: str = "email", active_only: bool = True) -> DataFrame:
+def users_by_email(users: DataFrame, emails: DataFrame, key: str = "email", active_only: bool = True,
+                   compat: bool = False) -> DataFrame:
     """Users whose email equals a key exactly (case, spaces and Unicode all count)."""
     found = users.join(emails.select(F.col(key).alias("email")), "email", "left_semi")
     if active_only:
         found = found.filter(F.col("is_active"))
-    return found.select("id", "name", "email")
+    return (_places(found) if compat else found).select("id", "name", "email")
 
 
-def users_registered_after(users: DataFrame, date="2024-07-01") -> DataFrame:
+def users_registered_after(users: DataFrame, date="2024-07-01", compat: bool = False) -> DataFrame:
     """Users created strictly after the given day's midnight, newest first."""
+    found = users.filter(F.col("created_at") > day_start(date))
     return (
-        users.filter(F.col("created_at") > day_start(date))
+        (_places(found) if compat else found)
         .select(*USER_SUMMARY)
         .orderBy(F.col("created_at").desc(), F.col("id").asc())
     )
 
 
-def users_name_like(users: DataFrame, part: str = "a_e") -> DataFrame:
+def users_name_like(users: DataFrame, part: str = "a_e", compat: bool = False) -> DataFrame:
     """Users whose name matches ``LIKE '%part%'``; ``%`` and ``_`` in ``part`` stay wildcards."""
-    return users.filter(F.col("name").like(f"%{part}%")).select("id", "name", "email")
+    found = users.filter(F.col("name").like(f"%{part}%"))
+    return (_places(found) if compat else found).select("id", "name", "email")
 
 
 def count_users(users: DataFrame) -> DataFrame:

@@ -89,3 +89,30 @@ def test_positions_in_place_of_keys_in_compat(spark):
     assert counts == [(1, "u4"), (2, "u7"), (3, "u9"), (4, "u12")]
     above = [(r.user_id, r.name) for r in order_reports.users_with_total_above(orders, users, 15, compat=True).collect()]
     assert above == [(1, "u9"), (2, "u4")]
+
+
+def test_lookups_number_users_by_place_in_compat(spark):
+    from shoplens.operators import lookups
+
+    users = spark.createDataFrame([(u, name, f"{name}@x", None, None, None, None, None, True, None, dt.datetime(2024, 1, u)) for u, name in
+                                   ((4, "ann"), (7, "bob"), (9, "ade"), (12, "eve"))], SCHEMAS["shop_users"])
+    found = lambda df: [(r.id, r.name) for r in df.collect()]
+    assert found(lookups.list_users(users, compat=True)) == [(4, "eve"), (3, "ade"), (2, "bob"), (1, "ann")]
+    ids = spark.createDataFrame([(2,), (9,)], "id long")
+    assert found(lookups.users_by_id(users, ids, compat=True)) == [(2, "bob")] and found(lookups.users_by_id(users, ids)) == [(9, "ade")]
+    emails = spark.createDataFrame([("eve@x",)], "email string")
+    assert found(lookups.users_by_email(users, emails, compat=True)) == [(1, "eve")]
+    assert found(lookups.users_registered_after(users, "2024-01-05", compat=True)) == [(3, "eve"), (2, "ade"), (1, "bob")]
+    assert sorted(found(lookups.users_name_like(users, "a", compat=True))) == [(1, "ann"), (2, "ade")]
+
+
+def test_lifetime_value_periods_wrap_in_compat(spark):
+    orders = _orders(spark, [
+        (1, "10.00", dt.date(2023, 1, 5)), (1, "20.00", dt.date(2023, 2, 5)), (1, "40.00", dt.date(2024, 2, 5)),  # months 0, 1 and 13
+        (2, "30.00", dt.date(2023, 1, 9)),
+    ])
+    rows = lambda **how: [(r.period, r.cohort_size, r.active_customers, r.period_revenue, r.cumulative_revenue)
+                          for r in cohorts.cohort_ltv(orders, start_month="2023-01-01", max_periods=12, **how).orderBy("period", "cumulative_revenue").collect()]
+    first = [(0, 2, 2, Decimal("40.00"), Decimal("40.00")), (1, 2, 1, Decimal("20.00"), Decimal("60.00"))]
+    assert rows() == first
+    assert rows(compat=True) == first + [(1, 2, 1, Decimal("40.00"), Decimal("100.00"))]

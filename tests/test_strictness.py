@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from shoplens.operators import hierarchy, logs, sellers
+from shoplens.operators import orders as order_reports
 from shoplens.operators.base import durable
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.session import checkpoint_root
@@ -40,6 +41,10 @@ def test_a_bad_price_fails_the_csv_load(spark, fresh):
 @pytest.mark.parametrize("sql", [
     "WITH q AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{0}' USING parquet SELECT * FROM q",
     "FROM shop_users INSERT OVERWRITE DIRECTORY '{0}' USING parquet SELECT *",
+    "EXECUTE IMMEDIATE 'INSERT OVERWRITE DIRECTORY \"{0}\" USING parquet SELECT 1'", "LOAD DATA INPATH '{0}' INTO TABLE t",
+    "CACHE TABLE shop_users", "USE other", "ANALYZE TABLE shop_users COMPUTE STATISTICS", "BEGIN SELECT 1; END",
+    "SELECT transform(id) USING 'cat' AS a FROM shop_users", "SELECT (SELECT transform(id) USING 'cat' AS a FROM shop_users)",
+    "WITH q AS (SELECT transform(id) USING 'cat' AS a FROM shop_users) SELECT a FROM q",
     "DROP VIEW shop_users", "CREATE TABLE t (a int)", "SET a = b", "INSERT INTO shop_users VALUES (1)",
 ])
 def test_only_queries_run(spark, sf0001, fresh, sql):
@@ -50,10 +55,23 @@ def test_only_queries_run(spark, sf0001, fresh, sql):
 def test_queries_of_every_form_run(spark, sf0001):
     tables = ShopTables(spark, sf0001)
     for sql in ["SELECT 1 AS a", "WITH q AS (SELECT 1 AS a) SELECT a FROM q", "VALUES (1)", "-- note\n(SELECT 1) UNION ALL SELECT 2",
+                "SELECT status, sum(id) OVER w FROM shop_orders TABLESAMPLE (50 PERCENT) WINDOW w AS (ORDER BY id) ORDER BY 1 LIMIT 3 OFFSET 1",
+                "SELECT * FROM range(5) AS r(x), LATERAL (SELECT x + 1) y", "FROM shop_orders |> WHERE id > 1 |> AGGREGATE count(*) GROUP BY status",
+                "SELECT * FROM VALUES (1, 2) AS t(a, b) UNPIVOT (v FOR n IN (a, b))", "SELECT 1 EXCEPT SELECT 2",
                 "SELECT count(*) FROM shop_users u WHERE EXISTS (SELECT 1 FROM shop_orders o WHERE o.user_id = u.id)"]:
         assert run_sql(spark, tables, sql).count() >= 1
 
 
+def test_user_statistics_can_be_called_in_sql(spark, sf0001):
+    tables = ShopTables(spark, sf0001)
+    want = {tuple(r) for r in order_reports.user_statistics(tables.shop_orders, tables.shop_users, key="id").collect()}
+    got = run_sql(spark, tables, "SELECT u.id, s.* FROM shop_users u, LATERAL user_statistics(u.id) s")
+    assert {tuple(r) for r in got.collect()} == want
+    one = run_sql(spark, tables, "SELECT :id, * FROM user_statistics(:id)", {"id": 1}).collect()
+    assert [tuple(r) for r in one] == [w for w in want if w[0] == 1]
+    assert run_sql(spark, tables, "SELECT total_orders, total_spent FROM user_statistics(?)", [-5]).first() == (0, 0)
+
+
 def test_deep_organizations_keep_their_revenue(spark):
     units = spark.createDataFrame([(i, f"u{i}", "OFFICE", i - 1 or None, True) for i in range(1, 121)], SCHEMAS["org_units"])
     staff = spark.createDataFrame([(9, "n", "e", None, 120, None, "ACTIVE")], SCHEMAS["employees"])
