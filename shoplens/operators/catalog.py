@@ -16,6 +16,8 @@ and are numbered with the global-order helper.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -320,16 +322,22 @@ def insert_missing(products: DataFrame, inserts: DataFrame) -> ChangeResult:
     return ChangeResult(outcomes, table, empty, summary)
 
 
-def apply_patches(table: DataFrame, patches: DataFrame, key: str = "id") -> ChangeResult:
+def apply_patches(table: DataFrame, patches: DataFrame, key: str = "id", required=("name", "price")) -> ChangeResult:
     """Apply ``(record_id, column -> text value)`` patches; last write per column wins.
 
     ``patches`` has ``seq, record_id, params map<string,string>``. A patch is
     a hit when its record exists. For each record and column the value from
-    the patch with the largest seq is cast to the column's type.
+    the patch with the largest seq is cast to the column's type. A value that
+    does not fit its column, a NULL for one of the ``required`` columns, and a
+    column that is unknown or the key are rejected; the patch's other columns still apply.
     """
     types = {f.name: f.dataType for f in table.schema.fields}
     cells = patches.select("seq", "record_id", F.explode("params").alias("column", "value"))
-    bad = cells.filter(~F.col("column").isin(list(types)) | (F.col("column") == key))
+    fits = [(F.col("column") == c) & F.col("value").try_cast(t).isNotNull() for c, t in types.items()]
+    unknown = ~F.col("column").isin(list(types)) | (F.col("column") == key)
+    wrong = F.when(unknown, "42703").when(F.col("value").isNotNull() & ~reduce(or_, fits), "22P02").when(
+        F.col("value").isNull() & F.col("column").isin(list(required)), NOT_NULL)
+    bad = cells.withColumn("sqlstate", wrong).filter("sqlstate is not null")
     cells = cells.join(bad.select("seq", "column"), ["seq", "column"], "left_anti")
     last = cells.groupBy("record_id", "column").agg(F.max_by("value", "seq").alias("value"))
     per_record = last.groupBy("record_id").agg(F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("_p"))
@@ -338,7 +346,7 @@ def apply_patches(table: DataFrame, patches: DataFrame, key: str = "id") -> Chan
         *[
             F.col(c)
             if c == key
-            else F.when(F.map_contains_key(F.col("_p"), F.lit(c)), F.col("_p")[c].try_cast(types[c])).otherwise(F.col(c)).alias(c)
+            else F.when(F.map_contains_key(F.col("_p"), F.lit(c)), F.col("_p")[c].cast(types[c])).otherwise(F.col(c)).alias(c)
             for c in table.columns
         ]
     )
@@ -352,8 +360,8 @@ def apply_patches(table: DataFrame, patches: DataFrame, key: str = "id") -> Chan
         F.count(F.when(F.col("outcome") == "HIT", 1)).alias("hits"),
         F.count(F.when(F.col("outcome") == "MISS", 1)).alias("misses"),
     ).transform(with_scalars, changed)
-    rejects = bad.select("seq", F.lit("42703").alias("sqlstate"),
-                         F.format_string("unknown or key column %s", F.col("column")).alias("message"))
+    what = F.when(F.col("sqlstate") == "42703", "unknown or key column %s").otherwise("value does not fit column %s")
+    rejects = bad.select("seq", "sqlstate", F.replace(what, F.lit("%s"), F.col("column")).alias("message"))
     return ChangeResult(outcomes, patched, rejects, summary)
 
 

@@ -44,6 +44,13 @@ CHANGE_COLUMNS = ["seq", "op", "product_id", "sku", *CONTENT_COLUMNS, "changed_a
 BEFORE_FEED = -(2**62)
 
 
+# What each chunk of a feed reports beside its table.
+PART_SCHEMAS = {
+    "quarantine": "seq bigint, op string, sqlstate string",
+    "counts": "op string, outcome string, sqlstate string, changes bigint, first_seq bigint, last_seq bigint",
+}
+
+
 @dataclass
 class FeedResult:
     table: DataFrame

@@ -162,4 +162,5 @@ def sales_facts(spark: SparkSession, path: str, out: str | None = None) -> DataF
     lines = facts.sales_lines(t.order_items, t.shop_orders, t.shop_users, t.products, t.categories, t.employees)
     target = f"{run_folder(spark, 'sales_facts', out)}/lines"
     lines.write.partitionBy("state").parquet(target)
-    return spark.read.parquet(target).filter(F.col("state") == facts.SOUND).drop("state")
+    # Read with the schema that was written: a table without rows has no file to tell it.
+    return spark.read.schema(lines.schema).parquet(target).filter(F.col("state") == facts.SOUND).drop("state")

@@ -138,6 +138,14 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, ref
     return table
 
 
+def committed_chunks(spark: SparkSession, folder: str, part: str) -> DataFrame:
+    """The ``quarantine`` or ``counts`` of all committed chunks of a feed; what a stopped run left behind is not read."""
+    progress = f"{folder}/progress"
+    rows = spark.read.parquet(progress).select("table_path").collect() if _exists(spark, progress) else []
+    reader = spark.read.schema(changefeed.PART_SCHEMAS[part])
+    return reader.parquet(*[r.table_path.replace("/tables/", f"/{part}/") for r in rows]) if rows else spark.createDataFrame([], changefeed.PART_SCHEMAS[part])
+
+
 def catalog_apply_changes(spark: SparkSession, path: str, out: str | None = None, chunk_seqs: int | None = CHUNK_SEQS,
                           max_chunks: int | None = None) -> DataFrame:
     """The catalogue after the whole change feed, applied in seq order with serial semantics.
@@ -154,9 +162,8 @@ def catalog_apply_changes_counts(spark: SparkSession, path: str, out: str | None
     """Hits, misses and rejects per operation over the whole change feed, from all committed chunks."""
     folder = run_folder(spark, "catalog_apply_changes", out)
     catalog_apply_changes(spark, path, folder, chunk_seqs)
-    chunks = [r.table_path.replace("/tables/", "/counts/") for r in spark.read.parquet(f"{folder}/progress").collect()]
     outcome = F.when(F.col("outcome") == "REJECTED", "REJECT").otherwise(F.col("outcome"))
-    return spark.read.parquet(*chunks).groupBy("op", outcome.alias("outcome"), "sqlstate").agg(
+    return committed_chunks(spark, folder, "counts").groupBy("op", outcome.alias("outcome"), "sqlstate").agg(
         F.sum("changes").alias("changes"), F.min("first_seq").alias("first_seq"), F.max("last_seq").alias("last_seq")
     )
 

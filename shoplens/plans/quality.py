@@ -69,7 +69,8 @@ def cluster_table(spark: SparkSession, path: str, out: str | None = None) -> Dat
     t = ShopTables(spark, path)
     target = f"{run_folder(spark, 'cluster_table', out)}/shop_orders"
     files.cluster_table(t.shop_orders, target, "created_at", ["user_id", "created_at"], bloom=["user_id"])
-    return spark.read.parquet(target).select(*t.shop_orders.columns)
+    # Read with the schema that was written: a table without rows has no file to tell it.
+    return spark.read.schema(t.shop_orders.schema).parquet(target)
 
 
 def approx_distinct_buyers(spark: SparkSession, path: str) -> DataFrame:

@@ -16,9 +16,11 @@ from shoplens.streaming import aggregates, catalog
 from shoplens.streaming.runner import (
     compact,
     current_rows,
+    read_version,
     run_updates,
     stream_table,
     write_final_days,
+    write_version,
 )
 
 
@@ -55,10 +57,9 @@ def catalog_change_stream(spark: SparkSession, path: str, out: str | None = None
     folder = run_folder(spark, "catalog_change_stream", out)
     t = ShopTables(spark, path)
     src = source or t.location("product_changes")
-    winners = catalog.upsert_winners(stream_table(spark, src, SCHEMAS["product_changes"], max_files))
-    run_updates(winners, folder, "catalog_upserts", split=catalog.split_batch).awaitTermination()
-    compact(spark, folder, ["_k"], part="winners")
-    table = catalog.current_products(t.products, current_rows(spark, folder, ["_k"], part="winners"))
-    target = f"{folder}/products"
-    table.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    checked = catalog.checked_upserts(stream_table(spark, src, SCHEMAS["product_changes"], max_files))
+    run_updates(checked, folder, "catalog_upserts", split=catalog.split_batch).awaitTermination()
+    compact(spark, folder, ["_k"], part="winners", by="seq")
+    winners = current_rows(spark, folder, ["_k"], part="winners", by="seq")
+    write_version(catalog.current_products(t.products, winners), f"{folder}/products")
+    return read_version(spark, f"{folder}/products")

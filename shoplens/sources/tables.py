@@ -6,6 +6,8 @@ column types do not fit fails the scan instead of being cast silently.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -66,7 +68,8 @@ def read_table(
 
     ``schema`` may be a StructType, a DDL string, or None for a format that
     carries its own (parquet, orc, jdbc); CSV and JSON always need one. A
-    file that lacks a declared column or stores another type is an error.
+    table that lacks a declared column, or any file of which stores another
+    type, is an error; decimals of fewer digits but the same scale fit.
     Sources addressed by options alone take ``location=None``; a JDBC table,
     for example, is read in parallel slices with the options ``url``,
     ``dbtable``, ``partitionColumn``, ``lowerBound``, ``upperBound`` and
@@ -74,7 +77,14 @@ def read_table(
     """
     reader = spark.read.format(fmt)
     if schema is not None and fmt in ("parquet", "orc") and location is not None:
-        _check_types(reader.load(location).schema, schema, location)
+        stored = reader.load(location)
+        if len(stored.inputFiles()) > 1:
+            # One job reads the schema of every file; files whose types disagree fail it.
+            try:
+                stored = spark.read.format(fmt).option("mergeSchema", "true").load(location)
+            except (PySparkException, Py4JJavaError) as error:
+                raise ValueError(f"{location} does not fit its schema (its files disagree)") from error
+        _check_types(stored.schema, schema, location)
     if schema is not None:
         reader = reader.schema(schema)
     elif fmt not in ("parquet", "orc", "jdbc"):

@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.streaming.runner import event_instant
-
 SETTLED = ("COMPLETED", "DELIVERED")
 
 
@@ -34,16 +32,15 @@ def final_before(current: DataFrame, late_days: int = 10) -> dt.datetime | None:
     return seen and seen - dt.timedelta(days=late_days)
 
 
-def hourly_transfer_attempts(transfers: DataFrame, late: str = "1 day") -> DataFrame:
-    """Per tumbling hour of ``created_at`` and status: attempts and total amount."""
-    timed = transfers.withColumn("_t", event_instant("created_at")).withWatermark("_t", late)
-    return timed.groupBy(
-        F.window("_t", "1 hour").alias("_w"), F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"),
-        "status",
-    ).agg(
+def hourly_transfer_attempts(transfers: DataFrame) -> DataFrame:
+    """Per tumbling hour of ``created_at`` and status: attempts and total amount.
+
+    Every row counts, however late: there is no watermark, and the state is one row per hour and status.
+    """
+    return transfers.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("window_start"), "status").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.sum("amount").cast("decimal(38,2)").alias("amount_total"),
-    ).drop("_w")
+    )
 
 
 ORDER_REVENUE_STREAM_SQL = """

@@ -1,13 +1,12 @@
 """Streaming catalogue upsert: keep the product table current from the change feed.
 
-The stream keeps, per SKU, the valid UPSERT change with the largest
-``seq`` seen so far (a streaming ``max_by`` aggregation, so a change that
-arrives late cannot overwrite a newer one). A change with a NULL SKU, and
-every invalid change, is a group of its own: the former always inserts,
-the latter goes to the quarantine. The current product table is the base
-catalogue with the winning changes applied by the batch upsert, so after
-the whole feed has been read it equals the batch result however the rows
-were grouped into micro-batches.
+Each micro-batch writes, per SKU, its valid UPSERT change with the largest
+``seq``; over all batches the largest ``seq`` wins, so a change that arrives
+late cannot overwrite a newer one. The stream itself keeps no state. A change
+with a NULL SKU always inserts, and every invalid change goes to the
+quarantine. The current product table is the base catalogue with the winning
+changes applied by the batch upsert, so after the whole feed has been read it
+equals the batch result however the rows were grouped into micro-batches.
 """
 
 from __future__ import annotations
@@ -21,22 +20,20 @@ CHANGE_COLUMNS = ["seq", "op", "product_id", "sku", "name", "description", "pric
                   "changed_at"]
 
 
-def upsert_winners(changes: DataFrame, name_max: int = 200, sku_max: int = 50) -> DataFrame:
-    """Streaming aggregation of UPSERT changes into winners per SKU and rejected changes."""
+def checked_upserts(changes: DataFrame, name_max: int = 200, sku_max: int = 50) -> DataFrame:
+    """The UPSERT changes with the rule they break (``sqlstate``) and the key under which they compete (``_k``)."""
     checked = changes.filter(F.col("op") == "UPSERT").withColumn("sqlstate", catalog.row_rule(name_max, sku_max))
     key = F.when(F.col("sqlstate").isNull() & F.col("sku").isNotNull(), F.concat(F.lit("sku:"), F.col("sku"))).otherwise(
         F.concat(F.lit("seq:"), F.col("seq").cast("string"))
     )
-    cols = [*CHANGE_COLUMNS, "sqlstate"]
-    return checked.groupBy(key.alias("_k")).agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_c")).select(
-        "_k", *[F.col(f"_c.{c}").alias(c) for c in cols]
-    )
+    return checked.select(key.alias("_k"), *CHANGE_COLUMNS, "sqlstate")
 
 
 def split_batch(batch: DataFrame) -> dict[str, DataFrame]:
     """Winners and quarantined changes of one micro-batch."""
+    valid = batch.filter(F.col("sqlstate").isNull()).groupBy("_k").agg(F.max_by(F.struct(*CHANGE_COLUMNS), F.col("seq")).alias("_c"))
     return {
-        "winners": batch.filter(F.col("sqlstate").isNull()),
+        "winners": valid.select("_k", "_c.*"),
         "quarantine": batch.filter(F.col("sqlstate").isNotNull()).select("seq", "op", "sku", "sqlstate"),
     }
 

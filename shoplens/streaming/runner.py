@@ -16,24 +16,11 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def event_instant(col: str) -> Column:
-    """A wall-clock ``timestamp_ntz`` column as a zoned instant, read as UTC.
-
-    Watermarks and time windows need a zoned timestamp. Building it with an
-    explicit zone keeps hour and day boundaries on the wall clock whatever
-    the session time zone is.
-    """
-    c = F.col(col)
-    return F.make_timestamp(
-        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
-    )
-
-
 def stream_table(spark: SparkSession, location: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Read a Parquet table (a file or a folder of files) as a stream with its declared schema.
 
@@ -101,8 +88,8 @@ def _latest_snapshot(spark: SparkSession, folder: str, part: str) -> tuple[str,
     return f"{folder}/{part}_compacted/upto={last}", last
 
 
-def current_rows(spark: SparkSession, folder: str, keys: list[str], part: str = "updates") -> DataFrame:
-    """The latest row per key over all written batches (NULL key values are a group).
+def current_rows(spark: SparkSession, folder: str, keys: list[str], part: str = "updates", by: str = "batch_id") -> DataFrame:
+    """The latest row per key over all written batches (NULL key values are a group), the largest in ``by``.
 
     Reads the newest compacted snapshot (see :func:`compact`) and only the
     batch folders written after it, which partition pruning on ``batch_id``
@@ -114,11 +101,11 @@ def current_rows(spark: SparkSession, folder: str, keys: list[str], part: str =
         path, upto = snapshot
         updates = spark.read.parquet(path).unionByName(updates.filter(F.col("batch_id") > upto))
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(by)).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, folder: str, keys: list[str], part: str = "updates") -> None:
+def compact(spark: SparkSession, folder: str, keys: list[str], part: str = "updates", by: str = "batch_id") -> None:
     """Write the current rows, with the batch each came from, as a snapshot up to the last batch.
 
     The snapshot is written to a staging folder and renamed into place, so a
@@ -136,7 +123,7 @@ def compact(spark: SparkSession, folder: str, keys: list[str], part: str = "upda
     if snapshot is not None:
         source = spark.read.parquet(snapshot[0]).unionByName(updates.filter(F.col("batch_id") > snapshot[1]))
     values = [c for c in source.columns if c not in keys and c != "batch_id"]
-    rows = source.groupBy(*keys).agg(F.max_by(F.struct("batch_id", *values), F.col("batch_id")).alias("_r")).select(
+    rows = source.groupBy(*keys).agg(F.max_by(F.struct("batch_id", *values), F.col(by)).alias("_r")).select(
         *keys, *[F.col(f"_r.{c}").alias(c) for c in ["batch_id", *values]])
     target = f"{folder}/{part}_compacted/upto={upto}"
     staging = f"{folder}/{part}_compacted/.staging-{uuid.uuid4().hex}"
@@ -150,17 +137,19 @@ def compact(spark: SparkSession, folder: str, keys: list[str], part: str = "upda
 def write_final_days(current: DataFrame, horizon: dt.datetime | None, target: str, day: str = "day") -> None:
     """Write the days wholly before ``horizon``; a later run corrects a day that changed after all.
 
-    Each run writes a new version of the whole table below ``target`` and
-    renames it into place, so a failed write leaves the version before. Without
-    a horizon the table stays as it is. Read it
-    with :func:`read_final_days`.
+    Each run writes a new version of the whole table (see :func:`write_version`). Without a horizon the table
+    stays as it is. Read it with :func:`read_version`.
     """
-    if horizon is None:
-        return
-    staging, version = f"{target}/.staging-{uuid.uuid4().hex}", f"{target}/version={_last_version(current.sparkSession, target) + 1}"
-    current.filter(F.col(day) < F.lit(horizon.date())).write.mode("errorifexists").parquet(staging)
-    fs, src = _fs(current.sparkSession, staging)
-    if not fs.rename(src, _fs(current.sparkSession, version)[1]):
+    if horizon is not None:
+        write_version(current.filter(F.col(day) < F.lit(horizon.date())), target)
+
+
+def write_version(rows: DataFrame, target: str) -> None:
+    """Write ``rows`` as the next version below ``target``, renamed into place; a failed write leaves the version before."""
+    staging, version = f"{target}/.staging-{uuid.uuid4().hex}", f"{target}/version={_last_version(rows.sparkSession, target) + 1}"
+    rows.write.mode("errorifexists").parquet(staging)
+    fs, src = _fs(rows.sparkSession, staging)
+    if not fs.rename(src, _fs(rows.sparkSession, version)[1]):
         raise OSError(f"could not move {staging} to {version}")
 
 
@@ -170,6 +159,6 @@ def _last_version(spark: SparkSession, target: str) -> int:
     return max((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), default=0)
 
 
-def read_final_days(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of the finalized days."""
+def read_version(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of the table below ``target``."""
     return spark.read.parquet(f"{target}/version={_last_version(spark, target)}").drop("version")

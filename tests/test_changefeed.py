@@ -162,3 +162,19 @@ def test_counts_cover_the_feed_and_do_not_depend_on_chunks(spark, sf001, scratch
     assert sorted(map(str, whole)) == sorted(map(str, chunked))
     assert sum(r.changes for r in whole) == spark.read.parquet(f"{sf001}/product_changes.parquet").count()
     assert {r.outcome for r in whole} == {"HIT", "MISS", "REJECT"}
+
+
+def test_a_stopped_chunk_leaves_no_second_quarantine(spark, sf001, scratch):
+    """A chunk that wrote its parts but not its progress is done again; readers see it once."""
+    folder = os.path.join(scratch, "feed")
+    from shoplens.plans import catalog as jobs
+
+    jobs.catalog_apply_changes(spark, sf001, folder, chunk_seqs=500, max_chunks=2)
+    left = os.path.join(folder, "quarantine", "chunk=000003-stopped")
+    spark.read.parquet(os.path.join(folder, "quarantine", "*")).write.parquet(left)
+    jobs.catalog_apply_changes(spark, sf001, folder, chunk_seqs=500)
+    seqs = [r.seq for r in jobs.committed_chunks(spark, folder, "quarantine").collect()]
+    assert len(seqs) == len(set(seqs)) > 0
+    whole = os.path.join(scratch, "whole")
+    jobs.catalog_apply_changes(spark, sf001, whole)
+    assert sorted(seqs) == sorted(r.seq for r in jobs.committed_chunks(spark, whole, "quarantine").collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoplens.plans import streams
 from shoplens.streaming import aggregates
 from shoplens.streaming import catalog as catalog_stream
-from shoplens.streaming.runner import read_final_days
+from shoplens.streaming.runner import read_version
 from tests.compare import assert_same
 
 
@@ -56,7 +56,8 @@ def test_order_revenue_resumes_without_loss_or_double_count(spark, sf001, scratc
 
 
 def test_transfer_attempts_resume(spark, sf001, scratch):
-    got = _resume(spark, streams.transfer_incident_stream, sf001, "transfers", scratch, order=F.col("created_at"))
+    # Newest rows first: later files hold attempts of months ago, which count all the same.
+    got = _resume(spark, streams.transfer_incident_stream, sf001, "transfers", scratch, order=F.col("created_at").desc())
     assert_same(got, sf001, aggregates.TRANSFER_INCIDENT_STREAM_SQL)
 
 
@@ -71,10 +72,10 @@ def test_catalog_stream_ignores_older_changes_arriving_later(spark, sf001, scrat
 def test_finalized_days_survive_a_restart_without_new_rows(spark, sf001, scratch):
     out = os.path.join(scratch, "rev")
     current = streams.order_revenue_stream(spark, sf001, out=out)
-    final = read_final_days(spark, os.path.join(out, "final")).collect()
+    final = read_version(spark, os.path.join(out, "final")).collect()
     last_day = current.agg(F.max("day")).first()[0]
     assert 0 < len(final) < current.count()
     assert max(r.day for r in final) < last_day
     assert set(final) <= set(current.collect())
     streams.order_revenue_stream(spark, sf001, out=out)
-    assert set(read_final_days(spark, os.path.join(out, "final")).collect()) == set(final)
+    assert set(read_version(spark, os.path.join(out, "final")).collect()) == set(final)

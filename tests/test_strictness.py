@@ -103,9 +103,9 @@ def test_final_days_survive_a_run_without_new_rows(spark, fresh):
     days = spark.createDataFrame([("N", dt.date(2024, 5, 1), 3), ("N", dt.date(2024, 6, 1), 1)], "region string, day date, orders long")
     runner.write_final_days(days, dt.datetime(2024, 5, 20), fresh)
     runner.write_final_days(days, None, fresh)
-    assert [r.orders for r in runner.read_final_days(spark, fresh).collect()] == [3]
+    assert [r.orders for r in runner.read_version(spark, fresh).collect()] == [3]
     runner.write_final_days(days, dt.datetime(2024, 7, 1), fresh)
-    assert runner.read_final_days(spark, fresh).count() == 2
+    assert runner.read_version(spark, fresh).count() == 2
 
 
 def test_a_waiter_that_also_holds_the_lock_sees_the_other_holder(spark):
@@ -129,3 +129,12 @@ def test_ranking_audit_reports_every_broken_row(spark):
     columns = "seller_id long, name string, region string, total_sales decimal(38,2), transaction_count long, region_rank int, dense_rank int, row_number int, market_share_percent decimal(38,2)"
     good, bad = (1, "a", "R", Decimal(5), 1, 1, 1, 1, Decimal(1)), [(2, "b", "R", Decimal(5), 1, 1, 2, 2, Decimal(1)), (3, "c", "R", Decimal(5), 1, 3, 2, 2, Decimal(1)), (4, "d", "R", Decimal(-5), 1, 4, 4, 4, Decimal(1))]
     assert {r.seller_id for r in sellers.ranking_violations(spark.createDataFrame([good, *bad], columns)).collect()} == {2, 3, 4}
+
+
+def test_every_file_of_a_table_must_fit(spark, fresh):
+    good, bad = SCHEMAS["order_items"], "id int, order_id int, product_id bigint, quantity int, price decimal(10,2)"
+    spark.createDataFrame([(1, 1, 1, 1, Decimal("1.00"))], good).coalesce(1).write.parquet(fresh)
+    assert read_table(spark, fresh, good).count() == 1
+    spark.createDataFrame([(2, 1, 1, 1, Decimal("1.00"))], bad).coalesce(1).write.mode("append").parquet(fresh)
+    with pytest.raises(ValueError, match="does not fit"):
+        read_table(spark, fresh, good)
