@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import money
+from shoplens.operators.base import durable
 
 INHERITED = ["name", "phone", "city", "customer_tier"]
 
@@ -39,15 +40,16 @@ def merge_customers(users: DataFrame, orders: DataFrame, reviews: DataFrame, acc
     alone = F.when(F.coalesce(email, F.lit("")) == "", F.col("id"))
     keyed = users.withColumns({"_email": email, "_alone": alone})
     group = ["_email", "_alone"]
-    merged = keyed.groupBy(*group).agg(
+    merged = durable(keyed.groupBy(*group).agg(
         F.min("id").alias("user_id"),
         F.count(F.lit(1)).alias("merged_records"),
         *[F.min(F.when(F.col(c).isNotNull(), F.struct("id", c)))[c].alias(c) for c in INHERITED],
         F.min("registration_date").alias("registration_date"),
-    )
-    moved = keyed.join(
+    ))
+    # Both are read for every table that follows.
+    moved = durable(keyed.join(
         merged.filter("merged_records > 1").select("_email", "user_id"), "_email"
-    ).filter(F.col("_alone").isNull() & (F.col("id") != F.col("user_id"))).select(F.col("id").alias("old_id"), "user_id")
+    ).filter(F.col("_alone").isNull() & (F.col("id") != F.col("user_id"))).select(F.col("id").alias("old_id"), "user_id"))
     ids = users.select(F.col("id").alias("old_id")).join(moved, "old_id", "left").select(
         "old_id", F.coalesce("user_id", "old_id").alias("user_id")
     )

@@ -123,8 +123,12 @@ def blocking_pairs(locks: DataFrame, statement_chars: int = 200) -> DataFrame:
     resource = ["snapshot_id", "lock_type", "relation_name", "row_key"]
     active = locks.filter("state <> 'idle'")
     cut = lambda c: F.when(F.length(c) > statement_chars, F.concat(F.substring(c, 1, statement_chars), F.lit("..."))).otherwise(F.col(c))
-    waiting = active.filter(~F.col("granted")).select(
-        *resource, F.col("id").alias("waiting_id"), F.col("session_id").alias("waiting_session"),
+    # A waiter's own session is one of those on the resource.
+    sessions = active.groupBy(*resource).agg((F.count_distinct("session_id") - 1).alias("blockers"))
+    sessions = sessions.withColumnsRenamed({c: f"_{c}" for c in resource})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in resource]
+    waiting = active.filter(~F.col("granted")).join(sessions, same).select(
+        *resource, "blockers", F.col("id").alias("waiting_id"), F.col("session_id").alias("waiting_session"),
         ((wall_micros("snapshot_at") - wall_micros("query_start")).cast("decimal(20,0)") / 1000).cast("decimal(20,3)").alias("wait_ms"),
         cut("query").alias("waiting_query"),
     )
@@ -132,7 +136,6 @@ def blocking_pairs(locks: DataFrame, statement_chars: int = 200) -> DataFrame:
         *[F.col(c).alias(f"_{c}") for c in resource], F.col("id").alias("blocking_id"),
         F.col("session_id").alias("blocking_session"), cut("query").alias("blocking_query"), "granted", "query_start",
     )
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in resource]
     pairs = waiting.join(others, [*same, F.col("waiting_session") != F.col("blocking_session")])
     head = Window.partitionBy("waiting_id").orderBy(F.desc("granted"), F.asc_nulls_last("query_start"), "blocking_id")
     wait = F.col("wait_ms")
@@ -140,7 +143,7 @@ def blocking_pairs(locks: DataFrame, statement_chars: int = 200) -> DataFrame:
         "waiting_id", "blocking_id", "waiting_session", "blocking_session", "wait_ms",
         F.when(wait > 60_000, "CRITICAL").when(wait > 30_000, "HIGH").when(wait > 10_000, "MEDIUM").otherwise("LOW").alias("severity"),
         "waiting_query", "blocking_query",
-        F.size(F.collect_set("blocking_session").over(Window.partitionBy("waiting_id"))).cast("long").alias("blockers"),
+        "blockers",
         (F.row_number().over(head) == 1).alias("is_head"),
     )
 

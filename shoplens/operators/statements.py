@@ -1,17 +1,17 @@
 """Monthly account statements from the transfer log.
 
 A running balance needs every transfer of an account in order, and one account
-may hold a third of all transfers. So the order is resolved day by day: each
-day of an account gives its net change and its lowest point, and the days are
-then added up. No task sees more than one account's day, or one row per day.
+may hold a third of all transfers. The running sums therefore split an account
+over several tasks (see :mod:`shoplens.operators.admission`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import money
+from shoplens.operators.admission import keyed_running_sum
 from shoplens.operators.ledger import SETTLED
 
 
@@ -34,32 +34,21 @@ def account_statements(accounts: DataFrame, transfers: DataFrame, status: str =
     sides = F.when(own, F.array(side("to_account_id", amount, amount))).otherwise(
         F.array(side("from_account_id", nothing, amount), side("to_account_id", amount, nothing))
     )
-    moves = transfers.filter(F.col("status") == status).select("created_at", "seq", F.inline(sides)).select(
-        "account_id", F.to_date("created_at").alias("day"), "created_at", "seq", "money_in", "money_out"
+    moves = transfers.filter(F.col("status") == status).select("created_at", "seq", "id", F.inline(sides)).select(
+        "account_id", F.struct("created_at", "seq", "id").alias("_at"), "money_in", "money_out"
     )
-    in_day = Window.partitionBy("account_id", "day").orderBy("created_at", "seq").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    days = moves.withColumn("_balance", F.sum(F.col("money_in") - F.col("money_out")).over(in_day)).groupBy(
-        "account_id", "day"
-    ).agg(
+    change = F.col("money_in") - F.col("money_out")
+    moves = keyed_running_sum(moves, "account_id", "_at", change, "_balance")
+    months = moves.groupBy("account_id", F.trunc("_at.created_at", "month").alias("month")).agg(
+        F.min_by(F.col("_balance") - change, "_at").alias("_before"),
         money(F.sum("money_in")).alias("money_in"),
         money(F.sum("money_out")).alias("money_out"),
         F.count(F.lit(1)).alias("transfers_count"),
-        money(F.min("_balance")).alias("_low"),
-    )
-    earlier = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum(F.col("money_in") - F.col("money_out")).over(earlier), F.lit(0))
-    days = days.join(accounts.select(F.col("id").alias("account_id"), "opening_balance"), "account_id").withColumn(
-        "_opening", money(F.col("opening_balance") + before)
-    )
-    months = days.groupBy("account_id", F.trunc("day", "month").alias("month")).agg(
-        F.min_by("_opening", "day").alias("opening"),
-        money(F.sum("money_in")).alias("money_in"),
-        money(F.sum("money_out")).alias("money_out"),
-        F.sum("transfers_count").alias("transfers_count"),
-        money(F.min(F.col("_opening") + F.col("_low"))).alias("lowest"),
+        F.min("_balance").alias("_low"),
     )
+    months = months.join(accounts.select(F.col("id").alias("account_id"), "opening_balance"), "account_id").withColumns({
+        "opening": money(F.col("opening_balance") + F.col("_before")), "lowest": money(F.col("opening_balance") + F.col("_low")),
+    })
     closing = money(F.col("opening") + F.col("money_in") - F.col("money_out"))
     return months.select(
         "account_id", "month", "opening", "money_in", "money_out", "transfers_count", closing.alias("closing"), "lowest"

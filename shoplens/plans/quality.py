@@ -73,6 +73,14 @@ def cluster_table(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return spark.read.schema(t.shop_orders.schema).parquet(target)
 
 
+def interleave_products(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Products rewritten so that lookups by category, by price or by both read few files; returns the stored rows."""
+    t = ShopTables(spark, path)
+    target = f"{run_folder(spark, 'interleave_products', out)}/products"
+    files.interleave_table(t.products, target, ["category_id", "price"])
+    return spark.read.schema(t.products.schema).parquet(target)
+
+
 def approx_distinct_buyers(spark: SparkSession, path: str) -> DataFrame:
     return sketches.approx_distinct_buyers(ShopTables(spark, path).shop_orders)
 
@@ -85,3 +93,4 @@ READ_TABLE_SQL = "SELECT id, order_id, product_id, quantity, price FROM order_it
 WRITE_TABLE_SQL = "SELECT count(*) AS rows_written FROM product_changes"
 EXPORT_CSV_SQL = "SELECT count(*) AS rows_exported FROM shop_users"
 CLUSTER_TABLE_SQL = "SELECT * FROM shop_orders"
+INTERLEAVE_PRODUCTS_SQL = "SELECT * FROM products"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -163,3 +163,48 @@ def cluster_table(df: DataFrame, path: str, time_column: str, sort_by: list[str]
     for c in bloom or []:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
+
+
+def _as_number(df: DataFrame, column: str) -> Column:
+    """A number that sorts like the column, from the first six bytes of a string."""
+    kind = dict(df.dtypes)[column]
+    if kind == "string":
+        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(start, 16, 10).cast("double")
+    if kind == "date":
+        return F.unix_date(column).cast("double")
+    if kind.startswith("timestamp"):
+        return F.date_diff(F.to_date(column), F.lit("1970-01-01")) + F.hour(column) / 24.0
+    return F.col(column).cast("double")
+
+
+def interleaved_key(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
+    """A sort key that keeps rows close together that are close in all of ``columns``.
+
+    Each column is cut into at most ``2 ** bits`` parts of about equally many
+    rows (NULL in the first), and the bits of the parts' numbers take turns, the
+    highest first.
+    """
+    numbers = [_as_number(df, c) for c in columns]
+    parts = [i / (1 << bits) for i in range(1, 1 << bits)]
+    cuts = df.agg(*[F.percentile_approx(n, parts).alias(f"_{i}") for i, n in enumerate(numbers)]).first()
+    key = F.lit(0).cast("bigint")
+    for i, number in enumerate(numbers):
+        bounds = F.array(*[F.lit(c) for c in cuts[i] or []]).cast("array<double>")
+        part = F.when(number.isNull(), 0).otherwise(F.size(F.filter(bounds, lambda b: b < number))).cast("bigint")
+        for bit in range(bits):
+            key = key + F.shiftleft(F.shiftright(part, bit).bitwiseAND(F.lit(1)), bit * len(columns) + len(columns) - 1 - i)
+    return key
+
+
+def interleave_table(df: DataFrame, path: str, columns: list[str], partitions: int | None = None) -> None:
+    """Rewrite ``df`` at ``path`` so that lookups by any one of ``columns``, or by several, read few files.
+
+    A table sorted by one column skips files only in lookups by that column.
+    Here every file holds a small range of each (see :func:`interleaved_key`),
+    which Parquet's statistics show to a scan. The stored rows equal the input.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumn("_key", interleaved_key(df, columns))
+    laid = keyed.repartitionByRange(n, "_key", *columns).sortWithinPartitions("_key", *columns)
+    laid.drop("_key").write.mode("errorifexists").parquet(path)

@@ -1,10 +1,12 @@
 """CSV round trips, atomic writes, clustered layout, profiles and approximate aggregates."""
 
 import csv
+import datetime as dt
 import os
 import random
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +112,32 @@ def test_clustered_orders_skip_files_on_user_lookup(spark, sf001, scratch):
     assert hit_files < all_files and len(scanned) >= hit_files
 
 
+def _files_to_read(folder, column, low, high):
+    """How many files a scan for ``low <= column <= high`` opens by their statistics, and how many there are."""
+    hit, names = 0, [n for n in os.listdir(folder) if n.endswith(".parquet")]
+    for name in names:
+        meta = pq.read_metadata(os.path.join(folder, name))
+        at = meta.schema.names.index(column)
+        stats = [meta.row_group(i).column(at).statistics for i in range(meta.num_row_groups)]
+        hit += any(s.has_min_max and s.min <= high and s.max >= low for s in stats)
+    return hit, len(names)
+
+
+def test_interleaved_table_skips_files_for_either_column(spark, sf001, scratch):
+    t, target = ShopTables(spark, sf001), os.path.join(scratch, "products")
+    files.interleave_table(t.products, target, ["category_id", "price"], partitions=16)
+    assert spark.read.parquet(target).exceptAll(t.products).count() == 0 and spark.read.parquet(target).count() == t.products.count()
+    lows = t.products.agg(F.percentile_approx("price", [0.5, 0.55])).first()[0]
+    for column, low, high in (("category_id", 14, 14), ("price", *lows)):
+        read, all_files = _files_to_read(target, column, low, high)
+        assert all_files == 16 and 0 < read <= 8, (column, read)
+    dated = os.path.join(scratch, "orders")
+    files.interleave_table(t.shop_orders, dated, ["region", "order_date"], partitions=16)
+    for column, value in (("region", t.shop_orders.agg(F.max("region")).first()[0]), ("order_date", dt.date(2023, 7, 1))):
+        read, _ = _files_to_read(dated, column, value, value)
+        assert 0 < read <= 8, (column, read)
+
+
 def test_profile_counts_rows_and_files(spark, sf0001):
     t = ShopTables(spark, sf0001)
     row = quality.profile_table("order_items", t.order_items).collect()[0]

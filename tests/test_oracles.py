@@ -77,6 +77,7 @@ CASES = {
     "write_table": (quality_jobs.write_table, quality_jobs.WRITE_TABLE_SQL),
     "export_csv": (quality_jobs.export_csv, quality_jobs.EXPORT_CSV_SQL),
     "cluster_table": (quality_jobs.cluster_table, quality_jobs.CLUSTER_TABLE_SQL),
+    "interleave_products": (quality_jobs.interleave_products, quality_jobs.INTERLEAVE_PRODUCTS_SQL),
     "order_revenue_stream": (stream_jobs.order_revenue_stream, stream_aggregates.ORDER_REVENUE_STREAM_SQL),
     "transfer_incident_stream": (stream_jobs.transfer_incident_stream, stream_aggregates.TRANSFER_INCIDENT_STREAM_SQL),
     "catalog_change_stream": (stream_jobs.catalog_change_stream, catalog_stream.CATALOG_CHANGE_STREAM_SQL),
