@@ -30,14 +30,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates; repeated ids count once.
+    """One document of every group of near-duplicates.
 
-    Rows without an id cannot be named in a group and are kept.
+    Rows are told apart by id and text together, so different texts under one id both stay, and documents
+    without an id are treated like any other.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, radius=4)
-    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(heads, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=4, radius=4)
+    heads = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(heads, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

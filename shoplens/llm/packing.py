@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import slices
-from shoplens.llm.tokens import encoding, share_tokenizer
+from shoplens.llm.tokens import encoder, share_tokenizer
 from shoplens.operators.base import durable
 
 END_ID = 2  # closes every document
@@ -101,10 +101,10 @@ def tokenized_pieces(
 
     ``task`` and ``nth`` number the pieces of one length within a task.
     """
-    ranks = share_tokenizer(docs.sparkSession, tokenizer_dir)
+    files = share_tokenizer(docs.sparkSession, tokenizer_dir)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = encoding(ranks.value).encode_ordinary, TaskContext.get().partitionId(), Counter()
+        encode, task, seen = encoder(files.value), TaskContext.get().partitionId(), Counter()
         for batch in slices(batches, 200):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import slices
-from shoplens.llm.tokens import encoding, share_tokenizer
+from shoplens.llm.tokens import encoder, share_tokenizer
 from shoplens.sources.files import write_table
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -26,10 +27,10 @@ GROUP = ["source", "lang", "tokenizer"]
 def count_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """All columns of ``docs`` but ``text``, and ``tokens``: the text's exact count (null text: 0)."""
     docs = docs.drop("tokens")
-    ranks = share_tokenizer(docs.sparkSession, tokenizer_dir)
+    files = share_tokenizer(docs.sparkSession, tokenizer_dir)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_ordinary
+        encode = encoder(files.value)
         for batch in slices(batches):
             tokens = pa.array([len(encode(t)) if t else 0 for t in batch["text"].to_pylist()], pa.int64())
             batch = batch.remove_column(batch.schema.get_field_index("text"))
@@ -65,7 +66,12 @@ def commit_batch(changes: DataFrame, store: str, batch: str) -> bool:
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Documents and tokens of every group that still has documents, over all committed batches."""
-    batches = spark.read.parquet(f"{store}/batch=*")
+    """Documents and tokens of every group that still has documents, over all committed batches (none: no rows)."""
+    try:
+        batches = spark.read.parquet(f"{store}/batch=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        batches = spark.createDataFrame([], "source string, lang string, tokenizer string, documents long, tokens long")
     totals = batches.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
     return totals.where("documents <> 0 or tokens <> 0")

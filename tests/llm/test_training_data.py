@@ -19,7 +19,6 @@ from tests.llm.conftest import prose
 def ids(texts):
     """Every text's ids by the published tokenizer, with the end mark."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids + [packing.END_ID] for t in texts]
 
 
@@ -54,8 +53,15 @@ def test_smallest_piece_gives_way_to_a_tighter_pair():
     assert packing.plan_sequences({60: 1, 30: 1, 25: 1, 15: 1}, 100)[0] == (1, [60, 25, 15])
 
 
+def test_very_long_blanks_are_packed(spark):
+    blank = spark.createDataFrame([(1, "a" + " " * 1_200_000 + "b"), (2, "\n" * 1_100_000)], "doc_id long, text string")
+    lengths = packing.pack_documents(blank).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id for r in lengths} == {1, 2} and {r.n for r in lengths if r.doc_id == 1} == {1_200_002}
+
+
 def test_token_totals_follow_signed_changes(spark):
     store = f"{checkpoint_root(spark)}/totals-{uuid.uuid4().hex}"
+    assert token_rollups.token_totals(spark, store).count() == 0
     columns = "source string, lang string, tokenizer string, old_tokens long, new_tokens long"
     batches = {
         "a": [("s", "en", "v1", None, 10), ("s", "en", "v1", None, 5), (None, None, "v1", None, 0), ("t", "de", "v1", None, 3)],
