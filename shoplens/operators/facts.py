@@ -45,6 +45,30 @@ def sales_lines(order_items: DataFrame, orders: DataFrame, users: DataFrame, pro
     )
 
 
+DIMENSIONS = ["month", "region", "root_category_id", "customer_tier"]
+
+
+def sales_cube(lines: DataFrame, statuses=("COMPLETED", "DELIVERED")) -> DataFrame:
+    """Sales with subtotals for every combination of ``DIMENSIONS``, from the sound lines of :func:`sales_lines`.
+
+    ``dimensions`` names those a row is grouped by ('' for the grand total);
+    the others are NULL, as may be a value itself. Orders and buyers are
+    counted once per row, so these counts do not add up as the sums do. The
+    lines are first summed per order, which is what the 16 groupings repeat.
+    """
+    sold = lines.filter(F.col("status").isin(*statuses)).withColumn("month", F.trunc("day", "month"))
+    per_order = sold.groupBy(*DIMENSIONS, "order_id", "user_id").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    grouped = F.array_join(F.array_compact(F.array(*[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in DIMENSIONS])), ",")
+    cube = per_order.cube(*DIMENSIONS).agg(
+        F.count_distinct("order_id").alias("orders_count"),
+        F.count_distinct("user_id").alias("customers_count"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
+        *[F.grouping(c).alias(f"_{c}") for c in DIMENSIONS],
+    )
+    return cube.select(grouped.alias("dimensions"), *DIMENSIONS, "orders_count", "customers_count", "units", "revenue")
+
+
 SALES_FACTS_SQL = """
 WITH RECURSIVE tree AS (
   SELECT id, id AS root FROM categories WHERE parent_id IS NULL
@@ -57,3 +81,14 @@ JOIN products p ON p.id = i.product_id LEFT JOIN shop_users u ON u.id = o.user_i
 LEFT JOIN tree t ON t.id = p.category_id LEFT JOIN employees e ON e.id = o.sales_rep_id
 WHERE i.quantity > 0
 """
+
+SALES_CUBE_SQL = f"""
+WITH f AS ({SALES_FACTS_SQL}),
+s AS (SELECT *, date_trunc('month', day)::DATE AS month FROM f WHERE status IN ('COMPLETED', 'DELIVERED'))
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(region) = 0 THEN 'region' END,
+                 CASE WHEN grouping(root_category_id) = 0 THEN 'root_category_id' END,
+                 CASE WHEN grouping(customer_tier) = 0 THEN 'customer_tier' END) AS dimensions,
+       month, region, root_category_id, customer_tier, count(DISTINCT order_id) AS orders_count,
+       count(DISTINCT user_id) AS customers_count, coalesce(sum(quantity), 0) AS units, coalesce(sum(amount), 0) AS revenue
+FROM s GROUP BY CUBE (month, region, root_category_id, customer_tier)
+"""

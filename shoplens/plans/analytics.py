@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, cohorts, customers, facts, hierarchy, logs, products, sellers, timeseries
+from shoplens.operators import activity, cohorts, customers, facts, hierarchy, logs, products, promotions, sellers, timeseries
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources.tables import ShopTables
 
@@ -164,3 +164,12 @@ def sales_facts(spark: SparkSession, path: str, out: str | None = None) -> DataF
     lines.write.partitionBy("state").parquet(target)
     # Read with the schema that was written: a table without rows has no file to tell it.
     return spark.read.schema(lines.schema).parquet(target).filter(F.col("state") == facts.SOUND).drop("state")
+
+
+def sales_cube(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Subtotals of the wide sales table by month, region, root category and customer tier."""
+    return facts.sales_cube(sales_facts(spark, path, out))
+
+
+def promotion_results(spark: SparkSession, path: str) -> DataFrame:
+    return promotions.promotion_results(ShopTables(spark, path).shop_orders)

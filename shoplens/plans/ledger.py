@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import inventory, ledger, logs, statements
+from shoplens.operators import inventory, ledger, logs, passthrough, statements
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources.tables import ShopTables
 
@@ -97,3 +97,8 @@ def place_orders(spark: SparkSession, path: str, out: str | None = None) -> Data
     result = inventory.place_orders(t.products, t.accounts, requests, lines)
     paths = write_frames(result.frames(), run_folder(spark, "place_orders", out))
     return spark.read.parquet(paths["outcomes"])
+
+
+def pass_through_transfers(spark: SparkSession, path: str) -> DataFrame:
+    """Transfers of which the receiver sent on at least 90% within a day."""
+    return passthrough.pass_through_transfers(ShopTables(spark, path).transfers)

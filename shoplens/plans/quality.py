@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import quality, sketches
-from shoplens.plans.outputs import run_folder
+from shoplens.operators import loading, privacy, quality, sketches
+from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources import files
 from shoplens.sources.tables import TABLE_NAMES, ShopTables
 
@@ -73,6 +73,23 @@ def cluster_table(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return spark.read.schema(t.shop_orders.schema).parquet(target)
 
 
+def load_constrained_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load the raw tables into tables that keep every constraint; writes them and returns the refused rows."""
+    t = ShopTables(spark, path)
+    constraints = loading.shop_constraints()
+    loaded, refused = loading.load_constrained({name: t.table(name) for name in constraints}, constraints)
+    paths = write_frames({**loaded, "refused": refused}, run_folder(spark, "load_constrained_tables", out))
+    return spark.read.schema(refused.schema).parquet(paths["refused"])
+
+
+def erase_customers(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Erase the personal data of inactive customers; writes the new tables and returns what was done per user."""
+    t = ShopTables(spark, path)
+    requests = t.shop_users.filter("is_active = false").select("id")
+    result = privacy.erase_customers(t.shop_users, t.reviews, t.accounts, t.transfers, requests)
+    return spark.read.parquet(write_frames(result.frames(), run_folder(spark, "erase_customers", out))["outcomes"])
+
+
 def interleave_products(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Products rewritten so that lookups by category, by price or by both read few files; returns the stored rows."""
     t = ShopTables(spark, path)

@@ -4,7 +4,7 @@ import pytest
 
 from shoplens.operators import activity, catalog, cohorts, customers, facts, hierarchy, lookups, orders, products, segments, sellers
 from shoplens.plans import adhoc, analytics, reports
-from shoplens.operators import ledger, logs, quality, statements, timeseries
+from shoplens.operators import ledger, loading, logs, passthrough, privacy, promotions, quality, statements, timeseries
 from shoplens.plans import catalog as catalog_jobs
 from shoplens.plans import ledger as ledger_jobs
 from shoplens.plans import quality as quality_jobs
@@ -77,6 +77,11 @@ CASES = {
     "write_table": (quality_jobs.write_table, quality_jobs.WRITE_TABLE_SQL),
     "export_csv": (quality_jobs.export_csv, quality_jobs.EXPORT_CSV_SQL),
     "cluster_table": (quality_jobs.cluster_table, quality_jobs.CLUSTER_TABLE_SQL),
+    "sales_cube": (analytics.sales_cube, facts.SALES_CUBE_SQL),
+    "promotion_results": (analytics.promotion_results, promotions.PROMOTION_RESULTS_SQL),
+    "pass_through_transfers": (ledger_jobs.pass_through_transfers, passthrough.PASS_THROUGH_TRANSFERS_SQL),
+    "load_constrained_tables": (quality_jobs.load_constrained_tables, loading.LOAD_CONSTRAINED_TABLES_SQL),
+    "erase_customers": (quality_jobs.erase_customers, privacy.ERASE_CUSTOMERS_SQL),
     "interleave_products": (quality_jobs.interleave_products, quality_jobs.INTERLEAVE_PRODUCTS_SQL),
     "order_revenue_stream": (stream_jobs.order_revenue_stream, stream_aggregates.ORDER_REVENUE_STREAM_SQL),
     "transfer_incident_stream": (stream_jobs.transfer_incident_stream, stream_aggregates.TRANSFER_INCIDENT_STREAM_SQL),
