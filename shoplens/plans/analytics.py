@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import activity, cohorts, customers, facts, hierarchy, logs, products, promotions, sellers, timeseries
+from shoplens.operators import activity, cohorts, customers, facts, hierarchy, logs, products, promotions, reorder, sellers, timeseries
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources.tables import ShopTables
 
@@ -173,3 +173,9 @@ def sales_cube(spark: SparkSession, path: str, out: str | None = None) -> DataFr
 
 def promotion_results(spark: SparkSession, path: str) -> DataFrame:
     return promotions.promotion_results(ShopTables(spark, path).shop_orders)
+
+
+def reorder_plan(spark: SparkSession, path: str) -> DataFrame:
+    """January 2025's expected demand per product and what to reorder for it."""
+    t = ShopTables(spark, path)
+    return reorder.reorder_plan(t.products, t.order_items, t.shop_orders, month="2025-01-01")
