@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.base import durable
-from shoplens.operators.ordering import range_count
+from shoplens.operators.ordering import ROWS_PER_RANGE, range_count
 
 
 def keyed_running_sums(
@@ -103,9 +103,9 @@ def admit_in_order(
     decided = base.filter(~possible).withColumn("admitted", F.lit(False))
     pending = base.filter(possible)
     large = F.col(amount) > F.col("_room") - F.col(amount)  # over half the room
-    while not pending.isEmpty():
+    while rows := pending.count():
         sums = {"_all": F.col(amount), "_small": F.when(large, 0).otherwise(F.col(amount))}
-        summed = keyed_running_sums(pending, key, seq, sums, partitions)
+        summed = keyed_running_sums(pending, key, seq, sums, partitions or -(-rows // ROWS_PER_RANGE))
         with_it = F.col("_small") + F.when(large, F.col(amount)).otherwise(F.lit(0))
         halved = F.when(large, with_it <= F.col("_room")).otherwise(F.col("_small") > F.col("_room") - F.col("_small"))
         place = F.col(seq).alias("at")
