@@ -70,7 +70,7 @@ def cluster_table(spark: SparkSession, path: str, out: str | None = None) -> Dat
     target = f"{run_folder(spark, 'cluster_table', out)}/shop_orders"
     files.cluster_table(t.shop_orders, target, "created_at", ["user_id", "created_at"], bloom=["user_id"])
     # Read with the schema that was written: a table without rows has no file to tell it.
-    return spark.read.schema(t.shop_orders.schema).parquet(target)
+    return spark.read.schema(t.shop_orders.schema).parquet(target).select(*t.shop_orders.columns)
 
 
 def load_constrained_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
