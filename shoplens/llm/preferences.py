@@ -15,8 +15,9 @@ ROLES = ("assistant",)  # whose turns are trained on
 
 
 def render(turn: Column) -> Column:
-    """One turn as text, between role marks."""
-    role, text = F.coalesce(turn["role"], F.lit("unknown")), F.coalesce(turn["text"], F.lit(""))
+    """One turn as text, between role marks; what looks like a mark in the turn itself is broken by a backslash."""
+    plain = lambda value: F.replace(value, F.lit("<|"), F.lit("<\\|"))
+    role, text = plain(F.coalesce(turn["role"], F.lit("unknown"))), plain(F.coalesce(turn["text"], F.lit("")))
     return F.concat(F.lit("<|"), role, F.lit("|>\n"), text, F.lit("<|end|>\n"))
 
 
