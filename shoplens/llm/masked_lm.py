@@ -1,15 +1,17 @@
 """Document scores by masked pseudo-likelihood.
 
 A small window network predicts each word from the words on both sides of
-it: the embeddings of its neighbours pass a hidden layer and a hierarchical
-softmax over the vocabulary. The sum of the log-probabilities of all words
-given their neighbours is the document's pseudo-log-likelihood.
-
-The vocabulary holds every word that stands often enough in the documents, so
-it grows with them. Rarer words are put in classes by how often they stand
-there and by their ending; the words of a class are equally frequent, so they
-share its probability evenly. The softmax is a Huffman tree: a word costs as
-many two-way decisions as its code has bits, however large the vocabulary.
+it: the embeddings of its neighbours pass a hidden layer, a softmax chooses a
+group and a second one a place within the group. The sum of the
+log-probabilities of all words given their neighbours is the document's
+pseudo-log-likelihood.
+
+Frequent words have a place of their own. All others share one place per word
+ending, and each takes as much of its probability as it takes of the words
+there in all documents. So every word of the corpus counts by itself, while the
+network keeps its size. The tasks know a bounded number of words by heart;
+what rarer ones add to a document's score comes from a join with the table of
+counts.
 
 Every task trains on its own documents, and the tasks' weights are averaged in
 a few rounds, each row of weights by how often the task used it. Tasks send
@@ -27,48 +29,43 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import alnum_words, id_and_text, slices
 from shoplens.operators.base import durable
 
 SIDE = 2  # neighbours on each side
-BATCH = 4096  # words scored at once
-STEP = 512  # words per training step
-TOP = 7  # levels of the code tree whose nodes are computed for all words at once
+BATCH = 4096  # words scored at once, and the most in a training step
+FIRST = 256  # words in a task's first training steps, which grow with what it has seen
 BLOCK = 128  # rows of weights that are sent and averaged together
 SEED = 42  # of Spark's xxhash64
 
 
 @dataclass
 class Vocabulary:
-    """Word numbers: 0 for the text's edge, then frequent words and classes of rare words by falling count."""
+    """Numbers of words: 0 for the text's edge, then places in the network by falling count.
+
+    ``numbers`` and ``shares`` hold one entry per known word, then one per ending for the words not known.
+    """
 
-    words: dict[bytes, int]
-    classes: np.ndarray  # (count - 1, ending): the number of that class of rare words
-    hashes: np.ndarray  # of rare words that stand more than once, sorted
-    times: np.ndarray  # how often each of those stands
+    words: dict[bytes, int]  # known words and their entries
+    numbers: np.ndarray
+    shares: np.ndarray  # log of the entry's part of its place; for words not known their log count comes on top
     counts: np.ndarray  # per number from 1 on
-    log_sizes: np.ndarray  # per number: log of the distinct words that share it
 
-    def numbers(self, text: bytes | None) -> np.ndarray:
-        """The text's words as numbers."""
+    def entries(self, text: bytes | None) -> tuple[np.ndarray, list[bytes]]:
+        """The entry of every word, and the words that are not known."""
         words, find = alnum_words(text), self.words.get
-        out = np.array([find(w, 0) for w in words], np.int32)
-        rare = np.flatnonzero(out == 0)
-        if len(rare):
-            own = [words[i] for i in rare]
-            endings = np.array([zlib.crc32(w[-2:]) for w in own]) % self.classes.shape[1]
-            out[rare] = self.classes[self._times([xxhash.xxh64_intdigest(w, SEED) for w in own]) - 1, endings]
-        return out
+        out = np.array([find(w, -1) for w in words], np.int64)
+        rare = np.flatnonzero(out < 0)
+        unknown = [words[i] for i in rare]
+        out[rare] = [len(self.words) + _ending(w, len(self.numbers) - len(self.words)) for w in unknown]
+        return out, unknown
 
-    def _times(self, hashes: list[int]) -> np.ndarray:
-        if not len(self.hashes):
-            return np.ones(len(hashes), np.int64)
-        wanted = np.array(hashes, np.uint64)
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == wanted, self.times[at], 1)
+
+def _ending(word: bytes, endings: int) -> int:
+    return zlib.crc32(word[-2:]) % endings
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -92,84 +89,40 @@ def count_words(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learn_vocabulary(docs: DataFrame, minimum: int, endings: int) -> Vocabulary:
-    """Every word that stands ``minimum`` times or more, and classes of the others by count and ending."""
-    counts = durable(count_words(docs))
-    top = counts.where(F.col("n") >= minimum).orderBy(F.desc("n"), "word").toArrow()
-    rare = counts.where(F.col("n") < minimum)
-    last = F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")
-    groups = rare.groupBy("n", (F.crc32(last) % endings).alias("ending")).agg(F.count("*").alias("size")).orderBy("n", "ending").toArrow()
-    n, ending, size = (groups[c].to_numpy() for c in ("n", "ending", "size"))
-    totals = np.concatenate([n * size, top["n"].to_numpy()]).astype(np.int64)
-    order = np.argsort(-totals, kind="stable")
-    numbers = np.empty(len(order), np.int32)
-    numbers[order] = np.arange(1, len(order) + 1)
-    classes = np.zeros((max(1, minimum - 1), endings), np.int32)
-    classes[n - 1, ending] = numbers[: len(n)]
-    sizes = np.ones(1 + len(order))
-    sizes[numbers[: len(n)]] = size
-    seen = rare.where("n > 1").select(F.xxhash64("word").alias("hash"), F.col("n")).toArrow()
-    hashes = seen["hash"].to_numpy().view(np.uint64)
-    by_hash = np.argsort(hashes)
-    words = dict(zip(top["word"].to_pylist(), numbers[len(n) :].tolist()))
-    return Vocabulary(words, classes, hashes[by_hash], seen["n"].to_numpy()[by_hash], totals[order], np.log(sizes))
-
-
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """The lengths of a Huffman code for falling ``counts``, rising."""
-    n = len(counts)
-    weights, up = counts[::-1].tolist(), [0] * max(0, 2 * n - 1)
-    leaf, inner = 0, n
-    for new in range(n, 2 * n - 1):
-        total = 0
-        for _ in range(2):
-            if leaf < n and (inner >= new or weights[leaf] <= weights[inner]):
-                least, leaf = leaf, leaf + 1
-            else:
-                least, inner = inner, inner + 1
-            total += weights[least]
-            up[least] = new
-        weights.append(total)
-    depths = [0] * len(up)
-    for node in range(2 * n - 3, -1, -1):
-        depths[node] = depths[up[node]] + 1
-    return np.sort(np.array(depths[:n], np.int64))
-
-
-class CodeTree:
-    """The inner nodes on the way to every word, for words in order of falling count.
-
-    Codes are canonical: in that order they rise, and so do the nodes of each
-    level, which are numbered from the root down. Of sorted words, those that
-    go below a level are the last ones.
-    """
+def known_words(counts: DataFrame, most: int) -> Column:
+    """Which words the tasks know: the most frequent ones, ``most`` at most. Words of similar count go together."""
+    size = F.floor(16 * F.log2("n"))
+    least, total = 1 << 20, 0
+    for row in counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
+        total += row.words
+        if total > most:
+            break
+        least = row.size
+    return size >= least
 
-    def __init__(self, counts: np.ndarray):
-        lengths = code_lengths(counts)
-        self.depth = int(lengths.max(initial=0))
-        shares = np.int64(1) << (self.depth - lengths)
-        self.codes = np.cumsum(shares) - shares  # padded to the tree's depth
-        self.first = np.searchsorted(lengths, np.arange(self.depth), side="right")  # per level: the first word below it
-        self.shift, self.size, self.top = [], 0, 0  # per level: from a code's leading bits to the node
-        for level, first in enumerate(self.first):
-            start = int(self.codes[first]) >> (self.depth - level)
-            self.shift.append(self.size - start)
-            self.size += (1 << level) - start
-            self.top = self.size if level < TOP else self.top  # nodes of the top levels
-        self.odds = np.zeros(self.size, np.float32)  # log odds of the right side by the counts alone
-        for start, nodes, right in self.levels(np.arange(len(counts))):
-            low = nodes[0] if len(nodes) else 0
-            sides = [np.bincount(nodes - low, np.where(right == side, counts[start:], 0)) for side in (0, 1)]
-            self.odds[low : low + len(sides[0])] = np.log(sides[1] / sides[0])
-
-    def levels(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per level: the first of the sorted ``words`` that goes below it, and from there on each one's node and side."""
-        codes = self.codes[words]
-        for level, start in enumerate(np.searchsorted(words, self.first)):
-            if start == len(words):
-                break
-            ahead = codes[start:] >> (self.depth - level - 1)
-            yield start, (ahead >> 1) + self.shift[level], ahead & 1
+
+def learn_vocabulary(counts: DataFrame, known: Column, places: int, endings: int) -> Vocabulary:
+    """Places in the network for the most frequent ``known`` words and for the endings of all others."""
+    top = counts.where(known).orderBy(F.desc("n"), "word").toArrow()
+    last = F.expr("substring(word, greatest(octet_length(word) - 1, 1), 2)")
+    totals = np.zeros(endings)
+    for ending, n in counts.groupBy((F.crc32(last) % endings).alias("ending")).agg(F.sum("n")).collect():
+        totals[ending] = n
+    words, n = top["word"].to_pylist(), top["n"].to_numpy().astype(float)
+    own = min(places - endings, len(words))
+    ending = np.array([_ending(w, endings) for w in words], np.int64)
+    totals -= np.bincount(ending[:own], n[:own], endings)
+    counts_by_place = np.concatenate([n[:own], totals, np.zeros(places - endings - own)])
+    order = np.argsort(-counts_by_place, kind="stable")
+    numbers = np.empty(places, np.int32)
+    numbers[order] = np.arange(1, places + 1)
+    logs, shared = np.log(np.maximum(totals, 1)), numbers[own : own + endings]
+    return Vocabulary(
+        dict(zip(words, range(len(words)))),
+        np.concatenate([numbers[:own], shared[ending[own:]], shared]),
+        np.concatenate([np.zeros(own), np.log(n[own:]) - logs[ending[own:]], -logs]),
+        counts_by_place[order],
+    )
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -177,45 +130,60 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1])
 
 
+def _log_softmax(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log-probability of the chosen column of every row; ``z`` becomes the probabilities of all."""
+    z -= z.max(axis=1, keepdims=True)
+    own = z[np.arange(len(z)), chosen]
+    np.exp(z, out=z)
+    total = z.sum(axis=1, keepdims=True)
+    z /= total
+    return own - np.log(total[:, 0])
+
+
 @dataclass
 class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer, and a decision at every inner node of the code tree."""
+    """Embeddings of the neighbours, one hidden layer, and a softmax over groups and one over each group's places."""
 
-    tree: CodeTree
-    embed: np.ndarray  # (numbers, dim)
+    embed: np.ndarray  # (1 + places, dim)
     inner: np.ndarray  # (2 * SIDE * dim, hidden)
-    outer: np.ndarray  # (nodes, hidden + 1); the last column is the node's own tendency
+    groups: np.ndarray  # (groups, hidden + 1); the last column is the group's own tendency
+    places: np.ndarray  # (places, hidden + 1)
 
     @classmethod
-    def start(cls, counts: np.ndarray, dim: int = 16, hidden: int = 32, seed: int = 7) -> WindowNetwork:
-        """A network that predicts every word by its count alone."""
-        draw, tree = np.random.default_rng(seed), CodeTree(counts)
+    def start(cls, counts: np.ndarray, groups: int, dim: int = 16, hidden: int = 32, seed: int = 7) -> WindowNetwork:
+        """A network that predicts every place by its count alone."""
+        draw = np.random.default_rng(seed)
         embed = draw.normal(0, 0.3, (1 + len(counts), dim)).astype(np.float32)
         inner = draw.normal(0, (2 * SIDE * dim) ** -0.5, (2 * SIDE * dim, hidden)).astype(np.float32)
-        return cls(tree, embed, inner, np.concatenate([np.zeros((tree.size, hidden), np.float32), tree.odds[:, None]], axis=1))
+        tendencies = [np.log(np.maximum(c, 1e-6)) for c in (counts.reshape(groups, -1).sum(axis=1), counts)]
+        return cls(embed, inner, *(np.append(np.zeros((len(t), hidden)), t[:, None], axis=1).astype(np.float32) for t in tendencies))
 
     def arrays(self) -> list[np.ndarray]:
-        return [self.embed, self.inner, self.outer]
+        return [self.embed, self.inner, self.groups, self.places]
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Inputs and hidden values, the last of which is always one."""
         x = self.embed[around].reshape(len(around), -1)
-        h = np.ones((len(x), self.outer.shape[1]), np.float32)
+        h = np.ones((len(x), self.groups.shape[1]), np.float32)
         np.tanh(x @ self.inner, out=h[:, :-1])
         return x, h
 
+    def _parts(self, places: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Per group in sorted ``places``: its words, its rows of weights, and each word's place within the group."""
+        each = len(self.places) // len(self.groups)
+        starts = _runs(places // each) if len(places) else []
+        for a, b in zip(starts, [*starts[1:], len(places)]):
+            first = int(places[a]) // each * each
+            yield slice(a, b), slice(first, first + each), places[a:b] - first
+
     def log_probabilities(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        """Of the words in the middle, given their neighbours."""
+        """Of the numbers in the middle, given their neighbours."""
         order = np.argsort(middle)
         _, h = self.hidden(around[order])
-        logs, top = np.zeros(len(middle)), h @ self.outer[: self.tree.top].T
-        for start, nodes, right in self.tree.levels(middle[order] - 1):
-            if nodes[-1] < self.tree.top:
-                z = top[np.arange(start, len(h)), nodes]
-            else:
-                z = np.einsum("ij,ij->i", h[start:], self.outer.take(nodes, axis=0))
-            against = z * (1 - 2 * right).astype(np.float32)
-            logs[start:] -= np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        places = middle[order] - 1
+        logs = _log_softmax(h @ self.groups.T, places // (len(self.places) // len(self.groups)))
+        for words, rows, chosen in self._parts(places):
+            logs[words] += _log_softmax(h[words] @ self.places[rows].T, chosen)
         out = np.empty_like(logs)
         out[order] = logs
         return out
@@ -230,27 +198,24 @@ class WindowNetwork:
             uses[i][rows] += n
 
         order = np.argsort(middle)
-        around = around[order]
+        around, places = around[order], middle[order] - 1
         x, h = self.hidden(around)
-        n_top = self.tree.top
-        above = self.outer[:n_top].copy()
-        top, misses, passed = h @ above.T, np.zeros((len(h), n_top), np.float32), np.zeros(n_top, np.int64)
-        dh = np.zeros_like(h)
-        for start, nodes, right in self.tree.levels(middle[order] - 1):
-            if nodes[-1] < n_top:
-                at = np.arange(start, len(h))
-                misses[at, nodes] = (1 + np.tanh(top[at, nodes] / 2)) / 2 - right
-                passed += np.bincount(nodes, minlength=n_top)
-                continue
-            own, weights = h[start:], self.outer.take(nodes, axis=0)
-            z = np.einsum("ij,ij->i", own, weights)
-            miss = ((1 + np.tanh(z / 2)) / 2 - right).astype(np.float32)[:, None]
-            weights *= miss
-            dh[start:] += weights
-            runs = _runs(nodes)
-            move(2, nodes[runs], np.add.reduceat(miss * own, runs, axis=0), np.diff(runs, append=len(nodes)))
-        dh += misses @ above
-        move(2, slice(n_top), misses.T @ h, passed)
+        misses, group = h @ self.groups.T, places // (len(self.places) // len(self.groups))
+        _log_softmax(misses, group)
+        misses[np.arange(len(h)), group] -= 1
+        dh = misses @ self.groups
+        move(2, slice(None), misses.T @ h, len(h))
+        slopes, passed = np.zeros_like(self.places), np.zeros(len(self.places), np.int64)
+        for words, rows, chosen in self._parts(places):
+            own, weights = h[words], self.places[rows]
+            misses = own @ weights.T
+            _log_softmax(misses, chosen)
+            misses[np.arange(len(own)), chosen] -= 1
+            dh[words] += misses @ weights
+            np.matmul(misses.T, own, out=slopes[rows])
+            passed[rows] = len(own)
+        used = np.flatnonzero(passed)
+        move(3, used, slopes[used], passed[used])
         dh = dh[:, :-1] * (1 - np.square(h[:, :-1]))
         dx = (dh @ self.inner.T).reshape(-1, self.embed.shape[1])
         move(1, slice(None), x.T @ dh, len(middle))
@@ -270,13 +235,6 @@ def windows(numbers: np.ndarray) -> np.ndarray:
     return np.delete(views, SIDE, axis=1)
 
 
-def _blocks(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Neighbours and words of many texts in blocks of up to BATCH words."""
-    around, middle = np.concatenate([windows(t) for t in texts]), np.concatenate(texts)
-    for at in range(0, len(middle), BATCH):
-        yield around[at : at + BATCH], middle[at : at + BATCH]
-
-
 def _changes(old: WindowNetwork, new: WindowNetwork, uses: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The used rows of all weights, in blocks: their places, uses and changes."""
     for i, (before, after, n) in enumerate(zip(old.arrays(), new.arrays(), uses)):
@@ -308,31 +266,32 @@ def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([block]), pa.array([mean])], ["part", "block", "changes"])
 
 
-def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
+def train_network(docs: DataFrame, vocabulary: Broadcast, groups: int, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
     """Train in every task on its documents and average the weights, ``rounds`` times.
 
     The words of a text are dealt to the rounds in turn, so each is predicted once.
     """
-    network = WindowNetwork.start(vocabulary.value.counts)
+    network = WindowNetwork.start(vocabulary.value.counts, groups)
     for turn in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network)
 
         def fit(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            own = WindowNetwork(shared.value.tree, *(a.copy() for a in shared.value.arrays()))
+            own, past = WindowNetwork(*(a.copy() for a in shared.value.arrays())), 0
             seen, uses = [np.full(len(a), 1e-6, np.float32) for a in own.arrays()], [np.zeros(len(a), np.int64) for a in own.arrays()]
             for batch in slices(batches):
-                texts = [t for t in map(vocabulary.value.numbers, batch["body"].to_pylist()) if len(t)]
-                if not texts:
-                    continue
+                texts = [vocabulary.value.numbers[vocabulary.value.entries(t)[0]] for t in batch["body"].to_pylist()]
                 around = np.concatenate([windows(t)[turn::rounds] for t in texts])
                 middle = np.concatenate([t[turn::rounds] for t in texts])
-                for at in range(0, len(middle), STEP):
-                    own.step(around[at : at + STEP], middle[at : at + STEP], seen, uses, rate)
+                at = 0
+                while at < len(middle):
+                    upto = at + min(BATCH, max(FIRST, past // 16))
+                    own.step(around[at:upto], middle[at:upto], seen, uses, rate)
+                    past, at = past + upto - at, upto
             yield from _changes(shared.value, own, uses)
 
         changes = id_and_text(docs).mapInArrow(fit, "part long, block long, places binary, uses binary, changes binary")
         means = changes.repartition("part", "block").mapInArrow(_averages, "part long, block long, changes binary").toArrow()
-        network = WindowNetwork(network.tree, *(a.copy() for a in network.arrays()))
+        network = WindowNetwork(*(a.copy() for a in network.arrays()))
         for part, block, change in zip(*(means[c].to_pylist() for c in means.column_names)):
             rows = network.arrays()[part][block * BLOCK : (block + 1) * BLOCK]
             rows += np.frombuffer(change, np.float16).reshape(BLOCK, -1)[: len(rows)]
@@ -340,32 +299,42 @@ def train_network(docs: DataFrame, vocabulary: Broadcast, rounds: int = 2, rate:
     return network
 
 
-def score_documents(docs: DataFrame, minimum: int = 10, endings: int = 111, rounds: int = 2) -> DataFrame:
+def score_documents(docs: DataFrame, groups: int = 64, endings: int = 512, known: int = 1 << 17, rounds: int = 2) -> DataFrame:
     """Score every document by masked pseudo-likelihood.
 
     Reads ``doc_id`` and ``text``. Returns one row per input row: ``doc_id``,
     ``n_words``, ``log_likelihood`` (the sum over all its words) and
     ``mean_log_probability`` (null without words). Null and empty texts have
     no words and sum 0; repeated rows score alike; an empty table gives an
-    empty result. Words that stand fewer than ``minimum`` times in all documents
-    are predicted as classes.
+    empty result. The network has ``groups`` squared places, of which
+    ``endings`` are shared by rare words. Tasks hold the counts of up to
+    ``known`` words; those of all others are joined.
     """
     context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(learn_vocabulary(docs, minimum, endings))
-    network = context.broadcast(train_network(docs, vocabulary, rounds))
+    counts = durable(count_words(docs))
+    is_known = known_words(counts, known)
+    vocabulary = context.broadcast(learn_vocabulary(counts, is_known, groups * groups, endings))
+    network = context.broadcast(train_network(docs, vocabulary, groups, rounds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value
         for batch in slices(batches, 200):
-            texts = [vocabulary.value.numbers(t) for t in batch["body"].to_pylist()]
-            logs = [np.empty(0)]
-            for around, middle in _blocks(texts):
-                logp = network.value.log_probabilities(around, middle)
-                logs.append(logp - vocabulary.value.log_sizes[middle])
-            lengths = np.array([len(t) for t in texts], np.int64)
-            sums = np.concatenate([[0.0], np.cumsum(np.concatenate(logs))])
-            ends = np.cumsum(lengths)
-            totals = sums[ends] - sums[ends - lengths]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lengths), pa.array(totals)], ["doc_id", "n_words", "log_likelihood"])
-
-    scored = id_and_text(docs).mapInArrow(score, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            read = [words.entries(t) for t in batch["body"].to_pylist()]
+            entries = np.concatenate([e for e, _ in read])
+            around, middle = np.concatenate([windows(words.numbers[e]) for e, _ in read]), words.numbers[entries]
+            logs = words.shares[entries]
+            for at in range(0, len(logs), BATCH):
+                logs[at : at + BATCH] += network.value.log_probabilities(around[at : at + BATCH], middle[at : at + BATCH])
+            lengths = np.array([len(e) for e, _ in read], np.int64)
+            sums, ends = np.concatenate([[0.0], np.cumsum(logs)]), np.cumsum(lengths)
+            unknown = [np.array([xxhash.xxh64_intdigest(w, SEED) for w in own], np.uint64).view(np.int64) for _, own in read]
+            columns = [batch["row"], batch["doc_id"], pa.array(lengths), pa.array(sums[ends] - sums[ends - lengths])]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(unknown, pa.list_(pa.int64()))], ["row", "doc_id", "n_words", "known", "unknown"])
+
+    rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
+    scored = durable(rows.mapInArrow(score, "row long, doc_id long, n_words long, known double, unknown array<long>"))
+    rare = counts.where(~is_known).select(F.xxhash64("word").alias("word"), F.log("n").alias("log_n"))
+    more = scored.select("row", F.explode("unknown").alias("word")).join(rare, "word").groupBy("row").agg(F.sum("log_n").alias("more"))
+    total = F.col("known") + F.coalesce("more", F.lit(0.0))
+    out = scored.drop("unknown").join(more, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+    return out.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

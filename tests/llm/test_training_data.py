@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import langid, masked_lm, packing, preferences, token_rollups, vector_search
+from shoplens.llm.text import alnum_words
 from shoplens.session import checkpoint_root
 from tests.llm.conftest import prose
 
@@ -96,36 +97,41 @@ def test_every_position_of_short_texts_is_learned(spark):
     assert masked_lm.score_documents(docs).agg(F.min("mean_log_probability")).first()[0] > -0.5
 
 
-def test_vocabulary_grows_and_rare_words_count_by_themselves(spark):
-    common = [f"common{i}" for i in range(1000)]
-    rare = {f"rare{i}ed": 1 + i % 9 for i in range(90)}
-    rows = [(i, " ".join(common)) for i in range(10)] + [(10, " ".join(w for w, n in rare.items() for _ in range(n)))]
-    found = masked_lm.learn_vocabulary(spark.createDataFrame(rows, "doc_id long, text string"), minimum=10, endings=111)
-    assert set(found.words) == {w.encode() for w in common}
-    assert len(set(found.numbers(" ".join(common).encode()))) == 1000
-    for word, n in rare.items():
-        number = found.numbers(word.encode())[0]
-        share = found.counts[number - 1] / np.exp(found.log_sizes[number])
-        assert share == pytest.approx(n)
+@pytest.mark.parametrize("known", [1 << 17, 30, 0])
+def test_untrained_scores_are_sums_of_word_shares(spark, docs, texts, known):
+    """Before any training every word, frequent or not, is as likely as its count says."""
+    words = [alnum_words((t or "").encode()) for t in texts]
+    counts = Counter(w for own in words for w in own)
+    found = {r.doc_id: r for r in masked_lm.score_documents(docs, groups=8, endings=16, known=known, rounds=0).collect()}
+    assert len(found) == len(texts)
+    for i, own in enumerate(words):
+        plain = sum(np.log(counts[w] / counts.total()) for w in own)
+        assert found[i].n_words == len(own) and found[i].log_likelihood == pytest.approx(plain, rel=1e-4, abs=1e-3)
+
+
+def test_joined_counts_change_no_score(spark, docs):
+    """Both networks have the same 48 words of their own; all other words count the same whether tasks know them or not."""
+    score = lambda known: masked_lm.score_documents(docs.coalesce(1), groups=8, endings=16, known=known)
+    few, all_known = ({r.doc_id: r.log_likelihood for r in score(n).collect()} for n in (200, 1 << 17))
+    assert few == pytest.approx(all_known)
 
 
 @pytest.mark.parametrize("scale", [1, 60])
-def test_scoring_equals_a_walk_down_the_tree(scale):
+def test_scoring_equals_two_plain_choices(scale):
     draw = np.random.default_rng(2)
     counts = np.sort(draw.integers(1, 10_000, 400))[::-1]
-    network = masked_lm.WindowNetwork.start(counts)
+    network = masked_lm.WindowNetwork.start(counts, groups=20)
     around, middle = draw.integers(0, 401, (500, 4)), draw.integers(1, 401, 500)
     assert np.allclose(network.log_probabilities(around, middle), np.log(counts / counts.sum())[middle - 1], atol=1e-3)
-    network.outer += scale * draw.normal(0, 1, network.outer.shape).astype(np.float32)
+    for weights in (network.groups, network.places):
+        weights += scale * draw.normal(0, 1, weights.shape).astype(np.float32)
     every = np.stack([network.log_probabilities(around, np.full(500, w)) for w in range(1, 401)], axis=1)
     assert np.allclose(np.exp(every).sum(axis=1), 1, atol=1e-3)
-    assert np.allclose(network.log_probabilities(around, middle), every[np.arange(500), middle - 1], rtol=1e-4, atol=1e-3)
-    z = network.hidden(around)[1].astype(float) @ network.outer.T
-    plain = np.zeros(500)
-    for i, word in enumerate(middle):
-        for _, (node,), (right,) in network.tree.levels(np.array([word - 1])):
-            plain[i] -= np.logaddexp(0, -z[i, node] if right else z[i, node])
-    assert np.allclose(network.log_probabilities(around, middle), plain, rtol=1e-4, atol=1e-3)
+    h = network.hidden(around)[1].astype(float)
+    for i, place in enumerate(middle - 1):
+        group, own = network.groups @ h[i], network.places[place // 20 * 20 :][:20] @ h[i]
+        plain = group[place // 20] - np.logaddexp.reduce(group) + own[place % 20] - np.logaddexp.reduce(own)
+        assert every[i, place] == pytest.approx(plain, rel=1e-4, abs=1e-3)
 
 
 def test_network_learns_from_both_sides():
@@ -134,7 +140,7 @@ def test_network_learns_from_both_sides():
     left, right = draw.integers(1, 3, 4000), draw.integers(1, 3, 4000)
     around = np.stack([np.zeros(4000, int), left, right, np.zeros(4000, int)], axis=1)
     middle = 3 + (left == right)
-    network = masked_lm.WindowNetwork.start(np.ones(4, int))
+    network = masked_lm.WindowNetwork.start(np.ones(4, int), groups=2)
     seen, uses = [np.full(len(a), 1e-6) for a in network.arrays()], [np.zeros(len(a), int) for a in network.arrays()]
     for _ in range(200):
         network.step(around, middle, seen, uses, 0.05)
