@@ -141,6 +141,18 @@ def test_short_and_digit_free_credentials_are_masked():
     assert [pii.redact(text, spans) for text, spans in zip(cases, found)] == [clean or text for text, clean in cases.items()]
 
 
+def test_a_credential_that_holds_an_address_is_masked_whole():
+    # Invented addresses and passwords.
+    cases = {
+        "login password=bob@example.com!2024x now": "login password=[SECRET] now",
+        "mail joe99@example.com. or (ann7@example.org) today": "mail [EMAIL]. or ([EMAIL]) today",
+        "host 10.0.0.1, then": "host [IP], then",
+    }
+    found = pii.find_spans(list(cases), pii.train_model())
+    assert [pii.redact(text, spans) for text, spans in zip(cases, found)] == list(cases.values())
+    assert [s["kind"] for s in found[0]] == ["email", "secret"]
+
+
 def test_personal_data_is_redacted_and_other_rows_stay(spark, docs, texts):
     rows = spark.createDataFrame([(1, "write to a@b.co or +1 555 013 4567!", 5), (2, None, 0), (None, "plain", 1)], "doc_id long, text string, spans int")
     assert {(r.doc_id, r.text, r.spans) for r in pii.redact_personal_data(rows).collect()} == {
