@@ -12,6 +12,22 @@ SETTLED = ("COMPLETED", "DELIVERED")
 SHIPPED_OR_BETTER = ("DELIVERED", "SHIPPED", "COMPLETED")
 
 
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """``df`` hash-partitioned by ``key``, about ``ROWS_PER_TASK`` rows at most to a partition.
+
+    What a task then sorts or de-duplicates stays the same size however large
+    the table is. Small tables are left to adaptive execution. ``rows`` is
+    the most that ``df`` can hold, if known; else it is counted.
+    """
+    partitions = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
+    if partitions <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(key)
+    return df.repartition(partitions, key)
+
+
 def distinct_lines(order_items: DataFrame) -> DataFrame:
     """Order lines with repeated copies removed (rows equal in id are copies).
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import money
-from shoplens.operators.base import distinct_lines
+from shoplens.operators.base import distinct_lines, spread
 from shoplens.operators.hierarchy import walk_tree
 
 SOUND = "SOUND"
@@ -46,6 +46,28 @@ def sales_lines(order_items: DataFrame, orders: DataFrame, users: DataFrame, pro
 
 
 DIMENSIONS = ["month", "region", "root_category_id", "customer_tier"]
+SUBSETS = [tuple(c for i, c in enumerate(DIMENSIONS) if n >> i & 1) for n in range(1 << len(DIMENSIONS))]
+# Sort orders among whose beginnings every subset occurs.
+SORTS = [DIMENSIONS[i:] + DIMENSIONS[:i] for i in range(4)] + [DIMENSIONS[0::2], DIMENSIONS[1::2]]
+
+
+def _count_once(rows: DataFrame, key: str, count: str, *sums: Column) -> DataFrame:
+    """Per combination of ``DIMENSIONS``, how many keys each of ``SUBSETS`` is to count there.
+
+    A key with several combinations is counted, for each subset, at the first
+    of those that look the same to it. So the counts add up to distinct
+    counts in every grouping, and no row is repeated per grouping.
+    """
+    first = {}
+    for order in SORTS:
+        window = Window.partitionBy(key).orderBy(*order)
+        new = F.row_number().over(window) == 1
+        for i in range(len(order) + 1):
+            if i:
+                new = new | ~F.col(order[i - 1]).eqNullSafe(F.lag(order[i - 1]).over(window))
+            first.setdefault(frozenset(order[:i]), new)
+    marked = rows.withColumns({f"_{n}": first[frozenset(s)] for n, s in enumerate(SUBSETS)})
+    return marked.groupBy(*DIMENSIONS).agg(F.array(*[F.count_if(f"_{n}") for n in range(len(SUBSETS))]).alias(count), *sums)
 
 
 def sales_cube(lines: DataFrame, statuses=("COMPLETED", "DELIVERED")) -> DataFrame:
@@ -54,19 +76,29 @@ def sales_cube(lines: DataFrame, statuses=("COMPLETED", "DELIVERED")) -> DataFra
     ``dimensions`` names those a row is grouped by ('' for the grand total);
     the others are NULL, as may be a value itself. Orders and buyers are
     counted once per row, so these counts do not add up as the sums do. The
-    lines are first summed per order, which is what the 16 groupings repeat.
+    lines are first reduced to one row per combination of all dimensions,
+    which is what the 16 groupings repeat.
     """
     sold = lines.filter(F.col("status").isin(*statuses)).withColumn("month", F.trunc("day", "month"))
-    per_order = sold.groupBy(*DIMENSIONS, "order_id", "user_id").agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
-    grouped = F.array_join(F.array_compact(F.array(*[F.when(F.col(f"_{c}") == 0, F.lit(c)) for c in DIMENSIONS])), ",")
-    cube = per_order.cube(*DIMENSIONS).agg(
-        F.count_distinct("order_id").alias("orders_count"),
-        F.count_distinct("user_id").alias("customers_count"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
-        *[F.grouping(c).alias(f"_{c}") for c in DIMENSIONS],
+    rows = sold.count()
+    per_order = spread(sold.select("order_id", *DIMENSIONS, "quantity", "amount"), "order_id", rows).groupBy("order_id", *DIMENSIONS).agg(
+        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    # Distinct before they are dealt by buyer: one who buys very often has no more rows than there are combinations.
+    buyers = spread(sold.filter("user_id is not null").select("user_id", *DIMENSIONS).distinct(), "user_id", rows)
+    sums = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    finest = _count_once(per_order, "order_id", "orders", *sums).unionByName(
+        _count_once(buyers, "user_id", "customers"), allowMissingColumns=True)
+    groupings = finest.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(",".join(subset)).alias("dimensions"), *[F.when(F.lit(c in subset), F.col(c)).alias(c) for c in DIMENSIONS],
+            F.col("orders")[n].alias("orders"), F.col("customers")[n].alias("customers"), "units", "revenue",
+        ) for n, subset in enumerate(SUBSETS)
+    ])))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    return groupings.groupBy("dimensions", *DIMENSIONS).agg(
+        total("orders").alias("orders_count"), total("customers").alias("customers_count"),
+        total("units").alias("units"), money(total("revenue")).alias("revenue"),
     )
-    return cube.select(grouped.alias("dimensions"), *DIMENSIONS, "orders_count", "customers_count", "units", "revenue")
 
 
 SALES_FACTS_SQL = """
