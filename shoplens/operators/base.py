@@ -35,7 +35,7 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
     on (order_id, id) is then local, and a later join or grouping on
     ``order_id`` reuses the same partitioning instead of shuffling again.
     """
-    return order_items.repartition("order_id").dropDuplicates(["order_id", "id"])
+    return spread(order_items, "order_id").dropDuplicates(["order_id", "id"])
 
 
 def durable(df: DataFrame) -> DataFrame:
