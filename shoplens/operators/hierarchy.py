@@ -74,7 +74,7 @@ def category_hierarchy(categories: DataFrame, products: DataFrame, order_items:
         F.coalesce("order_count", F.lit(0)).alias("order_count"),
         F.coalesce(F.col("rev"), F.lit(0)).cast(WIDE_MONEY).alias("revenue"),
         "root_id",
-    )
+    ).transform(durable)  # one row per category, read twice below
     roots = stats.filter(F.col("level") == 1).select(
         F.col("category_id").alias("root_id"), F.col("revenue").alias("root_category_revenue")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shoplens.operators import base, lookups
+from shoplens.operators import base, hierarchy, lookups
 
 LINES = "id", "id % 3000 as order_id", "id % 7 as product_id", "1 as quantity", "cast(2 as decimal(18,2)) as price"
 
@@ -21,3 +21,12 @@ def test_order_details_joins_lines_where_they_are(spark, monkeypatch):
     found = lookups.order_details(orders, spark.range(20_000).selectExpr(*LINES), products, orders.selectExpr("id as order_id"))
     assert found.count() == 20_000
     assert max(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
+def test_category_sales_are_computed_once(spark):
+    categories = spark.createDataFrame([(1, "a", None, True), (2, "b", 1, True)], "id long, name string, parent_id long, is_active boolean")
+    products = spark.range(7).selectExpr("id", "id % 2 + 1 as category_id")
+    orders = spark.range(3000).selectExpr("id", "'COMPLETED' as status")
+    tree = hierarchy.category_hierarchy(categories, products, spark.range(20_000).selectExpr(*LINES), orders)
+    assert "quantity" not in tree._jdf.queryExecution().optimizedPlan().toString()  # only the finished sums are read again
+    assert {r.category_id: int(r.revenue) for r in tree.collect()} == {1: 22858, 2: 17142}
