@@ -55,13 +55,23 @@ PART_SCHEMAS = {
 class FeedResult:
     table: DataFrame
     outcomes: DataFrame  # seq, op, product_id, outcome (HIT, MISS, REJECTED), sqlstate
-    quarantine: DataFrame  # seq, op, sqlstate
-    counts: DataFrame  # op, outcome, sqlstate, changes, first_seq, last_seq
     births: DataFrame  # seq, id of every inserted product
     lives: DataFrame  # id, sku, birth, death (seqs) of every product, deleted ones too
     writes: DataFrame  # id, seq, content of every applied change and of the rows before the feed
     rounds: int
 
+    @property
+    def quarantine(self) -> DataFrame:
+        """``seq, op, sqlstate`` of every rejected change."""
+        return self.outcomes.filter(F.col("outcome") == "REJECTED").select("seq", "op", "sqlstate")
+
+    @property
+    def counts(self) -> DataFrame:
+        """``op, outcome, sqlstate, changes, first_seq, last_seq``."""
+        return self.outcomes.groupBy("op", "outcome", "sqlstate").agg(
+            F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+        )
+
     def frames(self) -> dict[str, DataFrame]:
         return {"table": self.table, "outcomes": self.outcomes, "quarantine": self.quarantine, "counts": self.counts}
 
@@ -110,13 +120,14 @@ def apply_changes(
         base_id = int(products.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     existing = products.select("id", "sku")
     n0 = existing.filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("_n0"))
-    refs = referenced.select("id").filter(F.col("id").isNotNull()).distinct()
     checked = ch.filter(F.col("op").isin("INSERT", "UPSERT")).withColumn("_rule", row_rule(name_max, sku_max))
     cand = checked.filter(F.col("_rule").isNull()).drop("_rule")
     deletes = ch.filter((F.col("op") == "DELETE") & F.col("product_id").isNotNull()).select("seq", "product_id")
+    # Every round asks for references, but only to the products that some DELETE names.
+    refs = referenced.select("id").join(deletes.select(F.col("product_id").alias("id")), "id", "left_semi").distinct().transform(durable)
     updates = ch.filter((F.col("op") == "UPDATE") & F.col("product_id").isNotNull())
 
-    state = _initial_births(cand, n0).transform(durable)
+    undisturbed = state = _initial_births(cand, n0).transform(durable)
     # A birth depends only on earlier changes, so the first one that still
     # moves comes later in every round, and the rounds end for any feed.
     rounds = 0
@@ -124,17 +135,19 @@ def apply_changes(
         rounds += 1
         new, life = _lives(existing, state.filter("born"), base_id, deletes, refs)
         life = life.transform(durable)
-        keyed = state.filter(F.col("sku").isNotNull())
+        deaths = life.filter(F.col("death").isNotNull() & F.col("sku").isNotNull())
+        # Where no product of a sku dies, its births are those of a feed without deletes.
+        keyed = state.join(deaths.select("sku"), "sku", "left_semi")
         timeline = keyed.select("sku", "seq", F.when(F.col("born"), 1).otherwise(0).alias("_d"),
                                 F.lit(True).alias("_probe")).unionByName(
-            life.filter(F.col("death").isNotNull() & F.col("sku").isNotNull()).select(
+            deaths.select(
                 "sku", F.col("death").alias("seq"), F.lit(-1).alias("_d"), F.lit(False).alias("_probe"))
         )
         summed = keyed_running_sum(timeline, "sku", "seq", F.col("_d"), "_rs")
         alive_before = summed.filter("_probe").join(n0, "sku", "left").select(
             "seq", (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_rs") - F.col("_d")).alias("_alive"))
-        new_state = state.join(alive_before, "seq", "left").select(
-            "seq", "op", "sku", (F.col("sku").isNull() | (F.col("_alive") == 0)).alias("born")
+        new_state = undisturbed.join(alive_before, "seq", "left").select(
+            "seq", "op", "sku", F.coalesce(F.col("_alive") == 0, "born").alias("born")
         ).transform(durable)
         moved = new_state.join(state.select("seq", F.col("born").alias("_was")), "seq").filter(
             F.col("born") != F.col("_was"))
@@ -173,10 +186,6 @@ def apply_changes(
         .unionByName(dele)
         .unionByName(no_key)
     )
-    quarantine = outcomes.filter(F.col("outcome") == "REJECTED").select("seq", "op", "sqlstate")
-    counts = outcomes.groupBy("op", "outcome", "sqlstate").agg(
-        F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
-    )
 
     # Content of the products alive at the end: the latest write wins.
     alive = life.filter(F.col("death").isNull()).select("id", "sku", "birth")
@@ -212,7 +221,7 @@ def apply_changes(
         "id", F.col("seq").alias("_w"), "_c")
     applied = base_rows.select("id", "_w", "_c").unionByName(born_rows.select("id", "_w", "_c")).unionByName(
         every_upsert).unionByName(update_rows).select("id", F.col("_w").alias("seq"), F.col("_c").alias("content"))
-    return FeedResult(table, outcomes, quarantine, counts, births, life, applied, rounds)
+    return FeedResult(table, outcomes, births, life, applied, rounds)
 
 
 def product_versions(feed: FeedResult) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import batches, catalog, changefeed
+from shoplens.operators.base import durable
 from shoplens.plans.outputs import run_folder, write_frames
 from shoplens.sources import files
 from shoplens.sources.tables import ShopTables
@@ -122,6 +123,7 @@ def apply_feed(spark: SparkSession, products: DataFrame, changes: DataFrame, ref
             part = rest.filter(F.col("seq") < lo + chunk_seqs)
             hi = part.agg(F.max("seq")).first()[0]
         result = changefeed.apply_changes(table, part, referenced, base_id=base)
+        result.outcomes = durable(result.outcomes)  # read for the quarantine and the counts
         chunk_no += 1
         attempt = f"chunk={chunk_no:06d}-{uuid.uuid4().hex}"
         table_path = f"{folder}/tables/{attempt}"

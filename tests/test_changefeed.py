@@ -178,3 +178,14 @@ def test_a_stopped_chunk_leaves_no_second_quarantine(spark, sf001, scratch):
     whole = os.path.join(scratch, "whole")
     jobs.catalog_apply_changes(spark, sf001, whole)
     assert sorted(seqs) == sorted(r.seq for r in jobs.committed_chunks(spark, whole, "quarantine").collect())
+
+
+def test_references_are_read_once(spark, scratch):
+    """The rounds and the results read what the feed needs to know of them, not the referring table."""
+    at = dt.datetime(2024, 1, 1)
+    products = spark.createDataFrame([(i, f"s{i}", "n", None, Decimal(1), 1, 1, at) for i in (1, 2)], SCHEMAS["products"])
+    changes = spark.createDataFrame([(i, "DELETE", i, *[None] * 6, at) for i in (1, 2)], SCHEMAS["product_changes"])
+    spark.range(2, 9).write.parquet(f"{scratch}/referring")
+    result = apply_changes(products, changes, spark.read.parquet(f"{scratch}/referring"))
+    assert [r.id for r in result.table.collect()] == [2]
+    assert not any("referring" in f for frame in (result.table, result.outcomes, result.lives) for f in frame.inputFiles())
