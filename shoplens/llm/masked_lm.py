@@ -24,6 +24,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +57,8 @@ class Vocabulary:
 
     def entries(self, text: bytes | None) -> tuple[np.ndarray, list[bytes]]:
         """The entry of every word, and the words that are not known."""
-        words, find = alnum_words(text), self.words.get
-        out = np.array([find(w, -1) for w in words], np.int64)
+        words = alnum_words(text)
+        out = np.array(list(map(self.words.get, words, repeat(-1))), np.int64)
         rare = np.flatnonzero(out < 0)
         unknown = [words[i] for i in rare]
         out[rare] = [len(self.words) + _ending(w, len(self.numbers) - len(self.words)) for w in unknown]
@@ -114,7 +115,7 @@ def learn_vocabulary(counts: DataFrame, known: Column, places: int, endings: int
     totals -= np.bincount(ending[:own], n[:own], endings)
     counts_by_place = np.concatenate([n[:own], totals, np.zeros(places - endings - own)])
     order = np.argsort(-counts_by_place, kind="stable")
-    numbers = np.empty(places, np.int32)
+    numbers = np.empty(places, number_type(places))
     numbers[order] = np.arange(1, places + 1)
     logs, shared = np.log(np.maximum(totals, 1)), numbers[own : own + endings]
     return Vocabulary(
@@ -125,19 +126,51 @@ def learn_vocabulary(counts: DataFrame, known: Column, places: int, endings: int
     )
 
 
+def number_type(places: int) -> np.dtype:
+    """The smallest type for the text's edge and all places, in which texts are kept."""
+    return np.min_scalar_type(places)
+
+
+def number_words(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Every document as the numbers of its words, so that texts are cut and looked up only once.
+
+    ``known`` is the sum of the shares of its words and ``unknown`` the hashes of those that are not known.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value
+        for batch in slices(batches, 200):
+            read = [words.entries(t) for t in batch["body"].to_pylist()]
+            numbers = pa.array([words.numbers[e].tobytes() for e, _ in read], pa.binary())
+            known = pa.array([float(words.shares[e].sum()) for e, _ in read], pa.float64())
+            unknown = [np.array([xxhash.xxh64_intdigest(w, SEED) for w in own], np.uint64).view(np.int64) for _, own in read]
+            columns = [batch["row"], batch["doc_id"], numbers, known, pa.array(unknown, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "numbers", "known", "unknown"])
+
+    rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
+    return rows.mapInArrow(number, "row long, doc_id long, numbers binary, known double, unknown array<long>")
+
+
 def _runs(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts."""
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1])
 
 
-def _log_softmax(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Log-probability of the chosen column of every row; ``z`` becomes the probabilities of all."""
-    z -= z.max(axis=1, keepdims=True)
-    own = z[np.arange(len(z)), chosen]
+def _log_softmax(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the chosen row of every column, and each column's total; ``z`` becomes its parts of them."""
+    z -= z.max(axis=0)
+    own = z[chosen, np.arange(len(chosen))]
     np.exp(z, out=z)
-    total = z.sum(axis=1, keepdims=True)
+    total = z.sum(axis=0)
+    return own - np.log(total), total
+
+
+def _misses(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """How far the probabilities of all rows are from the chosen row of every column; takes the place of ``z``."""
+    _, total = _log_softmax(z, chosen)
     z /= total
-    return own - np.log(total[:, 0])
+    z[chosen, np.arange(len(chosen))] -= 1
+    return z
 
 
 @dataclass
@@ -162,30 +195,36 @@ class WindowNetwork:
         return [self.embed, self.inner, self.groups, self.places]
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs and hidden values, the last of which is always one."""
-        x = self.embed[around].reshape(len(around), -1)
-        h = np.ones((len(x), self.groups.shape[1]), np.float32)
-        np.tanh(x @ self.inner, out=h[:, :-1])
-        return x, h
-
-    def _parts(self, places: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """Per group in sorted ``places``: its words, its rows of weights, and each word's place within the group."""
+        """Inputs and hidden values, the last of which is always one. The values of all words lie together."""
+        x = self.embed.take(around, axis=0).reshape(len(around), -1)
+        h = np.ones((self.groups.shape[1], len(x)), np.float32)
+        np.tanh(self.inner.T @ x.T, out=h[:-1])
+        return x, h.T
+
+    def _within(self, h: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
+        """The outputs of each word's group, words in columns, and the words and rows of weights of each group.
+
+        ``places`` are sorted.
+        """
         each = len(self.places) // len(self.groups)
-        starts = _runs(places // each) if len(places) else []
-        for a, b in zip(starts, [*starts[1:], len(places)]):
-            first = int(places[a]) // each * each
-            yield slice(a, b), slice(first, first + each), places[a:b] - first
+        group = places // each
+        starts = _runs(group).tolist()
+        parts = [(slice(a, b), slice(g * each, (g + 1) * each)) for a, b, g in zip(starts, [*starts[1:], len(group)], group[starts].tolist())]
+        out = np.empty((each, len(places)), np.float32)
+        for words, rows in parts:
+            np.matmul(self.places[rows], h[words].T, out=out[:, words])
+        return out, parts
 
     def log_probabilities(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
         """Of the numbers in the middle, given their neighbours."""
-        order = np.argsort(middle)
-        _, h = self.hidden(around[order])
-        places = middle[order] - 1
-        logs = _log_softmax(h @ self.groups.T, places // (len(self.places) // len(self.groups)))
-        for words, rows, chosen in self._parts(places):
-            logs[words] += _log_softmax(h[words] @ self.places[rows].T, chosen)
-        out = np.empty_like(logs)
-        out[order] = logs
+        order, each = np.argsort(middle, kind="stable"), len(self.places) // len(self.groups)
+        out = np.empty(len(middle), np.float32)
+        for at in range(0, len(order), BATCH):
+            words = order[at : at + BATCH]
+            _, h = self.hidden(around[words])
+            places = middle[words] - 1
+            logs, _ = _log_softmax(self.groups @ h.T, places // each)
+            out[words] = logs + _log_softmax(self._within(h, places)[0], places % each)[0]
         return out
 
     def step(self, around: np.ndarray, middle: np.ndarray, seen: list[np.ndarray], uses: list[np.ndarray], rate: float) -> None:
@@ -194,45 +233,46 @@ class WindowNetwork:
         def move(i: int, rows, slope: np.ndarray, n) -> None:
             past = seen[i][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
             seen[i][rows] = past
-            self.arrays()[i][rows] -= slope * (rate / np.sqrt(past))[:, None]
+            slope *= (rate / np.sqrt(past))[:, None]
+            self.arrays()[i][rows] -= slope
             uses[i][rows] += n
 
-        order = np.argsort(middle)
+        order, each = np.argsort(middle, kind="stable"), len(self.places) // len(self.groups)
         around, places = around[order], middle[order] - 1
         x, h = self.hidden(around)
-        misses, group = h @ self.groups.T, places // (len(self.places) // len(self.groups))
-        _log_softmax(misses, group)
-        misses[np.arange(len(h)), group] -= 1
-        dh = misses @ self.groups
-        move(2, slice(None), misses.T @ h, len(h))
-        slopes, passed = np.zeros_like(self.places), np.zeros(len(self.places), np.int64)
-        for words, rows, chosen in self._parts(places):
-            own, weights = h[words], self.places[rows]
-            misses = own @ weights.T
-            _log_softmax(misses, chosen)
-            misses[np.arange(len(own)), chosen] -= 1
-            dh[words] += misses @ weights
-            np.matmul(misses.T, own, out=slopes[rows])
-            passed[rows] = len(own)
-        used = np.flatnonzero(passed)
-        move(3, used, slopes[used], passed[used])
-        dh = dh[:, :-1] * (1 - np.square(h[:, :-1]))
-        dx = (dh @ self.inner.T).reshape(-1, self.embed.shape[1])
-        move(1, slice(None), x.T @ dh, len(middle))
+        misses = _misses(self.groups @ h.T, places // each)
+        dh = self.groups.T @ misses
+        move(2, slice(None), misses @ h, len(h))
+        outputs, parts = self._within(h, places)
+        misses = _misses(outputs, places % each)
+        more, slopes, passed = np.empty_like(dh), np.zeros_like(self.places), np.zeros(len(self.places), np.int64)
+        for words, rows in parts:
+            np.matmul(self.places[rows].T, misses[:, words], out=more[:, words])
+            np.matmul(misses[:, words], h[words], out=slopes[rows])
+            passed[rows] = words.stop - words.start
+        move(3, slice(None), slopes, passed)
+        dh += more
+        dh = dh[:-1] * (1 - np.square(h.T[:-1]))
+        dx = (dh.T @ self.inner.T).reshape(-1, self.embed.shape[1])
+        move(1, slice(None), x.T @ dh.T, len(middle))
         near = around.ravel()
-        order = np.argsort(near)
+        order = np.argsort(near, kind="stable")
         near = near[order]
         runs = _runs(near)
-        move(0, near[runs], np.add.reduceat(dx[order], runs, axis=0), np.diff(runs, append=len(near)))
+        move(0, near[runs], np.add.reduceat(dx.take(order, axis=0), runs, axis=0), np.diff(runs, append=len(near)))
+
 
+def windows(texts: list[bytes], kind: np.dtype, first: int = 0, every: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of words, 0 beyond their text's edges, and the words themselves.
 
-def windows(numbers: np.ndarray) -> np.ndarray:
-    """The neighbours of every word, 0 beyond the text's edges."""
-    if not len(numbers):
-        return np.empty((0, 2 * SIDE), np.int32)
-    padded = np.concatenate([np.zeros(SIDE, np.int32), numbers, np.zeros(SIDE, np.int32)])
-    views = np.lib.stride_tricks.sliding_window_view(padded, 2 * SIDE + 1)
-    return np.delete(views, SIDE, axis=1)
+    ``texts`` hold numbers of type ``kind``. Of each, every ``every``-th word is taken, from ``first`` on.
+    """
+    edge = bytes(SIDE * kind.itemsize)
+    numbers = np.frombuffer(edge + edge.join(texts) + edge, kind)
+    ends = np.cumsum([len(t) // kind.itemsize + SIDE for t in texts])
+    starts = [SIDE, *(ends[:-1] + SIDE).tolist()]
+    middle = np.concatenate([np.arange(a + first, b, every) for a, b in zip(starts, ends.tolist())])
+    return numbers[middle[:, None] + [i for i in range(-SIDE, SIDE + 1) if i]], numbers[middle]
 
 
 def _changes(old: WindowNetwork, new: WindowNetwork, uses: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -266,22 +306,20 @@ def _averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([block]), pa.array([mean])], ["part", "block", "changes"])
 
 
-def train_network(docs: DataFrame, vocabulary: Broadcast, groups: int, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
-    """Train in every task on its documents and average the weights, ``rounds`` times.
+def train_network(numbered: DataFrame, counts: np.ndarray, groups: int, rounds: int = 2, rate: float = 0.05) -> WindowNetwork:
+    """Train in every task on its numbered documents and average the weights, ``rounds`` times.
 
     The words of a text are dealt to the rounds in turn, so each is predicted once.
     """
-    network = WindowNetwork.start(vocabulary.value.counts, groups)
+    network, kind = WindowNetwork.start(counts, groups), number_type(len(counts))
     for turn in range(rounds):
-        shared = docs.sparkSession.sparkContext.broadcast(network)
+        shared = numbered.sparkSession.sparkContext.broadcast(network)
 
         def fit(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             own, past = WindowNetwork(*(a.copy() for a in shared.value.arrays())), 0
             seen, uses = [np.full(len(a), 1e-6, np.float32) for a in own.arrays()], [np.zeros(len(a), np.int64) for a in own.arrays()]
             for batch in slices(batches):
-                texts = [vocabulary.value.numbers[vocabulary.value.entries(t)[0]] for t in batch["body"].to_pylist()]
-                around = np.concatenate([windows(t)[turn::rounds] for t in texts])
-                middle = np.concatenate([t[turn::rounds] for t in texts])
+                around, middle = windows(batch["numbers"].to_pylist(), kind, turn, rounds)
                 at = 0
                 while at < len(middle):
                     upto = at + min(BATCH, max(FIRST, past // 16))
@@ -289,7 +327,7 @@ def train_network(docs: DataFrame, vocabulary: Broadcast, groups: int, rounds: i
                     past, at = past + upto - at, upto
             yield from _changes(shared.value, own, uses)
 
-        changes = id_and_text(docs).mapInArrow(fit, "part long, block long, places binary, uses binary, changes binary")
+        changes = numbered.select("numbers").mapInArrow(fit, "part long, block long, places binary, uses binary, changes binary")
         means = changes.repartition("part", "block").mapInArrow(_averages, "part long, block long, changes binary").toArrow()
         network = WindowNetwork(*(a.copy() for a in network.arrays()))
         for part, block, change in zip(*(means[c].to_pylist() for c in means.column_names)):
@@ -310,31 +348,27 @@ def score_documents(docs: DataFrame, groups: int = 64, endings: int = 512, known
     ``endings`` are shared by rare words. Tasks hold the counts of up to
     ``known`` words; those of all others are joined.
     """
-    context = docs.sparkSession.sparkContext
+    context, places = docs.sparkSession.sparkContext, groups * groups
     counts = durable(count_words(docs))
     is_known = known_words(counts, known)
-    vocabulary = context.broadcast(learn_vocabulary(counts, is_known, groups * groups, endings))
-    network = context.broadcast(train_network(docs, vocabulary, groups, rounds))
+    vocabulary = learn_vocabulary(counts, is_known, places, endings)
+    numbered = durable(number_words(docs, context.broadcast(vocabulary)))
+    network = context.broadcast(train_network(numbered, vocabulary.counts, groups, rounds))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.value
+        kind = number_type(places)
         for batch in slices(batches, 200):
-            read = [words.entries(t) for t in batch["body"].to_pylist()]
-            entries = np.concatenate([e for e, _ in read])
-            around, middle = np.concatenate([windows(words.numbers[e]) for e, _ in read]), words.numbers[entries]
-            logs = words.shares[entries]
-            for at in range(0, len(logs), BATCH):
-                logs[at : at + BATCH] += network.value.log_probabilities(around[at : at + BATCH], middle[at : at + BATCH])
-            lengths = np.array([len(e) for e, _ in read], np.int64)
-            sums, ends = np.concatenate([[0.0], np.cumsum(logs)]), np.cumsum(lengths)
-            unknown = [np.array([xxhash.xxh64_intdigest(w, SEED) for w in own], np.uint64).view(np.int64) for _, own in read]
-            columns = [batch["row"], batch["doc_id"], pa.array(lengths), pa.array(sums[ends] - sums[ends - lengths])]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(unknown, pa.list_(pa.int64()))], ["row", "doc_id", "n_words", "known", "unknown"])
-
-    rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
-    scored = durable(rows.mapInArrow(score, "row long, doc_id long, n_words long, known double, unknown array<long>"))
+            texts = batch["numbers"].to_pylist()
+            lengths = np.array([len(t) // kind.itemsize for t in texts], np.int64)
+            logs = network.value.log_probabilities(*windows(texts, kind))
+            sums, ends = np.concatenate([[0.0], np.cumsum(logs, dtype=float)]), np.cumsum(lengths)
+            total = sums[ends] - sums[ends - lengths] + batch["known"].to_numpy()
+            columns = [batch["row"], batch["doc_id"], pa.array(lengths), pa.array(total)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_words", "known"])
+
+    scored = numbered.drop("unknown").mapInArrow(score, "row long, doc_id long, n_words long, known double")
     rare = counts.where(~is_known).select(F.xxhash64("word").alias("word"), F.log("n").alias("log_n"))
-    more = scored.select("row", F.explode("unknown").alias("word")).join(rare, "word").groupBy("row").agg(F.sum("log_n").alias("more"))
+    more = numbered.select("row", F.explode("unknown").alias("word")).join(rare, "word").groupBy("row").agg(F.sum("log_n").alias("more"))
     total = F.col("known") + F.coalesce("more", F.lit(0.0))
-    out = scored.drop("unknown").join(more, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
+    out = durable(scored).join(more, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     return out.withColumn("mean_log_probability", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

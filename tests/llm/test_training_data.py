@@ -116,6 +116,29 @@ def test_joined_counts_change_no_score(spark, docs):
     assert few == pytest.approx(all_known)
 
 
+def test_scoring_reads_each_text_twice(spark):
+    """Once to count the words and once to number them; training and scoring use the numbers."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        reads.add(1)
+        return f"one two three{i}"
+
+    docs = spark.range(40, numPartitions=2).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert masked_lm.score_documents(docs, groups=8, endings=16).count() == 40
+    assert reads.value == 80
+
+
+@pytest.mark.parametrize("first, every", [(0, 1), (0, 2), (1, 2), (2, 3)])
+def test_windows_end_at_the_edges_of_each_text(first, every):
+    texts = [[], [5], [1, 2, 3, 4, 5, 6, 7], [], [8, 9]]
+    around, middle = masked_lm.windows([np.array(t, np.uint16).tobytes() for t in texts], np.dtype(np.uint16), first, every)
+    padded = [[0, 0, *t, 0, 0] for t in texts]
+    plain = [(t[i : i + 2] + t[i + 3 : i + 5], t[i + 2]) for t in padded for i in range(first, len(t) - 4, every)]
+    assert list(zip(around.tolist(), middle.tolist())) == plain
+
+
 @pytest.mark.parametrize("scale", [1, 60])
 def test_scoring_equals_two_plain_choices(scale):
     draw = np.random.default_rng(2)
