@@ -21,7 +21,6 @@ only the rows they used, as changes rounded to 16 bits.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -33,11 +32,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import alnum_words, id_and_text, slices
+from shoplens.llm.text import all_alnum_words, id_and_text, slices
 from shoplens.operators.base import durable
 
 SIDE = 2  # neighbours on each side
-BATCH = 4096  # words scored at once, and the most in a training step
+BATCH = 4096  # the most words in a training step
+CACHED = 2048  # words computed at once, so that their values stay in a core's cache
 FIRST = 256  # words in a task's first training steps, which grow with what it has seen
 BLOCK = 128  # rows of weights that are sent and averaged together
 SEED = 42  # of Spark's xxhash64
@@ -55,14 +55,17 @@ class Vocabulary:
     shares: np.ndarray  # log of the entry's part of its place; for words not known their log count comes on top
     counts: np.ndarray  # per number from 1 on
 
-    def entries(self, text: bytes | None) -> tuple[np.ndarray, list[bytes]]:
-        """The entry of every word, and the words that are not known."""
-        words = alnum_words(text)
-        out = np.array(list(map(self.words.get, words, repeat(-1))), np.int64)
+    def entries(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Of every word its entry and, if it is not known, its hash; else 0. Equal words are looked up once."""
+        coded = words.dictionary_encode()
+        own = coded.dictionary.to_pylist()
+        out, hashes = np.array(list(map(self.words.get, own, repeat(-1))), np.int64), np.zeros(len(own), np.uint64)
         rare = np.flatnonzero(out < 0)
-        unknown = [words[i] for i in rare]
+        unknown = [own[i] for i in rare]
         out[rare] = [len(self.words) + _ending(w, len(self.numbers) - len(self.words)) for w in unknown]
-        return out, unknown
+        hashes[rare] = [xxhash.xxh64_intdigest(w, SEED) for w in unknown]
+        places = coded.indices.to_numpy()
+        return out[places], hashes.view(np.int64)[places]
 
 
 def _ending(word: bytes, endings: int) -> int:
@@ -70,22 +73,12 @@ def _ending(word: bytes, endings: int) -> int:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all documents, counted per task before anything is moved."""
+    """``word`` and ``n`` over all documents, counted before anything is moved."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Counter = Counter()
-
-        def flush():
-            out = pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.binary()), pa.array(totals.values(), pa.int64())], ["word", "n"])
-            totals.clear()
-            return out
-
         for batch in slices(batches):
-            for text in batch["body"].to_pylist():
-                totals.update(alnum_words(text))
-            if len(totals) > 500_000:
-                yield flush()
-        yield flush()
+            words, _ = all_alnum_words(batch["body"])
+            yield pa.RecordBatch.from_arrays(words.value_counts().flatten(), ["word", "n"])
 
     return id_and_text(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -138,13 +131,18 @@ def number_words(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.value
-        for batch in slices(batches, 200):
-            read = [words.entries(t) for t in batch["body"].to_pylist()]
-            numbers = pa.array([words.numbers[e].tobytes() for e, _ in read], pa.binary())
-            known = pa.array([float(words.shares[e].sum()) for e, _ in read], pa.float64())
-            unknown = [np.array([xxhash.xxh64_intdigest(w, SEED) for w in own], np.uint64).view(np.int64) for _, own in read]
-            columns = [batch["row"], batch["doc_id"], numbers, known, pa.array(unknown, pa.list_(pa.int64()))]
+        own = vocabulary.value
+        for batch in slices(batches):
+            words, lengths = all_alnum_words(batch["body"])
+            entries, hashes = own.entries(words)
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            rare = np.flatnonzero(entries >= len(own.words))
+            ends = pa.array(np.append(0, np.cumsum(lengths * own.numbers.itemsize)), pa.int32())
+            numbers = pa.Array.from_buffers(pa.binary(), len(lengths), [None, ends.buffers()[1], pa.py_buffer(own.numbers[entries])])
+            known = pa.array(np.bincount(text, own.shares[entries], len(lengths)))
+            upto = pa.array(np.append(0, np.cumsum(np.bincount(text[rare], minlength=len(lengths)))), pa.int32())
+            unknown = pa.ListArray.from_arrays(upto, pa.array(hashes[rare]))
+            columns = [batch["row"], batch["doc_id"], numbers, known, unknown]
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "numbers", "known", "unknown"])
 
     rows = id_and_text(docs).withColumn("row", F.monotonically_increasing_id())
@@ -157,19 +155,20 @@ def _runs(values: np.ndarray) -> np.ndarray:
 
 
 def _log_softmax(z: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the chosen row of every column, and each column's total; ``z`` becomes its parts of them."""
-    z -= z.max(axis=0)
-    own = z[chosen, np.arange(len(chosen))]
+    """Log-probability of the chosen column of every row, and each row's total; ``z`` becomes its parts of them."""
+    if max(z.max(), -z.min()) > 80:  # beyond this, exponentials leave the range of float32
+        z -= z.max(axis=1, keepdims=True)
+    own = z[np.arange(len(chosen)), chosen]
     np.exp(z, out=z)
-    total = z.sum(axis=0)
+    total = z @ np.ones(z.shape[1], z.dtype)
     return own - np.log(total), total
 
 
 def _misses(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """How far the probabilities of all rows are from the chosen row of every column; takes the place of ``z``."""
+    """How far the probabilities of all columns are from the chosen column of every row; takes the place of ``z``."""
     _, total = _log_softmax(z, chosen)
-    z /= total
-    z[chosen, np.arange(len(chosen))] -= 1
+    z *= (1 / total)[:, None]
+    z[np.arange(len(chosen)), chosen] -= 1
     return z
 
 
@@ -195,14 +194,14 @@ class WindowNetwork:
         return [self.embed, self.inner, self.groups, self.places]
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs and hidden values, the last of which is always one. The values of all words lie together."""
+        """Inputs and hidden values, the last of which is always one."""
         x = self.embed.take(around, axis=0).reshape(len(around), -1)
-        h = np.ones((self.groups.shape[1], len(x)), np.float32)
-        np.tanh(self.inner.T @ x.T, out=h[:-1])
-        return x, h.T
+        h = np.ones((len(x), self.groups.shape[1]), np.float32)
+        np.tanh(x @ self.inner, out=h[:, :-1])
+        return x, h
 
     def _within(self, h: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-        """The outputs of each word's group, words in columns, and the words and rows of weights of each group.
+        """The outputs of each word's group, and the words and rows of weights of each group.
 
         ``places`` are sorted.
         """
@@ -210,23 +209,39 @@ class WindowNetwork:
         group = places // each
         starts = _runs(group).tolist()
         parts = [(slice(a, b), slice(g * each, (g + 1) * each)) for a, b, g in zip(starts, [*starts[1:], len(group)], group[starts].tolist())]
-        out = np.empty((each, len(places)), np.float32)
+        out = np.empty((len(places), each), np.float32)
         for words, rows in parts:
-            np.matmul(self.places[rows], h[words].T, out=out[:, words])
+            np.matmul(h[words], self.places[rows].T, out=out[words])
         return out, parts
 
     def log_probabilities(self, around: np.ndarray, middle: np.ndarray) -> np.ndarray:
         """Of the numbers in the middle, given their neighbours."""
         order, each = np.argsort(middle, kind="stable"), len(self.places) // len(self.groups)
         out = np.empty(len(middle), np.float32)
-        for at in range(0, len(order), BATCH):
-            words = order[at : at + BATCH]
+        for at in range(0, len(order), CACHED):
+            words = order[at : at + CACHED]
             _, h = self.hidden(around[words])
             places = middle[words] - 1
-            logs, _ = _log_softmax(self.groups @ h.T, places // each)
+            logs, _ = _log_softmax(h @ self.groups.T, places // each)
             out[words] = logs + _log_softmax(self._within(h, places)[0], places % each)[0]
         return out
 
+    def _slopes(self, around: np.ndarray, places: np.ndarray, slopes: list[np.ndarray]) -> np.ndarray:
+        """The slopes of the words' inputs. Those of ``inner``, ``groups`` and ``places`` are added to ``slopes``."""
+        each = len(self.places) // len(self.groups)
+        x, h = self.hidden(around)
+        misses = _misses(h @ self.groups.T, places // each)
+        dh = misses @ self.groups
+        slopes[1] += misses.T @ h
+        outputs, parts = self._within(h, places)
+        misses = _misses(outputs, places % each)
+        for words, rows in parts:
+            dh[words] += misses[words] @ self.places[rows]
+            slopes[2][rows] += misses[words].T @ h[words]
+        dh = dh[:, :-1] * (1 - np.square(h[:, :-1]))
+        slopes[0] += x.T @ dh
+        return dh @ self.inner.T
+
     def step(self, around: np.ndarray, middle: np.ndarray, seen: list[np.ndarray], uses: list[np.ndarray], rate: float) -> None:
         """One step of AdaGrad, with one rate per row of weights, on a block of words."""
 
@@ -239,27 +254,18 @@ class WindowNetwork:
 
         order, each = np.argsort(middle, kind="stable"), len(self.places) // len(self.groups)
         around, places = around[order], middle[order] - 1
-        x, h = self.hidden(around)
-        misses = _misses(self.groups @ h.T, places // each)
-        dh = self.groups.T @ misses
-        move(2, slice(None), misses @ h, len(h))
-        outputs, parts = self._within(h, places)
-        misses = _misses(outputs, places % each)
-        more, slopes, passed = np.empty_like(dh), np.zeros_like(self.places), np.zeros(len(self.places), np.int64)
-        for words, rows in parts:
-            np.matmul(self.places[rows].T, misses[:, words], out=more[:, words])
-            np.matmul(misses[:, words], h[words], out=slopes[rows])
-            passed[rows] = words.stop - words.start
-        move(3, slice(None), slopes, passed)
-        dh += more
-        dh = dh[:-1] * (1 - np.square(h.T[:-1]))
-        dx = (dh.T @ self.inner.T).reshape(-1, self.embed.shape[1])
-        move(1, slice(None), x.T @ dh.T, len(middle))
+        slopes = [np.zeros_like(a) for a in (self.inner, self.groups, self.places)]
+        cuts = range(0, len(places), CACHED)
+        dx = np.concatenate([self._slopes(around[at : at + CACHED], places[at : at + CACHED], slopes) for at in cuts])
+        passed = np.repeat(np.bincount(places // each, minlength=len(self.groups)), each)
+        for i, (slope, n) in enumerate(zip(slopes, (len(places), len(places), passed)), 1):
+            move(i, slice(None), slope, n)
         near = around.ravel()
         order = np.argsort(near, kind="stable")
         near = near[order]
         runs = _runs(near)
-        move(0, near[runs], np.add.reduceat(dx.take(order, axis=0), runs, axis=0), np.diff(runs, append=len(near)))
+        pairs = dx.reshape(len(near), -1).take(order, axis=0).view(np.complex64)  # two values are added at once
+        move(0, near[runs], np.add.reduceat(pairs, runs, axis=0).view(np.float32), np.diff(runs, append=len(near)))
 
 
 def windows(texts: list[bytes], kind: np.dtype, first: int = 0, every: int = 1) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def alnum_words(text: bytes | None) -> list[bytes]:
     return text.translate(ALNUM_TABLE).split() if text else []
 
 
+def all_alnum_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of :func:`alnum_words` of many texts in one array, and how many of them each text has."""
+    bodies = [t or b"" for t in texts.to_pylist()]
+    folded = b" ".join([b"", *bodies, b""]).translate(ALNUM_TABLE)
+    inside = np.frombuffer(folded, np.uint8) != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(folded.translate(None, b" "))])
+    return words, np.diff(np.searchsorted(starts, np.cumsum([len(b) + 1 for b in bodies])), prepend=0)
+
+
 def spaced_words(text: bytes | None) -> list[bytes]:
     """Lower-cased runs of anything but ASCII white space; null has none."""
     return text.translate(SPACED_TABLE).split() if text else []

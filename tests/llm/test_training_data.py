@@ -6,12 +6,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import langid, masked_lm, packing, preferences, token_rollups, vector_search
-from shoplens.llm.text import alnum_words
+from shoplens.llm.text import all_alnum_words, alnum_words
 from shoplens.session import checkpoint_root
 from tests.llm.conftest import prose
 
@@ -130,6 +131,23 @@ def test_scoring_reads_each_text_twice(spark):
     assert reads.value == 80
 
 
+def test_equal_words_are_looked_up_once():
+    """However often a word stands in a block of texts, its entry and hash are found a single time."""
+    looked_up = []
+
+    class Entries(dict):
+        def get(self, word, default=None):
+            looked_up.append(word)
+            return super().get(word, default)
+
+    own = masked_lm.Vocabulary(Entries({b"one": 0, b"two": 1}), np.arange(1, 7), np.zeros(6), np.ones(6))
+    words, lengths = all_alnum_words(pa.array([b"One two, one", None, b"", b"--", b"two \xc3\xa9t\xc3\xa9 one", b"two"]))
+    entries, hashes = own.entries(words)
+    assert lengths.tolist() == [3, 0, 0, 0, 3, 1] and sorted(looked_up) == [b"one", b"two", "été".encode()]
+    assert entries[[0, 1, 2, 3, 5, 6]].tolist() == [0, 1, 0, 1, 0, 1] and entries[4] >= 2
+    assert np.flatnonzero(hashes).tolist() == [4]
+
+
 @pytest.mark.parametrize("first, every", [(0, 1), (0, 2), (1, 2), (2, 3)])
 def test_windows_end_at_the_edges_of_each_text(first, every):
     texts = [[], [5], [1, 2, 3, 4, 5, 6, 7], [], [8, 9]]
