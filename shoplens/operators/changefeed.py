catalog_apply_changes_counts: fetch contents once, recount only skus that lose a product

Symptom: Applying the change feed cost more per GB the more data there was: 349 task seconds per GB on a 0.01 GB input, 629 on 0.04 GB.
Evidence: Each round joined all products and all candidate changes again by id, sku and seq, and filling the table sent names and descriptions through several joins and a sort-based aggregate; 59 MB were shuffled for 0.04 GB.
Fix: DELETEs that a reference blocks are dropped before the rounds, a round sends the candidates by sku once, and the last write of each product is found by its number before any content is read.
Effect: at 1 GB of input CPU 1407 -> 1167 s, shuffle 1.96 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.25 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 185 -> 156 MB; at 6 GB of input CPU 15449 -> 8677 s, shuffle 65.74 -> 36.36 GB, spill 0.00 -> 0.00 GB, read 41.71 -> 38.84 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 908 -> 270 MB; with hot keys, at 1 GB of input CPU 1744 -> 847 s, shuffle 2.12 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.21 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 185 -> 156 MB.

@@ -77,28 +77,28 @@ class FeedResult:
 
 
 def _initial_births(cand: DataFrame, n0: DataFrame) -> DataFrame:
-    """Births as if nothing were deleted: the first candidate of a sku nobody has."""
-    first = cand.filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.min("seq").alias("_first"))
+    """``cand`` with ``_n0``, the products that have its sku before the feed, and ``_first``: is it a birth if nothing is deleted?
+
+    It is for the first candidate of a sku nobody has, and without a sku.
+    """
+    first = cand.filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.min("seq").alias("_earliest"))
     j = cand.join(n0, "sku", "left").join(first, "sku", "left")
-    born = F.col("sku").isNull() | ((F.coalesce(F.col("_n0"), F.lit(0)) == 0) & (F.col("seq") == F.col("_first")))
-    return j.select("seq", "op", "sku", born.alias("born"))
+    born = F.col("sku").isNull() | (F.col("_n0").isNull() & (F.col("seq") == F.col("_earliest")))
+    return j.select("seq", "op", "product_id", "sku", F.coalesce("_n0", F.lit(0)).alias("_n0"), born.alias("_first"))
 
 
-def _lives(existing: DataFrame, births: DataFrame, base_id: int, deletes: DataFrame, refs: DataFrame):
-    """Ids of born products, and every product's sku, birth and death."""
-    # Births are a filter over the checkpointed state: cheap to read again.
+def _numbered(births: DataFrame, base_id: int) -> DataFrame:
+    """``id, sku, birth`` of the products born at ``births``."""
+    # Births are a filter over checkpointed rows: cheap to read again.
     numbered = running_order(births.select("seq", "sku"), [F.col("seq").asc()], position="_pos", materialized=True)
-    new = numbered.select((F.lit(base_id) + F.col("_pos")).cast("bigint").alias("id"), "sku",
-                          F.col("seq").alias("birth"))
-    universe = existing.select("id", "sku", F.lit(BEFORE_FEED).cast("bigint").alias("birth")).unionByName(new)
-    free = universe.join(refs, "id", "left_anti").select(F.col("id").alias("product_id"), "birth")
-    deaths = (
-        deletes.join(free, "product_id")
-        .filter(F.col("seq") > F.col("birth"))
-        .groupBy(F.col("product_id").alias("id"))
-        .agg(F.min("seq").alias("death"))
-    )
-    return new, universe.join(deaths, "id", "left")
+    return numbered.select((F.lit(base_id) + F.col("_pos")).cast("bigint").alias("id"), "sku", F.col("seq").alias("birth"))
+
+
+def _with_content(writes: DataFrame, changes: DataFrame) -> DataFrame:
+    """``id, seq`` and content ``_c`` of ``writes`` (``id, seq, _born``); a product is born with stock 0 where none is given."""
+    stock = F.when(F.col("_born"), F.coalesce("stock_quantity", F.lit(0))).otherwise(F.col("stock_quantity"))
+    content = F.struct(*[stock.alias(c) if c == "stock_quantity" else F.col(c) for c in CONTENT_COLUMNS])
+    return writes.join(changes.select("seq", *CONTENT_COLUMNS), "seq").select("id", "seq", content.alias("_c"))
 
 
 def apply_changes(
@@ -123,105 +123,82 @@ def apply_changes(
     checked = ch.filter(F.col("op").isin("INSERT", "UPSERT")).withColumn("_rule", row_rule(name_max, sku_max))
     cand = checked.filter(F.col("_rule").isNull()).drop("_rule")
     deletes = ch.filter((F.col("op") == "DELETE") & F.col("product_id").isNotNull()).select("seq", "product_id")
-    # Every round asks for references, but only to the products that some DELETE names.
-    refs = referenced.select("id").join(deletes.select(F.col("product_id").alias("id")), "id", "left_semi").distinct().transform(durable)
-    updates = ch.filter((F.col("op") == "UPDATE") & F.col("product_id").isNotNull())
+    # A reference blocks every DELETE of its product, so only the others end a life.
+    refs = referenced.select(F.col("id").alias("product_id")).join(deletes, "product_id", "left_semi")
+    effective = deletes.join(refs, "product_id", "left_anti").transform(durable)
+    # Whatever is born, the products from before the feed die at their first such DELETE.
+    old_deaths = existing.join(effective.groupBy(F.col("product_id").alias("id")).agg(F.min("seq").alias("death")), "id").transform(durable)
 
-    undisturbed = state = _initial_births(cand, n0).transform(durable)
+    state = _initial_births(cand, n0).withColumn("born", F.col("_first")).transform(durable)
     # A birth depends only on earlier changes, so the first one that still
     # moves comes later in every round, and the rounds end for any feed.
     rounds = 0
     while True:
         rounds += 1
-        new, life = _lives(existing, state.filter("born"), base_id, deletes, refs)
-        life = life.transform(durable)
-        deaths = life.filter(F.col("death").isNotNull() & F.col("sku").isNotNull())
+        new = _numbered(state.filter("born"), base_id)
+        new_deaths = new.join(effective.withColumnRenamed("product_id", "id"), "id").filter(F.col("seq") > F.col("birth")).groupBy(
+            "id", "sku").agg(F.min("seq").alias("death"))
+        deaths = old_deaths.unionByName(new_deaths).transform(durable)
+        dying = deaths.filter(F.col("sku").isNotNull())
+        marked = state.withColumnRenamed("born", "_was").join(
+            dying.select("sku", F.lit(True).alias("_dying")).distinct(), "sku", "left").transform(durable)
         # Where no product of a sku dies, its births are those of a feed without deletes.
-        keyed = state.join(deaths.select("sku"), "sku", "left_semi")
-        timeline = keyed.select("sku", "seq", F.when(F.col("born"), 1).otherwise(0).alias("_d"),
-                                F.lit(True).alias("_probe")).unionByName(
-            deaths.select(
-                "sku", F.col("death").alias("seq"), F.lit(-1).alias("_d"), F.lit(False).alias("_probe"))
-        )
-        summed = keyed_running_sum(timeline, "sku", "seq", F.col("_d"), "_rs")
-        alive_before = summed.filter("_probe").join(n0, "sku", "left").select(
-            "seq", (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("_rs") - F.col("_d")).alias("_alive"))
-        new_state = undisturbed.join(alive_before, "seq", "left").select(
-            "seq", "op", "sku", F.coalesce(F.col("_alive") == 0, "born").alias("born")
-        ).transform(durable)
-        moved = new_state.join(state.select("seq", F.col("born").alias("_was")), "seq").filter(
-            F.col("born") != F.col("_was"))
-        if moved.isEmpty():
-            # The births did not change, so the lives computed from them stand.
+        settled = marked.filter(F.col("_dying").isNull()).withColumn("born", F.col("_first"))
+        timeline = marked.filter("_dying").withColumn("_d", F.when(F.col("_was"), 1).otherwise(0)).unionByName(
+            dying.select("sku", F.col("death").alias("seq"), F.lit(-1).alias("_d")), allowMissingColumns=True)
+        summed = keyed_running_sum(timeline, "sku", "seq", F.col("_d"), "_rs").filter("_dying")
+        decided = summed.withColumn("born", F.col("_n0") + F.col("_rs") - F.col("_d") == 0).select(*settled.columns).transform(durable)
+        state = settled.unionByName(decided)
+        if state.filter(F.col("born") != F.col("_was")).isEmpty():
+            # The births did not change, so the deaths computed from them stand.
             break
-        state = new_state
+        state = state.drop("_was", "_dying")
+    universe = existing.withColumn("birth", F.lit(BEFORE_FEED).cast("bigint")).unionByName(new)
+    life = universe.join(deaths.select("id", "death").distinct(), "id", "left").transform(durable)
 
     # Outcomes of every change.
     lived = life.select(F.col("id").alias("product_id"), "birth", "death")
     alive_at = (F.col("birth") < F.col("seq")) & (F.col("death").isNull() | (F.col("seq") < F.col("death")))
-    upd = updates.join(lived, "product_id", "left").withColumn(
-        "sqlstate", F.when(alive_at & (F.col("name").isNull() | F.col("price").isNull()), F.lit(NOT_NULL)))
-    upd = upd.withColumn("outcome", F.when(~F.coalesce(alive_at, F.lit(False)), "MISS")
-                         .when(F.col("sqlstate").isNotNull(), "REJECTED").otherwise("HIT"))
-    dele = deletes.join(lived, "product_id", "left")
-    present = (F.col("birth") < F.col("seq")) & (F.col("death").isNull() | (F.col("seq") <= F.col("death")))
-    dele = dele.select(
-        "seq", F.lit("DELETE").alias("op"), "product_id",
-        F.when(~F.coalesce(present, F.lit(False)), "MISS").when(F.col("seq") == F.col("death"), "HIT")
-        .otherwise("REJECTED").alias("outcome"),
-        F.when(F.coalesce(present, F.lit(False)) & ~F.coalesce(F.col("seq") == F.col("death"), F.lit(False)),
-               F.lit(FOREIGN_KEY)).alias("sqlstate"),
-    )
-    ins = checked.join(state.select("seq", "born"), "seq", "left").select(
-        "seq", "op", "product_id",
-        F.when(F.col("_rule").isNotNull(), "REJECTED")
-        .when((F.col("op") == "INSERT") & ~F.col("born"), "REJECTED").otherwise("HIT").alias("outcome"),
-        F.when(F.col("_rule").isNotNull(), F.col("_rule"))
-        .when((F.col("op") == "INSERT") & ~F.col("born"), F.lit(UNIQUE)).alias("sqlstate"),
-    )
-    no_key = ch.filter(F.col("op").isin("UPDATE", "DELETE") & F.col("product_id").isNull()).select(
+    dies = F.coalesce(F.col("seq") == F.col("death"), F.lit(False)) & (F.col("op") == "DELETE")
+    refusal = F.when(F.col("op") == "DELETE", FOREIGN_KEY).when(F.col("_incomplete"), NOT_NULL)
+    by_id = ch.filter(F.col("op").isin("UPDATE", "DELETE"))
+    named = by_id.filter(F.col("product_id").isNotNull()).select(
+        "seq", "op", "product_id", (F.col("name").isNull() | F.col("price").isNull()).alias("_incomplete"))
+    named = named.join(lived, "product_id", "left").select(
+        "seq", "op", "product_id", F.when(dies, "HIT").when(~F.coalesce(alive_at, F.lit(False)), "MISS")
+        .when(refusal.isNotNull(), "REJECTED").otherwise("HIT").alias("outcome"), refusal.alias("_refusal"),
+    ).withColumn("sqlstate", F.when(F.col("outcome") == "REJECTED", F.col("_refusal"))).drop("_refusal").transform(durable)
+    taken = (F.col("op") == "INSERT") & ~F.col("born")
+    fit = state.select("seq", "op", "product_id", F.when(taken, "REJECTED").otherwise("HIT").alias("outcome"),
+                       F.when(taken, UNIQUE).alias("sqlstate"))
+    unfit = checked.filter(F.col("_rule").isNotNull()).select(
+        "seq", "op", "product_id", F.lit("REJECTED").alias("outcome"), F.col("_rule").alias("sqlstate"))
+    no_key = by_id.filter(F.col("product_id").isNull()).select(
         "seq", "op", "product_id", F.lit("MISS").alias("outcome"), F.lit(None).cast("string").alias("sqlstate"))
-    outcomes = (
-        ins.unionByName(upd.select("seq", "op", "product_id", "outcome", "sqlstate"))
-        .unionByName(dele)
-        .unionByName(no_key)
-    )
+    outcomes = fit.unionByName(unfit).unionByName(named).unionByName(no_key)
 
-    # Content of the products alive at the end: the latest write wins.
+    # Content of the products alive at the end: the latest write wins. It is found by its seq alone, then looked up.
     alive = life.filter(F.col("death").isNull()).select("id", "sku", "birth")
-    content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
-    born_content = cand.select(F.col("seq").alias("birth"), *CONTENT_COLUMNS, "changed_at")
-    born_rows = new.select("id", "birth").join(born_content, "birth").select(
-        "id", F.col("birth").alias("_w"),
-        F.struct(*[F.col(c) if c != "stock_quantity" else F.coalesce(F.col(c), F.lit(0)).alias(c)
-                   for c in CONTENT_COLUMNS]).alias("_c"),
-        F.col("changed_at").alias("created_at"))
-    base_rows = products.select("id", F.lit(BEFORE_FEED).cast("bigint").alias("_w"), content.alias("_c"),
-                                "created_at")
-    last_upsert = state.filter(~F.col("born") & (F.col("op") == "UPSERT")).groupBy("sku").agg(
-        F.max("seq").alias("seq"))
-    upsert_rows = alive.join(last_upsert, "sku").filter(F.col("seq") > F.col("birth")).join(
-        cand.select("seq", content.alias("_c")), "seq").select("id", F.col("seq").alias("_w"), "_c")
-    update_rows = upd.filter(F.col("outcome") == "HIT").select(
-        F.col("product_id").alias("id"), F.col("seq").alias("_w"), content.alias("_c"))
-    writes = (
-        base_rows.select("id", "_w", "_c").unionByName(born_rows.select("id", "_w", "_c"))
-        .unionByName(upsert_rows).unionByName(update_rows)
-        .join(alive.select("id"), "id", "left_semi")
-    )
-    latest = writes.groupBy("id").agg(F.max_by("_c", "_w").alias("_c"))
-    created = base_rows.select("id", "created_at").unionByName(born_rows.select("id", "created_at"))
-    table = alive.join(latest, "id").join(created, "id").select(
-        "id", "sku", *[F.col(f"_c.{c}").alias(c) for c in CONTENT_COLUMNS], "created_at"
+    births = new.select("id", F.col("birth").alias("seq"))
+    updates = named.filter((F.col("op") == "UPDATE") & (F.col("outcome") == "HIT")).select(F.col("product_id").alias("id"), "seq")
+    upserts = state.filter(~F.col("born") & (F.col("op") == "UPSERT")).select("seq", "sku")
+    last_upserts = alive.join(upserts.groupBy("sku").agg(F.max("seq").alias("seq")), "sku").filter(
+        F.col("seq") > F.col("birth")).select("id", "seq")
+    later = last_upserts.unionByName(updates).withColumn("_birth", F.lit(None).cast("bigint"))
+    latest = births.withColumn("_birth", F.col("seq")).unionByName(later).groupBy("id").agg(
+        F.max("seq").alias("seq"), (F.max("seq") == F.max("_birth")).alias("_born"))
+    created = births.join(ch.select("seq", F.col("changed_at").alias("_born_at")), "seq").select("id", "_born_at")
+    before = products.drop("sku")
+    table = alive.join(before, "id", "left").join(_with_content(latest, ch), "id", "left").join(created, "id", "left").select(
+        "id", "sku", *[F.when(F.col("_c").isNull(), F.col(c)).otherwise(F.col(f"_c.{c}")).alias(c) for c in CONTENT_COLUMNS],
+        F.coalesce("created_at", "_born_at").alias("created_at"),
     ).select(*PRODUCT_COLUMNS)
-    births = new.select(F.col("birth").alias("seq"), "id")
     # The table needs only the last upsert of a sku; the history needs each, for every product that had the sku then.
-    upserts = state.filter(~F.col("born") & (F.col("op") == "UPSERT")).select("seq", "sku")
-    every_upsert = life.join(upserts, "sku").filter(alive_at).join(cand.select("seq", content.alias("_c")), "seq").select(
-        "id", F.col("seq").alias("_w"), "_c")
-    applied = base_rows.select("id", "_w", "_c").unionByName(born_rows.select("id", "_w", "_c")).unionByName(
-        every_upsert).unionByName(update_rows).select("id", F.col("_w").alias("seq"), F.col("_c").alias("content"))
-    return FeedResult(table, outcomes, births, life, applied, rounds)
+    every_upsert = life.join(upserts, "sku").filter(alive_at).select("id", "seq")
+    rewrites = every_upsert.unionByName(updates).withColumn("_born", F.lit(False))
+    writes = products.select("id", F.lit(BEFORE_FEED).cast("bigint").alias("seq"), F.struct(*CONTENT_COLUMNS).alias("content")).unionByName(
+        _with_content(births.withColumn("_born", F.lit(True)).unionByName(rewrites), ch).withColumnRenamed("_c", "content"))
+    return FeedResult(table, outcomes, births, life, writes, rounds)
 
 
 def product_versions(feed: FeedResult) -> DataFrame:

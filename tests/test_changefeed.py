@@ -189,3 +189,42 @@ def test_references_are_read_once(spark, scratch):
     result = apply_changes(products, changes, spark.read.parquet(f"{scratch}/referring"))
     assert [r.id for r in result.table.collect()] == [2]
     assert not any("referring" in f for frame in (result.table, result.outcomes, result.lives) for f in frame.inputFiles())
+
+
+def _change(seq, op, product_id=None, sku=None, name="n", price=Decimal(1)):
+    return {"seq": seq, "op": op, "product_id": product_id, "sku": sku, "name": name, "description": None, "price": price,
+            "category_id": None, "stock_quantity": None, "changed_at": dt.datetime(2024, 1, 1)}
+
+
+@pytest.mark.parametrize("ids", [[], [1, 2, 3]])
+def test_changes_without_keys(spark, ids):
+    """Changes that name no product miss, products without a sku are always new, and there may be no products at all."""
+    products = [{"id": i, "sku": None if i == 2 else f"S{i}", "name": f"p{i}", "description": None, "price": Decimal(i),
+                 "category_id": None, "stock_quantity": None, "created_at": dt.datetime(2023, 1, 1)} for i in ids]
+    changes = [
+        _change(1, "UPDATE"), _change(2, "DELETE"), _change(3, "INSERT"), _change(4, "UPSERT"), _change(5, "DELETE", 2),
+        _change(6, "INSERT", sku="S1"), _change(7, "UPDATE", 1, name=None), _change(8, "DELETE", 1), _change(9, "UPSERT", sku="S1"),
+        _change(10, "UPSERT", sku="S1", name="again"), _change(11, "INSERT", price=None), _change(12, "UPDATE", 3), _change(13, "DELETE", 3),
+    ]
+    _check(spark, products, changes, {3})
+
+
+def test_contents_are_read_once(spark, scratch):
+    """The last write of a product is found by its number; names and descriptions are read only to fill the table."""
+    at = dt.datetime(2024, 1, 1)
+    spark.createDataFrame([(1, "s1", "n", "d", Decimal(1), 1, 1, at)], SCHEMAS["products"]).write.parquet(f"{scratch}/products")
+    changes = [tuple(_change(i, op, 1, "s2").values()) for i, op in enumerate(["UPSERT", "UPDATE", "UPSERT"])]
+    spark.createDataFrame(changes, SCHEMAS["product_changes"]).write.parquet(f"{scratch}/changes")
+    result = apply_changes(*[spark.read.parquet(f"{scratch}/{t}") for t in ("products", "changes")], spark.range(0))
+    plan = result.table._jdf.queryExecution().sparkPlan().toString()
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "description#" in line]) == 2
+
+
+def test_a_repeated_product_id_keeps_its_rows(spark):
+    """An id that comes twice gives as many rows whether or not the feed changes it."""
+    at = dt.datetime(2024, 1, 1)
+    products = [(i, f"s{i}", "n", None, Decimal(1), 1, 1, at) for i in (1, 1, 2, 2)]
+    changes = [tuple(_change(1, "UPDATE", 2, name="new").values())]
+    result = apply_changes(spark.createDataFrame(products, SCHEMAS["products"]),
+                           spark.createDataFrame(changes, SCHEMAS["product_changes"]), spark.range(0))
+    assert sorted((r.id, r.name) for r in result.table.collect()) == [(1, "n")] * 4 + [(2, "new")] * 4
