sales_cube: join users and reps to orders, deal out only the keys to count

Symptom: The cube shuffled 366 MB for 0.05 GB of tables, most of it while the wide sales table was built.
Evidence: Every order line travelled once for its product and once for its customer with all columns joined so far, and amounts travelled with the lines again to count orders.
Fix: Customers and sales reps are joined to orders and root categories to products before the lines; lines pass the products while narrow, and units and revenue are summed where they lie.
Effect: at 1 GB of input CPU 699 -> 731 s, shuffle 2.41 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.73 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 1091 -> 990 MB; at 6 GB of input CPU 3095 -> 2718 s, shuffle 22.66 -> 15.56 GB, spill 0.40 -> 0.00 GB, read 4.42 -> 4.46 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1613 -> 1040 MB; with hot keys, at 1 GB of input CPU 734 -> 686 s, shuffle 2.18 -> 2.32 GB, spill 0.49 -> 0.14 GB, read 0.65 -> 0.67 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 2012 -> 1514 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numeric import money
@@ -36,8 +36,10 @@ def sales_lines(order_items: DataFrame, orders: DataFrame, users: DataFrame, pro
         .when(F.coalesce(F.col("quantity") > 0, F.lit(False)), SOUND)
         .otherwise("NO_QUANTITY")
     )
-    lines = distinct_lines(order_items).join(order, "order_id", "left").join(product, "product_id", "left")
-    lines = lines.join(user, "user_id", "left").join(roots, "category_id", "left").join(rep, "sales_rep_id", "left")
+    # What is known of an order or a product is joined to it first, and the lines pass the products while they are narrow.
+    order = order.join(user, "user_id", "left").join(rep, "sales_rep_id", "left")
+    product = product.join(roots, "category_id", "left")
+    lines = distinct_lines(order_items).join(product, "product_id", "left").join(order, "order_id", "left")
     return lines.select(
         F.col("id").alias("line_id"), "order_id", "user_id", "product_id", "day", "status", "region", "customer_tier",
         "city", "category_id", "root_category_id", "organization_id", "quantity", "price",
@@ -51,7 +53,7 @@ SUBSETS = [tuple(c for i, c in enumerate(DIMENSIONS) if n >> i & 1) for n in ran
 SORTS = [DIMENSIONS[i:] + DIMENSIONS[:i] for i in range(4)] + [DIMENSIONS[0::2], DIMENSIONS[1::2]]
 
 
-def _count_once(rows: DataFrame, key: str, count: str, *sums: Column) -> DataFrame:
+def _count_once(rows: DataFrame, key: str, count: str) -> DataFrame:
     """Per combination of ``DIMENSIONS``, how many keys each of ``SUBSETS`` is to count there.
 
     A key with several combinations is counted, for each subset, at the first
@@ -67,7 +69,7 @@ def _count_once(rows: DataFrame, key: str, count: str, *sums: Column) -> DataFra
                 new = new | ~F.col(order[i - 1]).eqNullSafe(F.lag(order[i - 1]).over(window))
             first.setdefault(frozenset(order[:i]), new)
     marked = rows.withColumns({f"_{n}": first[frozenset(s)] for n, s in enumerate(SUBSETS)})
-    return marked.groupBy(*DIMENSIONS).agg(F.array(*[F.count_if(f"_{n}") for n in range(len(SUBSETS))]).alias(count), *sums)
+    return marked.groupBy(*DIMENSIONS).agg(F.array(*[F.count_if(f"_{n}") for n in range(len(SUBSETS))]).alias(count))
 
 
 def sales_cube(lines: DataFrame, statuses=("COMPLETED", "DELIVERED")) -> DataFrame:
@@ -77,16 +79,16 @@ def sales_cube(lines: DataFrame, statuses=("COMPLETED", "DELIVERED")) -> DataFra
     the others are NULL, as may be a value itself. Orders and buyers are
     counted once per row, so these counts do not add up as the sums do. The
     lines are first reduced to one row per combination of all dimensions,
-    which is what the 16 groupings repeat.
+    which is what the 16 groupings repeat. Sums are taken where the lines are;
+    only the keys to count are dealt out by order and buyer.
     """
     sold = lines.filter(F.col("status").isin(*statuses)).withColumn("month", F.trunc("day", "month"))
     rows = sold.count()
-    per_order = spread(sold.select("order_id", *DIMENSIONS, "quantity", "amount"), "order_id", rows).groupBy("order_id", *DIMENSIONS).agg(
-        F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    sums = sold.groupBy(*DIMENSIONS).agg(F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
+    orders = spread(sold.select("order_id", *DIMENSIONS), "order_id", rows).distinct()
     # Distinct before they are dealt by buyer: one who buys very often has no more rows than there are combinations.
     buyers = spread(sold.filter("user_id is not null").select("user_id", *DIMENSIONS).distinct(), "user_id", rows)
-    sums = F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
-    finest = _count_once(per_order, "order_id", "orders", *sums).unionByName(
+    finest = sums.unionByName(_count_once(orders, "order_id", "orders"), allowMissingColumns=True).unionByName(
         _count_once(buyers, "user_id", "customers"), allowMissingColumns=True)
     groupings = finest.select(F.inline(F.array(*[
         F.struct(
