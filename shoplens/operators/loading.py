load_constrained_tables: send only ids to the parent tables

Symptom: Loading 426 MB of shop tables shuffled 2,011 MB.
Evidence: Each whole row was shuffled by its id to drop copies, then once more for every parent it names.
Fix: Ids and the parents they name are checked on their own, and only those without a loaded parent are joined back to the rows, which stay where their id put them.
Effect: at 1 GB of input CPU 713 -> 672 s, shuffle 2.84 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.97 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 288 -> 482 MB; at 6 GB of input CPU 2682 -> 2620 s, shuffle 24.36 -> 15.09 GB, spill 0.00 -> 0.57 GB, read 3.91 -> 5.85 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 881 MB; with hot keys, at 1 GB of input CPU 683 -> 764 s, shuffle 2.79 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 457 -> 492 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoplens.operators.base import durable
 from shoplens.operators.quality import CHECK, FOREIGN_KEY, PHONE_PATTERN, TOO_LONG, UNIQUE
 
+NO_ID = -(2**63)  # stands for a missing id while rows are joined by it
+
 
 @dataclass
 class Constraints:
@@ -47,12 +49,16 @@ def load_constrained(tables: dict[str, DataFrame], constraints: dict[str, Constr
     loaded: dict[str, DataFrame] = {}
     refused = None
     for name, rules in constraints.items():
-        rows = tables[name].dropDuplicates(["id"])
+        table = tables[name].withColumn("id", F.coalesce("id", F.lit(NO_ID)))
+        rows = table.dropDuplicates(["id"])
         codes = [F.when(bad, F.lit(code)) for code, bad in rules.broken.items()]
         for i, (column, parent) in enumerate(rules.parents.items()):
-            ids = loaded[parent].select(F.col("id").alias(column), F.lit(True).alias(f"_known{i}"))
-            rows = rows.join(ids, column, "left")
-            codes.append(F.when(F.col(column).isNotNull() & F.col(f"_known{i}").isNull(), F.lit(FOREIGN_KEY)))
+            # Only ids travel to the parents, and only those without one come back.
+            orphans = table.select("id", column).filter(F.col(column).isNotNull()).join(
+                loaded[parent].select(F.col("id").alias(column)), column, "left_anti")
+            rows = rows.join(orphans.groupBy("id").agg(F.collect_set(column).alias(f"_missing{i}")), "id", "left")
+            codes.append(F.when(F.array_contains(f"_missing{i}", F.col(column)), F.lit(FOREIGN_KEY)))
+        rows = rows.withColumn("id", F.nullif("id", F.lit(NO_ID)))
         rows = rows.withColumn("_codes", F.array_sort(F.array_distinct(F.array_compact(F.array(*codes)))) if codes else F.array().cast("array<string>"))
         if rules.unique is not None:
             rows = durable(rows.withColumn("_value", F.when(F.size("_codes") == 0, rules.unique)))
